@@ -1,0 +1,207 @@
+"""Restock alerts and stock levels from the queue of low-stock messages."""
+
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
+
+from airtime.entities.inventory import (
+    ALERT_SUBJECT,
+    complete_messages,
+    format_alert,
+    parse_messages,
+    store_contacts,
+)
+from airtime.functions.clock import MINUTE, floor_to, to_micros
+from airtime.operators.skew import lookup_join
+from airtime.operators.throttle import throttle
+from airtime.operators.upsert import merge
+from airtime.sources.dataset import raw_endpoint, raw_stream
+from airtime.sources.endpoints import Endpoint
+from airtime.sources.sinks import FolderSink
+from airtime.sources.versioned import Step, VersionedTable
+from airtime.streaming.runner import StreamSettings, run_to_end, start_batches
+
+PRODUCT = ["store_id", "sku_id"]
+
+OUTBOX = "message_id bigint, store_id bigint, store_email string, subject string, message string"
+_LEVELS = (
+    "store_id bigint, sku_id string, sku_name string, quantity int, last_sent_at timestamp_ntz, "
+    "lowest_quantity int, messages bigint, last_message_id bigint"
+)
+_THROTTLED = (
+    "message_id bigint, store_id bigint, sku_id string, sent_at timestamp_ntz, quantity int, "
+    "held_back bigint, date date"
+)
+
+
+def restock_alerts(complete: DataFrame, store_manager: DataFrame) -> DataFrame:
+    """One addressed alert for each complete message about a known store."""
+    text = format_alert(*map(F.col, ("store_id", "sku_name", "sku_id", "quantity")))
+    return lookup_join(complete, store_contacts(store_manager), "store_id", "inner").select(
+        "message_id",
+        "store_id",
+        "store_email",
+        F.lit(ALERT_SUBJECT).alias("subject"),
+        text.alias("message"),
+    )
+
+
+def start_restock_alerts(
+    messages: DataFrame, stores: Endpoint, output: str, settings: StreamSettings
+) -> StreamingQuery:
+    """Publish an alert per delivery to ``<output>/outbox``; bad messages go to ``<output>/rejects``.
+
+    Contacts are read afresh for every batch. The checkpoint is the acknowledgement: it moves past
+    a batch only after its alerts are stored.
+    """
+    outbox, rejects = FolderSink(f"{output}/outbox"), FolderSink(f"{output}/rejects")
+
+    def publish(batch: DataFrame, step: Step) -> None:
+        rejects(batch.where(F.col("flaw").isNotNull()).select(*messages.columns, "flaw"), step)
+        outbox(restock_alerts(batch.where(F.isnull("flaw")), stores.read(batch.sparkSession)), step)
+
+    return start_batches(parse_messages(messages), publish, settings)
+
+
+def _dated(messages: DataFrame) -> DataFrame:
+    return complete_messages(messages).withColumn("date", F.to_date("sent_at"))
+
+
+def _unseen(batch: DataFrame, seen: VersionedTable) -> DataFrame:
+    """The messages not yet stored. A redelivery keeps its time, so only its own date is searched."""
+    stored = seen.read(seen.dates_of(batch))
+    return batch.distinct().join(stored.select("message_id"), "message_id", "left_anti")
+
+
+def start_stock_levels(
+    messages: DataFrame, output: str, settings: StreamSettings
+) -> StreamingQuery:
+    """Keep the latest and lowest reported quantity of every product in ``<output>/levels``."""
+    spark, dated = messages.sparkSession, _dated(messages)
+    seen = VersionedTable.create(spark, f"{output}/messages", dated.schema, "date")
+    levels = VersionedTable.create(spark, f"{output}/levels", StructType.fromDDL(_LEVELS))
+
+    def record(batch: DataFrame, step: Step) -> None:
+        # Messages count as seen only once the levels have them, so a replay finds them new again.
+        def update_levels(new: DataFrame) -> None:
+            merge(levels, _as_levels(new), _combine_levels, step)
+
+        seen.append(_unseen(batch, seen), step, before_commit=update_levels)
+
+    return start_batches(dated, record, settings)
+
+
+def _as_levels(messages: DataFrame) -> DataFrame:
+    renamed = messages.withColumnsRenamed(
+        {"sent_at": "last_sent_at", "message_id": "last_message_id"}
+    )
+    return renamed.withColumns({"lowest_quantity": F.col("quantity"), "messages": F.lit(1)})
+
+
+def _combine_levels(stored: DataFrame, new: DataFrame) -> DataFrame:
+    last = F.max(F.struct("last_sent_at", "last_message_id", "sku_name", "quantity"))
+    return (
+        stored.unionByName(new)
+        .groupBy(*PRODUCT)
+        .agg(
+            last.alias("last"),
+            F.min("lowest_quantity").alias("lowest_quantity"),
+            F.sum("messages").alias("messages"),
+        )
+        .select(*PRODUCT, "last.*", "lowest_quantity", "messages")
+    )
+
+
+def start_throttled_alerts(
+    messages: DataFrame, stores: Endpoint, output: str, settings: StreamSettings, wait_minutes: int = 60
+) -> StreamingQuery:
+    """Keep in ``<output>/alerts`` at most one alert per product and wait, counting the rest.
+
+    A late message can shift every later alert of its product. So messages are stored, and each
+    batch works the alerts out again from the first date it can affect, honouring the waits that
+    run into that date.
+    """
+    spark, dated, wait = (
+        messages.sparkSession, _dated(messages).drop("sku_name"), wait_minutes * MINUTE
+    )
+    seen = VersionedTable.create(spark, f"{output}/messages", dated.schema, "date")
+    alerts = VersionedTable.create(
+        spark, f"{output}/alerts", StructType.fromDDL(_THROTTLED), "date"
+    )
+
+    def rework(batch: DataFrame, step: Step) -> None:
+        known = store_contacts(stores.read(spark)).select("store_id")
+        seen.append(_unseen(lookup_join(batch, known, "store_id", "left_semi"), seen), step)
+
+        span = timedelta(minutes=wait_minutes)
+        since = (batch.agg(F.min("sent_at")).first()[0] - span).date()
+        is_open = F.col("date") >= since
+        running_waits = (
+            alerts.read()
+            .where(~is_open & (F.col("date") >= since - timedelta(days=span.days + 1)))
+            .groupBy(*PRODUCT)
+            .agg((F.max("sent_at") + span).alias("wait_ends"))
+        )
+        undecided = (
+            seen.read()
+            .where(is_open)
+            .join(running_waits, PRODUCT, "left")
+            .where(F.isnull("wait_ends") | (F.col("sent_at") >= F.col("wait_ends")))
+        )
+        alerts.replace(
+            throttled_alerts(undecided, wait), alerts.dates_of(alerts.read().where(is_open)), step
+        )
+
+    return start_batches(dated, rework, settings)
+
+
+def throttled_alerts(messages: DataFrame, wait: int) -> DataFrame:
+    """The distinct messages that alert, ``wait`` microseconds apart, with the number ``held_back``."""
+    details = F.struct("message_id", "sent_at", "quantity", "date")
+    instants = messages.groupBy(*PRODUCT, to_micros("sent_at").alias("at")).agg(
+        F.min(details).alias("first"), F.count("*").alias("messages")
+    )
+    # A message is held back by an alert in its own period of one wait, or in the period before.
+    period = floor_to(F.col("at"), wait)
+    waits = throttle(instants.select(*PRODUCT, "at"), PRODUCT, wait).select(
+        *PRODUCT, F.col("at")
+        .alias("alert_at"), F.explode(F.array(period, period + wait))
+        .alias("period")
+    )
+    return (
+        instants.withColumn("period", period)
+        .join(waits, [*PRODUCT, "period"])
+        .where((F.col("at") - F.col("alert_at")).between(0, wait - 1))
+        .groupBy(*PRODUCT, "alert_at")
+        .agg(F.min_by("first", "at").alias("alert"), (F.sum("messages") - 1).alias("held_back"))
+        .select(*PRODUCT, "alert.*", "held_back")
+    )
+
+
+def run_send_restock_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outbox after working off the queue."""
+    messages = raw_stream(spark, data_dir, "inventory_messages")
+    output = run_to_end(
+        spark, start_restock_alerts, messages, raw_endpoint(data_dir, "store_manager")
+    )
+    return FolderSink(f"{output}/outbox").read(spark, StructType.fromDDL(OUTBOX))
+
+
+def run_stream_stock_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stock levels after working off the queue."""
+    output = run_to_end(
+        spark, start_stock_levels, raw_stream(spark, data_dir, "inventory_messages")
+    )
+    return VersionedTable(spark, f"{output}/levels").read().drop("last_message_id")
+
+
+def run_stream_throttle_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """At most one alert an hour per store and product, after working off the queue."""
+    messages = raw_stream(spark, data_dir, "inventory_messages")
+    output = run_to_end(
+        spark, start_throttled_alerts, messages, raw_endpoint(data_dir, "store_manager")
+    )
+    return VersionedTable(spark, f"{output}/alerts").read().drop("date")
