@@ -1,3 +1 @@
 """Airtime: viewership and advertising data jobs for a streaming TV service, on PySpark."""
-
-__version__ = "0.1.0"

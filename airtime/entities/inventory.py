@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airtime.functions.json_text import json_integer, json_string, parse_json
+from airtime.functions.json_text import json_text, parse_json
+from airtime.functions.typed import read_as
 from airtime.operators.rows import evaluate_once
 
 # The fields that a message body must have, with their types.
@@ -21,17 +22,18 @@ ALERT_LINES = (
 
 def parse_messages(messages: DataFrame) -> DataFrame:
     """Add the body's fields and its ``flaw``: bad_json, incomplete, or null if it is complete."""
-    parsed = evaluate_once(
-        messages.withColumn("json", parse_json(F.col("body"), list(BODY_SCHEMA)))
-    )
     json = F.col("json")
-    fields = {
-        name: json_string(json[name]) if kind == "string" else json_integer(json[name], kind)
-        for name, kind in BODY_SCHEMA.items()
-    }
+    texts = {name: json_text(json[name], kind != "string") for name, kind in BODY_SCHEMA.items()}
+    values = {name: read_as(F.col(name), kind) for name, kind in BODY_SCHEMA.items()}
     lacks_field = F.array_contains(F.array(*(F.isnull(name) for name in BODY_SCHEMA)), True)
     flaw = F.when(json.isNull(), "bad_json").when(lacks_field, "incomplete")
-    return evaluate_once(parsed.withColumns(fields).withColumn("flaw", flaw).drop("json"))
+    return evaluate_once(
+        messages.withColumn("json", parse_json(F.col("body"), list(BODY_SCHEMA)))
+        .withColumns(texts)
+        .withColumns(values)
+        .withColumn("flaw", flaw)
+        .drop("json")
+    )
 
 
 def complete_messages(messages: DataFrame) -> DataFrame:

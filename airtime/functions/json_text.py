@@ -6,8 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType, VariantType
 
-from airtime.functions.typed import cast_number
-
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END = "_end"
 
@@ -24,16 +22,15 @@ def parse_json(body: Column, names: Sequence[str]) -> Column:
     fields = [StructField(name, VariantType()) for name in names]
     schema = ArrayType(StructType([*fields, StructField(_END, StringType())]))
     wrapped = F.concat(F.lit("["), body, F.lit(f',{{"{_END}":"'), marker, F.lit('"}]'))
-    parsed = F.from_json(wrapped, schema, _STRICT)
-    return F.when(F.get(parsed, 1)[_END] == marker, F.get(parsed, 0))
 
+    def head_if_marked(parsed: Column) -> Column:
+        return F.when(F.get(parsed, 1)[_END] == marker, F.get(parsed, 0))
 
-def json_string(value: Column) -> Column:
-    """A variant's text if it is a JSON string, else null."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+    # Going through a one-element array parses once; naming the result twice would parse twice.
+    return F.transform(F.array(F.from_json(wrapped, schema, _STRICT)), head_if_marked)[0]
 
 
-def json_integer(value: Column, type_name: str) -> Column:
-    """A variant as ``int`` or ``bigint`` if it is an integer that fits, bare or in a string."""
-    text = F.when(F.schema_of_variant(value).isin("BIGINT", "STRING"), value.try_cast("string"))
-    return cast_number(text, type_name)
+def json_text(value: Column, allow_integer: bool) -> Column:
+    """A variant's text if it is a JSON string, or an integer where that is allowed; else null."""
+    kinds = ["STRING", "BIGINT"] if allow_integer else ["STRING"]
+    return F.when(F.schema_of_variant(value).isin(kinds), value.try_cast("string"))

@@ -24,7 +24,10 @@ _LEAST_COST = 0.5
 
 
 def optimize_ad_placement(
-    views: DataFrame, daily_revenue: DataFrame, demographics: DataFrame, max_completion_loss: float = 0.25
+    views: DataFrame,
+    daily_revenue: DataFrame,
+    demographics: DataFrame,
+    max_completion_loss: float = 0.25,
 ) -> DataFrame:
     """A number of ads for each show, hour of the day, age group and plan, with its expected effect.
 

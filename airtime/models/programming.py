@@ -1,15 +1,16 @@
 """A weekly schedule for each channel that raises its expected watch time.
 
-The model: how many views start in an hour of the week depends on the channel and the hour, and
-how long each lasts (its *hold*) depends on the show and the viewer's age. Thin evidence is pulled
-towards the next broader figure. The estimates come from observed viewing, not from experiments.
+The model: an hour of the week brings a channel some minutes of audience, and a show captures the
+share of them that its *appeal* to that audience's age mix predicts. Thin evidence is pulled towards
+the next broader figure. The log records no schedule, so the baseline is one that gives all of a
+channel's shows equal turns. The estimates come from observed viewing, not from experiments.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airtime.entities.profiles import with_segment
-from airtime.entities.views import having, in_range, sums, view_count, watch_minutes
+from airtime.entities.views import having, in_range, sums
 from airtime.models.fitting import shrunk_mean
 from airtime.operators.keyed import top_per_key, with_share
 from airtime.sources.dataset import raw_table, view_log
@@ -17,130 +18,120 @@ from airtime.workspace import materialize
 
 _WEEK_HOURS = 168
 _DAYPART_HOURS = 6
-_PRIOR_VIEWS = 10
-_PRIOR_TRAFFIC = 200
+# An age group's tastes, and a channel's weekly rhythm, count by half at these many minutes.
+_TASTE_MINUTES = 5_000
+_RHYTHM_MINUTES = 20_000
+# The weight of other dayparts in a daypart's age mix, which gives a quiet one a mix at all.
+_OTHER_DAYPARTS = 0.05
 
 _DAYPART = ["channel_id", "daypart"]
 
 
 def optimize_programming(
-    views: DataFrame, channels: DataFrame, demographics: DataFrame, rotation: int = 3
+    views: DataFrame, channels: DataFrame, demographics: DataFrame
 ) -> DataFrame:
     """A show for every hour of the week (``weekday`` 1 is Monday) on every known, watched channel.
 
-    Each six-hour daypart rotates up to ``rotation`` shows that hold its audience at least as long
-    as today's mix does. The busiest hours get the show with the longest hold, which is the best
-    pairing for equal airtime. Views and minutes are per week; ``current_minutes`` is the same
-    estimate for today's mix.
+    A show airs at most once in a six-hour daypart, unless the channel has too few. Within that
+    rule, pairing the busiest hours with the most appealing shows is optimal. Minutes are per week.
     """
     plays = having(views, "channel_id", "show_name", "timestamp").where(
         in_range("duration_minutes")
     )
     slot = (24 * F.weekday("timestamp") + F.hour("timestamp")).alias("slot")
     per_user = plays.groupBy("user_id", "channel_id", "show_name", slot).agg(
-        view_count(), watch_minutes()
+        F.sum("duration_minutes").alias("minutes")
     )
     cells = materialize(
-        _with_daypart(with_segment(per_user, demographics, ["age_group"]))
-        .groupBy(*_DAYPART, "slot", "show_name", "age_group")
-        .agg(*sums("views", "watch_minutes"))
-    )
-    holds = materialize(_holds(cells))
-    current = holds.groupBy(*_DAYPART).agg(
-        F.least(F.sum(F.col("hold") * F.col("airtime")) / F.sum("airtime"), F.max("hold"))
-        .alias("current_hold")
+        with_segment(per_user, demographics, ["age_group"])
+        .groupBy("channel_id", "show_name", "slot", "age_group")
+        .agg(*sums("minutes"))
     )
     lineups = (
-        top_per_key(holds, _DAYPART, [F.desc("hold"), "show_name"], rotation)
-        .join(current, _DAYPART)
-        .where(F.col("hold") >= F.col("current_hold"))
-        .groupBy(*_DAYPART, "current_hold")
+        top_per_key(_appeal(cells), _DAYPART, [F.desc("appeal"), "show_name"], _DAYPART_HOURS)
+        .groupBy(*_DAYPART)
         .agg(
-            F.sort_array(F.collect_list(F.struct("position", "show_name", "hold"))).alias("lineup")
+            F.sort_array(F.collect_list(F.struct("position", "show_name", "appeal")))
+            .alias("lineup")
         )
     )
-
-    busiest_first = Window.partitionBy(*_DAYPART).orderBy(F.desc("expected_views"), "slot")
-    turn = (F.row_number().over(busiest_first) - 1) * F.size("lineup") / (7 * _DAYPART_HOURS)
+    busiest_first = Window.partitionBy(*_DAYPART, "weekday").orderBy(
+        F.desc("audience_minutes"), "slot"
+    )
+    turn = (F.row_number().over(busiest_first) - 1) * F.size("lineup") / _DAYPART_HOURS
     return (
-        _traffic(cells, _weeks_covered(plays))
+        _audience(cells, _weeks_covered(plays))
         .join(channels.select("channel_id", "channel_name"), "channel_id")
+        .withColumns({"daypart": _daypart(), "weekday": (F.col("slot") / 24 + 1).cast("int")})
         .join(lineups, _DAYPART)
         .withColumn("show", F.get("lineup", turn.cast("int")))
         .select(
             "channel_id",
             "channel_name",
-            (F.col("slot") / 24 + 1).cast("int").alias("weekday"),
+            "weekday",
             (F.col("slot") % 24).alias("hour_of_day"),
             "show.show_name",
-            "expected_views",
-            (F.col("expected_views") * F.col("current_hold")).alias("current_minutes"),
-            (F.col("expected_views") * F.col("show.hold")).alias("expected_minutes"),
+            "audience_minutes",
+            (F.col("audience_minutes") / F.col("shows")).alias("baseline_minutes"),
+            (F.col("audience_minutes") * F.col("show.appeal")).alias("expected_minutes"),
         )
     )
 
 
-def _with_daypart(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("daypart", (F.col("slot") % 24 / _DAYPART_HOURS).cast("int"))
+def _daypart() -> Column:
+    return (F.col("slot") % 24 / _DAYPART_HOURS).cast("int")
 
 
 def _weeks_covered(plays: DataFrame) -> float:
-    """The length of the log, weighing days by their views so that a reset clock adds next to none."""
+    """The log's length, weighing days by their views so that a reset clock adds next to none."""
     count = F.col("count").cast("double")
     days = plays.groupBy(F.to_date("timestamp")).count().agg(F.sum(count) ** 2 / F.sum(count**2))
     return (days.first()[0] or 7) / 7
 
 
-def _holds(cells: DataFrame) -> DataFrame:
-    """Per daypart and show: its ``hold`` on that daypart's age mix, and its present ``airtime``."""
-    show, totals = ["channel_id", "show_name"], sums("views", "watch_minutes")
-    minutes, views = F.col("watch_minutes"), F.col("views")
-    channels = cells.groupBy("channel_id").agg(
-        (F.sum(minutes) / F.sum(views)).alias("channel_hold"), F.sum(views).alias("channel_views")
-    )
-    shows = cells.groupBy(*show).agg(*totals).join(channels, "channel_id").select(
-        *show,
-        shrunk_mean(minutes, views, F.col("channel_hold"), _PRIOR_VIEWS).alias("hold"),
-        (views / F.col("channel_views")).alias("airtime"),
-    )
-    age_mix = with_share(
-        cells.groupBy(*_DAYPART, "age_group").agg(*sums("views")), _DAYPART, "views", "share"
+def _appeal(cells: DataFrame) -> DataFrame:
+    """Per daypart, the share of a channel's minutes that its age mix would give each show."""
+
+    def minutes_by(*columns: str) -> DataFrame:
+        return cells.groupBy("channel_id", *columns).agg(*sums("minutes"))
+
+    dayparts = F.explode(F.lit(list(range(24 // _DAYPART_HOURS))))
+    weight = F.when(F.col("daypart") == _daypart(), 1.0).otherwise(_OTHER_DAYPARTS)
+    presence = (
+        cells.withColumn("daypart", dayparts)
+        .groupBy(*_DAYPART, "age_group")
+        .agg(F.sum(weight * F.col("minutes")).alias("presence"), F.sum("minutes").alias("of_age"))
     )
-    age_bonus = shrunk_mean(minutes, views, F.col("hold"), _PRIOR_VIEWS) - F.col("hold")
-    bonuses = (
-        cells.groupBy(*show, "age_group")
-        .agg(*totals)
-        .join(shows, show)
-        .join(age_mix.drop("views"), ["channel_id", "age_group"])
-        .select(*show, "daypart", (F.col("share") * age_bonus).alias("hold"))
+    overall = (
+        with_share(minutes_by("show_name"), ["channel_id"], "minutes", "overall").drop("minutes")
     )
+    taste = shrunk_mean(F.col("minutes"), F.col("of_age"), F.col("overall"), _TASTE_MINUTES)
     return (
-        shows.withColumn("daypart", F.explode(F.lit(list(range(24 // _DAYPART_HOURS)))))
-        .unionByName(bonuses, allowMissingColumns=True)
-        .unionByName(
-            cells.select(*show, "daypart", views.alias("airtime")), allowMissingColumns=True
+        overall.join(minutes_by("age_group").drop("minutes"), "channel_id")
+        .join(
+            minutes_by("show_name", "age_group"), ["channel_id", "show_name", "age_group"], "left"
         )
+        .fillna(0, "minutes")
+        .join(with_share(presence, _DAYPART, "presence", "mix"), ["channel_id", "age_group"])
         .groupBy(*_DAYPART, "show_name")
-        .agg(*sums("hold", "airtime"))
+        .agg(F.sum(F.col("mix") * taste).alias("appeal"))
     )
 
 
-def _traffic(cells: DataFrame, weeks: float) -> DataFrame:
-    """Each channel's weekly views in every slot; a small channel follows the service's rhythm."""
-    by_slot = dict(cells.groupBy("slot").agg(F.sum("views")).collect())
+def _audience(cells: DataFrame, weeks: float) -> DataFrame:
+    """Each channel's weekly minutes in every slot; a small channel follows the service's rhythm."""
+    by_slot = dict(cells.groupBy("slot").agg(F.sum("minutes")).collect())
     rhythm = [by_slot.get(slot, 0) / max(sum(by_slot.values()), 1) for slot in range(_WEEK_HOURS)]
-    share = shrunk_mean(
-        F.col("views"), F.col("total"), F.lit(rhythm)[F.col("slot")], _PRIOR_TRAFFIC
-    )
-    return _with_daypart(
+    usual_share = F.lit(rhythm)[F.col("slot")]
+    share = shrunk_mean(F.col("minutes"), F.col("total"), usual_share, _RHYTHM_MINUTES)
+    watched = cells.groupBy("channel_id", "slot").agg(*sums("minutes"))
+    return (
         cells.groupBy("channel_id")
-        .agg(F.sum("views").alias("total"))
+        .agg(F.sum("minutes").alias("total"), F.count_distinct("show_name").alias("shows"))
         .withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(_WEEK_HOURS - 1))))
-        .join(
-            cells.groupBy("channel_id", "slot").agg(*sums("views")), ["channel_id", "slot"], "left"
-        )
-        .fillna(0, "views")
-        .select("channel_id", "slot", (F.col("total") * share / weeks).alias("expected_views"))
+        .join(watched, ["channel_id", "slot"], "left")
+        .fillna(0, "minutes")
+        .withColumn("audience_minutes", F.col("total") * share / weeks)
     )
 
 

@@ -36,7 +36,7 @@ def recommend_shows(history: DataFrame, count: int = 10, prior_shows: float = 15
     )
     all_viewers = shows.agg(F.sum("viewers")).first()[0] or 1
 
-    # A show on none of the user's channels is reached through the overall chart, on the prior alone.
+    # Shows on channels new to the user come from the overall chart, on the prior alone.
     own_picks = F.when(F.col("chart") != _OVERALL, F.col("count")).otherwise(0)
     weight = own_picks / F.col("chart_viewers") + prior_shows / all_viewers
     last_slot = F.least("bottom", F.col("top") + F.col("count") + count - 1)

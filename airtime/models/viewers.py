@@ -105,7 +105,7 @@ def run_cluster_viewers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_infer_age_group(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A likely age group for every viewer; ids ending in 0 or 5 are held out to measure accuracy."""
+    """A likely age group for every viewer; ids ending in 0 or 5 are held out as a test."""
     held_out = F.col("user_id").endswith("0") | F.col("user_id").endswith("5")
     return infer_age_group(
         view_log(spark, data_dir), raw_table(spark, data_dir, "demographics"), held_out

@@ -1,59 +1,84 @@
-"""Operators on time spans, given as ``start`` (included) and ``end`` (excluded) in microseconds."""
+"""Operators on time spans, given as ``start`` (included) and ``end`` (excluded) in microseconds.
+
+An ordinary key is sorted whole, in one shuffle. A crowded key is first reduced per short period of
+time, so that no task gets more of it than the calendar allows. Keys must not be null.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from airtime.functions.clock import HOUR, floor_to
+from airtime.functions.clock import DAY, HOUR, floor_to
+from airtime.operators.skew import is_crowded
 
 
-def split_by_hour(spans: DataFrame) -> DataFrame:
-    """Cut each span into one piece for every clock ``hour`` that it covers."""
-    hours = F.sequence(floor_to(F.col("start"), HOUR), F.col("end") - 1, F.lit(HOUR))
-    return spans.withColumn("hour", F.explode(hours)).withColumns(
-        {"start": F.greatest("start", "hour"), "end": F.least("end", F.col("hour") + HOUR)}
+def split_spans(spans: DataFrame, length: int) -> DataFrame:
+    """Cut each span into one piece for every clock ``period`` of ``length`` that it covers."""
+    periods = F.sequence(floor_to(F.col("start"), length), F.col("end") - 1, F.lit(length))
+    return spans.withColumn("period", F.explode(periods)).withColumns(
+        {"start": F.greatest("start", "period"), "end": F.least("end", F.col("period") + length)}
     )
 
 
-def concurrency(spans: DataFrame, key: str) -> DataFrame:
+def concurrency(spans: DataFrame, key: str, distinct: bool = False) -> DataFrame:
     """How many of a key's spans are ``open`` from each instant ``at``, and how long that ``lasts``.
 
-    Cutting at the hour makes each hour of a key a sweep of its own, and starts and ends are netted
-    per instant before the shuffle, so the busiest key is spread as widely as any other.
+    Spans are cut at midnight, those of a crowded key at every hour, so that each period is a sweep
+    of its own. With ``distinct``, rows that are equal in all columns count once.
     """
+    crowded = is_crowded(spans, key)
+    spans = spans.distinct() if distinct else spans
+    netted = (
+        _edges(spans.where(crowded), key, HOUR)
+        .groupBy(key, "period_end", "at")
+        .agg(F.sum("change").alias("change"))
+    )
+    sweep = Window.partitionBy(key, "period_end").orderBy("at")
+    return netted.unionByName(_edges(spans.where(~crowded), key, DAY)).select(
+        key,
+        "at",
+        F.sum("change").over(sweep).alias("open"),
+        (F.coalesce(F.lead("at").over(sweep), "period_end") - F.col("at")).alias("lasts"),
+    )
+
+
+def _edges(spans: DataFrame, key: str, length: int) -> DataFrame:
     edges = F.stack(F.lit(2), F.col("start"), F.lit(1), F.col("end"), F.lit(-1))
-    hour_end = F.col("hour") + HOUR
-    sweep = Window.partitionBy(key, "hour").orderBy("at")
     return (
-        split_by_hour(spans)
-        .select(key, "hour", edges.alias("at", "change"))
-        .where(F.col("at") < hour_end)
-        .groupBy(key, "hour", "at")
-        .agg(F.sum("change").alias("change"))
-        .select(
-            key,
-            "at",
-            F.sum("change").over(sweep).alias("open"),
-            (F.coalesce(F.lead("at").over(sweep), hour_end) - F.col("at")).alias("lasts"),
-        )
+        split_spans(spans, length)
+        .select(key, (F.col("period") + length).alias("period_end"), edges.alias("at", "change"))
+        .where(F.col("at") < F.col("period_end"))
     )
 
 
-def stitch(spans: DataFrame, key: str, gap: int) -> DataFrame:
-    """Widen each span to the run it belongs to. A run ends at a silence of ``gap`` or more.
+def stitch(spans: DataFrame, key: str, gap: int, measures: Sequence[str]) -> DataFrame:
+    """Widen each span to its run, and sum the ``measures`` of rows that are then otherwise equal.
 
-    Spans that start in the same period of length ``gap`` are always in one run. Each such period
-    is reduced to one row first, so the rows sorted per key are bounded by the calendar.
+    A key's run ends at a silence of ``gap`` or more. Spans that start in the same period of that
+    length are always in one run, which is what lets a crowded key be reduced to its periods.
     """
-    placed = spans.withColumn("period", floor_to(F.col("start"), gap))
+
+    def summed(rows: DataFrame) -> DataFrame:
+        others = spans.drop(*measures).columns
+        return rows.groupBy(*others).agg(*(F.sum(name).alias(name) for name in measures))
+
+    crowded = is_crowded(spans, key)
+    placed = summed(spans.where(crowded)).withColumn("period", floor_to(F.col("start"), gap))
     periods = placed.groupBy(key, "period").agg(
         F.min("start").alias("start"), F.max("end").alias("end")
     )
-    in_order = Window.partitionBy(key).orderBy("period")
+    widened = placed.drop("start", "end").join(_runs(periods, key, gap), [key, "period"])
+    return summed(widened).unionByName(summed(_runs(spans.where(~crowded), key, gap)))
+
+
+def _runs(spans: DataFrame, key: str, gap: int) -> DataFrame:
+    in_order = Window.partitionBy(key).orderBy("start")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opens_run = F.coalesce(F.col("start") >= reached + gap, F.lit(True))
-    runs = (
-        periods.withColumn("start", F.when(opens_run, F.col("start")))
-        .withColumn("start", F.max("start").over(in_order))
+    return (
+        spans.withColumn("opening", F.when(opens_run, F.col("start")))
+        .withColumn("start", F.max("opening").over(in_order))
         .withColumn("end", F.max("end").over(Window.partitionBy(key, "start")))
+        .drop("opening")
     )
-    return placed.drop("start", "end").join(runs, [key, "period"]).select(*spans.columns)

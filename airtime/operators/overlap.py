@@ -56,7 +56,10 @@ def _cells_between_tiles(tiles: DataFrame) -> DataFrame:
         .withColumn("block", F.sort_array(F.array("tile", "partner")))
         .repartition(tasks, "viewer", "block")
         .groupBy("viewer", "block")
-        .agg(F.max_by("items", is_lower).alias("lower"), F.min_by("items", is_lower).alias("upper"))
+        .agg(
+            F.max(F.when(is_lower, F.col("items"))).alias("lower"),
+            F.max(F.when(~is_lower, F.col("items"))).alias("upper"),
+        )
         .select(F.explode("lower").alias("one"), "upper")
         .select("one", F.explode("upper").alias("other"))
         .select(

@@ -24,8 +24,8 @@ def rename_positional(rows: DataFrame, names: Sequence[str]) -> DataFrame:
 
 def drop_header_rows(rows: DataFrame) -> DataFrame:
     """Drop header lines that were loaded as data: rows in which each value is its column's name."""
-    is_header = reduce(operator.and_, (rows[name].eqNullSafe(name) for name in rows.columns))
-    return rows.where(~is_header)
+    holds_own_name = (rows[name].cast("string").eqNullSafe(name) for name in rows.columns)
+    return rows.where(~reduce(operator.and_, holds_own_name))
 
 
 def filter_by_key(rows: DataFrame, key: str, value: object, columns: Sequence[str]) -> DataFrame:

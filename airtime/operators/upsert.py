@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtime.operators.keyed import last_per_key
+from airtime.operators.skew import lookup_join
 from airtime.sources.catalog import conform
 from airtime.sources.versioned import Dates, Step, VersionedTable
 
@@ -80,3 +81,14 @@ def accumulate(
         return stored.unionByName(changes).groupBy(*keys).agg(*sums)
 
     return merge(table, amounts, add, step)
+
+
+def not_yet_in(stored: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key``, such as the id of their file, is on no stored row."""
+    return lookup_join(rows, stored.select(key).distinct(), key, "left_anti")
+
+
+def append_new(path: str, rows: DataFrame, key: str) -> None:
+    """Append to the table at ``path``, created if absent, the rows whose ``key`` it lacks."""
+    table = VersionedTable.create(rows.sparkSession, path, rows.schema)
+    table.append(not_yet_in(table.read(), rows, key) if table.version else rows)

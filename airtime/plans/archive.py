@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from airtime.entities.views import parse_viewership, sums, view_count, watch_minutes
-from airtime.functions.clock import from_micros, to_micros
+from airtime.functions.clock import MINUTE, floor_to, from_micros, to_micros
+from airtime.operators.skew import lookup_join
 from airtime.schemas import VIEW
 from airtime.sources.catalog import scratch_database
 from airtime.sources.csv_files import register_raw_table
@@ -17,6 +18,10 @@ from airtime.sources.versioned import Step, VersionedTable
 from airtime.workspace import materialize, scratch_folder
 
 DATED_VIEWS = StructType([*VIEW, StructField("view_date", DateType())])
+ROWS_PER_FILE = 5_000_000
+
+# Stands for the minute of views without a time; no real minute starts at this microsecond.
+_NO_MINUTE = 1
 
 
 def backfill_archive(
@@ -26,23 +31,21 @@ def backfill_archive(
 
     Running it again on the same records writes only the batches that are still missing.
     """
+    sink = FolderSink.csv(archive).create(records.sparkSession)
     arrived = F.col("arrived_at")
     first, last = records.agg(to_micros(F.min(arrived)), to_micros(F.max(arrived))).first()
     if first is None:
         return
     length = (last - first) // batches + 1
     for number, start in enumerate(range(first, last + 1, length)):
-        batch = records.where(
-            arrived.between(from_micros(F.lit(start)), from_micros(F.lit(start + length - 1)))
-        )
-        views = parse_viewership(batch).where(F.col("is_sound") | F.lit(not only_sound))
-        FolderSink.csv(archive)(
-            views.select(*VIEW.names), Step(f"backfill-{first}-{length}", number)
-        )
+        since, until = from_micros(F.lit(start)), from_micros(F.lit(start + length))
+        parsed = parse_viewership(records.where((arrived >= since) & (arrived < until)))
+        views = parsed.where("is_sound") if only_sound else parsed
+        sink(views.select(*VIEW.names), Step(f"backfill-{first}-{length}", number))
 
 
 def query_stream_archive(spark: SparkSession, archive: str, name: str, sql: str) -> DataFrame:
-    """Register the headerless archive as the table ``name`` and answer ``sql``, which may use it."""
+    """Register the headerless archive as the table ``name`` and answer ``sql`` on it."""
     register_raw_table(spark, name, archive, VIEW, header=False)
     return spark.sql(sql)
 
@@ -58,7 +61,7 @@ def with_view_date(views: DataFrame) -> DataFrame:
 
 
 def compact_stream_archive(
-    spark: SparkSession, archive: str, target: str, rows_per_file: int = 5_000_000
+    spark: SparkSession, archive: str, target: str, rows_per_file: int = ROWS_PER_FILE
 ) -> VersionedTable:
     """Rewrite the archive's many small CSV files as the Parquet table at ``target``.
 
@@ -79,16 +82,20 @@ def compact_stream_archive(
 
 def describe_dates(table: VersionedTable) -> DataFrame:
     """Per date of a table of views: its rows, different rows, sums and number of files."""
+    views = table.read()
+    copies = views.groupBy(*views.columns).agg(
+        view_count(), watch_minutes(), F.sum("ad_revenue").alias("revenue")
+    )
+    files = views.select("view_date", F.input_file_name().alias("file")).distinct()
     return (
-        table.read()
-        .withColumn("file", F.input_file_name())
+        copies.unionByName(files, allowMissingColumns=True)
         .groupBy("view_date")
         .agg(
-            view_count(),
-            F.count_distinct(F.struct(*VIEW.names)).alias("distinct_views"),
-            watch_minutes(),
-            *sums("ad_revenue"),
-            F.count_distinct("file").alias("files"),
+            *sums("views"),
+            F.count("views").alias("distinct_views"),
+            *sums("watch_minutes"),
+            F.sum("revenue").alias("ad_revenue"),
+            F.count("file").alias("files"),
         )
     )
 
@@ -96,16 +103,35 @@ def describe_dates(table: VersionedTable) -> DataFrame:
 def compare_sinks(archive: DataFrame, warehouse: DataFrame) -> DataFrame:
     """Per date: the archive's rows, and how many copies the warehouse lacks or has in excess.
 
-    Views are compared as multisets, so a view that really came twice is no error.
+    Views are compared as multisets, so a view that really came twice is no error. Each sink is
+    first reduced to a count and a checksum per minute, and only the rows of the minutes in which
+    those differ are shuffled and matched.
     """
-    copies = (
+    side = F.col("side")
+    both = (
         archive.select(*VIEW.names, F.lit(1).alias("side"))
         .unionByName(warehouse.select(*VIEW.names, F.lit(-1).alias("side")))
+        .withColumn(
+            "minute", F.coalesce(floor_to(to_micros("timestamp"), MINUTE), F.lit(_NO_MINUTE))
+        )
+    )
+    # The hash passes over nulls, so their places are hashed too.
+    digest = F.xxhash64(*VIEW.names, *map(F.isnull, VIEW.names)).cast("decimal(20,0)")
+    minutes = materialize(
+        with_view_date(both)
+        .groupBy("view_date", "minute")
+        .agg(
+            F.count_if(side == 1).alias("archive_rows"),
+            ((F.sum(side) != 0) | (F.sum(side * digest) != 0)).alias("differs"),
+        )
+    )
+    shortfalls = (
+        lookup_join(both, minutes.where("differs").select("minute"), "minute", "left_semi")
         .groupBy(*VIEW.names)
-        .agg(F.count_if(F.col("side") == 1).alias("archive_rows"), F.sum("side").alias("short"))
+        .agg(F.sum(side).alias("short"))
     )
     return (
-        with_view_date(copies)
+        minutes.unionByName(with_view_date(shortfalls), allowMissingColumns=True)
         .groupBy("view_date")
         .agg(
             *sums("archive_rows"),

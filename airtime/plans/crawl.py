@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from airtime.functions.csv_text import field_at
 from airtime.functions.typed import read_as
 from airtime.sources import catalog, filesystem
-from airtime.sources.dataset import raw_table
-from airtime.sources.uploads import data_lines, is_regular, upload_lines
+from airtime.sources.uploads import data_lines, is_regular, landed_lines
 from airtime.workspace import materialize, scratch_folder, unique_name
 
 # The types a column may have, in the order they are tried.
@@ -67,10 +66,8 @@ def crawl_raw_catalog(lines: DataFrame, database: str, location: str) -> DataFra
     for (folder, part), selected in readings.items():
         path = f"{stored}/part={part}"
         source = f"parquet.{catalog.quoted(path)}" if filesystem.exists(spark, path) else _NO_LINES
-        name = catalog.quoted(catalog.catalog_name(folder))
-        spark.sql(
-            f"CREATE OR REPLACE VIEW {database}.{name} AS SELECT {', '.join(selected)} FROM {source}"
-        )
+        name = f"{database}.{catalog.quoted(catalog.catalog_name(folder))}"
+        spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {', '.join(selected)} FROM {source}")
     return columns
 
 
@@ -87,5 +84,5 @@ def _reading(column_name: str, kind: str) -> str:
 
 def run_crawl_raw_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns and types of every folder of uploads."""
-    lines = upload_lines(raw_table(spark, data_dir, "landing_files"))
+    lines = landed_lines(spark, data_dir)
     return crawl_raw_catalog(lines, unique_name("raw"), scratch_folder(spark, "raw"))

@@ -16,6 +16,7 @@ from airtime.workspace import scratch_folder, unique_name
 
 log = logging.getLogger(__name__)
 
+DEFAULT_DATABASE = "media_lake"
 LAKE_TABLES = {"ad_revenue": REVENUE, "channel_metadata": CHANNEL, "demographics": PROFILE}
 
 
@@ -24,7 +25,7 @@ def load_lake_tables(
     job_name: str,
     raw_database: str,
     location: str,
-    database: str = "media_lake",
+    database: str = DEFAULT_DATABASE,
     using: str = "parquet",
 ) -> None:
     """Append the three tables of ``raw_database`` to typed tables of the same names.

@@ -8,14 +8,16 @@ from airtime.entities.revenue import (
     CHANNEL_DAY,
     DELIVERY_ORDER,
     booked_revenue,
+    latest_lines,
     unusable_lines,
     usable_lines,
 )
 from airtime.functions.clock import moment
-from airtime.operators.upsert import upsert
+from airtime.operators.upsert import append_new, upsert
 from airtime.schemas import DELIVERY, REVENUE
+from airtime.sources import catalog
 from airtime.sources.dataset import raw_table
-from airtime.sources.deliveries import DeliveryFolder
+from airtime.sources.deliveries import DeliverySource, ResentDeliveries
 from airtime.sources.versioned import Step, VersionedTable
 from airtime.workspace import cached, scratch_folder
 
@@ -40,8 +42,13 @@ def merge_deliveries(
     upsert(table, usable_lines(deliveries), CHANNEL_DAY, DELIVERY_ORDER, step)
 
 
+def store_rejects(deliveries: DataFrame, path: str) -> None:
+    """Append the unusable lines of the files that the table at ``path`` does not list yet."""
+    append_new(path, unusable_lines(deliveries), "delivery_id")
+
+
 def merge_daily_revenue(
-    spark: SparkSession, source: DeliveryFolder, target: str, rejects: str
+    spark: SparkSession, source: DeliverySource, target: str, rejects: str
 ) -> None:
     """Merge all revenue files of ``source`` into the table at ``target``.
 
@@ -49,13 +56,23 @@ def merge_daily_revenue(
     are not rewritten, and running the job again, after a failure or not, changes no row.
     """
     with cached(source.read(spark)) as deliveries:
-        unusable = unusable_lines(deliveries)
-        rejected = VersionedTable.create(spark, rejects, unusable.schema)
-        reported_files = rejected.read().select("delivery_id").distinct()
-        rejected.append(unusable.join(reported_files, "delivery_id", "left_anti"))
+        store_rejects(deliveries, rejects)
         merge_deliveries(revenue_table(spark, target), deliveries)
 
 
+def merge_into_catalog_table(deliveries: DataFrame, name: str, using: str) -> None:
+    """Merge deliveries with ``MERGE INTO``, for a table in a format such as Iceberg or Delta.
+
+    The table is created if absent. It holds only the four revenue columns and so cannot tell an
+    old delivery from a new one: pass all deliveries, or pass them in the order they landed.
+    """
+    spark = deliveries.sparkSession
+    catalog.create_table(spark, name, REVENUE, partition_by="date", using=using)
+    same_day = F.expr(" AND ".join(f"updates.{key} = {name}.{key}" for key in CHANNEL_DAY))
+    updates = latest_lines(deliveries).select(*REVENUE.names).alias("updates")
+    updates.mergeInto(name, same_day).whenMatched().updateAll().whenNotMatched().insertAll().merge()
+
+
 def compare_versions(table: VersionedTable, earlier_version: int) -> DataFrame:
     """Per date: rows and revenue in an earlier version and now, and how many rows were restated."""
     then = table.read(version=earlier_version).select(
@@ -81,7 +98,7 @@ def run_merge_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "revenue")
     table = revenue_table(spark, f"{folder}/revenue")
     load_export(table, raw_table(spark, data_dir, "daily_revenue"))
-    source = DeliveryFolder.resend(
+    source = ResentDeliveries.write(
         raw_table(spark, data_dir, "revenue_deliveries"), f"{folder}/landing"
     )
     merge_daily_revenue(spark, source, table.path, f"{folder}/rejects")

@@ -33,9 +33,13 @@ def weekly_revenue(revenue: DataFrame, channels: DataFrame) -> DataFrame:
 
 
 def revenue_workflow(
-    daily_revenue: DataFrame, deliveries: DataFrame, channels: DataFrame, folder: str, run_number: int = 0
+    daily_revenue: DataFrame,
+    deliveries: DataFrame,
+    channels: DataFrame,
+    folder: str,
+    run_number: int = 0,
 ) -> VersionedTable:
-    """Bring the tables channels, revenue and weekly_report in ``folder`` up to date; return the last.
+    """Update the tables channels, revenue and weekly_report in ``folder``; return the last.
 
     Each table records the run that last changed it. Calling again with the same ``run_number``
     resumes after the stages that were stored; a new run needs a higher number.

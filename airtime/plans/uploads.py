@@ -4,18 +4,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from airtime.entities.profiles import user_profiles
 from airtime.entities.views import having, type_view_fields
 from airtime.functions.csv_text import encode_csv, encode_utf8, field_named, partition_key
 from airtime.functions.typed import read_as
-from airtime.operators.skew import lookup_join
-from airtime.operators.upsert import upsert
-from airtime.schemas import PROFILE, RECORD, REVENUE, VIEW
+from airtime.operators.upsert import append_new, not_yet_in
+from airtime.schemas import RECORD, REVENUE, VIEW
 from airtime.sources import catalog
-from airtime.sources.dataset import raw_table
 from airtime.sources.endpoints import Endpoint
 from airtime.sources.records import publish_records
-from airtime.sources.uploads import data_lines, is_regular, upload_lines
+from airtime.sources.uploads import data_lines, is_regular, landed_lines
 from airtime.sources.versioned import VersionedTable
 from airtime.workspace import cached, materialize, scratch_folder
 
@@ -26,18 +23,6 @@ LOADED_REVENUE = StructType([_FILE_ID, *REVENUE])
 # The revenue columns that are not text. Any other column that a file brings is stored as text.
 REVENUE_TYPES = {"date": "date", "ad_revenue": "double", "impressions": "bigint"}
 
-_UPLOAD_ORDER = "landed_at timestamp_ntz, file_id bigint, position bigint"
-
-
-def _not_yet_in(stored: DataFrame, lines: DataFrame) -> DataFrame:
-    """The lines of the files that ``stored`` has no row of."""
-    return lookup_join(lines, stored.select("file_id").distinct(), "file_id", "left_anti")
-
-
-def _append_new_files(path: str, rows: DataFrame) -> None:
-    table = VersionedTable.create(rows.sparkSession, path, rows.schema)
-    table.append(_not_yet_in(table.read(), rows) if table.version else rows)
-
 
 def load_viewership_files(lines: DataFrame, target: str, quarantine: str) -> None:
     """Append the sound lines of viewing logs to ``target`` and the others to ``quarantine``.
@@ -45,9 +30,9 @@ def load_viewership_files(lines: DataFrame, target: str, quarantine: str) -> Non
     Fields are taken by position, whatever the header says. A table skips the files it already has.
     """
     with cached(type_view_fields(data_lines(lines), ["file_id", "position", "line"])) as typed:
-        _append_new_files(target, typed.where(F.isnull("flaw")).select(*LOADED_VIEWS.names))
+        append_new(target, typed.where(F.isnull("flaw")).select(*LOADED_VIEWS.names), "file_id")
         unsound = having(typed, "flaw").select("file_id", "position", "line", "flaw", "bad_column")
-        _append_new_files(quarantine, unsound)
+        append_new(quarantine, unsound, "file_id")
 
 
 def publish_viewership_records(lines: DataFrame, destination: Endpoint, rejects: str) -> None:
@@ -57,7 +42,7 @@ def publish_viewership_records(lines: DataFrame, destination: Endpoint, rejects:
     """
     fields = F.col("fields")
     with cached(data_lines(lines).select("file_id", "position", "line", fields)) as data:
-        _append_new_files(rejects, data.where(fields.isNull()).drop("fields"))
+        append_new(rejects, data.where(fields.isNull()).drop("fields"), "file_id")
         payloads = having(data, "fields").select(
             partition_key(F.get(fields, 0)).alias("partition_key"),
             encode_utf8(F.btrim(encode_csv(fields), F.lit(" \t"))).alias("data"),
@@ -66,17 +51,16 @@ def publish_viewership_records(lines: DataFrame, destination: Endpoint, rejects:
 
 
 def evolve_revenue_schema(lines: DataFrame, table: str, location: str, quarantine: str) -> None:
-    """Append revenue files to ``table`` by column name, widening it when a header brings a new name.
+    """Append revenue files to ``table`` by column name, widening it for each new name.
 
     Files are appended in as many writes as there are widenings, each with all the files that fit
     the table by then. Irregular lines go to ``quarantine``, and files already stored are skipped.
     """
     spark = lines.sparkSession
     catalog.create_table(spark, table, LOADED_REVENUE, location)
-    lines = materialize(_not_yet_in(spark.table(table), lines))
-    _append_new_files(
-        quarantine, data_lines(lines).where(~is_regular()).select("file_id", "position", "line")
-    )
+    lines = materialize(not_yet_in(spark.table(table), lines, "file_id"))
+    irregular = data_lines(lines).where(~is_regular()).select("file_id", "position", "line")
+    append_new(quarantine, irregular, "file_id")
 
     waiting = data_lines(lines).where(is_regular())
     for names in _growing_layouts(lines):
@@ -106,34 +90,10 @@ def _revenue_column(name: str) -> Column:
     return read_as(text, REVENUE_TYPES.get(name, "string")).alias(stored_name)
 
 
-def profile_table(spark: SparkSession, path: str) -> VersionedTable:
-    """Open the profile table, which keeps each profile with the upload line that set it."""
-    return VersionedTable.create(
-        spark, path, StructType([*PROFILE, *StructType.fromDDL(_UPLOAD_ORDER)])
-    )
-
-
-def upsert_user_profiles(lines: DataFrame, table: VersionedTable) -> None:
-    """Let each user's last regular upload line replace their profile, or insert it.
-
-    The merge is one new version of the table, so the profiles before it stay readable.
-    """
-    order = StructType.fromDDL(_UPLOAD_ORDER).names
-    columns = (
-        field_named(F.col("fields"), F.col("header"), name).alias(name) for name in PROFILE.names
-    )
-    uploaded = data_lines(lines).where(is_regular()).select(*columns, *order)
-    upsert(table, having(uploaded, "user_id"), ["user_id"], order)
-
-
-def _uploads(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
-    return upload_lines(raw_table(spark, data_dir, "landing_files"), folder)
-
-
 def run_load_viewership_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed table after backfilling all uploaded viewing logs."""
     folder = scratch_folder(spark, "backfill")
-    lines = _uploads(spark, data_dir, "viewership_logs")
+    lines = landed_lines(spark, data_dir, "viewership_logs")
     load_viewership_files(lines, f"{folder}/views", f"{folder}/quarantine")
     return VersionedTable(spark, f"{folder}/views").read()
 
@@ -143,7 +103,7 @@ def run_publish_viewership_records(spark: SparkSession, data_dir: str) -> DataFr
     folder = scratch_folder(spark, "publish")
     stream = Endpoint.parquet(f"{folder}/records")
     publish_viewership_records(
-        _uploads(spark, data_dir, "viewership_logs"), stream, f"{folder}/rejects"
+        landed_lines(spark, data_dir, "viewership_logs"), stream, f"{folder}/rejects"
     )
     return stream.read(spark, RECORD).select(
         "partition_key",
@@ -156,17 +116,9 @@ def run_evolve_revenue_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The revenue table, widened by currency and impressions, after appending all uploads."""
     folder = scratch_folder(spark, "evolve")
     table = f"{catalog.scratch_database(spark, folder)}.uploaded_revenue"
-    lines = _uploads(spark, data_dir, "ad_revenue")
+    lines = landed_lines(spark, data_dir, "ad_revenue")
     evolve_revenue_schema(lines, table, f"{folder}/revenue", f"{folder}/quarantine")
     reported = StructType(
         [*LOADED_REVENUE, *StructType.fromDDL("currency string, impressions bigint")]
     )
     return catalog.conform(spark.table(table), reported)
-
-
-def run_upsert_user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The profile table after merging all demographics uploads."""
-    table = profile_table(spark, scratch_folder(spark, "profiles"))
-    table.append(user_profiles(raw_table(spark, data_dir, "demographics")))
-    upsert_user_profiles(_uploads(spark, data_dir, "demographics"), table)
-    return table.read().select(*PROFILE.names, "file_id")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from airtime.entities.views import having, playing_spans
 from airtime.functions.clock import HOUR, SECOND, floor_to, from_micros
-from airtime.operators.intervals import concurrency, split_by_hour
+from airtime.operators.intervals import concurrency, split_spans
 from airtime.operators.keyed import with_share
 from airtime.sources.dataset import view_log
 
@@ -24,7 +24,7 @@ def peak_concurrency(views: DataFrame) -> DataFrame:
 
 def shared_accounts(views: DataFrame) -> DataFrame:
     """The accounts that play several streams at once. A resent row is no second stream."""
-    levels = concurrency(playing_spans(having(views, "user_id").distinct()), "user_id")
+    levels = concurrency(playing_spans(having(views, "user_id")), "user_id", distinct=True)
     overlap_seconds = F.expr(f"sum(lasts) div {SECOND}").alias("overlap_seconds")
     return levels.where(F.col("open") > 1).groupBy("user_id").agg(*_peak(), overlap_seconds)
 
@@ -35,13 +35,13 @@ def hourly_audience_share(views: DataFrame) -> DataFrame:
         {edge: floor_to(F.col(edge), SECOND) for edge in ("start", "end")}
     )
     watched = (
-        split_by_hour(spans)
-        .groupBy("channel_id", "hour")
+        split_spans(spans, HOUR)
+        .groupBy("channel_id", "period")
         .agg(F.expr(f"sum((`end` - start) div {SECOND})").alias("watch_seconds"))
     )
-    return with_share(watched, ["hour"], "watch_seconds", "share").select(
+    return with_share(watched, ["period"], "watch_seconds", "share").select(
         "channel_id",
-        from_micros("hour").alias("hour_start"),
+        from_micros("period").alias("hour_start"),
         "watch_seconds",
         (F.col("watch_seconds") / (HOUR // SECOND)).alias("average_audience"),
         "share",

@@ -1,4 +1,4 @@
-"""Audits of revenue deliveries: what is wrong with them, what they change, and what they changed."""
+"""Audits of revenue deliveries: their faults, and what they will change or have changed."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

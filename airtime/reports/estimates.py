@@ -86,8 +86,9 @@ def heavy_shows(views: DataFrame, min_share: float = 0.0025) -> DataFrame:
         .agg(
             view_count(), F.expr(f"approx_top_k_accumulate(show, {_TRACKED_SHOWS})").alias("sketch")
         )
+        # Without a key, a task that got no sketch would pass on an empty one, which fails.
+        .groupBy(F.lit("all"))
         .agg(F.sum("views").alias("total_views"), merged)
-        .where(F.col("total_views") > 0)
     )
     # No more than 1 / min_share shows can reach the share; twice that leaves room for the error.
     leaders = F.expr(f"approx_top_k_estimate(sketch, {math.ceil(2 / min_share)})")

@@ -1,4 +1,4 @@
-"""Audience research: drawing a panel of users, and weighting one so that it stands for everybody."""
+"""Audience research: drawing a panel of users, and weighting one to stand for everybody."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F

@@ -45,10 +45,12 @@ def viewership_quality_report(
         .withColumn("channel_name_mismatch", F.when(misnamed, F.col("views")))
         .withColumnRenamed("views", "checked_rows")
     )
+    known_users = profile_rows(demographics).groupBy("user_id").count()
     unknown_users = (
         views.groupBy("user_id")
         .agg(F.count("*").alias("unknown_user"))
-        .join(profile_rows(demographics).select("user_id").distinct(), "user_id", "left_anti")
+        .join(known_users, "user_id", "left")
+        .where(F.isnull("count"))
     )
     names = [*rules, "unknown_user", "unknown_channel", "channel_name_mismatch"]
     return (
@@ -61,7 +63,7 @@ def viewership_quality_report(
 
 
 def audit_session_ids(views: DataFrame) -> DataFrame:
-    """For each session id on several rows: is it a resend, a collision of different views, or both?"""
+    """Label each session id on several rows as a resend, a collision of views, or both."""
     kind = (
         F.when(F.col("distinct_views") == 1, "resend")
         .when(F.col("distinct_views") == F.col("views"), "collision")
@@ -99,7 +101,7 @@ def resolve_user_profiles(demographics: DataFrame) -> DataFrame:
 
 
 def split_record_fields(records: DataFrame) -> DataFrame:
-    """What a consumer that splits at every comma reads, to find the records whose fields it shifts."""
+    """What a consumer that splits at every comma reads, and whether its fields are shifted."""
     line = F.col("line")
 
     def piece(column: str) -> Column:

@@ -1,4 +1,4 @@
-"""Plan changes, read from the plan recorded on each view, and the channels that lead to upgrades."""
+"""Plan changes, read from the plan on each view, and the channels that lead to upgrades."""
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ def _timed(views: DataFrame) -> DataFrame:
 
 
 def _plan_changes(timed: DataFrame, slice_of: Column) -> DataFrame:
-    """The instants ``at`` which a user's plan ``level`` is first seen or changes, with the movement.
+    """The instants ``at`` which a user's plan ``level`` is new, with the ``movement``.
 
     Where views start together, the highest plan counts.
     """

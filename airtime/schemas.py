@@ -50,6 +50,7 @@ REVENUE = _schema(channel_id=_TEXT, channel_name=_TEXT, date=DateType(), ad_reve
 CHANNEL = _schema(
     channel_id=_TEXT, channel_name=_TEXT, genre=_TEXT, language=_TEXT, launch_year=IntegerType()
 )
+CHANNEL_UPDATE = StructType([*CHANNEL, *_schema(is_hd=BooleanType(), updated_at=_TIME)])
 PROFILE = _schema(
     user_id=_TEXT, gender=_TEXT, age_group=_TEXT, region=_TEXT, subscription_type=_TEXT
 )
@@ -64,6 +65,9 @@ DELIVERY = _schema(
 )
 MESSAGE = _schema(message_id=LongType(), sent_at=_TIME, body=_TEXT)
 
+# The place of a line among all uploaded lines.
+UPLOAD_ORDER = _schema(landed_at=_TIME, file_id=LongType(), position=LongType())
+
 # The raw tables of a data folder, by name.
 RAW_TABLES = {
     "viewership_logs": VIEW,

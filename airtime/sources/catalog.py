@@ -61,21 +61,23 @@ def create_table(
     spark: SparkSession,
     name: str,
     schema: StructType,
-    location: str,
+    location: str | None = None,
     partition_by: str | None = None,
     using: str = "parquet",
     options: Mapping[str, str] | None = None,
 ) -> None:
-    """Create a table at ``location`` if absent. An existing table and its rows are kept."""
+    """Create a table if absent, at ``location`` or else where the catalog chooses."""
     clauses = [f"CREATE TABLE IF NOT EXISTS {name} ({_column_list(schema.fields)}) USING {using}"]
     if options:
         pairs = ", ".join(f"{key} {sql_string(value)}" for key, value in options.items())
         clauses.append(f"OPTIONS ({pairs})")
     if partition_by:
         clauses.append(f"PARTITIONED BY ({quoted(partition_by)})")
-    if not filesystem.exists(spark, location):
-        filesystem.make_folder(spark, location)
-    spark.sql(" ".join([*clauses, _location(spark, location)]))
+    if location:
+        if not filesystem.exists(spark, location):
+            filesystem.make_folder(spark, location)
+        clauses.append(_location(spark, location))
+    spark.sql(" ".join(clauses))
 
 
 def point_partitions(spark: SparkSession, name: str, locations: Mapping[str, str]) -> None:

@@ -2,11 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from airtime.sources import catalog
+from airtime.sources import catalog, filesystem
 from airtime.sources.endpoints import Endpoint
 
 # Doubled quotes, no trimming and plain timestamps, so that text survives a write and a read.
@@ -24,8 +23,6 @@ _WITH_HEADER = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
 }
 
-_IDS_PER_TASK = 2**33
-
 
 def csv_endpoint(path: str, **options: str) -> Endpoint:
     """CSV files with a header, which must name the declared columns in order.
@@ -47,15 +44,6 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
     return csv_endpoint(path, inferSchema=str(schema is None)).read(spark, schema)
 
 
-def line_position(block_start: Column) -> Column:
-    """A number that rises from line to line of a file, however many tasks read it.
-
-    ``block_start`` is the scan's ``_metadata.file_block_start``. A task reads fewer lines than a
-    block has bytes, so counting on from there never reaches the next block.
-    """
-    return block_start + F.monotonically_increasing_id() % _IDS_PER_TASK
-
-
 def write_csv(
     rows: DataFrame, path: str, header: bool = False, folder_by: Sequence[str] = ()
 ) -> None:
@@ -70,6 +58,8 @@ def register_raw_table(
     """Make a folder of CSV files, subfolders included, queryable by name without copying it."""
     if schema is None and not header:
         raise ValueError("Files without a header need a schema.")
+    if not filesystem.exists(spark, path):
+        raise FileNotFoundError(f"There is no folder {path}.")
     options = {**(_WITH_HEADER if header else CSV_DIALECT), "recursiveFileLookup": "true"}
     schema = schema or read_csv(spark, path).schema
     catalog.create_table(spark, name, schema, path, using="csv", options=options)

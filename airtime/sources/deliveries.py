@@ -1,66 +1,92 @@
-"""The folder in which revenue files land."""
+"""Folders in which revenue files land. Both kinds give raw delivery lines, in batch or streamed."""
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from airtime.functions.csv_text import field_named
 from airtime.schemas import DELIVERY, REVENUE
-from airtime.sources.csv_files import csv_endpoint, line_position, write_csv
+from airtime.sources.csv_files import csv_endpoint, write_csv
 from airtime.sources.endpoints import Endpoint
+from airtime.sources.uploads import (
+    TEXT,
+    as_lines,
+    data_lines,
+    is_regular,
+    numbered,
+    read_lines,
+    text_files,
+    with_origin,
+)
 
 
 @dataclass(frozen=True)
 class DeliveryFolder:
-    """CSV files with a header and the columns channel_id, channel_name, date and ad_revenue.
+    """CSV files whose header names channel_id, channel_name, date and ad_revenue, among others.
 
-    Files are ordered by the time they were written. ``numbered`` files instead begin each line
-    with its own delivery_id, line_no and landed_at, which keeps the order when they are sent again.
+    Files are ordered by the time they were written. A line that does not fit its header has no
+    values, and so is rejected with its raw ``line``.
+    """
+
+    path: str
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The lines of all files."""
+        return _by_header(read_lines(spark, self.path))
+
+    def read_stream(self, spark: SparkSession) -> DataFrame:
+        """The files as they land. Pass each batch through ``lines``."""
+        return with_origin(text_files(self.path).read_stream(spark, TEXT))
+
+    def lines(self, batch: DataFrame) -> DataFrame:
+        """Number a batch's lines and match them to their headers, which a stream cannot do."""
+        return _by_header(as_lines(numbered(batch)))
+
+
+def _by_header(lines: DataFrame) -> DataFrame:
+    fields = F.when(is_regular(), F.col("fields"))
+    return data_lines(lines).select(
+        F.col("file_id").alias("delivery_id"),
+        F.col("position").alias("line_no"),
+        "landed_at",
+        *(field_named(fields, F.col("header"), name).alias(name) for name in REVENUE.names),
+        "line",
+    )
+
+
+@dataclass(frozen=True)
+class ResentDeliveries:
+    """CSV files whose lines carry their own delivery_id, line_no and landed_at.
+
+    They keep their original order however late, and in whatever order, they are sent again.
     """
 
     path: str
-    numbered: bool = False
-    files_per_batch: int | None = None
 
     @classmethod
-    def resend(cls, deliveries: DataFrame, path: str) -> "DeliveryFolder":
-        """Write logged delivery lines back out as numbered files, one subfolder per delivery."""
+    def write(cls, deliveries: DataFrame, path: str) -> "ResentDeliveries":
+        """Write logged delivery lines out as files with a header, one subfolder per delivery."""
         by_file = deliveries.hint("rebalance", "delivery_id").withColumn(
             "file", F.col("delivery_id")
         )
         write_csv(by_file.select(*DELIVERY.names, "file"), path, header=True, folder_by=["file"])
-        return cls(path, numbered=True)
+        return cls(path)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """The raw lines of all files."""
-        return self.lines(self._with_origin(self._endpoint().read(spark, self._schema())))
+        """The lines of all files."""
+        return self._files().read(spark, DELIVERY)
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
-        """The files as they land. Pass each batch through ``lines``."""
-        return self._with_origin(self._endpoint().read_stream(spark, self._schema()))
-
-    def lines(self, rows: DataFrame) -> DataFrame:
-        """Number the lines within their files, which Spark allows on a batch but not on a stream."""
-        if not self.numbered:
-            rows = rows.withColumn("line_no", line_position(F.col("block_start")))
-        return rows.select(*DELIVERY.names)
-
-    def _schema(self) -> StructType:
-        return DELIVERY if self.numbered else StructType([DELIVERY[name] for name in REVENUE.names])
-
-    def _endpoint(self) -> Endpoint:
-        options = {"multiLine": "true", "lineSep": "\n"} if self.numbered else {}
-        if self.files_per_batch:
-            options["maxFilesPerTrigger"] = str(self.files_per_batch)
-        return csv_endpoint(self.path, **options)
-
-    def _with_origin(self, rows: DataFrame) -> DataFrame:
-        if self.numbered:
-            return rows
-        return rows.select(
-            "*",
-            F.xxhash64("_metadata.file_path").alias("delivery_id"),
-            F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
-            F.col("_metadata.file_block_start").alias("block_start"),
-        )
+        """The lines of the files as they land."""
+        return self._files().read_stream(spark, DELIVERY)
+
+    def lines(self, batch: DataFrame) -> DataFrame:
+        """A batch of these files needs no further work."""
+        return batch
+
+    def _files(self) -> Endpoint:
+        return csv_endpoint(self.path, multiLine="true", lineSep="\n")
+
+
+DeliverySource = DeliveryFolder | ResentDeliveries

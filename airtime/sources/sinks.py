@@ -29,8 +29,16 @@ class FolderSink:
 
     @classmethod
     def csv(cls, path: str, **options: str) -> "FolderSink":
-        """A sink of headerless CSV files."""
-        return cls(path, "csv", {**CSV_DIALECT, **options})
+        """A sink of headerless CSV files.
+
+        All fields are quoted, or readers would drop a byte order mark that begins a file's first.
+        """
+        return cls(path, "csv", {**CSV_DIALECT, "quoteAll": "true", **options})
+
+    def create(self, spark: SparkSession) -> "FolderSink":
+        """Make the folder if absent, so that it can be read before the first batch."""
+        filesystem.make_folder(spark, self.path)
+        return self
 
     def __call__(self, rows: DataFrame, step: Step) -> None:
         spark = rows.sparkSession
@@ -43,8 +51,6 @@ class FolderSink:
 
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
         """The rows of all complete batches."""
-        if not filesystem.exists(spark, self.path):
-            return catalog.no_rows(spark, schema)
         return spark.read.load(
             self.path, self.format, schema, recursiveFileLookup="true", **self.options
         )

@@ -1,19 +1,25 @@
 """Uploaded CSV files, whose headers differ from file to file and whose lines may be spoiled.
 
-Both readers return one row per non-empty line: ``file_id``, ``folder``, ``landed_at``,
+The readers return one row per non-empty line: ``file_id``, ``folder``, ``landed_at``,
 ``position`` (rising within a file), ``line``, ``is_header``, the file's ``header`` and the line's
 own ``fields`` (each null if broken), and ``has_good_header``.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
+from airtime.functions.clock import from_micros
 from airtime.functions.csv_text import csv_fields, decode_utf8, is_good_header
 from airtime.operators.rows import evaluate_once
 from airtime.operators.skew import lookup_join
-from airtime.sources.csv_files import line_position
+from airtime.sources.dataset import raw_table
+from airtime.sources.endpoints import Endpoint
+
+TEXT = StructType([StructField("value", StringType())])
 
 _FILE = ("file_id", "folder", "landed_at")
+_IDS_PER_TASK = 2**33
 
 
 def upload_lines(files: DataFrame, folder: str | None = None) -> DataFrame:
@@ -27,22 +33,52 @@ def upload_lines(files: DataFrame, folder: str | None = None) -> DataFrame:
     return _with_fields(lines.withColumn("is_header", F.col("position") == 0))
 
 
+def landed_lines(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """The lines of a data folder's ``landing_files``."""
+    return upload_lines(raw_table(spark, data_dir, "landing_files"), folder)
+
+
 def read_upload_lines(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """The lines of the files in ``<root>/<folder>/``. A large file is split over many tasks."""
-    path = F.col("_metadata.file_path")
-    lines = (
-        spark.read.text(f"{root}/{folder or '*'}", lineSep="\n")
-        .select(
-            F.xxhash64(path).alias("file_id"),
-            F.element_at(F.split(path, "/"), -2).alias("folder"),
-            F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
-            line_position(F.col("_metadata.file_block_start")).alias("position"),
-            F.when(F.col("value").endswith("\r"), F.left("value", F.length("value") - 1))
-            .otherwise(F.col("value"))
-            .alias("line"),
-        )
-        .where(F.col("line") != "")
-    )
+    return read_lines(spark, f"{root}/{folder or '*'}")
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of the files at ``path``, stored once: another scan might number them otherwise."""
+    return as_lines(materialize(numbered(with_origin(text_files(path).read(spark, TEXT)))))
+
+
+def text_files(path: str) -> Endpoint:
+    """Files as rows of text. Only a line feed ends a line; a lone carriage return spoils it."""
+    return Endpoint("text", {"path": path, "lineSep": "\n"})
+
+
+def with_origin(text: DataFrame) -> DataFrame:
+    """The non-empty lines of a scan of ``text_files``, batch or stream, with where they lie.
+
+    A file that is written again under the same name counts as a new file.
+    """
+    path, written = F.col("_metadata.file_path"), F.col("_metadata.file_modification_time")
+    value = F.col("value")
+    line = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
+    return text.select(
+        F.xxhash64(path, written).alias("file_id"),
+        F.element_at(F.split(path, "/"), -2).alias("folder"),
+        from_micros(F.unix_micros(written)).alias("landed_at"),
+        F.col("_metadata.file_block_start").alias("block_start"),
+        line.alias("line"),
+    ).where(F.col("line") != "")
+
+
+def numbered(text: DataFrame) -> DataFrame:
+    """Add to a batch of ``with_origin`` a ``position`` that rises through each file."""
+    # A task reads fewer lines than a block has bytes, so its count never reaches the next block.
+    position = F.col("block_start") + F.monotonically_increasing_id() % _IDS_PER_TASK
+    return text.withColumn("position", position).drop("block_start")
+
+
+def as_lines(lines: DataFrame) -> DataFrame:
+    """Attach to the ``numbered`` lines of whole files their headers and fields."""
     firsts = lines.groupBy("file_id").agg(
         F.min("position").alias("first_position"), F.min_by("line", "position").alias("first_line")
     )

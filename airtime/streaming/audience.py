@@ -1,24 +1,23 @@
-"""Live audience figures. Views count in their own hour however late they come, so no job here has
-a watermark, and each batch rewrites only the dates that it touches.
+"""Live audience figures.
+
+Views count in their own hour however late they come, so no job here has a watermark. Each batch
+rewrites only the dates that it touches.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
-from airtime.entities.views import having, sound_views, view_count
-from airtime.functions.clock import HOUR, period_start
+from airtime.entities.views import having, sound_views, sums, view_count
+from airtime.functions.clock import HOUR, MINUTE, period_start
 from airtime.operators.keyed import top_per_key
-from airtime.operators.upsert import merge, upsert
+from airtime.operators.upsert import accumulate, upsert
 from airtime.plans.marts import AudienceMart
 from airtime.sources.dataset import raw_stream
 from airtime.sources.versioned import Step, VersionedTable
-from airtime.streaming.runner import StreamSettings, run_to_end, start_batches, state_on_disk
-
-_LEADERBOARD = (
-    "window_start timestamp_ntz, position int, channel_id string, views bigint, date date"
-)
+from airtime.streaming.runner import StreamSettings, run_to_end, start_batches
 
 
 def start_region_windows(
@@ -41,36 +40,41 @@ def start_trending_channels(
 ) -> StreamingQuery:
     """Keep in ``<output>/leaderboard`` the most started channels of each sliding hour.
 
-    Counts only grow, so a window's new leaders are among its old leaders and the channels whose
-    count has just changed. The other channels are never read back.
+    Views are counted per quarter hour in a table, so the executors hold no state that grows with
+    time. The windows that overlap a batch's dates are then ranked again from those counts.
     """
     spark = views.sparkSession
-    counts = (
-        having(views, "channel_id", "timestamp")
-        .groupBy(
-            F.window("timestamp", "60 minutes", "15 minutes")["start"].alias("window_start"),
-            "channel_id",
-        )
-        .agg(view_count())
-        .withColumn("date", F.to_date("window_start"))
+    starts = having(views, "channel_id", "timestamp").select(
+        F.to_date("timestamp").alias("date"),
+        period_start("timestamp", 15 * MINUTE).alias("quarter"),
+        "channel_id",
+        F.lit(1).cast("bigint").alias("views"),
     )
-    board = VersionedTable.create(
-        spark, f"{output}/leaderboard", StructType.fromDDL(_LEADERBOARD), "date"
+    quarters = VersionedTable.create(spark, f"{output}/quarters", starts.schema, "date")
+    schema = _leaders(quarters.read([]), count).schema
+    board = VersionedTable.create(spark, f"{output}/leaderboard", schema, "date")
+
+    def update(batch: DataFrame, step: Step) -> None:
+        touched = accumulate(quarters, batch, ["date", "quarter", "channel_id"], step)
+        if touched is None:
+            board.replace(_leaders(quarters.read(), count), step=step)
+            return
+        # A window may begin on the day before a view's, and reach into the day after its own.
+        dates = {day - timedelta(days) for day in touched for days in (0, 1)}
+        counts = quarters.read({day + timedelta(days) for day in dates for days in (0, 1)})
+        board.replace(_leaders(counts, count).where(F.col("date").isin(dates)), dates, step)
+
+    return start_batches(starts, update, settings)
+
+
+def _leaders(quarters: DataFrame, count: int) -> DataFrame:
+    window_start = F.window("quarter", "60 minutes", "15 minutes")["start"].alias("window_start")
+    windows = quarters.groupBy(window_start, "channel_id").agg(*sums("views"))
+    ranked = top_per_key(windows, ["window_start"], [F.desc("views"), "channel_id"], count)
+    return ranked.select(
+        "window_start", "position", "channel_id", "views", F.to_date("window_start").alias("date")
     )
 
-    def rank(leaders: DataFrame, changed: DataFrame) -> DataFrame:
-        contenders = (
-            leaders.unionByName(changed)
-            .groupBy("date", "window_start", "channel_id")
-            .agg(F.max("views").alias("views"))
-        )
-        return top_per_key(contenders, ["window_start"], [F.desc("views"), "channel_id"], count)
-
-    with state_on_disk(spark):
-        return start_batches(
-            counts, lambda batch, step: merge(board, batch, rank, step), settings, "update"
-        )
-
 
 def start_buffering_alerts(
     views: DataFrame, output: str, settings: StreamSettings, min_stalls: int = 2, min_views: int = 5

@@ -41,7 +41,8 @@ def start_ingest(
     records also go to the quarantine folder. All three are tried even if one fails. The stream
     then stops, unless that sink is named in ``optional``, and a restart completes the batch.
     """
-    to_archive, to_quarantine = FolderSink.csv(archive), FolderSink(quarantine)
+    to_archive = FolderSink.csv(archive).create(spark)
+    to_quarantine = FolderSink(quarantine).create(spark)
     sinks: dict[str, Sink] = {
         "warehouse": lambda batch, step: warehouse(batch.select(*WAREHOUSE.names), step),
         "archive": lambda batch, step: to_archive(batch.select(*VIEW.names), step),
@@ -62,8 +63,8 @@ def _unsound(parsed: DataFrame) -> DataFrame:
 
 def start_quarantine(records: DataFrame, output: str, settings: StreamSettings) -> StreamingQuery:
     """Keep unsound records, whole and with the reason, in ``<output>/quarantine`` for replay."""
-    unsound = _unsound(parse_viewership(records))
-    return start_batches(unsound, FolderSink(f"{output}/quarantine"), settings)
+    quarantine = FolderSink(f"{output}/quarantine").create(records.sparkSession)
+    return start_batches(_unsound(parse_viewership(records)), quarantine, settings)
 
 
 def start_ingest_ledger(

@@ -52,12 +52,13 @@ def restock_alerts(complete: DataFrame, store_manager: DataFrame) -> DataFrame:
 def start_restock_alerts(
     messages: DataFrame, stores: Endpoint, output: str, settings: StreamSettings
 ) -> StreamingQuery:
-    """Publish an alert per delivery to ``<output>/outbox``; bad messages go to ``<output>/rejects``.
+    """Write an alert per delivery to ``<output>/outbox``, and bad messages to ``<output>/rejects``.
 
     Contacts are read afresh for every batch. The checkpoint is the acknowledgement: it moves past
     a batch only after its alerts are stored.
     """
-    outbox, rejects = FolderSink(f"{output}/outbox"), FolderSink(f"{output}/rejects")
+    outbox = FolderSink(f"{output}/outbox").create(messages.sparkSession)
+    rejects = FolderSink(f"{output}/rejects").create(messages.sparkSession)
 
     def publish(batch: DataFrame, step: Step) -> None:
         rejects(batch.where(F.col("flaw").isNotNull()).select(*messages.columns, "flaw"), step)
@@ -71,7 +72,7 @@ def _dated(messages: DataFrame) -> DataFrame:
 
 
 def _unseen(batch: DataFrame, seen: VersionedTable) -> DataFrame:
-    """The messages not yet stored. A redelivery keeps its time, so only its own date is searched."""
+    """The messages not yet stored. A redelivery keeps its time, so only its date is searched."""
     stored = seen.read(seen.dates_of(batch))
     return batch.distinct().join(stored.select("message_id"), "message_id", "left_anti")
 
@@ -116,7 +117,11 @@ def _combine_levels(stored: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def start_throttled_alerts(
-    messages: DataFrame, stores: Endpoint, output: str, settings: StreamSettings, wait_minutes: int = 60
+    messages: DataFrame,
+    stores: Endpoint,
+    output: str,
+    settings: StreamSettings,
+    wait_minutes: int = 60,
 ) -> StreamingQuery:
     """Keep in ``<output>/alerts`` at most one alert per product and wait, counting the rest.
 
@@ -159,7 +164,7 @@ def start_throttled_alerts(
 
 
 def throttled_alerts(messages: DataFrame, wait: int) -> DataFrame:
-    """The distinct messages that alert, ``wait`` microseconds apart, with the number ``held_back``."""
+    """Of distinct messages, those that alert ``wait`` microseconds apart, with ``held_back``."""
     details = F.struct("message_id", "sent_at", "quantity", "date")
     instants = messages.groupBy(*PRODUCT, to_micros("sent_at").alias("at")).agg(
         F.min(details).alias("first"), F.count("*").alias("messages")

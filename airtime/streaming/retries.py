@@ -29,8 +29,9 @@ def start_drop_retries(records: DataFrame, output: str, settings: StreamSettings
     """Append one record per key and payload to ``<output>/records``. State holds only digests."""
     digested = records.withColumn("digest", F.unhex(F.sha2("data", 256)))
     kept = drop_copies(digested, ["partition_key", "digest"], "sequence_number").drop("digest")
+    sink = FolderSink(f"{output}/records").create(records.sparkSession)
     with state_on_disk(records.sparkSession):
-        return start_batches(kept, FolderSink(f"{output}/records"), settings)
+        return start_batches(kept, sink, settings)
 
 
 def run_stream_drop_retries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,20 +11,22 @@ from airtime.entities.views import having, sound_views, sums, view_count
 from airtime.operators.upsert import accumulate, upsert
 from airtime.plans.revenue_merge import merge_deliveries, revenue_table
 from airtime.schemas import REVENUE
-from airtime.sources.dataset import raw_stream, raw_table
-from airtime.sources.deliveries import DeliveryFolder
+from airtime.sources.dataset import raw_endpoint, raw_stream, raw_table
+from airtime.sources.deliveries import DeliverySource, ResentDeliveries
+from airtime.sources.endpoints import Endpoint
 from airtime.sources.sinks import FolderSink
 from airtime.sources.versioned import Step, VersionedTable
 from airtime.streaming.runner import StreamSettings, run_to_end, start_batches, state_on_disk
 from airtime.workspace import cached, scratch_folder
 
 _SEGMENT_REVENUE = (
-    "date date, language string, age_group string, views bigint, ads_watched bigint, ad_revenue double"
+    "date date, language string, age_group string, views bigint, ads_watched bigint, "
+    "ad_revenue double"
 )
 
 
 def start_revenue_merge(
-    spark: SparkSession, source: DeliveryFolder, target: str, rejects: str, settings: StreamSettings
+    spark: SparkSession, source: DeliverySource, target: str, rejects: str, settings: StreamSettings
 ) -> StreamingQuery:
     """Merge each revenue file into the table at ``target`` when it lands.
 
@@ -77,18 +79,18 @@ def start_revenue_pacing(
 
 def start_segment_revenue(
     records: DataFrame,
-    demographics: DataFrame,
-    channels: DataFrame,
+    demographics: Endpoint,
+    channels: Endpoint,
     output: str,
     settings: StreamSettings,
 ) -> StreamingQuery:
     """Keep in ``<output>/segments`` the daily ad revenue by channel language and age group.
 
     Each batch is reduced before each lookup, so neither a busy account nor a large channel skews
-    a join, and its sums are added to the stored ones.
+    a join, and its sums are added to the stored ones. The lookups are read afresh for every batch.
     """
-    schema = StructType.fromDDL(_SEGMENT_REVENUE)
-    segments = VersionedTable.create(records.sparkSession, f"{output}/segments", schema, "date")
+    spark, schema = records.sparkSession, StructType.fromDDL(_SEGMENT_REVENUE)
+    segments = VersionedTable.create(spark, f"{output}/segments", schema, "date")
     views = having(sound_views(records), "timestamp").select(
         F.to_date("timestamp").alias("date"), "channel_id", "user_id", "ads_watched", "ad_revenue"
     )
@@ -99,10 +101,10 @@ def start_segment_revenue(
             view_count(), *sums("ads_watched", "ad_revenue")
         )
         amounts = (
-            with_segment(per_user, demographics, ["age_group"])
+            with_segment(per_user, demographics.read(spark), ["age_group"])
             .groupBy("date", "channel_id", "age_group")
             .agg(*totals)
-            .join(channels.select("channel_id", "language"), "channel_id", "left")
+            .join(channels.read(spark).select("channel_id", "language"), "channel_id", "left")
             .fillna(UNKNOWN, "language")
             .groupBy(*keys)
             .agg(*totals)
@@ -116,7 +118,7 @@ def start_segment_revenue(
 def run_merge_revenue_on_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     """The revenue table after all deliveries have landed as files and been merged."""
     folder = scratch_folder(spark, "revenue")
-    source = DeliveryFolder.resend(
+    source = ResentDeliveries.write(
         raw_table(spark, data_dir, "revenue_deliveries"), f"{folder}/landing"
     )
     settings = StreamSettings(f"{folder}/checkpoint", interval=None)
@@ -139,7 +141,7 @@ def run_stream_segment_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
         spark,
         start_segment_revenue,
         raw_stream(spark, data_dir, "viewership_records"),
-        raw_table(spark, data_dir, "demographics"),
-        raw_table(spark, data_dir, "channel_metadata"),
+        raw_endpoint(data_dir, "demographics"),
+        raw_endpoint(data_dir, "channel_metadata"),
     )
     return VersionedTable(spark, f"{output}/segments").read()

@@ -84,7 +84,7 @@ def state_on_disk(spark: SparkSession) -> Iterator[None]:
 
 
 def run_to_end(spark: SparkSession, start: Callable[..., StreamingQuery], *inputs: object) -> str:
-    """Run ``start(*inputs, output, settings)`` over all present input; return its new output folder."""
+    """Run ``start(*inputs, output, settings)`` over all present input; return ``output``."""
     output = scratch_folder(spark, "stream")
     start(*inputs, output, StreamSettings(f"{output}/checkpoint", interval=None)).awaitTermination()
     return output

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from airtime.entities.views import having, playing_spans, sums, view_count, watch_minutes
-from airtime.functions.clock import MINUTE, floor_to, from_micros
+from airtime.entities.views import having, playing_spans, sums
+from airtime.functions.clock import MINUTE, from_micros
 from airtime.operators.intervals import stitch
 from airtime.sources.dataset import raw_stream
 from airtime.sources.versioned import Dates, Step, VersionedTable
@@ -34,35 +34,27 @@ def start_viewer_visits(
         spark, f"{output}/visits", _visits(parts.read([])).schema, "date"
     )
     spans = playing_spans(having(views, "user_id")).select(
-        "user_id", "channel_id", "start", "end", "duration_minutes"
+        "user_id",
+        "channel_id",
+        "start",
+        "end",
+        F.lit(1).alias("views"),
+        F.col("duration_minutes").alias("watch_minutes"),
     )
 
     def restitch(batch: DataFrame, step: Step) -> None:
-        dates = _dates_in_reach(parts.read(), batch, gap)
-        pieces = parts.read(dates).drop("date").unionByName(_pieces(batch, gap))
-        merged = (
-            stitch(pieces, "user_id", gap)
-            .groupBy("user_id", "channel_id", "start", "end")
-            .agg(*sums("views", "watch_minutes"))
-            .withColumn("date", F.to_date(from_micros("end")))
-        )
-        # The parts change last, so a replayed batch finds the same input as the first attempt.
-        parts.replace(
-            merged, dates, step, lambda written: visits.replace(_visits(written), dates, step)
-        )
+        dates = _dates_in_reach(parts.read(), batch, gap) if parts.version else []
+        pieces = parts.read(dates).drop("date").unionByName(batch)
+        merged = stitch(pieces, "user_id", gap, measures=["views", "watch_minutes"])
 
-    return start_batches(spans, restitch, settings)
+        # The parts change last, so a replayed batch finds the same input as the first attempt.
+        def update_visits(written: DataFrame) -> None:
+            visits.replace(_visits(written), dates, step)
 
+        dated = merged.withColumn("date", F.to_date(from_micros("end")))
+        parts.replace(dated, dates, step, before_commit=update_visits)
 
-def _pieces(spans: DataFrame, gap: int) -> DataFrame:
-    """Merge the views of a user and channel that start too close together to be in two visits."""
-    return (
-        spans.groupBy("user_id", "channel_id", floor_to(F.col("start"), gap).alias("period"))
-        .agg(
-            F.min("start").alias("start"), F.max("end").alias("end"), view_count(), watch_minutes()
-        )
-        .drop("period")
-    )
+    return start_batches(spans, restitch, settings)
 
 
 def _dates_in_reach(parts: DataFrame, spans: DataFrame, gap: int) -> Dates:
