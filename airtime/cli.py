@@ -19,7 +19,7 @@ from airtime.sources.endpoints import Endpoint
 from airtime.sources.records import STARTING_POSITIONS
 from airtime.sources.sinks import DatabaseSink, TableSink
 from airtime.sources.uploads import read_upload_lines
-from airtime.streaming import ingest, inventory, revenue
+from airtime.streaming import ingest, restock, revenue
 from airtime.streaming.runner import DEFAULT_INTERVAL, StreamSettings
 
 Options = argparse.Namespace
@@ -150,7 +150,7 @@ def _compact(spark: SparkSession, options: Options) -> None:
 def _alerts(spark: SparkSession, options: Options) -> None:
     """Turn stock messages into restock alerts in <folder>/outbox."""
     messages = options.messages.read_stream(spark, MESSAGE)
-    inventory.start_restock_alerts(
+    restock.start_restock_alerts(
         messages, options.stores, options.folder, _settings(options)
     ).awaitTermination()
 

@@ -56,9 +56,9 @@ def parse_viewership(records: DataFrame) -> DataFrame:
     Beyond the flaws of ``type_view_fields``, a record that is not UTF-8 has bad_encoding.
     """
     split = records.withColumn("line", decode_utf8(F.col("data"))).select(
-        *records.columns, F.isnull("line")
-        .alias("garbled"), csv_fields(F.col("line"))
-        .alias("fields")
+        *records.columns,
+        F.isnull("line").alias("garbled"),
+        csv_fields(F.col("line")).alias("fields"),
     )
     return (
         type_view_fields(evaluate_once(split), [*records.columns, "garbled"])

@@ -1,6 +1,6 @@
 """Ad loads per show, hour and audience segment that raise revenue without driving viewers away."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airtime.entities.profiles import UNKNOWN, with_segment
@@ -9,6 +9,7 @@ from airtime.entities.views import having, in_range, sums, view_count
 from airtime.functions.typed import in_cents
 from airtime.models.fitting import shrunk_mean
 from airtime.operators.ordered import with_range_slices, with_running_totals
+from airtime.operators.skew import lookup_join
 from airtime.schemas import VALID_RANGES
 from airtime.sources.dataset import raw_table, view_log
 from airtime.workspace import materialize
@@ -38,32 +39,18 @@ def optimize_ad_placement(
     """
     plays = having(views, *_SHOW, "timestamp").where(in_range("ads_watched"))
     placements = materialize(_placements(plays, demographics))
-    fewest, most = VALID_RANGES["ads_watched"]
+    low, high = _load_choices()
     count, load, value = F.col("views"), F.col("ads") / F.col("views"), F.col("value_per_ad")
-    low = F.greatest(F.round(load) - 1, F.lit(fewest)).cast("int")
-    high = F.least(F.round(load) + 1, F.lit(most)).cast("int")
-
-    freed = placements.groupBy(*_SEGMENT).agg(
-        F.sum(F.col("ads") - count * low).alias("freed"), *sums("views")
-    )
-    budgets = freed.join(_completion_costs(placements), _SEGMENT).select(
-        *_SEGMENT, "cost", (F.col("freed") + count * max_completion_loss / F.col("cost"))
-        .alias("budget")
-    )
     best_first = [value.desc(), *_SHOW, "hour_of_day"]
-    ranged = with_range_slices(
-        _with_ad_value(placements, plays, daily_revenue), [*_SEGMENT, *best_first]
-    )
+    valued = materialize(_with_ad_value(placements, plays, daily_revenue))
+    ranged = with_range_slices(valued, [*_SEGMENT, *best_first])
+    spent = count * (high - low)
+    ranked = with_running_totals(ranged, _SEGMENT, best_first, F.col("slice"), spent=spent)
     chosen = F.col("recommended_load")
     completion = F.col("completion") / count
     return (
-        with_running_totals(
-            ranged, _SEGMENT, best_first, F.col("slice"), spent=count * (high - low)
-        )
-        .join(budgets, _SEGMENT)
-        .withColumn(
-            "recommended_load", F.when(F.col("spent") <= F.col("budget"), high).otherwise(low)
-        )
+        lookup_join(ranked, materialize(_budgets(placements, max_completion_loss)), _SEGMENT)
+        .withColumn("recommended_load", F.when(F.expr("spent <= budget"), high).otherwise(low))
         .select(
             *_PLACEMENT,
             count,
@@ -98,6 +85,25 @@ def _placements(plays: DataFrame, demographics: DataFrame) -> DataFrame:
     return placed.groupBy(*_PLACEMENT).agg(*sums("views", *measures)).fillna(0.0, "earned")
 
 
+def _load_choices() -> tuple[Column, Column]:
+    """The valid loads one below and one above a placement's usual one."""
+    fewest, most = VALID_RANGES["ads_watched"]
+    usual = F.round(F.col("ads") / F.col("views")).cast("int")
+    return F.greatest(usual - 1, F.lit(fewest)), F.least(usual + 1, F.lit(most))
+
+
+def _budgets(placements: DataFrame, max_completion_loss: float) -> DataFrame:
+    """Per segment: an ad's ``cost``, and the ads to hand out once all loads are lowered."""
+    views, low = F.col("views"), _load_choices()[0]
+    return (
+        placements.groupBy(*_SEGMENT)
+        .agg(F.sum(F.col("ads") - views * low).alias("freed"), *sums("views"))
+        .join(_completion_costs(placements), _SEGMENT)
+        .withColumn("budget", F.col("freed") + views * max_completion_loss / F.col("cost"))
+        .select(*_SEGMENT, "cost", "budget")
+    )
+
+
 def _completion_costs(placements: DataFrame) -> DataFrame:
     """The points of completion that one more ad costs in each segment, comparing within shows."""
     ads, views = F.col("ads"), F.col("views")
@@ -117,9 +123,7 @@ def _completion_costs(placements: DataFrame) -> DataFrame:
 
 
 def _with_ad_value(placements: DataFrame, plays: DataFrame, daily_revenue: DataFrame) -> DataFrame:
-    """Add ``value_per_ad``: the channel's booked revenue per ad, scaled by how well the placement's
-    views earn compared with the channel's.
-    """
+    """Add ``value_per_ad``: the channel's booked rate, scaled by how well these views earn."""
     booked = booked_amounts(daily_revenue).withColumn(
         "booked", in_cents("ad_revenue").cast("double")
     )
@@ -140,9 +144,8 @@ def _with_ad_value(placements: DataFrame, plays: DataFrame, daily_revenue: DataF
     )
     price = shrunk_mean(F.col("earned"), F.col("ads"), F.col("usual_price"), _PRIOR_ADS)
     premium = F.coalesce(F.try_divide(price, "usual_price"), F.lit(1.0))
-    return placements.join(channels, "channel_id").withColumn(
-        "value_per_ad", F.col("rate") * premium
-    )
+    priced = lookup_join(placements, channels, "channel_id")
+    return priced.withColumn("value_per_ad", F.col("rate") * premium)
 
 
 def run_optimize_ad_placement(spark: SparkSession, data_dir: str) -> DataFrame:

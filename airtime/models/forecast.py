@@ -2,7 +2,9 @@
 
 import math
 from datetime import date, timedelta
+from itertools import groupby
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ _ORDINARY_FACTOR = 1.7
 _TREND_DAYS = 14
 # A weekday's factor is trusted by half once this many channel-days support it.
 _WEEKDAY_DAYS = 10
+_LARGEST_PERCENT = 2_000
 
 
 def forecast_channel_revenue(daily_revenue: DataFrame, start: date, days: int = 7) -> DataFrame:
@@ -60,16 +63,19 @@ def _finite(number: Column) -> Column:
 
 def _weekday_factor(history: DataFrame) -> Column:
     """An expression for how a ``date``'s weekday typically compares with a channel's median day."""
-    ratio = F.col("amount") / F.col("median")
-    weekdays = (
+    # Whole percents up to a limit make a small histogram, whose median no row order can change.
+    percent = F.least(F.round(100 * F.col("amount") / F.col("median")), F.lit(_LARGEST_PERCENT))
+    histogram = (
         history.where((F.col("amount") > 0) & (F.col("median") > 0))
-        .groupBy(F.weekday("date"))
-        .agg(F.percentile_approx(ratio, 0.5), F.count("*"))
+        .groupBy(F.weekday("date").alias("weekday"), percent)
+        .count()
         .collect()
     )
     factors = [1.0] * 7
-    for weekday, typical, support in weekdays:
-        factors[weekday] += (typical - 1) * support / (support + _WEEKDAY_DAYS)
+    for weekday, bins in groupby(sorted(histogram), key=lambda row: row.weekday):
+        _, percents, days = zip(*bins)
+        typical = float(np.quantile(percents, 0.5, weights=days, method="inverted_cdf")) / 100
+        factors[weekday] += (typical - 1) * sum(days) / (sum(days) + _WEEKDAY_DAYS)
     return F.lit(factors)[F.weekday("date")]
 
 

@@ -29,10 +29,9 @@ def recommend_shows(history: DataFrame, count: int = 10, prior_shows: float = 15
     shows = materialize(_shows(history, seen))
     entries = _chart_entries(shows)
     charts = entries.groupBy("chart").agg(
-        F.min("slot")
-        .alias("top"), F.max("slot")
-        .alias("bottom"), F.sum("viewers")
-        .alias("chart_viewers")
+        F.min("slot").alias("top"),
+        F.max("slot").alias("bottom"),
+        F.sum("viewers").alias("chart_viewers"),
     )
     all_viewers = shows.agg(F.sum("viewers")).first()[0] or 1
 

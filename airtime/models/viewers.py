@@ -55,17 +55,17 @@ def infer_age_group(views: DataFrame, demographics: DataFrame, held_out: Column)
     others are unlabelled. Only the age groups of train users reach the model.
     """
     habits, features = _habits(views)
-    known = user_profiles(demographics).where(F.col("age_group").isin(*AGE_GROUPS))
-    role = (
-        F.when(F.isnull("known_age_group"), "unlabelled").when(held_out, "test").otherwise("train")
+    known = (
+        user_profiles(demographics)
+        .where(F.col("age_group").isin(*AGE_GROUPS))
+        .select("user_id", F.col("age_group").alias("known_age_group"))
     )
+    is_unknown = F.isnull("known_age_group")
+    role = F.when(is_unknown, "unlabelled").when(held_out, "test").otherwise("train")
     users = materialize(
-        habits.join(
-            known.select("user_id", F.col("age_group").alias("known_age_group")), "user_id", "left"
-        )
-        .select(
-            "user_id", role.alias("role"), "known_age_group", vector(features).alias("features")
-        )
+        habits.select("user_id", vector(features).alias("features"))
+        .join(known, "user_id", "left")
+        .withColumn("role", role)
     )
     groups = F.lit(list(AGE_GROUPS))
     training = users.where(F.col("role") == "train").withColumn(

@@ -58,18 +58,20 @@ def stitch(spans: DataFrame, key: str, gap: int, measures: Sequence[str]) -> Dat
     A key's run ends at a silence of ``gap`` or more. Spans that start in the same period of that
     length are always in one run, which is what lets a crowded key be reduced to its periods.
     """
-
-    def summed(rows: DataFrame) -> DataFrame:
-        others = spans.drop(*measures).columns
-        return rows.groupBy(*others).agg(*(F.sum(name).alias(name) for name in measures))
+    kinds = spans.drop("start", "end", *measures).columns
+    totals = [F.sum(name).alias(name) for name in measures]
+    extent = [F.min("start").alias("start"), F.max("end").alias("end")]
+    period = floor_to(F.col("start"), gap).alias("period")
 
     crowded = is_crowded(spans, key)
-    placed = summed(spans.where(crowded)).withColumn("period", floor_to(F.col("start"), gap))
-    periods = placed.groupBy(key, "period").agg(
-        F.min("start").alias("start"), F.max("end").alias("end")
+    pieces = spans.where(crowded).groupBy(*kinds, period).agg(*extent, *totals)
+    period_runs = _runs(pieces.groupBy(key, "period").agg(*extent), key, gap)
+    widened = (
+        pieces.drop("start", "end").join(period_runs, [key, "period"]),
+        _runs(spans.where(~crowded), key, gap),
     )
-    widened = placed.drop("start", "end").join(_runs(periods, key, gap), [key, "period"])
-    return summed(widened).unionByName(summed(_runs(spans.where(~crowded), key, gap)))
+    of_crowded, of_others = (rows.groupBy(*kinds, "start", "end").agg(*totals) for rows in widened)
+    return of_crowded.unionByName(of_others)
 
 
 def _runs(spans: DataFrame, key: str, gap: int) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from airtime.operators.skew import lookup_join, shuffle_tasks
 from airtime.workspace import materialize
 
 TILE_ITEMS = 256
@@ -16,13 +17,13 @@ def shared_viewers(members: DataFrame, tile_items: int = TILE_ITEMS) -> DataFram
     no list is longer, and the tiles of a viewer who watches everything are multiplied in many
     tasks. Equal tiles are multiplied once, and cells are summed before they are shuffled.
     """
-    wide = (
+    wide = materialize(
         members.groupBy("viewer")
         .agg(F.ceil(F.count("*") / tile_items).alias("tiles"))
         .where(F.col("tiles") > 1)
     )
     tiles = (
-        members.join(wide, "viewer", "left")
+        lookup_join(members, wide, "viewer")
         .fillna(1, "tiles")
         .groupBy("viewer", "tiles", F.pmod(F.xxhash64("item"), "tiles").alias("tile"))
         .agg(F.sort_array(F.collect_list("item")).alias("items"))
@@ -48,7 +49,7 @@ def _cells_within_tiles(tiles: DataFrame) -> DataFrame:
 
 def _cells_between_tiles(tiles: DataFrame) -> DataFrame:
     # A fixed number of tasks: the rows are few and small here, but each is a lot of work.
-    tasks = int(tiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_tasks(tiles)
     is_lower = F.col("tile") < F.col("partner")
     return (
         tiles.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
@@ -98,10 +99,11 @@ def similar_items(
         union = F.col("viewers_a") + F.col("viewers_b") - shared
         return (shared >= min_shared) & (100 * shared >= min_percent * union)
 
-    widths = members.groupBy("viewer").agg(F.count("*").alias("width"))
-    members = materialize(members.join(widths, "viewer"))
+    members = materialize(members)
+    widths = materialize(members.groupBy("viewer").agg(F.count("*").alias("width")))
+    members = lookup_join(members, widths, "viewer")
     tails = materialize(_tails(members, min_percent, min_shared, min_viewers))
-    marked = members.join(tails.select("item", "cut"), "item")
+    marked = materialize(lookup_join(members, tails.select("item", "cut"), "item", "inner"))
     heads = marked.where(F.col("width") <= F.col("cut")).select("item", "viewer")
 
     # Shared viewers that are not in both heads all lie in the tail with the lower cut.
@@ -116,7 +118,7 @@ def similar_items(
     pair = ["item_a", "item_b", "viewers_a", "viewers_b"]
     shared_in_tail = (
         candidates.join(marked.where(F.col("width") > F.col("cut")), "item")
-        .join(members.withColumnRenamed("item", "other"), ["other", "viewer"], "left_semi")
+        .join(marked.withColumnRenamed("item", "other"), ["other", "viewer"], "left_semi")
         .select(*pair, F.lit(1).alias("shared"))
     )
     return (

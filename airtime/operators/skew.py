@@ -1,50 +1,65 @@
-"""Finding the keys that are too frequent for one task, and joining in spite of them."""
+"""Finding the keys that are too frequent for one task, and joining in spite of them.
+
+Adaptive execution splits a skewed join only when both sides come straight from a shuffle, which is
+not so when the lookup is an aggregate on the join key. The join here does not depend on it.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_BYTES = 64 * 2**20
+# The session setting for the largest lookup that is broadcast, and its default.
+BROADCAST_SETTING = "spark.airtime.broadcastBytes"
+_BROADCAST_BYTES = 64 * 2**20
 
 _FREQUENT_ROWS = 1_000
 _TRACKED_KEYS = 1_000
 _ROWS_FOR_ONE_TASK = 5_000_000
 
 
-def frequent_keys(rows: DataFrame, key: str) -> dict[object, int]:
-    """Row counts of the most frequent non-null keys: a bounded list, from a one-column scan."""
-    counts = rows.where(F.col(key).isNotNull()).groupBy(key).count()
-    top = counts.where(F.col("count") >= _FREQUENT_ROWS).orderBy(F.desc("count"), key)
+def shuffle_tasks(rows: DataFrame) -> int:
+    """The number of partitions that the session shuffles into."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _frequent(rows: DataFrame, digest: Column) -> dict[int, int]:
+    """Row counts of the most frequent keys, by their hash: a list of bounded size."""
+    counts = rows.groupBy(digest.alias("digest")).count()
+    top = counts.where(F.col("count") >= _FREQUENT_ROWS).orderBy(F.desc("count"), "digest")
     return dict(top.take(_TRACKED_KEYS))
 
 
 def is_crowded(rows: DataFrame, key: str) -> Column:
-    """A condition that holds for every key with more rows than one task should sort."""
-    counts = frequent_keys(rows, key)
+    """A condition that holds for every key with more rows than one task should sort.
+
+    It costs one scan of the key column. If too many keys are that large, it holds for all.
+    """
+    digest = F.xxhash64(key)
+    counts = _frequent(rows, digest)
     if len(counts) == _TRACKED_KEYS and min(counts.values()) > _ROWS_FOR_ONE_TASK:
         return F.lit(True)
-    return F.col(key).isin(list(counts)) if counts else F.lit(False)
+    return digest.isin(list(counts)) if counts else F.lit(False)
 
 
 def lookup_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    key: str,
-    how: str = "left",
-    broadcast_bytes: int = BROADCAST_BYTES,
+    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "left"
 ) -> DataFrame:
     """Attach the columns of ``lookup``, which has one row per key, to rows of any skew.
 
     The lookup is measured first. If it is small it is broadcast and ``rows`` are not shuffled.
-    Otherwise the rows of each frequent or null key are spread over all shuffle partitions, and
-    only the lookup rows of those few keys are copied to meet them.
+    Otherwise the rows of each frequent key, null included, are spread over all shuffle partitions,
+    and only the lookup rows of those few keys are copied to meet them.
     """
+    keys = [on] if isinstance(on, str) else list(on)
     size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if size <= broadcast_bytes:
-        return rows.join(F.broadcast(lookup), key, how)
+    if size <= int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(_BROADCAST_BYTES))):
+        return rows.join(F.broadcast(lookup), keys, how)
 
-    spread = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    frequent = F.col(key).isNull() | F.col(key).isin(list(frequent_keys(rows, key)))
+    # Both sides are hashed in the types of ``rows``, or equal keys might hash differently.
+    digest = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+    frequent, spread = digest.isin(list(_frequent(rows, digest))), shuffle_tasks(rows)
     salt = F.when(frequent, F.spark_partition_id() % spread).otherwise(0)
     every_salt = F.sequence(F.lit(0), F.when(frequent, spread - 1).otherwise(0))
     copies = lookup.withColumn("_salt", F.explode(every_salt))
-    return rows.withColumn("_salt", salt).join(copies, [key, "_salt"], how).drop("_salt")
+    return rows.withColumn("_salt", salt).join(copies, [*keys, "_salt"], how).drop("_salt")

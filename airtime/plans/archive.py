@@ -25,13 +25,19 @@ _NO_MINUTE = 1
 
 
 def backfill_archive(
-    records: DataFrame, archive: str, batches: int = 3, only_sound: bool = False
+    records: DataFrame,
+    archive: str,
+    batches: int = 3,
+    only_sound: bool = False,
+    rows_per_file: int = ROWS_PER_FILE,
 ) -> None:
     """Archive retained records as the stream would have, in batches of equal arrival time.
 
     Running it again on the same records writes only the batches that are still missing.
     """
-    sink = FolderSink.csv(archive).create(records.sparkSession)
+    sink = (
+        FolderSink.csv(archive, maxRecordsPerFile=str(rows_per_file)).create(records.sparkSession)
+    )
     arrived = F.col("arrived_at")
     first, last = records.agg(to_micros(F.min(arrived)), to_micros(F.max(arrived))).first()
     if first is None:
@@ -169,5 +175,6 @@ def run_compact_stream_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dates of the table that the archive of all sound records is compacted into."""
     folder = scratch_folder(spark, "archive")
     records = raw_table(spark, data_dir, "viewership_records")
-    backfill_archive(records, f"{folder}/archive", only_sound=True)
+    small_file = records.count() // 32 + 1
+    backfill_archive(records, f"{folder}/archive", only_sound=True, rows_per_file=small_file)
     return describe_dates(compact_stream_archive(spark, f"{folder}/archive", f"{folder}/compacted"))

@@ -2,7 +2,7 @@
 
 from collections import defaultdict
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtime.functions.csv_text import field_at
@@ -51,31 +51,25 @@ def crawl_raw_catalog(lines: DataFrame, database: str, location: str) -> DataFra
     spark = lines.sparkSession
     columns = materialize(infer_columns(lines))
     stored = f"{filesystem.absolute(spark, location)}/{unique_name('crawl')}"
-    data_lines(lines).where(is_regular()).select(
-        _partition_of(F.col("folder"))
-        .alias("part"), F.map_from_arrays("header", "fields")
-        .alias("line")
-    ).write.parquet(stored, partitionBy="part")
+    # A folder's name may hold any character; its digest is safe in a path.
+    part = F.md5("folder").alias("part")
+    line = F.map_from_arrays("header", "fields").alias("line")
+    regular = data_lines(lines).where(is_regular())
+    regular.select(part, line).write.parquet(stored, partitionBy="part")
 
     catalog.create_database(spark, database, location)
     readings = defaultdict(list)
-    for column in sorted(columns.withColumn("part", _partition_of(F.col("folder"))).collect()):
-        readings[column.folder, column.part].append(
-            _reading(column.column_name, column.inferred_type)
-        )
-    for (folder, part), selected in readings.items():
-        path = f"{stored}/part={part}"
+    for column in sorted(columns.select("*", part).collect()):
+        reading = _reading(column.column_name, column.inferred_type)
+        readings[column.folder, column.part].append(reading)
+    for (folder, digest), selected in readings.items():
+        path = f"{stored}/part={digest}"
         source = f"parquet.{catalog.quoted(path)}" if filesystem.exists(spark, path) else _NO_LINES
         name = f"{database}.{catalog.quoted(catalog.catalog_name(folder))}"
         spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {', '.join(selected)} FROM {source}")
     return columns
 
 
-def _partition_of(folder: Column) -> Column:
-    """A folder's name may hold any character; its digest is safe in a path."""
-    return F.md5(folder)
-
-
 def _reading(column_name: str, kind: str) -> str:
     spark_type = "timestamp_ntz" if kind == "timestamp" else kind
     name = catalog.quoted(catalog.catalog_name(column_name))

@@ -1,6 +1,7 @@
 """Loading the raw revenue, channel and profile tables into typed lake tables."""
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,10 +77,8 @@ def run_load_lake_tables(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     load_lake_tables(spark, "load_lake_tables", raw_database, f"{folder}/tables", database)
 
-    first, *others = (
+    labelled = (
         spark.table(f"{database}.{name}").select(F.lit(name).alias("table_name"), "*")
         for name in LAKE_TABLES
     )
-    for other in others:
-        first = first.unionByName(other, allowMissingColumns=True)
-    return first
+    return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), labelled)

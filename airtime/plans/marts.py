@@ -14,7 +14,7 @@ from airtime.operators.upsert import accumulate
 from airtime.sources.catalog import scratch_database
 from airtime.sources.dataset import raw_table, view_log
 from airtime.sources.versioned import Step, VersionedTable
-from airtime.workspace import cached, scratch_folder
+from airtime.workspace import materialize, scratch_folder
 
 
 def enrich_views(views: DataFrame, demographics: DataFrame, channels: DataFrame) -> DataFrame:
@@ -133,5 +133,5 @@ def run_refresh_channel_day_mart(spark: SparkSession, data_dir: str) -> DataFram
     """The channel-by-day table, built from the log and refreshed from the record stream."""
     folder = scratch_folder(spark, "mart")
     refresh_channel_day_mart(view_log(spark, data_dir), folder, Step("log"))
-    with cached(sound_views(raw_table(spark, data_dir, "viewership_records"))) as streamed:
-        return refresh_channel_day_mart(streamed, folder, Step("records")).read()
+    streamed = materialize(sound_views(raw_table(spark, data_dir, "viewership_records")))
+    return refresh_channel_day_mart(streamed, folder, Step("records")).read()

@@ -14,7 +14,7 @@ from airtime.sources.endpoints import Endpoint
 from airtime.sources.records import publish_records
 from airtime.sources.uploads import data_lines, is_regular, landed_lines
 from airtime.sources.versioned import VersionedTable
-from airtime.workspace import cached, materialize, scratch_folder
+from airtime.workspace import materialize, scratch_folder
 
 _FILE_ID = StructField("file_id", LongType())
 LOADED_VIEWS = StructType([_FILE_ID, *VIEW])
@@ -23,16 +23,18 @@ LOADED_REVENUE = StructType([_FILE_ID, *REVENUE])
 # The revenue columns that are not text. Any other column that a file brings is stored as text.
 REVENUE_TYPES = {"date": "date", "ad_revenue": "double", "impressions": "bigint"}
 
+# What is kept of a line that is set aside.
+_ORIGIN = ("file_id", "position", "line")
+
 
 def load_viewership_files(lines: DataFrame, target: str, quarantine: str) -> None:
     """Append the sound lines of viewing logs to ``target`` and the others to ``quarantine``.
 
     Fields are taken by position, whatever the header says. A table skips the files it already has.
     """
-    with cached(type_view_fields(data_lines(lines), ["file_id", "position", "line"])) as typed:
-        append_new(target, typed.where(F.isnull("flaw")).select(*LOADED_VIEWS.names), "file_id")
-        unsound = having(typed, "flaw").select("file_id", "position", "line", "flaw", "bad_column")
-        append_new(quarantine, unsound, "file_id")
+    typed = type_view_fields(data_lines(lines), _ORIGIN)
+    append_new(target, typed.where(F.isnull("flaw")).select(*LOADED_VIEWS.names), "file_id")
+    append_new(quarantine, having(typed, "flaw").select(*_ORIGIN, "flaw", "bad_column"), "file_id")
 
 
 def publish_viewership_records(lines: DataFrame, destination: Endpoint, rejects: str) -> None:
@@ -40,14 +42,13 @@ def publish_viewership_records(lines: DataFrame, destination: Endpoint, rejects:
 
     Values are not checked. The payload is the line with needless quotes and outer blanks removed.
     """
-    fields = F.col("fields")
-    with cached(data_lines(lines).select("file_id", "position", "line", fields)) as data:
-        append_new(rejects, data.where(fields.isNull()).drop("fields"), "file_id")
-        payloads = having(data, "fields").select(
-            partition_key(F.get(fields, 0)).alias("partition_key"),
-            encode_utf8(F.btrim(encode_csv(fields), F.lit(" \t"))).alias("data"),
-        )
-        publish_records(payloads, destination)
+    data, fields = data_lines(lines), F.col("fields")
+    append_new(rejects, data.where(fields.isNull()).select(*_ORIGIN), "file_id")
+    payloads = having(data, "fields").select(
+        partition_key(F.get(fields, 0)).alias("partition_key"),
+        encode_utf8(F.btrim(encode_csv(fields), F.lit(" \t"))).alias("data"),
+    )
+    publish_records(payloads, destination)
 
 
 def evolve_revenue_schema(lines: DataFrame, table: str, location: str, quarantine: str) -> None:
@@ -59,8 +60,7 @@ def evolve_revenue_schema(lines: DataFrame, table: str, location: str, quarantin
     spark = lines.sparkSession
     catalog.create_table(spark, table, LOADED_REVENUE, location)
     lines = materialize(not_yet_in(spark.table(table), lines, "file_id"))
-    irregular = data_lines(lines).where(~is_regular()).select("file_id", "position", "line")
-    append_new(quarantine, irregular, "file_id")
+    append_new(quarantine, data_lines(lines).where(~is_regular()).select(*_ORIGIN), "file_id")
 
     waiting = data_lines(lines).where(is_regular())
     for names in _growing_layouts(lines):

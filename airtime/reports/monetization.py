@@ -63,7 +63,8 @@ def allocate_revenue_to_shows(views: DataFrame, daily_revenue: DataFrame) -> Dat
     """Share each channel-day's booked revenue among its shows by watch time.
 
     This is the largest-remainder method in whole cents, so the shares add up exactly. A booked
-    day on which no show was watched keeps its amount under a null show.
+    day on which no show was watched keeps its amount under a null show. Only one row per show of a
+    channel-day is ever sorted together, however many views it has.
     """
     shows = (
         having(views, "show_name")

@@ -79,9 +79,14 @@ def show_association_rules(
     shows = materialize(
         sizes.orderBy("viewers", "show").withColumn("item", F.monotonically_increasing_id())
     )
-    members = materialize(audiences.join(shows, "show").select("item", "viewer"))
+    members = materialize(lookup_join(audiences, shows, "show", "inner").select("item", "viewer"))
     pairs = materialize(shared_viewers(members).toDF("a", "b", "viewers").where(is_frequent))
     triples = _triples(members, pairs).where(is_frequent)
+    return _rules(shows, pairs, triples, users).where(F.col("confidence") >= min_confidence)
+
+
+def _rules(shows: DataFrame, pairs: DataFrame, triples: DataFrame, users: int) -> DataFrame:
+    """Every way to read a frequent pair or triple as a rule, under the shows' names."""
 
     def rule(lead_a: str, lead_b: str, then: str) -> Column:
         return F.struct(
@@ -97,7 +102,6 @@ def show_association_rules(
         .unionByName(triples.select(F.inline(from_two), "viewers"))
         .join(leads, ["item_a", "item_b"])
         .withColumn("confidence", F.col("viewers") / F.col("led"))
-        .where(F.col("confidence") >= min_confidence)
         .join(shows.toDF("also_watches", "audience", "item"), "item")
     )
     return with_both_items(rules, shows.select("item", "show")).select(

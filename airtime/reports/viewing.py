@@ -3,16 +3,21 @@
 Text compares exactly, null is a group like any other, and repeated rows count again.
 """
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airtime.entities.views import having, sums, unique_viewers, view_count, watch_minutes
 from airtime.functions.clock import week_start
 from airtime.operators.keyed import top_per_key
+from airtime.operators.skew import shuffle_tasks
 from airtime.sources.dataset import view_log
 
 CUBE_DIMENSIONS = ("region", "device", "subscription_type", "genre")
 
+_SHARDS_PER_TASK = 8
+
 
 def views_by_region(views: DataFrame) -> DataFrame:
     """The number of views in each region, as recorded on the view."""
@@ -85,19 +90,37 @@ def audience_cube(views: DataFrame) -> DataFrame:
     """Totals for every dashboard filter on region, device, plan and genre.
 
     ``rolled_up`` has a bit for each dimension that is totalled over, region's being the highest,
-    which tells a total from a real null. Views are reduced per user before the sixteen levels
-    multiply them.
+    which tells a total from a real null. A plain distinct count would shuffle every user once per
+    level. Users are instead numbered within shards and packed 64 to a word, and the levels combine
+    words; the count stays exact.
     """
-    per_user = views.groupBy(*CUBE_DIMENSIONS, "user_id").agg(
-        view_count(), watch_minutes(), *sums("ad_revenue")
+    totals = sums("views", "watch_minutes", "ad_revenue")
+    shard = F.pmod(F.xxhash64("user_id"), F.lit(_SHARDS_PER_TASK * shuffle_tasks(views)))
+    number = F.dense_rank().over(Window.partitionBy("shard").orderBy("user_id"))
+    bit = F.when(F.col("user_id").isNotNull(), F.expr("shiftleft(1L, number % 64)"))
+    words = (
+        views.groupBy(*CUBE_DIMENSIONS, "user_id")
+        .agg(view_count(), watch_minutes(), *sums("ad_revenue"))
+        .withColumn("shard", shard)
+        .withColumn("number", number)
+        .groupBy("shard", F.expr("number div 64").alias("word"), *CUBE_DIMENSIONS)
+        .agg(F.bit_or(bit).alias("users"), *totals)
     )
-    cube = per_user.cube(*CUBE_DIMENSIONS).agg(
-        F.grouping_id().cast("int").alias("rolled_up"),
-        unique_viewers(),
-        *sums("views", "watch_minutes", "ad_revenue"),
-    )
-    return cube.select(
-        "rolled_up", *CUBE_DIMENSIONS, "views", "unique_viewers", "watch_minutes", "ad_revenue"
+    levels = [
+        ["shard", "word", *kept]
+        for size in range(len(CUBE_DIMENSIONS) + 1)
+        for kept in combinations(CUBE_DIMENSIONS, size)
+    ]
+    viewers = F.coalesce(F.sum(F.bit_count("users")), F.lit(0)).alias("unique_viewers")
+    return (
+        words.groupingSets(levels, "shard", "word", *CUBE_DIMENSIONS)
+        .agg(
+            F.grouping_id().cast("int").alias("rolled_up"),
+            F.bit_or("users").alias("users"),
+            *totals,
+        )
+        .groupBy("rolled_up", *CUBE_DIMENSIONS)
+        .agg(*sums("views"), viewers, *sums("watch_minutes", "ad_revenue"))
     )
 
 

@@ -64,6 +64,9 @@ DELIVERY = _schema(
     ad_revenue=_TEXT,
 )
 MESSAGE = _schema(message_id=LongType(), sent_at=_TIME, body=_TEXT)
+ALERT = _schema(
+    message_id=LongType(), store_id=LongType(), store_email=_TEXT, subject=_TEXT, message=_TEXT
+)
 
 # The place of a line among all uploaded lines.
 UPLOAD_ORDER = _schema(landed_at=_TIME, file_id=LongType(), position=LongType())

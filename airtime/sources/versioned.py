@@ -59,11 +59,16 @@ class VersionedTable:
 
     @classmethod
     def create(
-        cls, spark: SparkSession, path: str, schema: StructType, partition_by: str | None = None
+        cls,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        partition_by: str | None = None,
     ) -> "VersionedTable":
         """Open the table at ``path``, creating it empty if absent."""
         table = cls(spark, filesystem.absolute(spark, path))
         if table._lacks(0):
+            schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
             table._publish(_Version(0, schema.toNullable().jsonValue(), partition_by, {}, {}))
         return table
 
@@ -89,6 +94,13 @@ class VersionedTable:
         wanted = state.commits if dates is None else {state.partition(day) for day in dates}
         return self._scan(state, {name: state.commits.get(name, []) for name in wanted})
 
+    def dates(self) -> Dates:
+        """The dates that a partitioned table has rows for, found without reading any."""
+        values = (name.partition("=")[2] for name in self._load().commits)
+        return [
+            None if day == catalog.NULL_PARTITION else date.fromisoformat(day) for day in values
+        ]
+
     def dates_of(self, rows: DataFrame) -> Dates | None:
         """The partitions that ``rows`` fall in, or None if the table has no partitions."""
         column = self.partition_by
@@ -126,6 +138,14 @@ class VersionedTable:
         steps = state.last_steps | ({step.writer: step.number} if step else {})
         self._publish(replace(state, number=state.number + 1, commits=commits, last_steps=steps))
 
+    def compact(self, max_folders: int = 64) -> None:
+        """Gather into one folder each date that appends have spread beyond ``max_folders``."""
+        state = self._load()
+        scattered = {name: ids for name, ids in state.commits.items() if len(ids) > max_folders}
+        if scattered:
+            rows = self._scan(state, scattered)
+            self.replace(rows, self.dates_of(rows))
+
     def register(self, name: str) -> None:
         """Make the current version of a partitioned table queryable under a catalog name."""
         state = self._load()

@@ -15,10 +15,13 @@ from airtime.operators.skew import lookup_join
 from airtime.sources.dataset import raw_stream
 from airtime.sources.versioned import Step, VersionedTable
 from airtime.streaming.runner import StreamSettings, run_to_end, start_batches
-from airtime.workspace import cached
 
 _INTERVAL = 10 * SECOND
-_PROGRESS = "interval timestamp_ntz, latest timestamp_ntz, stream_time timestamp_ntz"
+_LATENESS = "stream_time timestamp_ntz, seconds_behind bigint"
+_PROGRESS = (
+    "date date, interval timestamp_ntz, latest timestamp_ntz, stream_time timestamp_ntz, "
+    "moved boolean"
+)
 
 
 def start_late_records(
@@ -30,68 +33,74 @@ def start_late_records(
     that arrived in an earlier ten-second interval. Batches in arrival order only append. One that
     is read out of order moves the stream time of stored views, whose dates are then judged again.
     """
-    spark = records.sparkSession
     views = (
         having(sound_views(records, keep=["sequence_number", "arrived_at"]), "timestamp")
         .withColumn("interval", period_start("arrived_at", _INTERVAL))
         .withColumn("date", F.to_date("arrived_at"))
     )
-    progress = VersionedTable.create(spark, f"{output}/progress", StructType.fromDDL(_PROGRESS))
-    on_time = VersionedTable.create(spark, f"{output}/on_time", views.schema, "date")
-    late_columns = StructType.fromDDL("stream_time timestamp_ntz, seconds_behind bigint")
-    late = VersionedTable.create(
-        spark, f"{output}/late", StructType([*views.schema, *late_columns]), "date"
-    )
 
-    def judge(rows: DataFrame, clock: DataFrame) -> DataFrame:
-        behind = F.coalesce(to_micros("stream_time") - to_micros("timestamp"), F.lit(0))
-        return (
-            lookup_join(rows, clock.select("interval", "stream_time"), "interval")
-            .withColumn("is_late", behind > late_hours * HOUR)
-            .withColumn("seconds_behind", F.floor(behind / SECOND))
-        )
-
-    def route(batch: DataFrame, step: Step) -> None:
-        with cached(_advance(progress.read(), batch)) as clock:
-            moved = clock.where("moved").select(F.to_date("interval").alias("date"))
-            dates = on_time.dates_of(moved)
-            # Stream time only moves forward, so a late view stays late. Each table is written
-            # before those it is computed from, which lets a replay pick up wherever it stopped.
+    def table(name: str, schema: StructType | str) -> VersionedTable:
+        return VersionedTable.create(records.sparkSession, f"{output}/{name}", schema, "date")
+
+    progress = table("progress", _PROGRESS)
+    on_time = table("on_time", views.schema)
+    late = table("late", StructType([*views.schema, *StructType.fromDDL(_LATENESS)]))
+
+    def handle(batch: DataFrame, step: Step) -> None:
+        # Stream time only moves forward, so a late view stays late. Each table is written before
+        # those it is computed from, which lets a replay pick up wherever it stopped.
+        def route(clock: DataFrame) -> None:
+            dates = progress.dates_of(clock.where("moved"))
             undecided = on_time.read(dates).unionByName(batch)
             everything = undecided.unionByName(late.read(dates).select(*batch.columns))
-            late.replace(judge(everything, clock).where("is_late"), dates, step)
-            on_time.replace(judge(undecided, clock).where("not is_late"), dates, step)
-            progress.replace(clock, step=step)
+            late.replace(_judge(everything, clock, late_hours).where("is_late"), dates, step)
+            on_time.replace(_judge(undecided, clock, late_hours).where("not is_late"), dates, step)
 
-    return start_batches(views, route, settings)
+        since = min(progress.dates_of(batch))
+        advanced = _advance(progress.read(), batch).where(F.col("date") >= since)
+        open_dates = [day for day in progress.dates() if day >= since]
+        progress.replace(advanced, open_dates, step, before_commit=route)
+        late.compact()
+        on_time.compact()
+
+    return start_batches(views, handle, settings)
 
 
 def _advance(progress: DataFrame, views: DataFrame) -> DataFrame:
     """Progress with ``views`` added, and whether each known interval's stream time has ``moved``.
 
-    There are 8,640 intervals a day however many records arrive, so one window can order them all.
+    Intervals are ordered within their date, at most 8,640 of them, and dates among themselves.
     """
-    arrivals = views.select("interval", F.col("timestamp").alias("latest"))
-    earlier = Window.orderBy("interval").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.struct("stream_time").alias("before")
+    intervals = (
+        progress.select("date", "interval", "latest", before)
+        .unionByName(views.withColumn("latest", F.col("timestamp")), allowMissingColumns=True)
+        .groupBy("date", "interval")
+        .agg(F.max("latest").alias("latest"), F.max("before").alias("before"))
+    )
+    earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
+    at_midnight = intervals.groupBy("date").agg(
+        F.max(F.max("latest")).over(earlier.orderBy("date")).alias("at_midnight")
+    )
+    since_midnight = F.max("latest").over(earlier.partitionBy("date").orderBy("interval"))
     return (
-        progress.withColumn("known", F.lit(True))
-        .unionByName(arrivals, allowMissingColumns=True)
-        .groupBy("interval")
-        .agg(
-            *(F.max(name).alias(name) for name in ("latest", "known")),
-            F.max("stream_time").alias("before"),
-        )
-        .withColumn("stream_time", F.max("latest").over(earlier))
-        .withColumn("moved", F.col("known") & ~F.col("stream_time").eqNullSafe(F.col("before")))
+        intervals.join(at_midnight, "date")
+        .withColumn("stream_time", F.greatest("at_midnight", since_midnight))
+        .withColumn("moved", F.col("before") != F.struct("stream_time"))
+    )
+
+
+def _judge(views: DataFrame, clock: DataFrame, late_hours: int) -> DataFrame:
+    behind = F.coalesce(to_micros("stream_time") - to_micros("timestamp"), F.lit(0))
+    return lookup_join(views, clock.select("interval", "stream_time"), "interval").withColumns(
+        {"is_late": behind > late_hours * HOUR, "seconds_behind": F.floor(behind / SECOND)}
     )
 
 
 def run_stream_late_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The side output at the end of the record stream."""
-    output = run_to_end(
-        spark, start_late_records, raw_stream(spark, data_dir, "viewership_records")
-    )
-    late = VersionedTable(spark, f"{output}/late").read()
+    records = raw_stream(spark, data_dir, "viewership_records")
+    late = VersionedTable(spark, f"{run_to_end(spark, start_late_records, records)}/late").read()
     return late.select(
         "sequence_number", "arrived_at", "timestamp", "stream_time", "seconds_behind"
     )

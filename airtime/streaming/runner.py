@@ -61,17 +61,13 @@ def start_batches(
         skip_empty_batch(handle)(batch, Step(stream_id, number))
 
     trigger = {"processingTime": settings.interval} if settings.interval else {"availableNow": True}
-    return (
-        stream.writeStream.foreachBatch(on_batch)
-        .outputMode(output_mode)
-        .option("checkpointLocation", settings.checkpoint)
-        .trigger(**trigger)
-        .start()
-    )
+    writer = stream.writeStream.foreachBatch(on_batch).outputMode(output_mode).trigger(**trigger)
+    with _state_on_disk(stream.sparkSession):
+        return writer.option("checkpointLocation", settings.checkpoint).start()
 
 
 @contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Streams started here keep their state in RocksDB, unless the session names another store."""
     unset = [key for key in _STATE_ON_DISK if spark.conf.get(key, None) is None]
     for key in unset:

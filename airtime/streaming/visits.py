@@ -5,10 +5,9 @@ in one task. Here the visits are kept in tables by the date they end on, and a b
 the dates that hold a visit within its reach.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from airtime.entities.views import having, playing_spans, sums
 from airtime.functions.clock import MINUTE, from_micros
@@ -29,7 +28,7 @@ def start_viewer_visits(
 ) -> StreamingQuery:
     """Keep each user's visits in ``<output>/visits``. A pause of ``gap_minutes`` ends a visit."""
     spark, gap = views.sparkSession, gap_minutes * MINUTE
-    parts = VersionedTable.create(spark, f"{output}/parts", StructType.fromDDL(_PARTS), "date")
+    parts = VersionedTable.create(spark, f"{output}/parts", _PARTS, "date")
     visits = VersionedTable.create(
         spark, f"{output}/visits", _visits(parts.read([])).schema, "date"
     )
@@ -43,7 +42,7 @@ def start_viewer_visits(
     )
 
     def restitch(batch: DataFrame, step: Step) -> None:
-        dates = _dates_in_reach(parts.read(), batch, gap) if parts.version else []
+        dates = _dates_in_reach(parts, batch, gap) if parts.version else []
         pieces = parts.read(dates).drop("date").unionByName(batch)
         merged = stitch(pieces, "user_id", gap, measures=["views", "watch_minutes"])
 
@@ -51,23 +50,23 @@ def start_viewer_visits(
         def update_visits(written: DataFrame) -> None:
             visits.replace(_visits(written), dates, step)
 
-        dated = merged.withColumn("date", F.to_date(from_micros("end")))
+        dated = merged.withColumn("date", _date_of("end"))
         parts.replace(dated, dates, step, before_commit=update_visits)
 
     return start_batches(spans, restitch, settings)
 
 
-def _dates_in_reach(parts: DataFrame, spans: DataFrame, gap: int) -> Dates:
+def _dates_in_reach(parts: VersionedTable, spans: DataFrame, gap: int) -> Dates:
     """The end dates of the stored visits that run on a day which a new view touches."""
-    first, last = (
-        F.to_date(from_micros(edge)) for edge in (F.col("start") - gap, F.col("end") + gap)
-    )
-    days = [row[0] for row in spans.select(F.explode(F.sequence(first, last))).distinct().collect()]
-    began = F.to_date(from_micros("start"))
-    touched = parts.where(F.col("date") >= min(days)).where(
-        F.exists(F.lit(days), lambda day: day.between(began, F.col("date")))
-    )
-    return [row[0] for row in touched.select("date").distinct().collect()]
+    reach = F.sequence(_date_of(F.col("start") - gap), _date_of(F.col("end") + gap))
+    days = parts.dates_of(spans.select(F.explode(reach).alias("date")))
+    ending_later = parts.read([day for day in parts.dates() if day >= min(days)])
+    is_touched = F.exists(F.lit(days), lambda day: day.between(_date_of("start"), F.col("date")))
+    return parts.dates_of(ending_later.where(is_touched))
+
+
+def _date_of(micros: Column | str) -> Column:
+    return F.to_date(from_micros(micros))
 
 
 def _visits(parts: DataFrame) -> DataFrame:

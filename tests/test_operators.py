@@ -17,7 +17,7 @@ from airtime.operators.regression import least_squares
 from airtime.operators.throttle import throttle
 from tests import brute_force
 from tests.comparison import assert_same_rows
-from tests.tables import frame
+from tests.tables import frame, session_settings
 
 
 @pytest.fixture
@@ -56,12 +56,13 @@ def test_first_and_last_per_key_keep_whole_rows(spark):
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
-@pytest.mark.parametrize("broadcast_bytes", [0, skew.BROADCAST_BYTES])
+@pytest.mark.parametrize("broadcast_bytes", ["0", "100000"])
 def test_lookup_join_equals_a_plain_join(spark, how, broadcast_bytes):
     key = F.when(F.col("id") % 3 == 0, 0).when(F.col("id") % 3 == 1, F.col("id") % 50)
     facts = spark.range(6_000, numPartitions=7).select(key.alias("key"), "id")
-    lookup = spark.range(40).select(F.col("id").alias("key"), (F.col("id") * 2).alias("value"))
-    joined = skew.lookup_join(facts, lookup, "key", how, broadcast_bytes)
+    lookup = spark.range(40).selectExpr("int(id) AS key", "id * 2 AS value")
+    with session_settings(spark, {skew.BROADCAST_SETTING: broadcast_bytes}):
+        joined = skew.lookup_join(facts, lookup, "key", how)
     assert Counter(joined.collect()) == Counter(facts.join(lookup, "key", how).collect())
 
 

@@ -107,6 +107,14 @@ def test_each_step_is_applied_once(table):
     assert table.version == 5 and table.read([TUESDAY]).count() == 5
 
 
+def test_compaction_gathers_only_scattered_dates(table):
+    monday_files = table.read([MONDAY]).inputFiles()
+    table.append(table.read([TUESDAY]))
+    table.compact(max_folders=1)
+    assert table.read().count() == 4 and len(table.read([TUESDAY]).inputFiles()) == 1
+    assert table.read([MONDAY]).inputFiles() == monday_files
+
+
 def test_a_registered_name_follows_the_table(spark, table, tmp_path):
     name = f"{catalog.scratch_database(spark, str(tmp_path))}.figures"
     for rows in ([("x", None, 1.0), ("y", MONDAY, 2.0)], [("z", None, 3.0)], [("w", TUESDAY, 4.0)]):

@@ -11,19 +11,18 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql.types import StructType
 
-from airtime.schemas import RAW_TABLES, RECORD, VIEW
+from airtime.schemas import ALERT, RAW_TABLES, RECORD, VIEW
 from airtime.sources import filesystem
 from airtime.sources.dataset import raw_endpoint, raw_stream, raw_table
 from airtime.sources.deliveries import ResentDeliveries
 from airtime.sources.sinks import FolderSink
 from airtime.sources.versioned import Step, VersionedTable
 from airtime.sql_definitions import sql_definitions
-from airtime.streaming import audience, ingest, inventory, lateness, retries, revenue, visits
+from airtime.streaming import audience, ingest, lateness, restock, retries, revenue, stock, visits
 from airtime.streaming.runner import StreamSettings, skip_empty_batch
 from tests.comparison import assert_matches_sql, connect
-from tests.tables import GOOD_LINE, arrow_table, read_rows, view
+from tests.tables import GOOD_LINE, arrow_table, line, read_rows, view
 
 
 class Feed:
@@ -98,9 +97,9 @@ JOBS = {
     "stream_buffering_alerts": (audience.start_buffering_alerts, [LOG], [], "alerts"),
     "stream_viewer_visits": (visits.start_viewer_visits, [LOG], [], "visits"),
     "stream_late_records": (lateness.start_late_records, [RECORDS], [], "late"),
-    "stream_stock_levels": (inventory.start_stock_levels, [MESSAGES], [], "levels"),
+    "stream_stock_levels": (stock.start_stock_levels, [MESSAGES], [], "levels"),
     "stream_throttle_alerts": (
-        inventory.start_throttled_alerts, [MESSAGES], ["store_manager"], "alerts"
+        stock.start_throttled_alerts, [MESSAGES], ["store_manager"], "alerts"
     ),
     "stream_revenue_pacing": (
         revenue.start_revenue_pacing, [RECORDS, "revenue_deliveries"], [], "pacing"
@@ -149,13 +148,25 @@ def test_input_in_time_order_leaves_settled_dates_alone(feed, odd_dir, name, clo
     assert_matches_sql(feed.table(result).select(*connect(odd_dir).sql(sql).columns), sql, odd_dir)
 
 
+def test_a_view_moves_to_the_side_output_when_an_earlier_arrival_turns_up(feed):
+    old_view = line(timestamp="2025-04-14 16:14:59").encode()
+    outputs = []
+    for row in ((1, datetime(2025, 4, 15), "k", old_view), record(2)):
+        feed.land(RECORDS, [row])
+        feed.run(lateness.start_late_records, feed.stream(RECORDS))
+        outputs.append(
+            [[kept[0] for kept in feed.table(name).collect()] for name in ("on_time", "late")]
+        )
+    assert outputs == [[[1], []], [[2], [1]]]
+
+
 def test_each_delivery_alerts_once_despite_crashes(spark, feed, monkeypatch, odd_dir):
     def run():
         stores = raw_endpoint(odd_dir, "store_manager")
-        feed.run(inventory.start_restock_alerts, feed.stream(MESSAGES), stores)
+        feed.run(restock.start_restock_alerts, feed.stream(MESSAGES), stores)
 
     feed_in_disorder(feed, monkeypatch, odd_dir, [MESSAGES], run)
-    outbox = FolderSink(f"{feed.output}/outbox").read(spark, StructType.fromDDL(inventory.OUTBOX))
+    outbox = FolderSink(f"{feed.output}/outbox").read(spark, ALERT)
     assert_matches_sql(outbox, sql_definitions()["send_restock_alerts"], odd_dir)
     explained = connect(odd_dir).sql(sql_definitions()["reject_inventory_messages"]).fetchall()
     rejects = FolderSink(f"{feed.output}/rejects").read(spark, RAW_TABLES[MESSAGES])
