@@ -51,7 +51,10 @@ def ad_load_yield(views: DataFrame) -> DataFrame:
 
 
 def plan_max_reach(views: DataFrame, steps: int = 10, shortlist: int = _BITS_IN_MASK) -> DataFrame:
-    """Choose, one at a time, the shows on which a campaign reaches the most new viewers."""
+    """Choose, one at a time, the shows on which a campaign reaches the most new viewers.
+
+    Only a shortlist of show names and their gains ever leaves the cluster; audiences stay in it.
+    """
     members = materialize(
         having(views, *_SHOW, "user_id")
         .where(F.col("ads_watched") > 0)

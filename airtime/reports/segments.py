@@ -41,7 +41,10 @@ def demographic_trends(views: DataFrame, demographics: DataFrame) -> DataFrame:
 
 
 def genre_affinity(views: DataFrame, demographics: DataFrame) -> DataFrame:
-    """Each genre's share of a segment's watch time, indexed to the whole audience's at 100."""
+    """Each genre's share of a segment's watch time, indexed to the whole audience's at 100.
+
+    The shares are taken over one row per segment and genre, however many users there are.
+    """
 
     def minutes_of(*group: str) -> Column:
         return F.sum("watch_minutes").over(Window.partitionBy(*group))

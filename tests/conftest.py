@@ -8,6 +8,9 @@ from pyspark.sql import SparkSession
 from airtime.session import get_session
 from tests.tables import write_odd_tables, write_tables
 
+# The suite compiles thousands of short-lived query stages in one process.
+_JVM_OPTIONS = "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
@@ -23,7 +26,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             "spark.checkpoint.dir": str(folder / "scratch"),
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"-Dderby.system.home={folder}",
+            "spark.driver.extraJavaOptions": f"{_JVM_OPTIONS} -Dderby.system.home={folder}",
         },
     )
     session.sparkContext.setLogLevel("OFF")

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from airtime.entities.views import is_before
+from airtime.entities.views import in_range, is_before
 from airtime.models import (
     ad_placement,
     churn,
@@ -168,6 +168,23 @@ def test_ad_plan_raises_revenue_within_each_segments_completion_budget(spark, me
     assert (segments.loss / segments.views).max() <= 0.25 + 1e-9
 
 
+def test_the_planned_cost_of_an_ad_shows_in_later_weeks(spark, medium_dir):
+    views = view_log(spark, medium_dir)
+    plan = ad_placement.optimize_ad_placement(
+        views.where(is_before(MARCH_31)),
+        raw_table(spark, medium_dir, "daily_revenue"),
+        raw_table(spark, medium_dir, "demographics"),
+    ).toPandas()
+    more_ads = plan.recommended_load - plan.current_load
+    planned = np.polyfit(more_ads, plan.expected_completion - plan.current_completion, 1)[0]
+
+    later = views.where(
+        ~is_before(MARCH_31) & in_range("ads_watched") & in_range("completion_percentage")
+    )
+    observed = later.agg(F.regr_slope("completion_percentage", "ads_watched")).first()[0]
+    assert planned == pytest.approx(observed, rel=0.25)
+
+
 def test_ads_move_to_the_show_where_they_earn_more(spark):
     views = (
         [view(show_name="cheap", ad_revenue=20.0), view(show_name="dear", ad_revenue=400.0)] * 50

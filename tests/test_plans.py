@@ -214,6 +214,17 @@ def test_compaction_keeps_every_row_and_honours_the_file_size(spark, odd_dir, tm
     assert sum(day.distinct_views for day in dates) == len(expected)
 
 
+def test_the_compacted_dates_describe_the_sound_records(spark, odd_dir):
+    sql = f"""SELECT timestamp::DATE AS view_date, count(*) AS views,
+                     count(DISTINCT v) AS distinct_views,
+                     sum(duration_minutes)::BIGINT AS watch_minutes, sum(ad_revenue) AS ad_revenue
+              FROM (SELECT * EXCLUDE sequence_number
+                    FROM ({sql_definitions()["ingest_viewership_stream"]}) WHERE is_sound) AS v
+              GROUP BY ALL"""
+    dates = archive.run_compact_stream_archive(spark, odd_dir)
+    assert_matches_sql(dates.where("files = 1").drop("files"), sql, odd_dir)
+
+
 def test_the_archive_keeps_odd_text_even_at_the_start_of_a_file(spark, tmp_path):
     texts = [f"{BOM}S", "\0S", "\t", "\\", '"', "\x85", *filter(None, ODD_TEXT)]
     views = [view(session_id=text, platform=text) for text in texts] + [dict.fromkeys(VIEW.names)]
