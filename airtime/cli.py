@@ -19,6 +19,7 @@ from airtime.sources.endpoints import Endpoint
 from airtime.sources.records import STARTING_POSITIONS
 from airtime.sources.sinks import DatabaseSink, TableSink
 from airtime.sources.uploads import read_upload_lines
+from airtime.sources.versioned import VersionedTable
 from airtime.streaming import ingest, restock, revenue
 from airtime.streaming.runner import DEFAULT_INTERVAL, StreamSettings
 
@@ -147,6 +148,12 @@ def _compact(spark: SparkSession, options: Options) -> None:
     archive.compact_stream_archive(spark, options.archive, options.target, options.rows_per_file)
 
 
+def _unused_folders(spark: SparkSession, options: Options) -> None:
+    """List a table's folders that only its older versions need. Nothing is removed."""
+    for folder in VersionedTable(spark, options.table).unused_folders(options.keep_versions):
+        print(folder)
+
+
 def _alerts(spark: SparkSession, options: Options) -> None:
     """Turn stock messages into restock alerts in <folder>/outbox."""
     messages = options.messages.read_stream(spark, MESSAGE)
@@ -206,6 +213,7 @@ def _parser() -> argparse.ArgumentParser:
     add(_query_archive, "archive sql", shows).add_argument("--table", default="archived_views")
     command = add(_compact, "archive target")
     command.add_argument("--rows-per-file", type=int, default=archive.ROWS_PER_FILE)
+    add(_unused_folders, "table").add_argument("--keep-versions", type=int, default=100)
     add(_alerts, "messages stores folder", streams)
     return parser
 

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from airtime.operators.keyed import first_per_key
 from airtime.operators.rows import drop_header_rows, rename_positional
+from airtime.operators.skew import lookup_join
 from airtime.schemas import PROFILE
+from airtime.workspace import materialize
 
 TRAITS = tuple(PROFILE.names[1:])
 UNKNOWN = "Unknown"
@@ -35,3 +37,11 @@ def with_segment(rows: DataFrame, demographics: DataFrame, traits: Sequence[str]
     """
     profiles = user_profiles(demographics).select("user_id", *traits)
     return rows.join(profiles, "user_id", "left").fillna(UNKNOWN, list(traits))
+
+
+def views_with_segment(
+    views: DataFrame, demographics: DataFrame, traits: Sequence[str]
+) -> DataFrame:
+    """``with_segment`` for rows that cannot be reduced per user; a busy account is spread out."""
+    profiles = materialize(user_profiles(demographics).select("user_id", *traits))
+    return lookup_join(views, profiles, "user_id").fillna(UNKNOWN, list(traits))

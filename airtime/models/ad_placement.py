@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from airtime.entities.profiles import UNKNOWN, with_segment
+from airtime.entities.profiles import UNKNOWN, views_with_segment
 from airtime.entities.revenue import CHANNEL_DAY, booked_amounts
 from airtime.entities.views import having, in_range, sums, view_count
 from airtime.functions.typed import in_cents
@@ -74,15 +74,16 @@ def _placements(plays: DataFrame, demographics: DataFrame) -> DataFrame:
         "ads_by_completion": ads * completion,
         "earned": F.when(ads > 0, F.greatest(in_cents("ad_revenue"), F.lit(0))).cast("double"),
     }
-    per_user = (
-        plays.where(in_range("completion_percentage"))
+    return (
+        views_with_segment(
+            plays.where(in_range("completion_percentage")), demographics, ["age_group"]
+        )
         .fillna(UNKNOWN, "subscription_type")
         .withColumns({**measures, "hour_of_day": F.hour("timestamp")})
-        .groupBy("user_id", *_SHOW, "hour_of_day", "subscription_type")
+        .groupBy(*_PLACEMENT)
         .agg(view_count(), *sums(*measures))
+        .fillna(0.0, "earned")
     )
-    placed = with_segment(per_user, demographics, ["age_group"])
-    return placed.groupBy(*_PLACEMENT).agg(*sums("views", *measures)).fillna(0.0, "earned")
 
 
 def _load_choices() -> tuple[Column, Column]:

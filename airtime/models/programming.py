@@ -9,7 +9,7 @@ channel's shows equal turns. The estimates come from observed viewing, not from
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from airtime.entities.profiles import with_segment
+from airtime.entities.profiles import views_with_segment
 from airtime.entities.views import having, in_range, sums
 from airtime.models.fitting import shrunk_mean
 from airtime.operators.keyed import top_per_key, with_share
@@ -39,13 +39,10 @@ def optimize_programming(
         in_range("duration_minutes")
     )
     slot = (24 * F.weekday("timestamp") + F.hour("timestamp")).alias("slot")
-    per_user = plays.groupBy("user_id", "channel_id", "show_name", slot).agg(
-        F.sum("duration_minutes").alias("minutes")
-    )
     cells = materialize(
-        with_segment(per_user, demographics, ["age_group"])
-        .groupBy("channel_id", "show_name", "slot", "age_group")
-        .agg(*sums("minutes"))
+        views_with_segment(plays, demographics, ["age_group"])
+        .groupBy("channel_id", "show_name", slot, "age_group")
+        .agg(F.sum("duration_minutes").alias("minutes"))
     )
     lineups = (
         top_per_key(_appeal(cells), _DAYPART, [F.desc("appeal"), "show_name"], _DAYPART_HOURS)

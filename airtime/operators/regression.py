@@ -27,8 +27,9 @@ def least_squares(
 
     matrix = rows.groupBy(*keys).agg(
         F.count("*").alias("rows"),
-        (F.min(target) < F.max(target)).alias("target_varies"),
-        *(F.avg(variable).alias(f"mean_{i}") for i, variable in enumerate(variables)),
+        # The variance of a constant need not come out as exactly zero, so its range is used.
+        *((F.min(v) < F.max(v)).alias(f"varies_{i}") for i, v in enumerate(variables)),
+        *(F.avg(v).alias(f"mean_{i}") for i, v in enumerate(variables)),
         *(F.covar_pop(variables[i], variables[j]).alias(f"cell_{i}_{j}") for i, j in cells),
     )
     matrix = matrix.withColumns({f"variance_{i}": cell(i, i) for i in range(last + 1)})
@@ -36,7 +37,8 @@ def least_squares(
     # Sweeping the covariance matrix on each feature leaves the coefficients in its last column and
     # the unexplained variance in its corner. A redundant feature turns every cell null.
     for k in range(last):
-        pivot = F.when(cell(k, k) > _REDUNDANT * F.col(f"variance_{k}"), cell(k, k))
+        adds_something = cell(k, k) > _REDUNDANT * F.col(f"variance_{k}")
+        pivot = F.when(F.col(f"varies_{k}") & adds_something, cell(k, k))
         swept = {}
         for i, j in cells:
             if i == j == k:
@@ -54,5 +56,5 @@ def least_squares(
         "rows",
         (F.col(f"mean_{last}") - explained_mean).alias("intercept"),
         *(cell(i, last).alias(name) for i, name in enumerate(features)),
-        F.when(F.col("target_varies"), 1 - unexplained).alias("r_squared"),
+        F.when(F.col(f"varies_{last}"), 1 - unexplained).alias("r_squared"),
     )

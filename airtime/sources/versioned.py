@@ -146,6 +146,19 @@ class VersionedTable:
             rows = self._scan(state, scattered)
             self.replace(rows, self.dates_of(rows))
 
+    def unused_folders(self, keep_versions: int = 1) -> list[str]:
+        """The folders that only versions older than the last ``keep_versions`` read.
+
+        They can be removed, also while a job is writing, once nobody needs those versions.
+        """
+        current = self.version
+        first_kept = current + 1 - max(keep_versions, 1)
+        unused: set[str] = set()
+        for number in range(current + 1):
+            folders = set(self._folders(self._load(number).commits))
+            unused = unused | folders if number < first_kept else unused - folders
+        return sorted(unused)
+
     def register(self, name: str) -> None:
         """Make the current version of a partitioned table queryable under a catalog name."""
         state = self._load()
@@ -173,12 +186,15 @@ class VersionedTable:
 
     def _scan(self, state: _Version, commits: dict[str, list[str]]) -> DataFrame:
         schema = StructType.fromJson(state.schema)
-        folders = [self._folder(commit, name) for name, ids in commits.items() for commit in ids]
+        folders = self._folders(commits)
         if not folders:
             return catalog.no_rows(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
         return reader.parquet(*folders).select(*schema.names)
 
+    def _folders(self, commits: dict[str, list[str]]) -> list[str]:
+        return [self._folder(commit, name) for name, ids in commits.items() for commit in ids]
+
     def _folder(self, commit: str, partition: str = "") -> str:
         return f"{self.path}/data/commit={commit}/{partition}"
 

@@ -193,3 +193,10 @@ def test_least_squares_and_its_degenerate_cases(spark, draw):
     assert fits["plain"] == pytest.approx((*weights, 1 - residual / target.var() / len(target)))
     assert fits["collinear"] == fits["constant feature"] == (None,) * 4
     assert fits["constant target"] == pytest.approx((0.3, 0, 0, None))
+
+
+def test_a_constant_feature_is_recognised_after_partial_results_are_merged(spark):
+    # Merging the mean of 49 ones gives a hair less than one, and so a variance a hair above zero.
+    table = spark.range(98, numPartitions=2).selectExpr("0 AS k", "id % 7 AS y", "id >= 0 AS live")
+    fit = least_squares(table, ["k"], F.col("y"), {"if_live": F.col("live")}).first()
+    assert fit == (0, 98, None, None, None)

@@ -115,6 +115,14 @@ def test_compaction_gathers_only_scattered_dates(table):
     assert table.read([MONDAY]).inputFiles() == monday_files
 
 
+def test_only_replaced_folders_are_listed_as_unused(table):
+    (monday_file,) = table.read([MONDAY]).inputFiles()
+    table.replace(table.read([MONDAY]), [MONDAY])
+    assert table.unused_folders(keep_versions=2) == []
+    (folder,) = table.unused_folders(keep_versions=1)
+    assert folder.removeprefix("file:") in monday_file
+
+
 def test_a_registered_name_follows_the_table(spark, table, tmp_path):
     name = f"{catalog.scratch_database(spark, str(tmp_path))}.figures"
     for rows in ([("x", None, 1.0), ("y", MONDAY, 2.0)], [("z", None, 3.0)], [("w", TUESDAY, 4.0)]):
