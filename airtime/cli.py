@@ -1,8 +1,8 @@
 """The command line: one command for each job that a scheduler or an operator would start."""
 
-import argparse
 import json
 import logging
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
@@ -10,21 +10,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airtime.plans import archive, crawl, lake_load, revenue_merge, revenue_workflow, uploads
 from airtime.queries import Query, all_queries
-from airtime.schemas import MESSAGE, RAW_TABLES
+from airtime.schemas import MESSAGE, RAW_TABLES, VIEW
 from airtime.session import get_session
 from airtime.sources.catalog import query_views
 from airtime.sources.dataset import raw_table
 from airtime.sources.deliveries import DeliveryFolder
 from airtime.sources.endpoints import Endpoint
 from airtime.sources.records import STARTING_POSITIONS
-from airtime.sources.sinks import DatabaseSink, TableSink
+from airtime.sources.sinks import DatabaseSink, FolderSink, Sink, TableSink
 from airtime.sources.uploads import read_upload_lines
 from airtime.sources.versioned import VersionedTable
 from airtime.streaming import ingest, restock, revenue
 from airtime.streaming.runner import DEFAULT_INTERVAL, StreamSettings
 
-Options = argparse.Namespace
-
 _ENDPOINT_HELP = 'a Parquet path, or a .json file holding {"format": ..., "options": {...}}'
 
 
@@ -32,45 +30,45 @@ def _endpoint(text: str) -> Endpoint:
     """Connection settings come in a file, which keeps passwords out of the process list."""
     if text.endswith(".json"):
         return Endpoint(**json.loads(Path(text).read_text(encoding="utf-8")))
-    return Endpoint.parquet(text)
+    return Endpoint.parquet(text, recursiveFileLookup="true")
 
 
 def _named_query(name: str) -> Query:
     if name not in all_queries():
-        raise argparse.ArgumentTypeError(f"there is no query {name}; try the list command")
+        raise ArgumentTypeError(f"there is no query {name}; try the list command")
     return all_queries()[name]
 
 
-def _settings(options: Options) -> StreamSettings:
+def _settings(options: Namespace) -> StreamSettings:
     return StreamSettings(options.checkpoint, None if options.once else options.interval)
 
 
-def _deliver(result: DataFrame, options: Options) -> None:
+def _deliver(result: DataFrame, options: Namespace) -> None:
     if options.output:
         result.write.parquet(options.output)
     else:
         result.show(options.rows, truncate=40)
 
 
-def _query(spark: SparkSession, options: Options) -> None:
+def _query(spark: SparkSession, options: Namespace) -> None:
     """Run a named query on the raw tables of a data folder."""
     _deliver(options.query(spark, options.data_dir), options)
 
 
-def _sql(spark: SparkSession, options: Options) -> None:
+def _sql(spark: SparkSession, options: Namespace) -> None:
     """Answer SQL on the raw tables of a data folder, each written as {name}."""
     used = [name for name in RAW_TABLES if f"{{{name}}}" in options.sql]
     tables = {name: raw_table(spark, options.data_dir, name) for name in used}
     _deliver(query_views(spark, options.sql, **tables), options)
 
 
-def _crawl(spark: SparkSession, options: Options) -> None:
+def _crawl(spark: SparkSession, options: Namespace) -> None:
     """Register a raw table for each folder of uploaded CSV files."""
     lines = read_upload_lines(spark, options.uploads)
     _deliver(crawl.crawl_raw_catalog(lines, options.database, options.location), options)
 
 
-def _load_lake(spark: SparkSession, options: Options) -> None:
+def _load_lake(spark: SparkSession, options: Namespace) -> None:
     """Append the raw revenue, channel and profile tables to typed lake tables."""
     lake_load.load_lake_tables(
         spark,
@@ -82,7 +80,7 @@ def _load_lake(spark: SparkSession, options: Options) -> None:
     )
 
 
-def _merge_revenue(spark: SparkSession, options: Options) -> None:
+def _merge_revenue(spark: SparkSession, options: Namespace) -> None:
     """Merge a folder of revenue files into the revenue table."""
     source = DeliveryFolder(options.source)
     if options.using:
@@ -92,39 +90,44 @@ def _merge_revenue(spark: SparkSession, options: Options) -> None:
         revenue_merge.merge_daily_revenue(spark, source, options.target, options.rejects)
 
 
-def _watch_revenue(spark: SparkSession, options: Options) -> None:
+def _watch_revenue(spark: SparkSession, options: Namespace) -> None:
     """Merge each revenue file into the revenue table when it lands."""
     revenue.start_revenue_merge(
         spark, DeliveryFolder(options.source), options.target, options.rejects, _settings(options)
     ).awaitTermination()
 
 
-def _workflow(spark: SparkSession, options: Options) -> None:
+def _workflow(spark: SparkSession, options: Namespace) -> None:
     """Load, merge and report revenue in order, resuming a run that failed."""
     names = ("daily_revenue", "revenue_deliveries", "channel_metadata")
     tables = (raw_table(spark, options.data_dir, name) for name in names)
     revenue_workflow.revenue_workflow(*tables, options.folder, options.run_number)
 
 
-def _backfill(spark: SparkSession, options: Options) -> None:
+def _backfill(spark: SparkSession, options: Namespace) -> None:
     """Load the uploaded viewing logs into a typed table."""
     lines = read_upload_lines(spark, options.uploads, "viewership_logs")
     uploads.load_viewership_files(lines, options.target, options.quarantine)
 
 
-def _publish(spark: SparkSession, options: Options) -> None:
+def _publish(spark: SparkSession, options: Namespace) -> None:
     """Send the uploaded viewing logs to the record stream."""
     lines = read_upload_lines(spark, options.uploads, "viewership_logs")
     uploads.publish_viewership_records(lines, options.stream, options.rejects)
 
 
-def _ingest(spark: SparkSession, options: Options) -> None:
+def _warehouse_sink(spark: SparkSession, options: Namespace) -> Sink:
+    if not options.warehouse.is_files:
+        return DatabaseSink(options.warehouse, "sequence_number")
+    location = options.warehouse.options["path"]
+    if options.by_date:
+        return archive.dated_views_sink(archive.dated_views_table(spark, location))
+    return TableSink.create(spark, options.table, ingest.WAREHOUSE, location)
+
+
+def _ingest(spark: SparkSession, options: Namespace) -> None:
     """Stream viewing records into the warehouse table and the CSV archive."""
-    if options.warehouse.is_files:
-        location = options.warehouse.options["path"]
-        warehouse = TableSink.create(spark, options.table, ingest.WAREHOUSE, location)
-    else:
-        warehouse = DatabaseSink(options.warehouse, "sequence_number")
+    warehouse = _warehouse_sink(spark, options)
     ingest.start_ingest(
         spark,
         options.stream,
@@ -136,25 +139,37 @@ def _ingest(spark: SparkSession, options: Options) -> None:
     ).awaitTermination()
 
 
-def _query_archive(spark: SparkSession, options: Options) -> None:
+def _query_archive(spark: SparkSession, options: Namespace) -> None:
     """Answer SQL on the CSV archive, registered under --table."""
     _deliver(
         archive.query_stream_archive(spark, options.archive, options.table, options.sql), options
     )
 
 
-def _compact(spark: SparkSession, options: Options) -> None:
+def _compact(spark: SparkSession, options: Namespace) -> None:
     """Rewrite the CSV archive as Parquet partitioned by date."""
     archive.compact_stream_archive(spark, options.archive, options.target, options.rows_per_file)
 
 
-def _unused_folders(spark: SparkSession, options: Options) -> None:
+def _compare(spark: SparkSession, options: Namespace) -> None:
+    """Count per date the archived rows that a warehouse table lacks or holds too often."""
+    archived = FolderSink.csv(options.archive).read(spark, VIEW)
+    _deliver(archive.compare_sinks(archived, options.warehouse.read(spark)), options)
+
+
+def _repair(spark: SparkSession, options: Namespace) -> None:
+    """Restore from the archive a warehouse kept with ingest --by-date. Stop the stream first."""
+    archived = FolderSink.csv(options.archive).read(spark, VIEW)
+    _deliver(archive.repair_warehouse(VersionedTable(spark, options.target), archived), options)
+
+
+def _unused_folders(spark: SparkSession, options: Namespace) -> None:
     """List a table's folders that only its older versions need. Nothing is removed."""
     for folder in VersionedTable(spark, options.table).unused_folders(options.keep_versions):
         print(folder)
 
 
-def _alerts(spark: SparkSession, options: Options) -> None:
+def _alerts(spark: SparkSession, options: Namespace) -> None:
     """Turn stock messages into restock alerts in <folder>/outbox."""
     messages = options.messages.read_stream(spark, MESSAGE)
     restock.start_restock_alerts(
@@ -162,26 +177,30 @@ def _alerts(spark: SparkSession, options: Options) -> None:
     ).awaitTermination()
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="airtime", description="Viewership and ad revenue jobs.")
+def _result_options() -> ArgumentParser:
+    options = ArgumentParser(add_help=False)
+    options.add_argument("--output", help="write all rows to this new Parquet folder")
+    options.add_argument("--rows", type=int, default=20, help="rows to print without --output")
+    return options
+
+
+def _stream_options() -> ArgumentParser:
+    options = ArgumentParser(add_help=False)
+    options.add_argument("--checkpoint", required=True, help="folder for the stream's progress")
+    options.add_argument("--interval", default=DEFAULT_INTERVAL, help="time between batches")
+    options.add_argument("--once", action="store_true", help="work off what is there, then stop")
+    return options
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="airtime", description="Viewership and ad revenue jobs.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     commands.add_parser("list", help="List the named queries.")
 
-    shows = argparse.ArgumentParser(add_help=False)
-    shows.add_argument("--output", help="write all rows to this new Parquet folder")
-    shows.add_argument("--rows", type=int, default=20, help="rows to print without --output")
-    streams = argparse.ArgumentParser(add_help=False)
-    streams.add_argument("--checkpoint", required=True, help="folder for the stream's progress")
-    streams.add_argument("--interval", default=DEFAULT_INTERVAL, help="time between batches")
-    streams.add_argument("--once", action="store_true", help="work off what is there, then stop")
-
-    def add(
-        job: Callable, arguments: str, *parents: argparse.ArgumentParser
-    ) -> argparse.ArgumentParser:
-        name = job.__name__.strip("_").replace("_", "-")
-        command = commands.add_parser(
-            name, parents=parents, help=job.__doc__, description=job.__doc__
-        )
+    def add(name: str, job: Callable, arguments: str, *shared: ArgumentParser) -> Callable:
+        """Add a command and return the function that gives it further arguments."""
+        purpose = job.__doc__
+        command = commands.add_parser(name, parents=shared, help=purpose, description=purpose)
         command.set_defaults(job=job)
         command.add_argument("--job-name", default=f"airtime {name}", help="name in Spark and logs")
         for argument in arguments.split():
@@ -189,32 +208,36 @@ def _parser() -> argparse.ArgumentParser:
                 command.add_argument(argument, type=_endpoint, help=_ENDPOINT_HELP)
             else:
                 command.add_argument(argument)
-        return command
-
-    add(_query, "data_dir", shows).add_argument(
-        "query", type=_named_query, help="see the list command"
-    )
-    add(_sql, "data_dir sql", shows)
-    add(_crawl, "uploads database location", shows)
-    command = add(_load_lake, "raw_database location")
-    command.add_argument("--database", default=lake_load.DEFAULT_DATABASE)
-    command.add_argument("--using", default="parquet", help="table format")
-    command = add(_merge_revenue, "source target rejects")
-    command.add_argument(
-        "--using", help="a format with MERGE INTO; the target is then a table name"
-    )
-    add(_watch_revenue, "source target rejects", streams)
-    add(_workflow, "data_dir folder").add_argument("run_number", type=int, help="such as 20250417")
-    add(_backfill, "uploads target quarantine")
-    add(_publish, "uploads stream rejects")
-    command = add(_ingest, "stream warehouse archive quarantine", streams)
-    command.add_argument("--start", choices=STARTING_POSITIONS, default="earliest")
-    command.add_argument("--table", default="streamed_views", help="name for a Parquet warehouse")
-    add(_query_archive, "archive sql", shows).add_argument("--table", default="archived_views")
-    command = add(_compact, "archive target")
-    command.add_argument("--rows-per-file", type=int, default=archive.ROWS_PER_FILE)
-    add(_unused_folders, "table").add_argument("--keep-versions", type=int, default=100)
-    add(_alerts, "messages stores folder", streams)
+        return command.add_argument
+
+    shows, streams = _result_options(), _stream_options()
+    option = add("query", _query, "data_dir", shows)
+    option("query", type=_named_query, help="see the list command")
+    add("sql", _sql, "data_dir sql", shows)
+    add("crawl", _crawl, "uploads database location", shows)
+    option = add("load-lake", _load_lake, "raw_database location")
+    option("--database", default=lake_load.DEFAULT_DATABASE)
+    option("--using", default="parquet", help="table format")
+    option = add("merge-revenue", _merge_revenue, "source target rejects")
+    option("--using", help="a format with MERGE INTO; the target is then a table name")
+    add("watch-revenue", _watch_revenue, "source target rejects", streams)
+    option = add("workflow", _workflow, "data_dir folder")
+    option("run_number", type=int, help="higher for each new run, such as 20250417")
+    add("backfill", _backfill, "uploads target quarantine")
+    add("publish", _publish, "uploads stream rejects")
+    option = add("ingest", _ingest, "stream warehouse archive quarantine", streams)
+    option("--start", choices=STARTING_POSITIONS, default="earliest")
+    option("--table", default="streamed_views", help="catalog name of a Parquet warehouse")
+    option("--by-date", action="store_true", help="keep a Parquet warehouse versioned, by date")
+    option = add("query-archive", _query_archive, "archive sql", shows)
+    option("--table", default="archived_views")
+    option = add("compact", _compact, "archive target")
+    option("--rows-per-file", type=int, default=archive.ROWS_PER_FILE)
+    add("compare", _compare, "archive warehouse", shows)
+    add("repair", _repair, "archive target", shows)
+    option = add("unused-folders", _unused_folders, "table")
+    option("--keep-versions", type=int, default=100)
+    add("alerts", _alerts, "messages stores folder", streams)
     return parser
 
 

@@ -74,12 +74,14 @@ def _placements(plays: DataFrame, demographics: DataFrame) -> DataFrame:
         "ads_by_completion": ads * completion,
         "earned": F.when(ads > 0, F.greatest(in_cents("ad_revenue"), F.lit(0))).cast("double"),
     }
-    return (
-        views_with_segment(
-            plays.where(in_range("completion_percentage")), demographics, ["age_group"]
-        )
+    measured = (
+        plays.where(in_range("completion_percentage"))
         .fillna(UNKNOWN, "subscription_type")
         .withColumns({**measures, "hour_of_day": F.hour("timestamp")})
+        .select("user_id", *_SHOW, "hour_of_day", "subscription_type", *measures)
+    )
+    return (
+        views_with_segment(measured, demographics, ["age_group"])
         .groupBy(*_PLACEMENT)
         .agg(view_count(), *sums(*measures))
         .fillna(0.0, "earned")

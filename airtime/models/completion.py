@@ -15,6 +15,8 @@ from airtime.workspace import materialize
 # A show's or user's own record counts as much as the overall mean once it has this many views.
 _PRIOR_VIEWS = 5
 _TRACK_RECORDS = ("show_name", "user_id")
+_MEASURES = ("ads_watched", "buffer_count", "duration_minutes")
+_REPORTED = ("session_id", "user_id", "channel_id", "timestamp")
 
 
 def predict_completion(views: DataFrame, cutoff: date) -> DataFrame:
@@ -23,8 +25,14 @@ def predict_completion(views: DataFrame, cutoff: date) -> DataFrame:
     The features are the view's ads, stalls, device and length, and the mean completion that its
     show and its user had before the cutoff. A training view is left out of its own means.
     """
-    known = having(views, "timestamp", "completion_percentage").withColumn(
-        "completed", F.col("completion_percentage") >= COMPLETED_PERCENTAGE
+    known = having(views, "timestamp", "completion_percentage").select(
+        *_REPORTED,
+        *_MEASURES,
+        "show_name",
+        "device",
+        "is_live",
+        "completion_percentage",
+        (F.col("completion_percentage") >= COMPLETED_PERCENTAGE).alias("completed"),
     )
     is_past = is_before(cutoff)
     level = F.greatest(F.least("completion_percentage", F.lit(100.0)), F.lit(0.0))
@@ -44,9 +52,7 @@ def predict_completion(views: DataFrame, cutoff: date) -> DataFrame:
 
     probability = fit_probability(enriched.where(is_past), F.col("completed"), features)
     return enriched.where(~is_past).select(
-        "session_id", "user_id", "channel_id", "timestamp", "completed", probability.alias(
-            "probability"
-        )
+        *_REPORTED, "completed", probability.alias("probability")
     )
 
 
@@ -54,7 +60,7 @@ def _view_features() -> list[Column]:
     features = [
         F.col("is_live").eqNullSafe(True), *(F.col("device").eqNullSafe(kind) for kind in DEVICES)
     ]
-    for measure in ("ads_watched", "buffer_count", "duration_minutes"):
+    for measure in _MEASURES:
         value = F.when(in_range(measure), F.col(measure))
         features += [F.coalesce(value, F.lit(0)), value.isNull()]
     return features

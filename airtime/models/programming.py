@@ -35,8 +35,10 @@ def optimize_programming(
     A show airs at most once in a six-hour daypart, unless the channel has too few. Within that
     rule, pairing the busiest hours with the most appealing shows is optimal. Minutes are per week.
     """
-    plays = having(views, "channel_id", "show_name", "timestamp").where(
-        in_range("duration_minutes")
+    plays = (
+        having(views, "channel_id", "show_name", "timestamp")
+        .where(in_range("duration_minutes"))
+        .select("user_id", "channel_id", "show_name", "timestamp", "duration_minutes")
     )
     slot = (24 * F.weekday("timestamp") + F.hour("timestamp")).alias("slot")
     cells = materialize(
@@ -44,13 +46,11 @@ def optimize_programming(
         .groupBy("channel_id", "show_name", slot, "age_group")
         .agg(F.sum("duration_minutes").alias("minutes"))
     )
+    entry = F.struct("position", "show_name", "appeal")
     lineups = (
         top_per_key(_appeal(cells), _DAYPART, [F.desc("appeal"), "show_name"], _DAYPART_HOURS)
         .groupBy(*_DAYPART)
-        .agg(
-            F.sort_array(F.collect_list(F.struct("position", "show_name", "appeal")))
-            .alias("lineup")
-        )
+        .agg(F.sort_array(F.collect_list(entry)).alias("lineup"))
     )
     busiest_first = Window.partitionBy(*_DAYPART, "weekday").orderBy(
         F.desc("audience_minutes"), "slot"

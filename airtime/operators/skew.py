@@ -4,15 +4,12 @@ Adaptive execution splits a skewed join only when both sides come straight from
 not so when the lookup is an aggregate on the join key. The join here does not depend on it.
 """
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The session setting for the largest lookup that is broadcast, and its default.
-BROADCAST_SETTING = "spark.airtime.broadcastBytes"
-_BROADCAST_BYTES = 64 * 2**20
-
 _FREQUENT_ROWS = 1_000
 _TRACKED_KEYS = 1_000
 _ROWS_FOR_ONE_TASK = 5_000_000
@@ -23,6 +20,13 @@ def shuffle_tasks(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _broadcast_limit(rows: DataFrame) -> int:
+    """The session's broadcast threshold in bytes; negative where broadcasts are turned off."""
+    setting = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
+
+
 def _frequent(rows: DataFrame, digest: Column) -> dict[int, int]:
     """Row counts of the most frequent keys, by their hash: a list of bounded size."""
     counts = rows.groupBy(digest.alias("digest")).count()
@@ -47,19 +51,23 @@ def lookup_join(
 ) -> DataFrame:
     """Attach the columns of ``lookup``, which has one row per key, to rows of any skew.
 
-    The lookup is measured first. If it is small it is broadcast and ``rows`` are not shuffled.
-    Otherwise the rows of each frequent key, null included, are spread over all shuffle partitions,
-    and only the lookup rows of those few keys are copied to meet them.
+    The lookup is measured first. If it is within the session's broadcast threshold, it is broadcast
+    and ``rows`` are not shuffled. Otherwise the rows of each frequent key, null included, are
+    spread over all shuffle partitions, and only the lookup rows of those keys are copied to meet
+    them. Pass only the columns that are needed, since all of them are hashed.
     """
     keys = [on] if isinstance(on, str) else list(on)
     size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if size <= int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(_BROADCAST_BYTES))):
+    if size <= _broadcast_limit(rows):
         return rows.join(F.broadcast(lookup), keys, how)
 
     # Both sides are hashed in the types of ``rows``, or equal keys might hash differently.
     digest = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
     frequent, spread = digest.isin(list(_frequent(rows, digest))), shuffle_tasks(rows)
-    salt = F.when(frequent, F.spark_partition_id() % spread).otherwise(0)
+    # Unlike a random salt, this is the same when a lost task runs again. The task's number spreads
+    # rows that are exact copies.
+    scatter = F.xxhash64(F.spark_partition_id(), *rows.columns)
+    salt = F.when(frequent, F.pmod(scatter, F.lit(spread)).cast("int")).otherwise(0)
     every_salt = F.sequence(F.lit(0), F.when(frequent, spread - 1).otherwise(0))
     copies = lookup.withColumn("_salt", F.explode(every_salt))
     return rows.withColumn("_salt", salt).join(copies, [*keys, "_salt"], how).drop("_salt")

@@ -13,7 +13,7 @@ from airtime.schemas import VIEW
 from airtime.sources.catalog import scratch_database
 from airtime.sources.csv_files import register_raw_table
 from airtime.sources.dataset import raw_table
-from airtime.sources.sinks import FolderSink
+from airtime.sources.sinks import FolderSink, Sink
 from airtime.sources.versioned import Step, VersionedTable
 from airtime.workspace import materialize, scratch_folder
 
@@ -66,6 +66,16 @@ def with_view_date(views: DataFrame) -> DataFrame:
     return views.withColumn("view_date", F.to_date("timestamp"))
 
 
+def dated_views_sink(table: VersionedTable) -> Sink:
+    """A stream's sink for a table of ``dated_views_table``, which ``repair_warehouse`` can mend."""
+
+    def append(views: DataFrame, step: Step) -> None:
+        table.append(with_view_date(views), step)
+        table.compact()
+
+    return append
+
+
 def compact_stream_archive(
     spark: SparkSession, archive: str, target: str, rows_per_file: int = ROWS_PER_FILE
 ) -> VersionedTable:

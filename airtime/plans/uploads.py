@@ -72,16 +72,19 @@ def evolve_revenue_schema(lines: DataFrame, table: str, location: str, quarantin
 
 
 def _growing_layouts(lines: DataFrame) -> list[list[str]]:
-    """All column names known after each file that brings a new one, in order of arrival."""
+    """The first column names, then those known after each file that brings a new one."""
     debuts = (
         lines.where(F.col("is_header") & F.col("has_good_header"))
         .select(F.struct("landed_at", "file_id").alias("file"), F.explode("header").alias("name"))
+        .where(~F.col("name").isin(REVENUE.names))
         .groupBy("name")
         .agg(F.min("file").alias("file"))
         .collect()
     )
-    files = sorted({debut.file for debut in debuts})
-    return [sorted(debut.name for debut in debuts if debut.file <= file) for file in files]
+    layouts = [REVENUE.names]
+    for file in sorted({debut.file for debut in debuts}):
+        layouts.append(layouts[-1] + sorted(debut.name for debut in debuts if debut.file == file))
+    return layouts
 
 
 def _revenue_column(name: str) -> Column:

@@ -47,7 +47,8 @@ class DeliveryFolder:
 def _by_header(lines: DataFrame) -> DataFrame:
     fields = F.when(is_regular(), F.col("fields"))
     return data_lines(lines).select(
-        F.col("file_id").alias("delivery_id"),
+        # A file that is written again under the same name is a new delivery.
+        F.xxhash64("file_id", "landed_at").alias("delivery_id"),
         F.col("position").alias("line_no"),
         "landed_at",
         *(field_named(fields, F.col("header"), name).alias(name) for name in REVENUE.names),

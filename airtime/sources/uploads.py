@@ -55,15 +55,12 @@ def text_files(path: str) -> Endpoint:
 
 
 def with_origin(text: DataFrame) -> DataFrame:
-    """The non-empty lines of a scan of ``text_files``, batch or stream, with where they lie.
-
-    A file that is written again under the same name counts as a new file.
-    """
+    """The non-empty lines of a scan of ``text_files``, batch or stream, with where they lie."""
     path, written = F.col("_metadata.file_path"), F.col("_metadata.file_modification_time")
     value = F.col("value")
     line = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
     return text.select(
-        F.xxhash64(path, written).alias("file_id"),
+        F.xxhash64(path).alias("file_id"),
         F.element_at(F.split(path, "/"), -2).alias("folder"),
         from_micros(F.unix_micros(written)).alias("landed_at"),
         F.col("_metadata.file_block_start").alias("block_start"),

@@ -1,6 +1,7 @@
 """From the record stream to the warehouse, the archive, the quarantine and the ingest ledger."""
 
 from collections.abc import Collection
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,11 +50,8 @@ def start_ingest(
         "quarantine": lambda batch, step: to_quarantine(_unsound(batch), step),
     }
     records = read_record_stream(spark, source, settings.checkpoint, starting_position)
-    return start_batches(
-        parse_viewership(records), lambda batch, step: fan_out(
-            batch, step, sinks, optional
-        ), settings
-    )
+    to_all_sinks = partial(fan_out, sinks=sinks, optional=optional)
+    return start_batches(parse_viewership(records), to_all_sinks, settings)
 
 
 def _unsound(parsed: DataFrame) -> DataFrame:

@@ -27,9 +27,8 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
 def _sort_key(row: tuple) -> tuple:
     """Exact values first, so that the last digits of a double cannot reorder rows."""
     exact = [repr(value) for value in row if not isinstance(value, float)]
-    return exact, [
-        f"{value + 0.0:.8g}" if isinstance(value, float) else repr(value) for value in row
-    ]
+    near = [f"{value + 0.0:.8g}" if isinstance(value, float) else repr(value) for value in row]
+    return exact, near
 
 
 def _same(one: object, other: object) -> bool:

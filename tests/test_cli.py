@@ -36,6 +36,20 @@ def test_logs_are_published_ingested_and_queried(spark, run, tmp_path):
     assert sorted(spark.read.parquet(f"{tmp_path}/answer").collect()) == [("North", 2), ("West", 1)]
     assert spark.table(table).count() == 3
     assert VersionedTable(spark, f"{tmp_path}/compacted").read().count() == 3
+    run("compare @archive @warehouse --output @differences")
+    assert spark.read.parquet(f"{tmp_path}/differences").first()[1:] == (3, 0, 0)
+
+
+def test_a_warehouse_by_date_is_repaired_from_the_archive(spark, run, tmp_path, capsys):
+    upload(tmp_path, "viewership_logs", VIEW_HEADER, GOOD_LINE)
+    run("publish @uploads @stream @rejects")
+    run(f"ingest @stream @warehouse @archive @quarantine {ONCE} --by-date")
+    warehouse = VersionedTable(spark, f"{tmp_path}/warehouse")
+    warehouse.append(warehouse.read())
+    run("repair @archive @warehouse --output @report")
+    assert warehouse.read().count() == 1
+    run("unused-folders @warehouse --keep-versions 1")
+    assert len(capsys.readouterr().out.splitlines()) == 2
 
 
 def test_raw_files_are_crawled_loaded_and_merged(spark, run, tmp_path):

@@ -54,9 +54,8 @@ def test_completion_is_ranked_and_calibrated_without_seeing_the_outcome(spark, m
 
 def test_age_beats_the_commonest_answer_without_seeing_test_profiles(spark, medium_dir):
     users = viewers.run_infer_age_group(spark, medium_dir).toPandas()
-    test, commonest = users[users.role == "test"], users[
-        users.role == "train"
-    ].known_age_group.mode()[0]
+    test = users[users.role == "test"]
+    commonest = users[users.role == "train"].known_age_group.mode()[0]
     accuracy = (test.known_age_group == test.predicted_age_group).mean()
     assert accuracy > (test.known_age_group == commonest).mean() + 0.15
 

@@ -56,12 +56,12 @@ def test_first_and_last_per_key_keep_whole_rows(spark):
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
-@pytest.mark.parametrize("broadcast_bytes", ["0", "100000"])
-def test_lookup_join_equals_a_plain_join(spark, how, broadcast_bytes):
+@pytest.mark.parametrize("threshold", ["-1", "1MB"])
+def test_lookup_join_equals_a_plain_join(spark, how, threshold):
     key = F.when(F.col("id") % 3 == 0, 0).when(F.col("id") % 3 == 1, F.col("id") % 50)
     facts = spark.range(6_000, numPartitions=7).select(key.alias("key"), "id")
     lookup = spark.range(40).selectExpr("int(id) AS key", "id * 2 AS value")
-    with session_settings(spark, {skew.BROADCAST_SETTING: broadcast_bytes}):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
         joined = skew.lookup_join(facts, lookup, "key", how)
     assert Counter(joined.collect()) == Counter(facts.join(lookup, "key", how).collect())
 

@@ -10,7 +10,7 @@ from airtime.entities.inventory import complete_messages
 from airtime.entities.views import having, sound_views
 from airtime.functions.clock import MINUTE
 from airtime.operators.ordered import time_slices, with_previous, with_running_totals
-from airtime.operators.skew import BROADCAST_SETTING, lookup_join
+from airtime.operators.skew import lookup_join
 from airtime.reports import viewing
 from airtime.sources.dataset import raw_table
 from tests.tables import session_settings
@@ -65,9 +65,9 @@ def test_filters_do_not_multiply_parsing(spark, small_dir, plan_of):
 
 def test_only_a_small_lookup_is_broadcast_and_a_large_one_spreads_hot_keys(spark, skewed, plan_of):
     lookup = spark.range(1_000).select(F.col("id").alias("key"), F.col("id").alias("value"))
-    assert "BroadcastHashJoin" in plan_of(lookup_join(skewed, lookup, "key"))
-    with session_settings(spark, {BROADCAST_SETTING: "1000"}):
-        salted = lookup_join(skewed, lookup, "key")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
+        assert "BroadcastHashJoin" in plan_of(lookup_join(skewed, lookup, "key"))
+    salted = lookup_join(skewed, lookup, "key")
     assert "Broadcast" not in plan_of(salted)
     assert largest_share(salted) < 0.12 < 0.33 < largest_share(skewed.join(lookup, "key", "left"))
 
