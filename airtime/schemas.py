@@ -86,10 +86,11 @@ RAW_TABLES = {
     "store_manager": _schema(store_id=LongType(), store_email=_TEXT),
 }
 
-# The service's genres, sales regions, devices, age groups and plans (cheapest first).
+# The service's genres, sales regions, devices, platforms, age groups and plans (cheapest first).
 GENRES = ("Entertainment", "News", "Sports", "Kids", "Music", "Movies")
 REGIONS = ("North", "South", "East", "West", "Central", "Northeast", "Pan-India")
 DEVICES = ("Mobile", "Tablet", "Smart TV", "Laptop")
+PLATFORMS = ("Android", "iOS", "Web", "FireTV", "Roku")
 AGE_GROUPS = ("<18", "18-25", "26-35", "36-45", "46-60", "60+")
 PLANS = ("Free", "Basic", "Premium")
 

@@ -4,6 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
@@ -17,8 +18,9 @@ _SETTINGS = {
 
 def get_session(name: str = "airtime", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. The library also works with any session of the caller's own."""
-    return (
-        SparkSession.builder.appName(name)
-        .config(map={**_SETTINGS, **(settings or {})})
-        .getOrCreate()
-    )
+    builder = SparkSession.builder.appName(name).config(map={**_SETTINGS, **(settings or {})})
+    spark = builder.getOrCreate()
+    if spark.sparkContext.master.startswith("local") and not spark.conf.get(_PARTITIONS, None):
+        # A stream opens a state store per partition, and 200 are too many for one machine.
+        spark.conf.set(_PARTITIONS, spark.sparkContext.defaultParallelism)
+    return spark

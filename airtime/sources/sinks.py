@@ -32,8 +32,9 @@ class FolderSink:
         """A sink of headerless CSV files.
 
         All fields are quoted, or readers would drop a byte order mark that begins a file's first.
+        A damaged line fails the read instead of turning into nulls.
         """
-        return cls(path, "csv", {**CSV_DIALECT, "quoteAll": "true", **options})
+        return cls(path, "csv", {**CSV_DIALECT, "quoteAll": "true", "mode": "FAILFAST", **options})
 
     def create(self, spark: SparkSession) -> "FolderSink":
         """Make the folder if absent, so that it can be read before the first batch."""
@@ -46,7 +47,7 @@ class FolderSink:
         if filesystem.exists(spark, folder):
             return
         draft = f"{self.path}/{unique_name('_draft')}"
-        rows.write.save(draft, self.format, **self.options)
+        rows.write.options(**self.options).save(draft, self.format)
         filesystem.publish(spark, draft, folder)
 
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:

@@ -214,6 +214,18 @@ def test_compaction_keeps_every_row_and_honours_the_file_size(spark, odd_dir, tm
     assert sum(day.distinct_views for day in dates) == len(expected)
 
 
+def test_a_missing_or_damaged_archive_does_not_replace_the_compacted_table(spark, tmp_path):
+    folder, target = tmp_path / "archive", str(tmp_path / "t")
+    FolderSink.csv(str(folder))(frame(spark, [view()], VIEW), Step("s"))
+    archive.compact_stream_archive(spark, str(folder), target)
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        archive.compact_stream_archive(spark, str(tmp_path / "mistyped"), target)
+    (folder / "cut.csv").write_text(GOOD_LINE[:40])
+    with pytest.raises(Exception, match="cut.csv"):
+        archive.compact_stream_archive(spark, str(folder), target)
+    assert stored(spark, target).count() == 1
+
+
 def test_the_compacted_dates_describe_the_sound_records(spark, odd_dir):
     sql = f"""SELECT timestamp::DATE AS view_date, count(*) AS views,
                      count(DISTINCT v) AS distinct_views,
