@@ -56,12 +56,18 @@ def _double_hops(instants: DataFrame, keys: list[str], gap: int) -> DataFrame:
             F.min("seen").alias("index"), (F.max("seen") + 1).alias("successor")
         )
     )
-    hops = numbered.drop("at")
-    kept = hops.where(F.col("index") == 1).select(*keys, "index")
+    place = [*keys, "index"]
+
+    def targets(hops: DataFrame) -> DataFrame:
+        return hops.select(*keys, F.col("successor").alias("index"))
+
+    # Most instants of a burst are nobody's successor; leaving them out thins the joins below.
+    kept = numbered.where(F.col("index") == 1).select(*place)
+    reachable = kept.unionByName(targets(numbered)).distinct()
+    hops = materialize(numbered.join(reachable, place, "left_semi").drop("at"))
     while not hops.isEmpty():
-        reached = kept.join(hops, [*keys, "index"]).select(*keys, F.col("successor").alias("index"))
-        kept = materialize(kept.unionByName(reached))
+        kept = materialize(kept.unionByName(targets(kept.join(hops, place))))
         first_leg = hops.withColumnRenamed("successor", "via")
         second_leg = hops.withColumnRenamed("index", "via")
         hops = materialize(first_leg.join(second_leg, [*keys, "via"]).drop("via"))
-    return numbered.join(kept, [*keys, "index"], "left_semi").select(*keys, "at")
+    return numbered.join(kept, place, "left_semi").select(*keys, "at")

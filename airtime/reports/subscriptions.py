@@ -67,17 +67,9 @@ def upgrade_attribution(views: DataFrame, lookback_hours: int = 168) -> DataFram
     touches = materialize(
         lookup_join(watched, upgraders, "user_id", "left_semi").groupBy(*watched.columns).count()
     )
+    credits = materialize(_shares(upgrades, touches, reach, slice_of))
 
-    # A view is in reach of the upgrades strictly after it, up to the end of the lookback.
     at, count = F.col("at"), F.col("count")
-    edges = F.stack(F.lit(2), at + 1, count, at + reach + 1, -count).alias("at", "change")
-    timeline = touches.select("user_id", edges).unionByName(upgrades, allowMissingColumns=True)
-    credits = materialize(
-        with_running_totals(timeline, ["user_id"], ["at"], slice_of, touches=F.col("change"))
-        .where(F.col("movement").isNotNull() & (F.col("touches") > 0))
-        .select("user_id", "at", (1 / F.col("touches")).alias("share"), F.lit(1).alias("upgrade"))
-    )
-
     readings = F.stack(F.lit(2), at, -count, at + reach, count).alias("at", "credit_sign")
     ledger = with_running_totals(
         touches.select("user_id", "channel_id", readings)
@@ -99,6 +91,19 @@ def upgrade_attribution(views: DataFrame, lookback_hours: int = 168) -> DataFram
     )
 
 
+def _shares(upgrades: DataFrame, touches: DataFrame, reach: int, slice_of: Column) -> DataFrame:
+    """The upgrades that have views in reach, with the ``share`` that each of those views gets."""
+    # A view is in reach of the upgrades strictly after it, up to the end of the lookback.
+    at, count = F.col("at"), F.col("count")
+    edges = F.stack(F.lit(2), at + 1, count, at + reach + 1, -count).alias("at", "change")
+    timeline = touches.select("user_id", edges).unionByName(upgrades, allowMissingColumns=True)
+    return (
+        with_running_totals(timeline, ["user_id"], ["at"], slice_of, touches=F.col("change"))
+        .where(F.col("movement").isNotNull() & (F.col("touches") > 0))
+        .select("user_id", "at", (1 / F.col("touches")).alias("share"), F.lit(1).alias("upgrade"))
+    )
+
+
 def _covered_stretches(touches: DataFrame, reach: int) -> DataFrame:
     """The signed ends of the non-overlapping stretches in which a channel has a view in reach."""
     periods = touches.groupBy("user_id", "channel_id", floor_to(F.col("at"), reach)).agg(
