@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtime.operators.keyed import with_share
-from airtime.operators.skew import lookup_join
+from airtime.operators.skew import split_join
 from airtime.workspace import materialize
 
 _STEPS_BETWEEN_CHECKS = 4
@@ -36,14 +36,14 @@ def _lowest_roots(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move each edge's smaller end to that end's own smallest neighbour."""
     onward = _lowest_roots(edges).withColumnRenamed("node", "root")
-    moved = lookup_join(edges, onward, "root")
+    moved = split_join(edges, onward, "root", "left")
     return moved.select("node", F.coalesce("lowest", "root").alias("root")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Tie each node and all its smaller neighbours to the smallest of them."""
     node = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-    tied = lookup_join(edges, _lowest_roots(edges), "node")
+    tied = split_join(edges, _lowest_roots(edges), "node")
     return tied.select(node.alias("node"), F.col("lowest").alias("root")).distinct()
 
 

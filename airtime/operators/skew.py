@@ -1,18 +1,21 @@
 """Finding the keys that are too frequent for one task, and joining in spite of them.
 
+A key is *heavy* if it has more than half the rows that a task would get if all were dealt evenly.
+So at most two keys per shuffle partition are heavy, whatever the size of the table, and every other
+key fits comfortably into a task.
+
 Adaptive execution splits a skewed join only when both sides come straight from a shuffle, which is
-not so when the lookup is an aggregate on the join key. The join here does not depend on it.
+not so when the lookup is an aggregate on the join key. The joins here do not depend on it.
 """
 
+import json
 import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_FREQUENT_ROWS = 1_000
-_TRACKED_KEYS = 1_000
-_ROWS_FOR_ONE_TASK = 5_000_000
+_SMALLEST_PIECE = 100
 
 
 def shuffle_tasks(rows: DataFrame) -> int:
@@ -27,23 +30,49 @@ def _broadcast_limit(rows: DataFrame) -> int:
     return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
 
 
-def _frequent(rows: DataFrame, digest: Column) -> dict[int, int]:
-    """Row counts of the most frequent keys, by their hash: a list of bounded size."""
+def _heavy_keys(rows: DataFrame, digest: Column) -> dict[int, int]:
+    """The hash of every heavy key, with the number of pieces that its own row count calls for."""
     counts = rows.groupBy(digest.alias("digest")).count()
-    top = counts.where(F.col("count") >= _FREQUENT_ROWS).orderBy(F.desc("count"), "digest")
-    return dict(top.take(_TRACKED_KEYS))
+    half_a_task = counts.agg(F.sum("count") / (2 * shuffle_tasks(rows))).scalar()
+    pieces = F.ceil(F.col("count") / F.greatest(half_a_task, F.lit(_SMALLEST_PIECE)))
+    return dict(counts.select("digest", pieces.alias("pieces")).where("pieces > 1").collect())
 
 
 def is_crowded(rows: DataFrame, key: str) -> Column:
-    """A condition that holds for every key with more rows than one task should sort.
+    """A condition that holds for the heavy values of ``key``. It costs one scan of that column."""
+    digest = F.xxhash64(key)
+    heavy = _heavy_keys(rows, digest)
+    return digest.isin(list(heavy)) if heavy else F.lit(False)
+
+
+def split_join(
+    rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An inner or left join that cuts each heavy key of ``rows``, null included, into pieces.
 
-    It costs one scan of the key column. If too many keys are that large, it holds for all.
+    Only the rows of ``other`` that have such a key are copied, once for each piece. ``rows`` are
+    read twice, so store them first if they are costly to compute.
     """
-    digest = F.xxhash64(key)
-    counts = _frequent(rows, digest)
-    if len(counts) == _TRACKED_KEYS and min(counts.values()) > _ROWS_FOR_ONE_TASK:
-        return F.lit(True)
-    return digest.isin(list(counts)) if counts else F.lit(False)
+    keys = [on] if isinstance(on, str) else list(on)
+    # Both sides are hashed in the types of ``rows``, or equal keys might hash differently.
+    digest = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+    heavy = [{"_digest": key, "_pieces": n} for key, n in _heavy_keys(rows, digest).items()]
+    if not heavy:
+        return rows.join(other, keys, how)
+    listed = F.from_json(F.lit(json.dumps(heavy)), "array<struct<_digest: bigint, _pieces: int>>")
+    heavy_table = F.broadcast(rows.sparkSession.range(1, numPartitions=1).select(F.inline(listed)))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.join(heavy_table, digest == F.col("_digest"), "left")
+        return marked.withColumn("_salt", salt).drop("_digest", "_pieces")
+
+    pieces = F.coalesce("_pieces", F.lit(1))
+    # Unlike a random salt, this is the same when a lost task runs again. The task's number spreads
+    # rows that are exact copies.
+    scatter = F.xxhash64(F.spark_partition_id(), *rows.columns)
+    spread = salted(rows, F.pmod(scatter, pieces).cast("int"))
+    copies = salted(other, F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return spread.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
 def lookup_join(
@@ -52,22 +81,10 @@ def lookup_join(
     """Attach the columns of ``lookup``, which has one row per key, to rows of any skew.
 
     The lookup is measured first. If it is within the session's broadcast threshold, it is broadcast
-    and ``rows`` are not shuffled. Otherwise the rows of each frequent key, null included, are
-    spread over all shuffle partitions, and only the lookup rows of those keys are copied to meet
-    them. Pass only the columns that are needed, since all of them are hashed.
+    and ``rows`` are not shuffled. Otherwise this is a ``split_join``.
     """
     keys = [on] if isinstance(on, str) else list(on)
     size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
     if size <= _broadcast_limit(rows):
         return rows.join(F.broadcast(lookup), keys, how)
-
-    # Both sides are hashed in the types of ``rows``, or equal keys might hash differently.
-    digest = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
-    frequent, spread = digest.isin(list(_frequent(rows, digest))), shuffle_tasks(rows)
-    # Unlike a random salt, this is the same when a lost task runs again. The task's number spreads
-    # rows that are exact copies.
-    scatter = F.xxhash64(F.spark_partition_id(), *rows.columns)
-    salt = F.when(frequent, F.pmod(scatter, F.lit(spread)).cast("int")).otherwise(0)
-    every_salt = F.sequence(F.lit(0), F.when(frequent, spread - 1).otherwise(0))
-    copies = lookup.withColumn("_salt", F.explode(every_salt))
-    return rows.withColumn("_salt", salt).join(copies, [*keys, "_salt"], how).drop("_salt")
+    return split_join(rows, lookup, keys, how)

@@ -1,6 +1,7 @@
 """The Spark session that the command line and the tests use."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -24,3 +25,19 @@ def get_session(name: str = "airtime", settings: Mapping[str, str] | None = None
         # A stream opens a state store per partition, and 200 are too many for one machine.
         spark.conf.set(_PARTITIONS, spark.sparkContext.defaultParallelism)
     return spark
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings for the length of a ``with`` block, then put the caller's own back."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

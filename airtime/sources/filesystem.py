@@ -4,43 +4,44 @@ They go through Hadoop's file system API, so any path that Spark can write to wo
 deletes or overwrites. Like Structured Streaming's checkpoints, they rely on an atomic rename.
 """
 
-from pyspark.sql import SparkSession
+import uuid
 
-from airtime.workspace import unique_name
+from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and the path as that system takes it."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     return system.exists(location)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a single file."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     return system.isFile(location)
 
 
 def absolute(spark: SparkSession, path: str) -> str:
     """``path`` in full. The catalog would resolve a relative one against its warehouse folder."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     return system.makeQualified(location).toString()
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents if absent."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     system.mkdirs(location)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without the hidden ones that Spark skips too."""
-    system, location = _resolve(spark, folder)
+    system, location = resolve(spark, folder)
     if not system.exists(location):
         return []
     names = (status.getPath().getName() for status in system.listStatus(location))
@@ -49,14 +50,14 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def publish(spark: SparkSession, draft: str, path: str) -> None:
     """Give a file or folder that was just written its final name, which must be free."""
-    system, target = _resolve(spark, path)
-    if system.exists(target) or not system.rename(_resolve(spark, draft)[1], target):
+    system, target = resolve(spark, path)
+    if system.exists(target) or not system.rename(resolve(spark, draft)[1], target):
         raise FileExistsError(f"Could not publish {path}; another writer may have taken it.")
 
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small text file."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     stream = system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -64,13 +65,18 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def create_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small text file that readers see either whole or not at all."""
-    draft = f"{path.rpartition('/')[0]}/{unique_name('_draft')}"
-    system, location = _resolve(spark, draft)
+def create_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file that readers see either whole or not at all."""
+    draft = f"{path.rpartition('/')[0]}/_draft_{uuid.uuid4().hex}"
+    system, location = resolve(spark, draft)
     stream = system.create(location, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     publish(spark, draft, path)
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """``create_file`` for UTF-8 text."""
+    create_file(spark, path, text.encode())

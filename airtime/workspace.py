@@ -6,9 +6,17 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from airtime.session import session_settings
+from airtime.sources import filesystem
+
+# Once a step is stored, nothing reads its shuffle files again.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def _scratch_root(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -17,10 +25,14 @@ def _scratch_root(spark: SparkSession) -> str:
         return shared.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
+    return _single_machine_root()
+
+
+@cache
+def _single_machine_root() -> str:
     own_folder = tempfile.mkdtemp(prefix="airtime-")
     atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
-    context.setCheckpointDir(own_folder)
-    return context.getCheckpointDir()
+    return f"file:{own_folder}"
 
 
 def unique_name(purpose: str) -> str:
@@ -33,16 +45,46 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_scratch_root(spark)}/{unique_name(purpose)}"
 
 
+def _stored(rows: DataFrame, folder: str) -> DataFrame:
+    with session_settings(rows.sparkSession, _RELEASE_SHUFFLES):
+        rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch Parquet table and return that table.
 
     This cuts the lineage in a way that survives lost executors, and lets later joins be planned
     from the real size of the rows instead of an estimate.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "step")
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _stored(rows, scratch_folder(rows.sparkSession, "step"))
+
+
+class Scratch:
+    """A new scratch folder for the steps of one job, removed when the ``with`` block ends.
+
+    Whatever must outlive the block has to be passed through ``materialize`` inside it.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str) -> None:
+        self._spark = spark
+        self._folder = scratch_folder(spark, purpose)
+
+    def __enter__(self) -> Self:
+        filesystem.make_folder(self._spark, self._folder)
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        system, own_folder = filesystem.resolve(self._spark, self._folder)
+        system.delete(own_folder, True)
+
+    def folder(self, purpose: str) -> str:
+        """A new path inside this scratch folder."""
+        return f"{self._folder}/{unique_name(purpose)}"
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Like ``materialize``, for a table that is needed only inside the block."""
+        return _stored(rows, self.folder("step"))
 
 
 @contextmanager

@@ -2,8 +2,6 @@
 
 import math
 import random
-from collections.abc import Iterator
-from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -58,22 +56,6 @@ def frame(spark: SparkSession, rows: list, schema: StructType | str) -> DataFram
     return spark.createDataFrame(arrow_table(rows, schema), schema)
 
 
-@contextmanager
-def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply Spark settings for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def read_rows(data_dir: str, name: str) -> list[dict]:
     """A raw table as a list of dicts."""
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()

@@ -15,9 +15,10 @@ from airtime.operators.intervals import concurrency, stitch
 from airtime.operators.overlap import shared_viewers, similar_items
 from airtime.operators.regression import least_squares
 from airtime.operators.throttle import throttle
+from airtime.session import session_settings
 from tests import brute_force
 from tests.comparison import assert_same_rows
-from tests.tables import frame, session_settings
+from tests.tables import frame
 
 
 @pytest.fixture

@@ -12,8 +12,8 @@ from airtime.functions.clock import MINUTE
 from airtime.operators.ordered import time_slices, with_previous, with_running_totals
 from airtime.operators.skew import lookup_join
 from airtime.reports import viewing
+from airtime.session import session_settings
 from airtime.sources.dataset import raw_table
-from tests.tables import session_settings
 
 
 @pytest.fixture

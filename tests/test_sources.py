@@ -15,6 +15,7 @@ from airtime import workspace
 from airtime.operators.upsert import upsert
 from airtime.reports.stores import lookup_store_contacts
 from airtime.schemas import RAW_TABLES, RECORD
+from airtime.session import session_settings
 from airtime.sources import catalog
 from airtime.sources.csv_files import read_csv, register_raw_table, write_csv
 from airtime.sources.deliveries import DeliveryFolder
@@ -23,7 +24,7 @@ from airtime.sources.records import as_records, publish_records
 from airtime.sources.sinks import DatabaseSink, FolderSink, SinkFailure, fan_out
 from airtime.sources.uploads import read_upload_lines, upload_lines
 from airtime.sources.versioned import Step, VersionedTable
-from tests.tables import BOM, frame, session_settings
+from tests.tables import BOM, frame
 
 MONDAY, TUESDAY = date(2025, 3, 3), date(2025, 3, 4)
 FIGURES = "id string, day date, amount double"
