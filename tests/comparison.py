@@ -6,21 +6,17 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from airtime.schemas import RAW_TABLES
-
 _SPARK_TYPES = {
     "varchar": "string", "integer": "int", "timestamp": "timestamp_ntz", "blob": "binary"
 }
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with a view for each raw table."""
+    """A DuckDB connection with a view for each table of the folder."""
     connection = duckdb.connect()
-    for name in RAW_TABLES:
-        path = Path(data_dir, f"{name}.parquet")
-        connection.read_parquet(
-            str(path / "*.parquet" if path.is_dir() else path)
-        ).create_view(name)
+    for path in Path(data_dir).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.read_parquet(str(files)).create_view(path.stem)
     return connection
 
 
