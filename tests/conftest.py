@@ -49,6 +49,11 @@ def medium_dir() -> str:
     return _data_folder("sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_dir() -> str:
+    return _data_folder("sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd_dir(small_dir: str, tmp_path_factory: pytest.TempPathFactory) -> str:
     """The small tables plus ties, nulls, NaNs, spoiled lines and one very busy account."""
