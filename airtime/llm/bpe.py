@@ -11,9 +11,10 @@ Encoding and decoding are projections. The vocabulary, whose size is fixed, is b
 
 import base64
 import struct
+import sys
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import pairwise
+from itertools import accumulate, pairwise
 from pathlib import Path
 
 import ahocorasick
@@ -21,6 +22,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+import tiktoken
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -103,6 +105,15 @@ class BacktrackingEncoder:
         return parts == ([left, right] if left else [right])
 
 
+def _too_new_characters() -> frozenset[str]:
+    """The letters and numbers of ``regex`` that tiktoken's older Unicode tables do not have yet."""
+    pattern, single_bytes = r"[\p{L}\p{N}]", {bytes([byte]): byte for byte in range(256)}
+    everything = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "ignore")
+    own = "".join(regex.findall(f"{pattern}+", everything))
+    probe = tiktoken.Encoding("", pat_str=pattern, mergeable_ranks=single_bytes, special_tokens={})
+    return frozenset(own).difference(bytes(probe.encode_ordinary(own)).decode())
+
+
 class Codec:
     """Encodes and decodes batches by a rank file: one base64 token and its rank on each line."""
 
@@ -112,9 +123,17 @@ class Codec:
         self._vocabulary = pa.array(map(tokens.get, range(max(tokens) + 1)), pa.large_binary())
         ranks = {token.decode("latin-1"): rank for rank, token in tokens.items()}
         self._encoder = BacktrackingEncoder(ranks)
-        self._split = regex.compile(SPLIT_PATTERN).findall
+        self._matches = regex.compile(SPLIT_PATTERN).findall
+        self._too_new = _too_new_characters()
         self._memo = PieceMemo(lambda pieces: list(map(self._encode_piece, pieces)))
 
+    def _split(self, text: str) -> list[str]:
+        if self._too_new.isdisjoint(text):
+            return self._matches(text)
+        as_symbols = "".join("#" if character in self._too_new else character for character in text)
+        bounds = accumulate(map(len, self._matches(as_symbols)), initial=0)
+        return [text[start:end] for start, end in pairwise(bounds)]
+
     def _encode_piece(self, piece: bytes) -> bytes:
         ids = []
         for match in self._split(piece.decode()):
