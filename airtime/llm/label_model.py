@@ -1,9 +1,9 @@
 """A generative model of how noisy voters fire, given a hidden label of 0 or 1.
 
 Voters that read the same evidence fire together, and counting them as independent would count that
-evidence several times. So each voter depends on the label and on one other voter, along the tree of
-the strongest dependencies (Chow and Liu, 1968). Expectation maximisation learns the tree and its
-probabilities from counts of vote patterns; known labels, where there are any, anchor it.
+evidence several times. So a voter may depend on one other voter besides the label, along a forest
+of the strongest dependencies (Chow and Liu, 1968). Expectation maximisation learns the forest and
+its probabilities from counts of vote patterns; known labels, where there are any, anchor it.
 """
 
 from dataclasses import dataclass
@@ -11,8 +11,10 @@ from typing import Self
 
 import numpy as np
 
-_MOST_STEPS = 50
+_MOST_STEPS = 200
 _SETTLED = 1e-4
+# The share of a voter's uncertainty, given the label, that another must remove to be its parent.
+_LEAST_DEPENDENCE = 0.25
 # One imagined document per label, indexed by label and vote: voters seldom fire on label 0.
 _PRIOR_VOTES = np.array([[0.99, 0.01], [0.5, 0.5]])
 
@@ -25,17 +27,20 @@ def _pair_counts(votes: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return products.reshape(2, voters, 2, voters, 2).transpose(0, 1, 3, 2, 4)
 
 
-def _strongest_tree(pairs: np.ndarray) -> np.ndarray:
-    """Each voter's parent in the spanning tree of most conditional information; 0 is its own."""
+def _strongest_forest(pairs: np.ndarray) -> np.ndarray:
+    """Each voter's parent in the forest of most conditional information. A root is its own."""
     joint = pairs + 1e-9
     apart = joint.sum(4, keepdims=True) * joint.sum(3, keepdims=True)
-    strength = (joint * np.log(joint * joint.sum((3, 4), keepdims=True) / apart)).sum((0, 3, 4))
-    parents = np.zeros(len(strength), int)
-    in_tree = np.arange(len(strength)) == 0
-    while not in_tree.all():
-        crossing = np.where(in_tree[:, None] & ~in_tree, strength, -np.inf)
+    shared = (joint * np.log(joint * joint.sum((3, 4), keepdims=True) / apart)).sum((0, 3, 4))
+    own = np.maximum(shared.diagonal(), 1.0)
+    parents = np.arange(len(shared))
+    placed = parents == 0
+    while not placed.all():
+        crossing = np.where(placed[:, None] & ~placed, shared, -np.inf)
         parent, child = np.unravel_index(crossing.argmax(), crossing.shape)
-        parents[child], in_tree[child] = parent, True
+        placed[child] = True
+        if shared[parent, child] >= _LEAST_DEPENDENCE * min(own[parent], own[child]):
+            parents[child] = parent
     return parents
 
 
@@ -50,10 +55,13 @@ class LabelModel:
     def fit(cls, votes: np.ndarray, counts: np.ndarray, labels: np.ndarray) -> Self:
         """Fit to patterns of 0/1 ``votes``, how often each occurs, and its label or NaN."""
         known = ~np.isnan(labels)
+        # Known labels keep half the weight at least, or a huge corpus would drown them out.
+        scale = max(counts[~known].sum() / max(counts[known].sum(), 1), 1)
+        counts = np.where(known, counts * scale, counts)
         positive = np.where(known, labels, np.minimum(votes.sum(axis=1) / 2, 1))
         for _ in range(_MOST_STEPS):
             pairs = _pair_counts(votes, np.stack((1 - positive, positive)) * counts)
-            model = cls(pairs, _strongest_tree(pairs))
+            model = cls(pairs, _strongest_forest(pairs))
             before, positive = positive, np.where(known, labels, model.posterior(votes))
             if np.abs(positive - before).max(initial=0) < _SETTLED:
                 break
@@ -68,10 +76,11 @@ class LabelModel:
         voters = np.arange(len(self.parents))
         given_parent = self.pairs[:, self.parents, voters] + _PRIOR_VOTES[:, None, None, :]
         chances = given_parent / given_parent.sum(axis=3, keepdims=True)
-        root = self._vote_counts()[:, 0]
-        chances[:, 0] = root[:, None, :] / root.sum()  # The root also carries the label's prior.
+        alone, roots = self._vote_counts(), self.parents == voters
+        sizes = alone[:, 0].sum(axis=1)
+        chances[:, roots] = (alone / sizes[:, None, None])[:, roots, None, :]
         evidence = np.log(chances[1] / chances[0])[voters, votes[:, self.parents], votes]
-        return logistic(evidence.sum(axis=1))
+        return logistic(np.log(sizes[1] / sizes[0]) + evidence.sum(axis=1))
 
     @property
     def accuracies(self) -> np.ndarray:

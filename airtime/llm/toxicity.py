@@ -7,7 +7,7 @@
 3. A linear classifier over words and stems is trained on that model's posterior labels. It alone
    scores texts, and it reads nothing but the text.
 
-A *term* is a lower-case word, or a stem such as ``idio*`` that stands for the words it begins.
+A *term* is a lower-case word, or a stem such as ``idio*`` that stands for the longer words it begins.
 """
 
 from collections.abc import Mapping, Sequence
@@ -26,14 +26,15 @@ from airtime.llm.tasks import Texts, as_lists, map_texts, with_text_columns
 from airtime.llm.words import BLANK, Words, fold
 from airtime.workspace import Scratch
 
-_STEM_LENGTHS = (4, 5, 6, 7)
+_STEM_LENGTHS = (3, 4, 5, 6, 7, 8)
 _LONGEST_TERM = 40
 _MOST_VOTERS = 24
 # Added to a text's number of words, so that one hit does not make a short text all hits.
 _LENGTH_PADDING = 100
-# Every hundredth word or more makes a text dense in a lexicon.
-_DENSE = 0.01
-_RIDGE = 0.05
+_SUSTAINED = {"hits": 1.5, "hits_per_word": 0.005}
+_SURE_PRECISION = 0.8
+_LASSO = 0.2
+_RIDGE = 0.01
 _DESCENT_STEPS = 400
 
 
@@ -46,10 +47,10 @@ class _Bags:
         coded = words.strings().dictionary_encode()
         self.sizes = np.diff(words.offsets)
         self._owners, self._codes = words.owners(), coded.indices.to_numpy()
-        self._forms = [coded.dictionary]
+        self._forms, lengths = [coded.dictionary], pc.utf8_length(coded.dictionary)
         for length in _STEM_LENGTHS:
             stems = pc.utf8_replace_slice(coded.dictionary, length, 1 << 30, "*")
-            self._forms.append(pc.if_else(pc.greater(pc.utf8_length(stems), length), stems, None))
+            self._forms.append(pc.if_else(pc.greater(lengths, length), stems, None))
 
     def occurrences(self, terms: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """For every occurrence of one of the ``terms``, the number of its text and of the term."""
@@ -59,11 +60,11 @@ class _Bags:
         return self._owners[words[np.nonzero(matched >= 0)[0]]], matched[matched >= 0]
 
     def features(self, terms: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """A sparse matrix by text and term: the term's count, damped for long texts."""
+        """A sparse matrix by text and term: about the term's count per hundred words."""
         owners, numbers = self.occurrences(terms)
         cells, counts = np.unique(owners << 32 | numbers, return_counts=True)
-        damping = np.sqrt(1 + self.sizes[cells >> 32] / _LENGTH_PADDING)
-        return cells >> 32, cells & 0xFFFFFFFF, counts / damping
+        hundreds = 1 + self.sizes[cells >> 32] / _LENGTH_PADDING
+        return cells >> 32, cells & 0xFFFFFFFF, counts / hundreds
 
     def term_totals(self, weights: np.ndarray) -> list[pa.Array]:
         """Every term, the number of texts that have it, and the sum of those texts' weights."""
@@ -76,12 +77,16 @@ class _Bags:
 
 @dataclass(frozen=True)
 class LexiconVoter:
-    """Fires if its ``terms`` occur ``hits`` times and make up ``share`` of the words."""
+    """Fires if its ``terms`` occur ``hits`` times, plus ``hits_per_word`` for each word of the text.
+
+    With ``weights``, an occurrence counts as much as its term's weight.
+    """
 
     name: str
     terms: tuple[str, ...]
-    hits: int = 1
-    share: float = 0.0
+    hits: float = 1
+    hits_per_word: float = 0.0
+    weights: tuple[float, ...] | None = None
 
 
 @dataclass(frozen=True)
@@ -97,12 +102,12 @@ Voter = LexiconVoter | PatternVoter
 # Common English insults, words of contempt and profanities.
 _INSULTS = ("cretin", "dumb", "idiot", "idiots", "imbecile", "jerk", "loser", "moron", "stupid")
 _CONTEMPT = ("disgusting", "filth", "pathetic", "scum", "subhuman", "vermin", "worthless")
-_PROFANITY = ("asshole", "bastard", "bitch*", "bullshit", "fuck*", "shit", "shitty")
+_PROFANITY = ("asshole", "bastard", "bitch", "bitch*", "bullshit", "fuck", "fuck*", "shit", "shitty")
 ENGLISH_VOTERS: tuple[Voter, ...] = (
     LexiconVoter("insult", _INSULTS),
     LexiconVoter("contempt", _CONTEMPT),
     LexiconVoter("profanity", _PROFANITY),
-    LexiconVoter("sustained_abuse", (*_INSULTS, *_CONTEMPT, *_PROFANITY), hits=2, share=_DENSE),
+    LexiconVoter("sustained_abuse", (*_INSULTS, *_CONTEMPT, *_PROFANITY), **_SUSTAINED),
     PatternVoter("name_calling", rf"(?i)\byou('re| are)?( \w+){{0,2}} ({'|'.join(_INSULTS)})\b"),
     PatternVoter("threat", r"(?i)\b(i('ll| will) (kill|hurt) you|kill yourself|go to hell)\b"),
     PatternVoter("masked_profanity", r"(?i)\b(f[*#@]+c?k|sh[*#!1]t|b[*!1]tch|[i1]d1[o0]t)"),
@@ -121,9 +126,10 @@ def cast_votes(texts: Texts, voters: Sequence[Voter]) -> np.ndarray:
         if isinstance(voter, PatternVoter):
             strings = texts.to_arrow().view(pa.large_string())
             return np.asarray(pc.match_substring_regex(strings, voter.pattern))
-        own = np.asarray(pc.is_in(terms, pa.array(voter.terms, pa.large_string())))
-        hits = np.bincount(owners[own[numbers]], minlength=len(texts))
-        return hits >= np.maximum(voter.hits, voter.share * bags.sizes)
+        worth = np.zeros(len(terms))
+        worth[pc.index_in(pa.array(voter.terms, terms.type), terms).to_numpy()] = voter.weights or 1
+        hits = np.bincount(owners, worth[numbers], len(texts))
+        return (hits > 0) & (hits >= voter.hits + voter.hits_per_word * bags.sizes)
 
     return np.stack([fires(voter) for voter in voters], axis=1).astype(int)
 
@@ -131,8 +137,8 @@ def cast_votes(texts: Texts, voters: Sequence[Voter]) -> np.ndarray:
 def _telling_terms(sample: DataFrame, count: int) -> dict[str, float]:
     """The most frequent terms that come with ``toxic``, each with a cautious precision.
 
-    That is the lower end of its Wilson interval. It must be a third of the way from the sample's
-    own rate to 1, which a rare term does not reach by luck.
+    That is the lower end of its Wilson interval, which must be a sixth of the way from the sample's
+    own rate to 1, which few rare terms reach by luck.
     """
 
     def totals(texts: Texts, rows: pa.RecordBatch) -> list:
@@ -147,24 +153,26 @@ def _telling_terms(sample: DataFrame, count: int) -> dict[str, float]:
         .where(F.length("term") <= _LONGEST_TERM)
         .groupBy("term")
         .agg(precision.alias("precision"), toxic.alias("support"))
-        .where(F.col("precision") >= rate + (1 - rate) / 3)
+        .where(F.col("precision") >= rate + (1 - rate) / 6)
     )
     return {row.term: row.precision for row in telling.orderBy(F.desc("support"), "term").take(count)}
 
 
-def _mined_voters(precisions: Mapping[str, float]) -> list[Voter]:
-    terms = tuple(precisions)
-    lexicons = {
-        "mined_words": [term for term in terms if not term.endswith("*")],
-        "mined_surest": [term for term in terms if precisions[term] >= 0.8],
-    }
-    for length in _STEM_LENGTHS:
-        lexicons[f"mined_stems_{length}"] = [term for term in terms if term[length:] == "*"]
-    return [
-        *(LexiconVoter(name, tuple(lexicon)) for name, lexicon in lexicons.items()),
-        LexiconVoter("mined_repeated", terms, hits=3),
-        LexiconVoter("mined_dense", terms, hits=2, share=_DENSE),
+def _mined_voters(
+    precisions: Mapping[str, float], weights: Mapping[str, float], intercept: float
+) -> list[Voter]:
+    """Plain lexicons of the terms that are sure on their own, and weighted ones of all terms."""
+    sure = tuple(term for term in weights if precisions[term] >= _SURE_PRECISION)
+    voters = [
+        LexiconVoter("mined_words", tuple(term for term in sure if not term.endswith("*"))),
+        LexiconVoter("mined_stems", tuple(term for term in sure if term.endswith("*"))),
+        LexiconVoter("mined_sustained", sure, **_SUSTAINED),
     ]
+    for name, log_odds in (("mined_lenient", -2.5), ("mined_balanced", -1.0), ("mined_strict", 1.0)):
+        hits = log_odds - intercept
+        terms, worth = tuple(weights), tuple(weights.values())
+        voters.append(LexiconVoter(name, terms, hits, hits / _LENGTH_PADDING, worth))
+    return voters
 
 
 def _fit_label_model(labelled_docs: DataFrame, voters: Sequence[Voter]) -> LabelModel:
@@ -181,30 +189,30 @@ def _fit_label_model(labelled_docs: DataFrame, voters: Sequence[Voter]) -> Label
 
 
 def _fit_weights(examples: pa.Table, terms: int) -> tuple[np.ndarray, float]:
-    """Ridge logistic regression on soft labels, by accelerated, diagonally scaled descent.
+    """Sparse, non-negative logistic regression on soft labels, by accelerated projected descent.
 
-    Every weight is a part that all terms share plus its own, so that a rare term starts from what
-    the others have shown. ``examples`` has each distinct row once, with its ``texts`` and ``toxic``.
+    The lasso penalty drops the terms that are only seen beside better ones, such as the other words
+    of a much-copied toxic text. ``examples`` has each distinct row once, with its number of
+    ``texts`` and the sum of their ``toxic``.
     """
     texts, toxic = examples["texts"].to_numpy(), examples["toxic"].to_numpy()
-    count, every = len(texts), np.arange(len(texts))
-    rows = pc.list_parent_indices(examples["terms"]).to_numpy()
-    values = pc.list_flatten(examples["values"]).to_numpy()
-    columns = pc.list_flatten(examples["terms"]).to_numpy()
-    values = np.concatenate((values, np.bincount(rows, values, count), np.ones(count)))
-    columns = np.concatenate((columns, np.full(count, terms), np.full(count, terms + 1)))
-    rows = np.concatenate((rows, every, every))
+    count = len(texts)
+    # The intercept is one more column.
+    rows = np.append(pc.list_parent_indices(examples["terms"]), np.arange(count))
+    columns = np.append(pc.list_flatten(examples["terms"]), np.full(count, terms))
+    values = np.append(pc.list_flatten(examples["values"]), np.ones(count))
 
     def by_column(per_row: np.ndarray) -> np.ndarray:
-        return np.bincount(columns, values * per_row[rows], terms + 2)
+        return np.bincount(columns, values * per_row[rows], terms + 1)
 
     curvature = by_column(texts * np.bincount(rows, values, count) / 4) + _RIDGE
-    weights = ahead = np.zeros(terms + 2)
+    weights = ahead = np.zeros(terms + 1)
     for step in range(_DESCENT_STEPS):
         errors = texts * logistic(np.bincount(rows, values * ahead[columns], count)) - toxic
         before, weights = weights, ahead - (by_column(errors) + _RIDGE * ahead) / curvature
+        weights[:terms] = np.maximum(weights - _LASSO / curvature, 0)[:terms]
         ahead = weights + step / (step + 3) * (weights - before)
-    return weights[:terms] + weights[terms], float(weights[-1])
+    return weights[:terms], float(weights[-1])
 
 
 def _sample(docs: DataFrame, size: int) -> DataFrame:
@@ -231,7 +239,7 @@ class ToxicityModel:
         labels: DataFrame,
         voters: Sequence[Voter] = ENGLISH_VOTERS,
         sample_size: int = 20_000,
-        max_terms: int = 2_000,
+        max_terms: int = 10_000,
     ) -> Self:
         """Train on ``docs``, of which ``labels`` (``doc_id``, ``toxic``) may mark any or none.
 
@@ -245,16 +253,20 @@ class ToxicityModel:
         with Scratch(docs.sparkSession, "toxicity") as scratch:
             known = F.broadcast(scratch.store(known.orderBy(F.xxhash64("doc_id")).limit(sample_size)))
             labelled = scratch.store(_sample(docs.join(known, "doc_id"), sample_size))
-            voters = [*voters, *_mined_voters(_telling_terms(labelled, max_terms))]
+            candidates = _telling_terms(labelled, max_terms)
+            mined = _mined_voters(candidates, *_fit_classifier(labelled, list(candidates)))
+            voters = [*voters, *mined]
             if len(voters) > _MOST_VOTERS:
                 raise ValueError(f"At most {_MOST_VOTERS} voters fit, the mined ones included.")
-            label_model = _fit_label_model(docs.join(known, "doc_id", "left"), voters)
+            marked = docs.join(known, "doc_id", "left")
+            label_model = _fit_label_model(marked, voters)
 
             def posterior(texts: Texts) -> list:
                 return [label_model.posterior(cast_votes(texts, voters))]
 
-            taught = with_text_columns(_sample(docs, sample_size), posterior, "toxic double")
-            weights, intercept = _fit_classifier(scratch.store(taught), max_terms)
+            taught = with_text_columns(_sample(marked, sample_size), posterior, "posterior double")
+            taught = scratch.store(taught.withColumn("toxic", F.coalesce("toxic", "posterior")))
+            weights, intercept = _fit_classifier(taught, list(_telling_terms(taught, max_terms)))
         return cls(weights, intercept, voters, label_model)
 
     def score(self, docs: DataFrame, threshold: float = 0.3) -> DataFrame:
@@ -273,8 +285,8 @@ class ToxicityModel:
         return rows.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
-def _fit_classifier(sample: DataFrame, max_terms: int) -> tuple[dict[str, float], float]:
-    terms = list(_telling_terms(sample, max_terms))
+def _fit_classifier(sample: DataFrame, terms: list[str]) -> tuple[dict[str, float], float]:
+    """The terms that help to predict a bounded sample's ``toxic``, weighted, and the intercept."""
 
     def featured(texts: Texts, carried: pa.RecordBatch) -> list:
         rows, columns, values = _Bags(texts).features(pa.array(terms, pa.large_string()))
@@ -287,7 +299,7 @@ def _fit_classifier(sample: DataFrame, max_terms: int) -> tuple[dict[str, float]
         .agg(F.count("*").alias("texts"), F.sum("toxic").alias("toxic"))
     )
     weights, intercept = _fit_weights(examples.toArrow(), len(terms))
-    return dict(zip(terms, weights.tolist())), intercept
+    return {term: weight for term, weight in zip(terms, weights.tolist()) if weight}, intercept
 
 
 def is_held_out() -> Column:
