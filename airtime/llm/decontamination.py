@@ -5,19 +5,18 @@ joined by hash. Windows that match at the same offset form an *alignment*. It co
 slots are consistent: each name and unit of the item stands for one of the document's throughout,
 and no two for the same. Numbers may vary freely, since equal numbers in an item are often chance.
 
-A bitmap of bounded size lets tasks discard nearly all windows before the join. If a benchmark is
-large enough to fill it, more windows reach the join, and the result is the same.
+A Bloom filter of bounded size lets tasks discard nearly all windows before the join.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from typing import Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airtime.llm.bloom import BloomFilter
 from airtime.llm.corpus import attach, corpus_table, row_key
 from airtime.llm.tasks import Texts, as_lists, map_texts
 from airtime.llm.templates import Kind, Reading, readings
@@ -25,8 +24,6 @@ from airtime.llm.words import ngram_hashes
 from airtime.operators.skew import split_join
 from airtime.workspace import Scratch, materialize
 
-_BITS_PER_WINDOW = 256
-_MOST_BITS = 1 << 28
 _WINDOWS = (
     "row_key binary, is_template boolean, width int, hash long, position int, tokens int, "
     "kinds array<tinyint>, values array<long>"
@@ -50,28 +47,6 @@ class Evidence:
     min_tokens: int = 20
 
 
-@dataclass(frozen=True)
-class _Bitmap:
-    """A Bloom filter with two bits per hash, both in the same 64-bit word."""
-
-    words: np.ndarray
-
-    @classmethod
-    def of(cls, windows: DataFrame, count: int) -> Self:
-        size = min(1 << (count * _BITS_PER_WINDOW + 64).bit_length(), _MOST_BITS) // 64
-        bits = F.expr("shiftleft(1L, int(hash >> 58 & 63)) | shiftleft(1L, int(hash >> 52 & 63))")
-        used = windows.groupBy(F.pmod("hash", F.lit(size))).agg(F.bit_or(bits)).toArrow()
-        words = np.zeros(size, np.int64)
-        words[used[0].to_numpy()] = used[1].to_numpy()
-        return cls(words)
-
-    def may_hold(self, hashes: np.ndarray) -> np.ndarray:
-        """The positions of the hashes that may have been added."""
-        words = self.words[hashes & len(self.words) - 1]
-        some = np.flatnonzero(words >> (hashes >> 58 & 63) & 1)
-        return some[words[some] >> (hashes[some] >> 52 & 63) & 1 == 1]
-
-
 def _windows(rows: DataFrame, key: Column, widths: Sequence[int], choose: _Choice) -> DataFrame:
     """The chosen windows of both readings, each with its text's number of ``tokens``."""
 
@@ -133,7 +108,7 @@ def _leaks(matches: DataFrame, evidence: Evidence) -> DataFrame:
         return F.size(F.collect_set(F.when(bound, F.struct(*(f"token.{f}" for f in fields)))))
 
     bindings = distinct_slots("item_values", "values")
-    one_to_one = (bindings == distinct_slots("item_values")) & (bindings == distinct_slots("values"))
+    one_to_one = bindings == F.least(distinct_slots("item_values"), distinct_slots("values"))
     alignments = tokens.groupBy(*pair, "shift").agg(
         one_to_one.alias("consistent"),
         F.collect_set(F.col("item_position") + F.col("offset")).alias("covered"),
@@ -168,10 +143,10 @@ def find_contamination(
     with Scratch(spark, "decontamination") as scratch:
         items = scratch.store(_item_windows(benchmark, evidence))
         count, widths = items.agg(F.count("*"), F.collect_set("width")).first()
-        bitmap = spark.sparkContext.broadcast(_Bitmap.of(items, count))
+        known = spark.sparkContext.broadcast(BloomFilter.of(items, F.col("hash"), count))
 
         def suspicious(reading: Reading, width: int, hashes: np.ndarray) -> np.ndarray:
-            return bitmap.value.may_hold(hashes)
+            return known.value.may_hold(hashes)
 
         suspects = _windows(docs, row_key(), widths or [evidence.window], suspicious)
         suspects = scratch.store(suspects.drop("tokens", "kinds"))
