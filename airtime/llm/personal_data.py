@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtime.llm.corpus import corpus_table, spare_name, whole_text
-from airtime.llm.spans import find_all, let, span_report
+from airtime.llm.spans import find_all, redacted, span_report
 
 _SUPPORT, _DOUBT = 0.3, -0.25
 
@@ -32,7 +32,8 @@ def is_card_number(match: Column) -> Column:
     def luhn(digit: Column, place: Column) -> Column:
         return F.when(place % 2 == 0, digit).when(digit < 5, 2 * digit).otherwise(2 * digit - 9)
 
-    return let(_digits(match), lambda d: F.length(d).between(12, 19) & (_checksum(d, luhn) % 10 == 0))
+    digits = _digits(match)
+    return F.length(digits).between(12, 19) & (_checksum(digits, luhn) % 10 == 0)
 
 
 def is_iban(match: Column) -> Column:
@@ -74,7 +75,7 @@ def is_social_security_number(match: Column) -> Column:
 class Recognizer:
     """One ``kind`` of personal data.
 
-    A match of ``pattern`` that passes ``validate`` starts at ``score``. It gains if one of the words
+    A match of ``pattern`` that passes ``validate`` starts at ``score``. It gains if a word
     in ``support`` is near, loses if one in ``doubt`` is, and is reported from ``least_score`` up.
     ``clue`` is a string that every match contains.
     """
@@ -172,7 +173,8 @@ RECOGNIZERS = (
     ),
     Recognizer(
         "local_phone",
-        r"(?<![\w+-])(?<![0-9][ .])(?:\([2-9][0-9]{2}\) ?|[2-9][0-9]{2}-)[0-9]{3}-[0-9]{4}(?![\w-])",
+        r"(?<![\w+-])(?<![0-9][ .])"
+        r"(?:\([2-9][0-9]{2}\) ?|[2-9][0-9]{2}-)[0-9]{3}-[0-9]{4}(?![\w-])",
         score=0.3,
         support="phone tel telephone mobile cell call fax",
         least_score=0.5,
@@ -196,6 +198,18 @@ def find_personal_data(
     return docs.withColumn(text, whole_text()).withColumn("personal_data", ordered).drop(text)
 
 
+def redact_personal_data(
+    docs: DataFrame, least_score: float = 0.5, recognizers: Sequence[Recognizer] = RECOGNIZERS
+) -> DataFrame:
+    """Replace each span from ``least_score`` up by its kind, as in ``<email>``, and keep the spans.
+
+    Spans that overlap are removed together, under the first one's kind. A null text stays null.
+    """
+    sure = F.filter("personal_data", lambda span: span["score"] >= least_score)
+    masked = F.when(F.size(sure) > 0, redacted(whole_text(), sure)).otherwise(F.col("text"))
+    return find_personal_data(docs, recognizers).withColumn("text", masked)
+
+
 def run_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds addresses, card, phone and account numbers."""
     found = find_personal_data(corpus_table(spark, data_dir))

@@ -6,6 +6,7 @@ the start of the text, so a long text with many matches stays cheap.
 """
 
 from collections.abc import Callable, Sequence
+from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,11 +20,14 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def _running_totals(numbers: Column) -> Column:
-    """Prefix sums of a non-empty array, by doubling the distance that each element has summed."""
+def _running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Running sums or maxima of a non-empty array, by doubling each element's reach."""
 
-    def widen(sums: Column, distance: Column) -> Column:
-        return F.transform(sums, lambda own, i: own + F.zeroifnull(F.get(sums, i - distance)))
+    def widen(so_far: Column, reach: Column) -> Column:
+        def with_earlier(own: Column, i: Column) -> Column:
+            return combine(own, F.zeroifnull(F.get(so_far, i - reach)))
+
+        return F.transform(so_far, with_earlier)
 
     doublings = F.sequence(F.lit(0), F.floor(F.log2(F.size(numbers))))
     distances = F.transform(doublings, lambda power: F.pow(2.0, power).cast("int"))
@@ -50,7 +54,7 @@ def find_all(text: Column, pattern: str, clue: str = "") -> Column:
             )
 
         strides = F.transform(matches, lambda match, i: F.length(gaps[i]) + F.length(match))
-        return F.transform(let(strides, _running_totals), span)
+        return F.transform(let(strides, lambda bound: _running(bound, add)), span)
 
     def located_if_any(matches: Column) -> Column:
         spans = let(F.split(text, pattern), lambda gaps: located(matches, gaps))
@@ -60,6 +64,30 @@ def find_all(text: Column, pattern: str, clue: str = "") -> Column:
     return F.coalesce(F.when(text.contains(clue), found), F.array().cast(_MATCHES))
 
 
+def redacted(text: Column, spans: Column) -> Column:
+    """``text`` with ``<kind>`` in place of each of one or more spans, which are ordered by start."""
+
+    def joined(bound: Column) -> Column:
+        characters, reached = bound["characters"], bound["reached"]
+
+        def between(start: Column, end: Column) -> Column:
+            return F.array_join(F.slice(characters, start + 1, end - start), "")
+
+        def up_to_and_with(span: Column, i: Column) -> Column:
+            done = F.zeroifnull(F.get(reached, i - 1))
+            piece = F.format_string("%s<%s>", between(done, span["start"]), span["kind"])
+            return F.when(span["start"] >= done, piece)
+
+        pieces = F.transform(bound["spans"], up_to_and_with)
+        return F.concat_ws("", pieces, between(F.array_max(reached), F.size(characters)))
+
+    def with_reach(some: Column) -> Column:
+        reached = let(some["end"], lambda ends: _running(ends, F.greatest)).alias("reached")
+        return F.struct(F.split(text, "").alias("characters"), some.alias("spans"), reached)
+
+    return let(let(spans, with_reach), joined)
+
+
 def span_report(rows: DataFrame, spans: str, base_kinds: Sequence[str]) -> DataFrame:
     """Per ``doc_id``: a count of each base kind, a digest of those spans, and all spans as text."""
 

@@ -10,7 +10,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from airtime.llm.personal_data import find_personal_data, run_personal_data
+from airtime.llm.personal_data import find_personal_data, redact_personal_data, run_personal_data
 from airtime.llm.secret_scan import BASE_RULES, BlobLedger, Rule, run_secret_scan
 from tests.llm.corpora import bag, documents, odd_documents, stored_rows
 
@@ -19,8 +19,9 @@ def digits(match):
     return [int(character) for character in match[0] if character.isdigit()]
 
 
-def passes_luhn(numbers):
-    return sum(sum(divmod(n * (1 + i % 2), 10)) for i, n in enumerate(numbers[::-1])) % 10 == 0
+def is_card(match):
+    worth = [sum(divmod(n * (1 + i % 2), 10)) for i, n in enumerate(reversed(digits(match)))]
+    return 12 <= len(worth) <= 19 and sum(worth) % 10 == 0
 
 
 SECRETS = {
@@ -34,7 +35,7 @@ SECRETS = {
 PERSONAL = {
     "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
     "ip": (r"[0-9]+(\.[0-9]+){3}", lambda match: max(map(int, match[0].split("."))) <= 255),
-    "card": (r"[0-9]([ -]?[0-9])+", lambda m: 12 <= len(digits(m)) <= 19 and passes_luhn(digits(m))),
+    "card": (r"[0-9]([ -]?[0-9])+", is_card),
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda match: 9 <= len(digits(match)) <= 15),
 }
 
@@ -99,8 +100,8 @@ def test_further_rules_add_spans(spark, tmp_path):
 
 
 def test_personal_data_is_what_plain_patterns_find(spark):
-    parts = ["a", "_b", "@", "x.y", ".", "1.", "255.", "256", "0007.", "+1", " ", "-", "(", "😀", "9"]
-    parts += ["4111", "1111", "4111 1111 1111 1111", "5550", "a@b.c"]
+    parts = ["a", "_b", "@", "x.y", ".", "1.", "255.", "256", "0007.", "+1", " ", "-", "("]
+    parts += ["😀", "9", "4111", "1111", "4111 1111 1111 1111", "5550", "a@b.c"]
     rows = [*jumbles(parts, 800), *odd_documents()]
     spans = F.transform("personal_data", lambda span: F.struct(span.kind, span.start, span.end))
     found = find_personal_data(documents(spark, rows)).select("doc_id", spans).collect()
@@ -111,7 +112,8 @@ def test_personal_data_is_what_plain_patterns_find(spark):
 def test_long_runs_need_no_stack_and_no_quadratic_time(spark):
     texts = ["1" * 200_000, "1 " * 100_000, "a" * 500_000 + " @", "a@b" + ".c" * 100_000]
     found = find_personal_data(documents(spark, enumerate(texts)))
-    assert set(bag(found, "doc_id", "personal_data.end")) == {(0, ()), (1, ()), (2, ()), (3, (200_003,))}
+    ends = dict(found.select("doc_id", "personal_data.end").collect())
+    assert ends == {0: [], 1: [], 2: [], 3: [200_003]}
 
 
 def test_checksums_confirm_and_context_moves_the_score(spark):
@@ -132,10 +134,23 @@ def test_checksums_confirm_and_context_moves_the_score(spark):
     assert {row.text: [(s.kind, s.score) for s in row.personal_data] for row in found} == cases
 
 
+def test_redaction_masks_sure_spans_and_overlapping_ones_together(spark):
+    cases = {
+        "😀 a@b.cd, +4111 1111 1117.": "😀 <email>, <phone>.",
+        "1.2.3.4@example.com or 10.0.0.1": "<email> or <ip>",
+        "10.0.0.1": "<ip>",
+        "version 1.2.3.4": "version 1.2.3.4",
+        "": "",
+        None: None,
+    }
+    masked = redact_personal_data(documents(spark, enumerate(cases)))
+    assert bag(masked, "doc_id", "text") == Counter(enumerate(cases.values()))
+
+
 def test_reports_on_stored_documents(spark, medium_dir):
     rows = stored_rows(medium_dir)
-    assert bag(run_secret_scan(spark, medium_dir).drop("spans")) == expected_report(rows, SECRETS)
-    assert bag(run_personal_data(spark, medium_dir).drop("spans")) == expected_report(rows, PERSONAL)
+    for query, kinds in ((run_secret_scan, SECRETS), (run_personal_data, PERSONAL)):
+        assert bag(query(spark, medium_dir).drop("spans")) == expected_report(rows, kinds)
 
 
 def test_empty_tables(spark, tmp_path):
