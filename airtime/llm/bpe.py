@@ -176,7 +176,7 @@ def encode(docs: DataFrame, ranks_path: str) -> DataFrame:
 
 
 def decode(rows: DataFrame, ranks_path: str) -> DataFrame:
-    """Add the ``decoded`` bytes of ``token_ids``: null if they, or one of them, are null or unknown."""
+    """Add the ``decoded`` bytes of ``token_ids``: null for a null list, null id or unknown id."""
     ranks = _shared(rows, ranks_path)
 
     def decoded(id_lists: pa.Array) -> Iterator[list[pa.Array]]:

@@ -3,7 +3,7 @@
 Texts are cut into blocks of a fixed size. Sorting gives equal blocks, and only those, the same
 integer name. Adjacent names are then paired and the pairs named in the same way, which halves every
 document until it is a single name. Hashes only decide where a value is sorted; whether two texts
-are equal is decided by comparing their bytes, so there are no collisions. The text is shuffled once.
+are equal is decided by comparing bytes, so there are no collisions. The text is shuffled once.
 """
 
 from functools import reduce

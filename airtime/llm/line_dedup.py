@@ -202,7 +202,8 @@ def run_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 LINE_DEDUP_SQL = r"""
 WITH numbered AS (
-    SELECT row_number() OVER () AS row_id, doc_id, string_split(coalesce(text, ''), chr(10)) AS parts
+    SELECT row_number() OVER () AS row_id, doc_id,
+           string_split(coalesce(text, ''), chr(10)) AS parts
     FROM documents
 ), lines AS MATERIALIZED (
     SELECT row_id, doc_id, line, position,

@@ -89,7 +89,9 @@ def _fragments(texts: Texts, length: int, anchor_length: int) -> _Fragments:
     )
 
 
-def _cut_out(texts: Texts, owners: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> list[bytes]:
+def _cut_out(
+    texts: Texts, owners: np.ndarray, starts: np.ndarray, sizes: np.ndarray
+) -> list[bytes]:
     data, firsts = texts.data.tobytes(), texts.offsets[owners] + starts
     return [data[first:stop] for first, stop in zip(firsts.tolist(), (firsts + sizes).tolist())]
 

@@ -91,8 +91,8 @@ def readings(texts: Texts) -> tuple[Reading, Reading]:
 
     continues = np.zeros(len(kinds), bool)
     alike = np.flatnonzero((kinds[1:] == kinds[:-1]) & (kinds[1:] != Kind.WORD))
-    touching = (words.starts[alike + 1] == words.ends[alike] + 1) & (owners[alike + 1] == owners[alike])
-    continues[alike[touching] + 1] = True
+    touching = words.starts[alike + 1] == words.ends[alike] + 1
+    continues[alike[touching & (owners[alike + 1] == owners[alike])] + 1] = True
     heads = np.flatnonzero(~continues)
     template = Reading(owners[heads], kinds[heads], np.add.reduceat(values, heads))
     return Reading(owners, np.zeros_like(kinds), values), template

@@ -185,12 +185,11 @@ def write_tokens(
         for sequence, first in enumerate(parts):
             name = f"{task:06}-{sequence:04}-{uuid.uuid4().hex}"
             ids, size = _write_shard(f"{store}/shards/{name}", chain([first], parts), shard_tokens)
-            facts = (task, sequence, name, id_bytes, len(ids), size, ids[0].as_py(), ids[-1].as_py())
-            yield [[fact] for fact in facts]
+            id_range = ids[0].as_py(), ids[-1].as_py()
+            yield [[fact] for fact in (task, sequence, name, id_bytes, len(ids), size, *id_range)]
 
-    rows = docs.select(
-        F.col("doc_id").cast("long"), whole_text().alias("text"), F.spark_partition_id().alias("split")
-    )
+    rows = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+    rows = rows.withColumn("split", F.spark_partition_id())
     # The last key changes no order that matters, but lets a much-repeated row span several ranges.
     order = [F.asc_nulls_last("doc_id"), F.xxhash64("text"), F.col("split")]
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order).drop("split")
@@ -201,7 +200,7 @@ def write_tokens(
 
 
 def read_manifest(spark: SparkSession, path: str) -> DataFrame:
-    """One row per ``shard``, with its range of doc_ids and the ``start`` of its ids in the store."""
+    """One row per ``shard``, with its range of doc_ids and the ``start`` of its ids among all."""
     return spark.read.parquet(f"{path}/manifest")
 
 
@@ -227,14 +226,15 @@ def read_tokens(spark: SparkSession, path: str, packed: bool = False) -> DataFra
                 ]
 
     manifest = read_manifest(spark, store)
-    schema = f"doc_id long, start long, n_tokens long, token_ids {'binary' if packed else 'array<int>'}"
+    ids_type = "binary" if packed else "array<int>"
+    schema = f"doc_id long, start long, n_tokens long, token_ids {ids_type}"
     return map_batches(manifest.repartitionByRange(shuffle_tasks(manifest), "start"), read, schema)
 
 
 def run_token_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus as token shards, and check each document's place and ids from the files."""
-    store = scratch_folder(spark, "tokens")
-    write_tokens(corpus_table(spark, data_dir), store, tokenizer_file("byte_bpe_50k.json"), end_id=2)
+    docs, store = corpus_table(spark, data_dir), scratch_folder(spark, "tokens")
+    write_tokens(docs, store, tokenizer_file("byte_bpe_50k.json"), end_id=2)
     return read_tokens(spark, store, packed=True).select(
         "doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32")
     )

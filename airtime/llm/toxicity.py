@@ -7,7 +7,7 @@
 3. A linear classifier over words and stems is trained on that model's posterior labels. It alone
    scores texts, and it reads nothing but the text.
 
-A *term* is a lower-case word, or a stem such as ``idio*`` that stands for the longer words it begins.
+A *term* is a lower-case word, or a stem such as ``idio*``, which matches longer words.
 """
 
 from collections.abc import Mapping, Sequence
@@ -33,6 +33,8 @@ _MOST_VOTERS = 24
 _LENGTH_PADDING = 100
 _SUSTAINED = {"hits": 1.5, "hits_per_word": 0.005}
 _SURE_PRECISION = 0.8
+# The log odds from which each voter with a weighted lexicon fires.
+_WEIGHTED_VOTERS = {"mined_lenient": -2.5, "mined_balanced": -1.0, "mined_strict": 1.0}
 _LASSO = 0.2
 _RIDGE = 0.01
 _DESCENT_STEPS = 400
@@ -69,7 +71,8 @@ class _Bags:
     def term_totals(self, weights: np.ndarray) -> list[pa.Array]:
         """Every term, the number of texts that have it, and the sum of those texts' weights."""
         coded = pa.concat_arrays(self._forms).dictionary_encode()
-        numbers = coded.indices.fill_null(-1).to_numpy().reshape(len(self._forms), -1)[:, self._codes]
+        numbers = coded.indices.fill_null(-1).to_numpy().reshape(len(self._forms), -1)
+        numbers = numbers[:, self._codes]
         cells, _ = np.unique((self._owners << 32 | numbers)[numbers >= 0], return_counts=True)
         terms = cells & 0xFFFFFFFF
         return [coded.dictionary, np.bincount(terms), np.bincount(terms, weights[cells >> 32])]
@@ -77,7 +80,7 @@ class _Bags:
 
 @dataclass(frozen=True)
 class LexiconVoter:
-    """Fires if its ``terms`` occur ``hits`` times, plus ``hits_per_word`` for each word of the text.
+    """Fires if its ``terms`` occur ``hits`` times, plus ``hits_per_word`` for each of the words.
 
     With ``weights``, an occurrence counts as much as its term's weight.
     """
@@ -102,7 +105,7 @@ Voter = LexiconVoter | PatternVoter
 # Common English insults, words of contempt and profanities.
 _INSULTS = ("cretin", "dumb", "idiot", "idiots", "imbecile", "jerk", "loser", "moron", "stupid")
 _CONTEMPT = ("disgusting", "filth", "pathetic", "scum", "subhuman", "vermin", "worthless")
-_PROFANITY = ("asshole", "bastard", "bitch", "bitch*", "bullshit", "fuck", "fuck*", "shit", "shitty")
+_PROFANITY = ("asshole", "bastard", "bitch", "bitch*", "bullshit", "fuck", "fuck*", "shit")
 ENGLISH_VOTERS: tuple[Voter, ...] = (
     LexiconVoter("insult", _INSULTS),
     LexiconVoter("contempt", _CONTEMPT),
@@ -154,8 +157,9 @@ def _telling_terms(sample: DataFrame, count: int) -> dict[str, float]:
         .groupBy("term")
         .agg(precision.alias("precision"), toxic.alias("support"))
         .where(F.col("precision") >= rate + (1 - rate) / 6)
+        .orderBy(F.desc("support"), "term")
     )
-    return {row.term: row.precision for row in telling.orderBy(F.desc("support"), "term").take(count)}
+    return {row.term: row.precision for row in telling.take(count)}
 
 
 def _mined_voters(
@@ -168,7 +172,7 @@ def _mined_voters(
         LexiconVoter("mined_stems", tuple(term for term in sure if term.endswith("*"))),
         LexiconVoter("mined_sustained", sure, **_SUSTAINED),
     ]
-    for name, log_odds in (("mined_lenient", -2.5), ("mined_balanced", -1.0), ("mined_strict", 1.0)):
+    for name, log_odds in _WEIGHTED_VOTERS.items():
         hits = log_odds - intercept
         terms, worth = tuple(weights), tuple(weights.values())
         voters.append(LexiconVoter(name, terms, hits, hits / _LENGTH_PADDING, worth))
@@ -250,8 +254,9 @@ class ToxicityModel:
         docs = docs.select("doc_id", "text")
         known = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id")
         known = known.agg(F.avg(F.col("toxic").cast("double")).alias("toxic"))
+        known = known.orderBy(F.xxhash64("doc_id")).limit(sample_size)
         with Scratch(docs.sparkSession, "toxicity") as scratch:
-            known = F.broadcast(scratch.store(known.orderBy(F.xxhash64("doc_id")).limit(sample_size)))
+            known = F.broadcast(scratch.store(known))
             labelled = scratch.store(_sample(docs.join(known, "doc_id"), sample_size))
             candidates = _telling_terms(labelled, max_terms)
             mined = _mined_voters(candidates, *_fit_classifier(labelled, list(candidates)))
@@ -293,8 +298,9 @@ def _fit_classifier(sample: DataFrame, terms: list[str]) -> tuple[dict[str, floa
         offsets = np.searchsorted(rows, np.arange(len(texts) + 1))
         return [as_lists(offsets, columns), as_lists(offsets, values), carried["toxic"]]
 
+    schema = "terms array<int>, values array<double>, toxic double"
     examples = (
-        map_texts(sample, ["toxic"], featured, "terms array<int>, values array<double>, toxic double")
+        map_texts(sample, ["toxic"], featured, schema)
         .groupBy("terms", "values")
         .agg(F.count("*").alias("texts"), F.sum("toxic").alias("toxic"))
     )

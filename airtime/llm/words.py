@@ -71,7 +71,7 @@ def fold(texts: Texts) -> Texts:
 
 @dataclass(frozen=True)
 class Words:
-    """Spans of ``data``. Those of text ``i`` are numbers ``offsets[i]`` up to ``offsets[i + 1]``."""
+    """Spans of ``data``. Those of text ``i`` are numbers ``offsets[i]`` to ``offsets[i + 1]``."""
 
     data: np.ndarray
     inside: np.ndarray

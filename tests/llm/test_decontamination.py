@@ -22,7 +22,8 @@ def benchmark(spark, items):
 
 
 def test_copies_and_consistent_variants_are_found(spark):
-    variant = QUESTION.format("Mary Ann", "Émile", "1,200", "twenty five", "pounds", "pounds", "Mary Ann")
+    buyer = "Mary Ann"
+    variant = QUESTION.format(buyer, "Émile", "1,200", "twenty five", "pounds", "pounds", buyer)
     clean = (False, 0, None, False)
     cases = {
         ITEM: (True, 1, 1, False),
@@ -37,8 +38,8 @@ def test_copies_and_consistent_variants_are_found(spark):
         "so 1, 2, 3, 4, 5, 6, 7, 8, 9": clean,
     }
     rows = [(i, f"{prose(i, 30)}.\n{case} {prose(-i, 30)}") for i, case in enumerate(cases)]
-    items = [(1, ITEM), (1, ITEM), (2, LONG_ITEM), (3, SHORT_ITEM), (4, None), (5, ""), (None, "ka")]
-    items += [(6, "so 9, 8, 7, 6, 5, 4, 3, 2, 1")]
+    items = [(1, ITEM), (1, ITEM), (2, LONG_ITEM), (3, SHORT_ITEM), (4, None), (5, "")]
+    items += [(None, "ka"), (6, "so 9, 8, 7, 6, 5, 4, 3, 2, 1")]
     odd = [*odd_documents(), (0, "a clean text with the id of a leaked one")]
     docs = documents(spark, [*rows, *odd, (None, ITEM), (None, ITEM)])
 

@@ -50,7 +50,8 @@ def families():
         for _ in range(copies):
             words = list(base)
             for _ in range(draw.randrange(4)):
-                words[draw.randrange(len(words))] = draw.choice(["", "ka", prose(draw.getrandbits(30), 2)])
+                edit = draw.choice(["", "ka", prose(draw.getrandbits(30), 2)])
+                words[draw.randrange(len(words))] = edit
             texts.append(" ".join(words))
             base = " ".join(words).split() if family % 2 else base
     texts += [" ".join(f"w{n}" for n in range(size)) for size in (11, 12, 20, 22, 25, 38, 43, 47)]

@@ -1,7 +1,6 @@
 """Line deduplication against a direct count, and the upkeep of its runs."""
 
 import random
-import re
 from collections import Counter, defaultdict
 
 from airtime.llm.corpus import ASCII_SPACE
@@ -58,7 +57,7 @@ def test_runs_are_compacted_and_the_first_batch_keeps_its_claim(spark, tmp_path)
     assert runs == [(0, 3, 2)]
     expected = Counter([(4, 0), (1, 0), (1, 1), (1, 2), (1, 3)])
     assert bag(index.totals(), "documents", "owner") == expected
-    assert not any(re.match("batches_|line_run", table.name) for table in spark.catalog.listTables())
+    assert spark.catalog.listTables(pattern="batches_*|line_run*") == []
 
 
 def test_stored_documents_match_the_sql(spark, medium_dir):

@@ -10,10 +10,13 @@ FOOTER = "All rights reserved by the makers of this invented page."
 
 
 def write_corpus(spark, folder, rows, labels, items):
-    docs = documents(spark, rows).withColumn("n_chars", F.length("text").cast("long"))
-    docs.write.parquet(f"{folder}/documents.parquet")
-    spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
-    spark.createDataFrame(items, "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    tables = {
+        "documents": documents(spark, rows).withColumn("n_chars", F.length("text").cast("long")),
+        "labels": spark.createDataFrame(labels, "doc_id long, toxic int"),
+        "benchmark": spark.createDataFrame(items, "item_id long, text string"),
+    }
+    for name, table in tables.items():
+        table.write.parquet(f"{folder}/{name}.parquet")
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 

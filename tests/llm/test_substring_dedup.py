@@ -47,7 +47,8 @@ def assert_remains(spark, rows, length, **options):
 
 def test_passages_at_the_limit_periodic_texts_and_odd_rows(spark):
     passage = "".join(random.Random(0).choices("abcdefgh ", k=600))
-    texts = [f"1{passage[:200]}2", f"3{passage[:200]}4", f"5{passage[300:499]}6", f"7{passage[300:499]}8"]
+    enough, too_short = passage[:200], passage[300:499]
+    texts = [f"1{enough}2", f"3{enough}4", f"5{too_short}6", f"7{too_short}8"]
     texts += ["x" * 200, "y" * 201, "z" * 30_000, "uv" * 100 + "u", "pq" * 101, prose(1, 40) * 3]
     texts += [prose(2, 60)[:150], prose(2, 60)[150:], prose(2, 60)[50:290]]
     assert_remains(spark, [*enumerate(texts), *odd_documents()], 200)
@@ -59,7 +60,8 @@ def test_crowded_anchors_are_cut_again_without_loss(spark):
     def noise(size):
         return "".join(draw.choices("abé", k=draw.randrange(size)))
 
-    rows = [(i, noise(30) + "a shared passage"[: draw.randrange(8, 17)] + noise(30)) for i in range(300)]
+    shared = "a shared passage"
+    rows = [(i, noise(30) + shared[: draw.randrange(8, 17)] + noise(30)) for i in range(300)]
     assert_remains(spark, rows, 12, capacity=5)
 
 

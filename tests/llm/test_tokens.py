@@ -37,8 +37,9 @@ def codec(ranks_path):
 
 
 def merging_encoder(ranks):
-    encoding = tiktoken.Encoding("t", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    return encoding.encode_ordinary
+    return tiktoken.Encoding(
+        "test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    ).encode_ordinary
 
 
 @pytest.fixture(scope="module")
@@ -88,7 +89,7 @@ def test_odd_rows_make_the_round_trip(spark, ranks_path, merged):
 
 def test_unknown_ids_decode_to_null(spark, ranks_path):
     lists = [([64],), ([],), (None,), ([64, None],), ([-1],), ([64, 50_256],), ([65, 66],)]
-    decoded = bpe.decode(spark.createDataFrame(lists, "token_ids array<int>").coalesce(1), ranks_path)
+    decoded = bpe.decode(spark.createDataFrame(lists, "token_ids array<int>"), ranks_path)
     assert [row.decoded for row in decoded.collect()] == [b"a", b"", None, None, None, None, b"bc"]
 
 
@@ -122,7 +123,8 @@ def test_the_store_returns_documents_in_order(spark, tmp_path, name):
     ids_of, store = ended_ids(name), str(tmp_path / "a store")
     write_tokens(documents(spark, rows), store, tokenizer_file(name), end_id=2, shard_tokens=1)
     read = read_tokens(spark, store).orderBy("start").collect()
-    assert Counter((r.doc_id, tuple(r.token_ids)) for r in read) == Counter((i, ids_of(t)) for i, t in rows)
+    expected = Counter((doc_id, ids_of(text)) for doc_id, text in rows)
+    assert Counter((row.doc_id, tuple(row.token_ids)) for row in read) == expected
     assert [r.doc_id for r in read] == sorted((i for i, _ in rows), key=lambda i: (i is None, i))
     assert [r.start for r in read] == list(accumulate((r.n_tokens for r in read[:-1]), initial=0))
 

@@ -28,7 +28,7 @@ def corpus(count, abuse, first_id=0):
 
 
 def rejected(spark, model, rows):
-    return {row.doc_id for row in model.score(documents(spark, rows)).where("predicted = 1").collect()}
+    return {row.doc_id for row in model.score(documents(spark, rows)).collect() if row.predicted}
 
 
 def test_the_label_model_finds_accuracies_and_the_copied_voter_without_labels():
