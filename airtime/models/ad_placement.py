@@ -1,10 +1,15 @@
-"""Ad loads per show, hour and audience segment that raise revenue without driving viewers away."""
+"""Ad loads per show, hour and audience segment that raise revenue without driving viewers away.
+
+An ad is valued by what the log's own views earned per ad. Booked daily revenue is not used, because
+within a channel it does not follow the number of ads shown. Most placements have few views, so
+their figures are pooled: a show's price and completion, scaled for the hour and for the segment.
+The estimates come from observed viewing, not from experiments.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airtime.entities.profiles import UNKNOWN, views_with_segment
-from airtime.entities.revenue import CHANNEL_DAY, booked_amounts
 from airtime.entities.views import having, in_range, sums, view_count
 from airtime.functions.typed import in_cents
 from airtime.models.fitting import shrunk_mean
@@ -17,65 +22,80 @@ from airtime.workspace import materialize
 _SHOW = ["channel_id", "show_name"]
 _SEGMENT = ["age_group", "subscription_type"]
 _PLACEMENT = [*_SHOW, "hour_of_day", *_SEGMENT]
+_POOLS = (["channel_id"], ["hour_of_day"], _SEGMENT, _SHOW)
 
 _PRIOR_ADS = 20
+_PRIOR_VIEWS = 10
 _PRIOR_SPREAD = 200
-# However the data falls, an ad is never taken to cost less than this many points of completion.
-_LEAST_COST = 0.5
 
 
 def optimize_ad_placement(
     views: DataFrame,
-    daily_revenue: DataFrame,
     demographics: DataFrame,
     max_completion_loss: float = 0.25,
+    caution: float = 0.25,
 ) -> DataFrame:
-    """A number of ads for each show, hour of the day, age group and plan, with its expected effect.
+    """A load of 0 to 5 ads for each show, hour of the day, age group and plan, with its effect.
 
     Each segment has a budget of ads: those it sees today, plus as many as cost it
-    ``max_completion_loss`` points of mean completion. Every placement may go one ad below or above
-    its usual load, and the budget is spent where an ad is worth most. Revenue is booked revenue
-    over the period of the log. The estimates come from observed viewing, not from experiments.
+    ``max_completion_loss`` points of mean completion. Where no cost can be measured, it gets no
+    more. The budget buys the first to fifth ad of every placement in the order of their worth. Ads
+    beyond today's load count ``caution`` less with each step, and those within it as much more, so
+    a load moves only as far as the gain is clear. With no caution, loads go to 0 or 5. Revenue is
+    that of the period of the log.
     """
-    plays = having(views, *_SHOW, "timestamp").where(in_range("ads_watched"))
-    placements = materialize(_placements(plays, demographics))
-    low, high = _load_choices()
-    count, load, value = F.col("views"), F.col("ads") / F.col("views"), F.col("value_per_ad")
-    best_first = [value.desc(), *_SHOW, "hour_of_day"]
-    valued = materialize(_with_ad_value(placements, plays, daily_revenue))
-    ranged = with_range_slices(valued, [*_SEGMENT, *best_first])
-    spent = count * (high - low)
-    ranked = with_running_totals(ranged, _SEGMENT, best_first, F.col("slice"), spent=spent)
-    chosen = F.col("recommended_load")
-    completion = F.col("completion") / count
+    placements = materialize(_placements(views, demographics))
+    count, load, price = F.col("views"), F.col("ads") / F.col("views"), F.col("value_per_ad")
+    pooled = _pooled(placements)
+    slot = F.explode(F.sequence(F.lit(1), F.lit(VALID_RANGES["ads_watched"][1])))
+    worth = price * F.pow(1.0 + caution, load + 0.5 - F.col("slot"))
+    slots = pooled.withColumn("slot", slot).withColumn("worth", worth)
+    best_first = [F.desc("worth"), "slot", *_SHOW, "hour_of_day"]
+    ranged = with_range_slices(slots, [*_SEGMENT, *best_first])
+    ranked = with_running_totals(ranged, _SEGMENT, best_first, F.col("slice"), spent=count)
+
+    chosen, (lowest, highest) = F.col("recommended_load"), VALID_RANGES["completion_percentage"]
+
+    def completion_at(ads: Column) -> Column:
+        shifted = F.col("usual_completion") - F.zeroifnull("cost") * (ads - load)
+        return F.least(F.greatest(shifted, F.lit(lowest)), F.lit(highest))
+
     return (
         lookup_join(ranked, materialize(_budgets(placements, max_completion_loss)), _SEGMENT)
-        .withColumn("recommended_load", F.when(F.expr("spent <= budget"), high).otherwise(low))
+        .groupBy(*pooled.columns, "cost")
+        .agg(F.count_if(F.expr("spent <= budget")).cast("int").alias("recommended_load"))
         .select(
             *_PLACEMENT,
             count,
             load.alias("current_load"),
             chosen,
-            value,
-            (count * load * value).alias("current_revenue"),
-            (count * chosen * value).alias("expected_revenue"),
-            completion.alias("current_completion"),
-            (completion - F.col("cost") * (chosen - load)).alias("expected_completion"),
+            price,
+            (count * load * price).alias("current_revenue"),
+            (count * chosen * price).alias("expected_revenue"),
+            completion_at(load).alias("current_completion"),
+            completion_at(chosen).alias("expected_completion"),
         )
     )
 
 
-def _placements(plays: DataFrame, demographics: DataFrame) -> DataFrame:
-    ads, completion = F.col("ads_watched"), F.col("completion_percentage")
+def _placements(views: DataFrame, demographics: DataFrame) -> DataFrame:
+    """Sums per placement. A view without a valid amount or completion still counts for the rest."""
+    ads, earned = F.col("ads_watched"), in_cents("ad_revenue").cast("double")
+    is_priced, is_rated = (ads > 0) & (earned >= 0), in_range("completion_percentage")
+    completion = F.when(is_rated, F.col("completion_percentage"))
     measures = {
         "ads": ads,
-        "ads_squared": ads * ads,
+        "priced_ads": F.when(is_priced, ads),
+        "earned": F.when(is_priced, earned),
+        "rated": F.when(is_rated, 1),
+        "rated_ads": F.when(is_rated, ads),
+        "ads_squared": F.when(is_rated, ads * ads),
         "completion": completion,
         "ads_by_completion": ads * completion,
-        "earned": F.when(ads > 0, F.greatest(in_cents("ad_revenue"), F.lit(0))).cast("double"),
     }
     measured = (
-        plays.where(in_range("completion_percentage"))
+        having(views, *_SHOW, "timestamp")
+        .where(in_range("ads_watched"))
         .fillna(UNKNOWN, "subscription_type")
         .withColumns({**measures, "hour_of_day": F.hour("timestamp")})
         .select("user_id", *_SHOW, "hour_of_day", "subscription_type", *measures)
@@ -84,77 +104,64 @@ def _placements(plays: DataFrame, demographics: DataFrame) -> DataFrame:
         views_with_segment(measured, demographics, ["age_group"])
         .groupBy(*_PLACEMENT)
         .agg(view_count(), *sums(*measures))
-        .fillna(0.0, "earned")
+        .fillna(0, list(measures))
     )
 
 
-def _load_choices() -> tuple[Column, Column]:
-    """The valid loads one below and one above a placement's usual one."""
-    fewest, most = VALID_RANGES["ads_watched"]
-    usual = F.round(F.col("ads") / F.col("views")).cast("int")
-    return F.greatest(usual - 1, F.lit(fewest)), F.least(usual + 1, F.lit(most))
+def _pooled(placements: DataFrame) -> DataFrame:
+    """Each placement's ``value_per_ad`` and ``usual_completion``, corrected pool by pool."""
+    estimates = {
+        "value_per_ad": ("earned", "priced_ads", _PRIOR_ADS),
+        "usual_completion": ("completion", "rated", _PRIOR_VIEWS),
+    }
+    overall = placements.agg(
+        *(F.try_divide(F.sum(total), F.sum(count)) for total, count, _ in estimates.values())
+    ).first()
+    rows = placements.withColumns(dict(zip(estimates, (F.lit(mean or 0.0) for mean in overall))))
+
+    def correction(name: str) -> Column:
+        total, count, strength = estimates[name]
+        observed = F.zeroifnull(F.sum(F.try_divide(total, name)))
+        return shrunk_mean(observed, F.sum(count), 1.0, strength).alias(f"{name}_factor")
+
+    for pool in _POOLS:
+        factors = materialize(rows.groupBy(*pool).agg(*map(correction, estimates)))
+        corrected = {name: F.col(name) * F.col(f"{name}_factor") for name in estimates}
+        rows = lookup_join(rows, factors, pool).withColumns(corrected).select(*rows.columns)
+    return materialize(rows.select(*_PLACEMENT, "views", "ads", *estimates))
 
 
 def _budgets(placements: DataFrame, max_completion_loss: float) -> DataFrame:
-    """Per segment: an ad's ``cost``, and the ads to hand out once all loads are lowered."""
-    views, low = F.col("views"), _load_choices()[0]
+    """Per segment: an ad's ``cost`` in completion, and the ``budget`` of ads that it may see."""
+    more = F.when(F.col("cost") > 0, F.col("views") * max_completion_loss / F.col("cost"))
     return (
         placements.groupBy(*_SEGMENT)
-        .agg(F.sum(F.col("ads") - views * low).alias("freed"), *sums("views"))
+        .agg(*sums("ads", "views"))
         .join(_completion_costs(placements), _SEGMENT)
-        .withColumn("budget", F.col("freed") + views * max_completion_loss / F.col("cost"))
-        .select(*_SEGMENT, "cost", "budget")
+        .select(*_SEGMENT, "cost", (F.col("ads") + F.zeroifnull(more)).alias("budget"))
     )
 
 
 def _completion_costs(placements: DataFrame) -> DataFrame:
     """The points of completion that one more ad costs in each segment, comparing within shows."""
-    ads, views = F.col("ads"), F.col("views")
+    usual_ads = F.try_divide("rated_ads", "rated")
     segments = (
         placements.groupBy(*_SEGMENT, *_SHOW)
-        .agg(*sums("views", "ads", "ads_squared", "completion", "ads_by_completion"))
+        .agg(*sums("rated", "rated_ads", "ads_squared", "completion", "ads_by_completion"))
         .groupBy(*_SEGMENT)
         .agg(
-            F.sum(ads / views * F.col("completion") - F.col("ads_by_completion")).alias("loss"),
-            F.sum(F.col("ads_squared") - ads / views * ads).alias("spread"),
+            F.sum(usual_ads * F.col("completion") - F.col("ads_by_completion")).alias("loss"),
+            F.sum(F.col("ads_squared") - usual_ads * F.col("rated_ads")).alias("spread"),
         )
+        .fillna(0)
     )
     all_segments = Window.partitionBy()
     overall = F.try_divide(F.sum("loss").over(all_segments), F.sum("spread").over(all_segments))
     cost = shrunk_mean(F.col("loss"), F.col("spread"), overall, _PRIOR_SPREAD)
-    return segments.select(*_SEGMENT, F.greatest(cost, F.lit(_LEAST_COST)).alias("cost"))
-
-
-def _with_ad_value(placements: DataFrame, plays: DataFrame, daily_revenue: DataFrame) -> DataFrame:
-    """Add ``value_per_ad``: the channel's booked rate, scaled by how well these views earn."""
-    booked = booked_amounts(daily_revenue).withColumn(
-        "booked", in_cents("ad_revenue").cast("double")
-    )
-    sold = materialize(
-        plays.groupBy("channel_id", F.to_date("timestamp").alias("date"))
-        .agg(F.sum("ads_watched").alias("sold"))
-        .join(booked.where(F.col("booked") >= 0), list(CHANNEL_DAY))
-        .groupBy("channel_id")
-        .agg(*sums("sold", "booked"))
-    )
-    usual_rate = sold.agg(F.try_divide(F.sum("booked"), F.sum("sold"))).first()[0] or 0.0
-    rate = shrunk_mean(F.col("booked"), F.col("sold"), usual_rate, _PRIOR_ADS)
-    channels = (
-        placements.groupBy("channel_id")
-        .agg(F.try_divide(F.sum("earned"), F.sum("ads")).alias("usual_price"))
-        .join(sold, "channel_id", "left")
-        .select("channel_id", "usual_price", F.coalesce(rate, F.lit(usual_rate)).alias("rate"))
-    )
-    price = shrunk_mean(F.col("earned"), F.col("ads"), F.col("usual_price"), _PRIOR_ADS)
-    premium = F.coalesce(F.try_divide(price, "usual_price"), F.lit(1.0))
-    priced = lookup_join(placements, channels, "channel_id")
-    return priced.withColumn("value_per_ad", F.col("rate") * premium)
+    return segments.select(*_SEGMENT, F.when(cost > 0, cost).alias("cost"))
 
 
 def run_optimize_ad_placement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recommended ad loads for every show, hour and audience segment."""
-    return optimize_ad_placement(
-        view_log(spark, data_dir),
-        raw_table(spark, data_dir, "daily_revenue"),
-        raw_table(spark, data_dir, "demographics"),
-    )
+    demographics = raw_table(spark, data_dir, "demographics")
+    return optimize_ad_placement(view_log(spark, data_dir), demographics)

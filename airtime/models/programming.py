@@ -2,8 +2,10 @@
 
 The model: an hour of the week brings a channel some minutes of audience, and a show captures the
 share of them that its *appeal* to that audience's age mix predicts. Thin evidence is pulled towards
-the next broader figure. The log records no schedule, so the baseline is one that gives all of a
-channel's shows equal turns. The estimates come from observed viewing, not from experiments.
+the next broader figure. Viewers choose among many shows at any hour, so one schedule captures only
+a part of all minutes watched. The log records no schedule, so the baseline is drawn from it: each
+hour's most watched show, under the same rules. The estimates come from observed viewing, not from
+experiments; ``captured_minutes`` tries a schedule on weeks that it was not made from.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -25,12 +27,13 @@ _RHYTHM_MINUTES = 20_000
 _OTHER_DAYPARTS = 0.05
 
 _DAYPART = ["channel_id", "daypart"]
+_BLOCK = [*_DAYPART, "weekday"]
 
 
 def optimize_programming(
     views: DataFrame, channels: DataFrame, demographics: DataFrame
 ) -> DataFrame:
-    """A show for every hour of the week (``weekday`` 1 is Monday) on every known, watched channel.
+    """A show for every hour of the week (``weekday`` 1 is Monday) on every watched channel.
 
     A show airs at most once in a six-hour daypart, unless the channel has too few. Within that
     rule, pairing the busiest hours with the most appealing shows is optimal. Minutes are per week.
@@ -46,35 +49,92 @@ def optimize_programming(
         .groupBy("channel_id", "show_name", slot, "age_group")
         .agg(F.sum("duration_minutes").alias("minutes"))
     )
-    entry = F.struct("position", "show_name", "appeal")
-    lineups = (
-        top_per_key(_appeal(cells), _DAYPART, [F.desc("appeal"), "show_name"], _DAYPART_HOURS)
-        .groupBy(*_DAYPART)
-        .agg(F.sort_array(F.collect_list(entry)).alias("lineup"))
+    appeal = materialize(_appeal(cells))
+    busiest_first = Window.partitionBy(*_BLOCK).orderBy(F.desc("audience_minutes"), "slot")
+    slots = materialize(
+        _audience(cells, _weeks_covered(plays))
+        .withColumns({"daypart": _daypart(), "weekday": (F.col("slot") / 24 + 1).cast("int")})
+        .withColumn("turn", F.row_number().over(busiest_first) - 1)
     )
-    busiest_first = Window.partitionBy(*_DAYPART, "weekday").orderBy(
-        F.desc("audience_minutes"), "slot"
+    chosen = F.get("lineup", (F.col("turn") / _airings()).cast("int"))
+    planned = (
+        slots.join(_best_shows(appeal, _DAYPART, "appeal", "lineup"), _DAYPART)
+        .withColumn("show_name", chosen)
+        .join(_most_watched(cells, slots), [*_BLOCK, "turn"])
     )
-    turn = (F.row_number().over(busiest_first) - 1) * F.size("lineup") / _DAYPART_HOURS
+    usual = appeal.withColumnsRenamed({"show_name": "baseline_show", "appeal": "baseline_appeal"})
     return (
-        _audience(cells, _weeks_covered(plays))
-        .join(channels.select("channel_id", "channel_name"), "channel_id")
-        .withColumns({"daypart": _daypart(), "weekday": (F.col("slot") / 24 + 1).cast("int")})
-        .join(lineups, _DAYPART)
-        .withColumn("show", F.get("lineup", turn.cast("int")))
+        planned.join(appeal, [*_DAYPART, "show_name"])
+        .join(usual, [*_DAYPART, "baseline_show"])
+        .join(channels.select("channel_id", "channel_name"), "channel_id", "left")
         .select(
             "channel_id",
             "channel_name",
             "weekday",
             (F.col("slot") % 24).alias("hour_of_day"),
-            "show.show_name",
+            "show_name",
+            "baseline_show",
             "audience_minutes",
-            (F.col("audience_minutes") / F.col("shows")).alias("baseline_minutes"),
-            (F.col("audience_minutes") * F.col("show.appeal")).alias("expected_minutes"),
+            (F.col("audience_minutes") * F.col("baseline_appeal")).alias("baseline_minutes"),
+            (F.col("audience_minutes") * F.col("appeal")).alias("expected_minutes"),
         )
     )
 
 
+def captured_minutes(schedule: DataFrame, views: DataFrame) -> DataFrame:
+    """Per channel: the minutes of ``views`` whose show the schedule, or its baseline, aired."""
+    hour = ["channel_id", "weekday", "hour_of_day"]
+    watched = (
+        views.where(in_range("duration_minutes"))
+        .withColumns({"weekday": F.weekday("timestamp") + 1, "hour_of_day": F.hour("timestamp")})
+        .groupBy(*hour, F.col("show_name").alias("watched"))
+        .agg(F.sum("duration_minutes").alias("minutes"))
+    )
+
+    def on_air(show: str) -> Column:
+        return F.sum(F.when(F.col(show) == F.col("watched"), F.col("minutes")).otherwise(0))
+
+    return (
+        watched.join(schedule, hour)
+        .groupBy("channel_id")
+        .agg(on_air("show_name").alias("planned"), on_air("baseline_show").alias("baseline"))
+    )
+
+
+def _airings() -> Column:
+    """How often a show may air in one daypart of one day."""
+    return F.ceil(_DAYPART_HOURS / F.col("shows"))
+
+
+def _best_shows(rows: DataFrame, keys: list[str], measure: str, name: str) -> DataFrame:
+    """Per key, enough shows to fill a daypart, in falling order of their summed ``measure``."""
+    totals = rows.groupBy(*keys, "show_name").agg(*sums(measure))
+    best = top_per_key(totals, keys, [F.desc(measure), "show_name"], _DAYPART_HOURS)
+    ordered = F.sort_array(F.collect_list(F.struct("position", "show_name")))
+    return best.groupBy(*keys).agg(ordered["show_name"].alias(name))
+
+
+def _most_watched(cells: DataFrame, slots: DataFrame) -> DataFrame:
+    """The baseline: from the busiest hour down, the most watched show that may still air."""
+
+    def choose(aired: Column, hour: Column) -> Column:
+        def may_air(show: Column) -> Column:
+            return F.size(aired) - F.size(F.array_remove(aired, show)) < _airings()
+
+        return F.array_append(aired, F.filter(hour["wishes"], may_air)[0])
+
+    wishes = F.concat(F.coalesce("favourites", F.array()), "staples").alias("wishes")
+    hours = F.sort_array(F.collect_list(F.struct("turn", wishes)))
+    of_slot = ["channel_id", "slot"]
+    return (
+        slots.join(_best_shows(cells, of_slot, "minutes", "favourites"), of_slot, "left")
+        .join(_best_shows(cells, ["channel_id"], "minutes", "staples"), "channel_id")
+        .groupBy(*_BLOCK, "shows")
+        .agg(F.aggregate(hours, F.array().cast("array<string>"), choose).alias("aired"))
+        .select(*_BLOCK, F.posexplode("aired").alias("turn", "baseline_show"))
+    )
+
+
 def _daypart() -> Column:
     return (F.col("slot") % 24 / _DAYPART_HOURS).cast("int")
 

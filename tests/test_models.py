@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from airtime.entities.profiles import views_with_segment
 from airtime.entities.views import in_range, is_before
 from airtime.models import (
     ad_placement,
@@ -21,6 +22,7 @@ from airtime.models import (
 from airtime.queries import all_queries
 from airtime.schemas import GENRES, RAW_TABLES, VIEW
 from airtime.sources.dataset import raw_table, view_log
+from airtime.workspace import materialize
 from tests.brute_force import area_under_curve, audiences
 from tests.comparison import assert_same_rows, connect
 from tests.tables import frame, view
@@ -135,49 +137,73 @@ def test_forecast_ignores_a_spike_and_is_never_negative(spark):
 
 
 def test_schedule_fills_the_week_with_what_later_viewers_choose(spark, medium_dir):
-    schedule = programming.optimize_programming(
-        view_log(spark, medium_dir).where(is_before(MARCH_31)),
-        raw_table(spark, medium_dir, "channel_metadata"),
-        raw_table(spark, medium_dir, "demographics"),
-    ).toPandas()
+    views = view_log(spark, medium_dir).where(in_range("duration_minutes"))
+    earlier, later = views.where(is_before(MARCH_31)), views.where(~is_before(MARCH_31))
+    channels = raw_table(spark, medium_dir, "channel_metadata").where("channel_id != 'CH001'")
+    plan = materialize(
+        programming.optimize_programming(
+            earlier, channels, raw_table(spark, medium_dir, "demographics")
+        )
+    )
+    schedule = plan.toPandas()
+    shows = earlier.dropna(subset="show_name").toPandas().groupby("channel_id").show_name.nunique()
+    assert set(schedule.channel_id) == set(shows.index)
     assert not schedule.duplicated(["channel_id", "weekday", "hour_of_day"]).any()
     assert set(schedule.groupby("channel_id").size()) == {168}
+    daypart = ["channel_id", "weekday", schedule.hour_of_day // 6]
+    for show in ("show_name", "baseline_show"):
+        airings = schedule.groupby([*daypart, show]).size()
+        assert (airings.groupby("channel_id").max() <= np.ceil(6 / shows)).all()
     weekly = schedule.groupby("channel_id")[["expected_minutes", "baseline_minutes"]].sum()
     assert (weekly.expected_minutes >= weekly.baseline_minutes - 1e-9).all()
 
-    later = view_log(spark, medium_dir).where(~is_before(MARCH_31)).toPandas()
-    later = later[later.duration_minutes.between(1, 180)].assign(
-        weekday=later.timestamp.dt.weekday + 1, hour_of_day=later.timestamp.dt.hour
-    )
-    replay = later.merge(schedule, on=["channel_id", "weekday", "hour_of_day"])
-    captured = replay.duration_minutes @ (replay.show_name_x == replay.show_name_y)
+    captured = programming.captured_minutes(plan, later).toPandas()
+    assert captured.planned.sum() > captured.baseline.sum()
+    hour = {"weekday": F.weekday("timestamp") + 1, "hour_of_day": F.hour("timestamp")}
+    replay = later.withColumns(hour).toPandas().merge(schedule, on=["channel_id", *hour])
+    in_even_turns = (replay.duration_minutes / replay.channel_id.map(shows)).sum()
+    assert captured.planned.sum() > 1.1 * in_even_turns
     share = replay.duration_minutes / replay.audience_minutes
-    assert captured > 1.1 * (share @ replay.baseline_minutes)
-    assert captured == pytest.approx(share @ replay.expected_minutes, rel=0.2)
+    assert captured.planned.sum() == pytest.approx(share @ replay.expected_minutes, rel=0.2)
 
 
-def test_ad_plan_raises_revenue_within_each_segments_completion_budget(spark, medium_dir):
-    plan = ad_placement.run_optimize_ad_placement(spark, medium_dir).toPandas()
-    assert plan.recommended_load.between(0, 5).all()
-    assert (plan.recommended_load - plan.current_load).abs().max() <= 1.5
-    assert plan.expected_revenue.sum() > 1.05 * plan.current_revenue.sum()
+@pytest.fixture(scope="module")
+def ad_plan(spark, medium_dir):
+    earlier = view_log(spark, medium_dir).where(is_before(MARCH_31))
+    demographics = raw_table(spark, medium_dir, "demographics")
+    return ad_placement.optimize_ad_placement(earlier, demographics).toPandas()
 
-    plan["loss"] = plan.views * (plan.current_completion - plan.expected_completion)
-    segments = plan.groupby(["age_group", "subscription_type"])[["loss", "views"]].sum()
-    assert (segments.loss / segments.views).max() <= 0.25 + 1e-9
 
+def test_ad_plan_raises_revenue_within_each_segments_completion_budget(ad_plan):
+    assert set(ad_plan.recommended_load) == set(range(6))
+    assert (ad_plan.recommended_load == ad_plan.current_load)[ad_plan.current_load == 2].any()
+    assert ad_plan.expected_completion.between(20, 100).all()
+    assert ad_plan.expected_revenue.sum() > 1.05 * ad_plan.current_revenue.sum()
 
-def test_the_planned_cost_of_an_ad_shows_in_later_weeks(spark, medium_dir):
-    views = view_log(spark, medium_dir)
-    plan = ad_placement.optimize_ad_placement(
-        views.where(is_before(MARCH_31)),
-        raw_table(spark, medium_dir, "daily_revenue"),
-        raw_table(spark, medium_dir, "demographics"),
-    ).toPandas()
-    more_ads = plan.recommended_load - plan.current_load
-    planned = np.polyfit(more_ads, plan.expected_completion - plan.current_completion, 1)[0]
-
-    later = views.where(
+    loss = ad_plan.views * (ad_plan.current_completion - ad_plan.expected_completion)
+    segments = ad_plan.assign(loss=loss).groupby(["age_group", "subscription_type"])
+    assert (segments.loss.sum() / segments.views.sum()).max() <= 0.25 + 1e-9
+
+
+def test_the_planned_gain_is_what_ads_earn_in_later_weeks(spark, medium_dir, ad_plan):
+    later = view_log(spark, medium_dir).where(
+        ~is_before(MARCH_31) & F.expr("ads_watched BETWEEN 1 AND 5 AND ad_revenue >= 0")
+    )
+    later = views_with_segment(later, raw_table(spark, medium_dir, "demographics"), ["age_group"])
+    placement = ["channel_id", "show_name", "hour_of_day", "age_group", "subscription_type"]
+    later = later.withColumn("hour_of_day", F.hour("timestamp")).toPandas()
+    tried = later.merge(ad_plan, on=placement)
+    more_ads = tried.recommended_load - tried.current_load
+    earned = more_ads @ (tried.ad_revenue / tried.ads_watched)
+    assert len(tried) > 300 and earned > 0
+    assert earned == pytest.approx(more_ads @ tried.value_per_ad, rel=0.15)
+
+
+def test_the_planned_cost_of_an_ad_shows_in_later_weeks(spark, medium_dir, ad_plan):
+    more_ads = ad_plan.recommended_load - ad_plan.current_load
+    planned = np.polyfit(more_ads, ad_plan.expected_completion - ad_plan.current_completion, 1)[0]
+
+    later = view_log(spark, medium_dir).where(
         ~is_before(MARCH_31) & in_range("ads_watched") & in_range("completion_percentage")
     )
     observed = later.agg(F.regr_slope("completion_percentage", "ads_watched")).first()[0]
@@ -185,16 +211,14 @@ def test_the_planned_cost_of_an_ad_shows_in_later_weeks(spark, medium_dir):
 
 
 def test_ads_move_to_the_show_where_they_earn_more(spark):
-    views = (
-        [view(show_name="cheap", ad_revenue=20.0), view(show_name="dear", ad_revenue=400.0)] * 50
-    )
+    earnings = {"cheap": 20.0, "dear": 400.0}
+    views = [view(show_name=show, ad_revenue=earned) for show, earned in earnings.items()] * 49
+    views += [view(show_name=show, completion_percentage=None) for show in earnings]
     plan = ad_placement.optimize_ad_placement(
-        frame(spark, views, VIEW),
-        frame(spark, [("CH001", "One", "2025-04-14", 1000.0)], RAW_TABLES["daily_revenue"]),
-        frame(spark, [], RAW_TABLES["demographics"]),
-        max_completion_loss=0,
+        frame(spark, views, VIEW), frame(spark, [], RAW_TABLES["demographics"])
     )
-    assert dict(plan.select("show_name", "recommended_load").collect()) == {"cheap": 1, "dear": 3}
+    loads = plan.select("show_name", "views", "recommended_load")
+    assert sorted(loads.collect()) == [("cheap", 50, 0), ("dear", 50, 4)]
 
 
 MODELS = {name: run for name, run in all_queries().items() if ".models." in run.__module__}
