@@ -3,31 +3,37 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airtime.operators.skew import lookup_join, shuffle_tasks
+from airtime.operators.skew import lookup_join, shuffle_tasks, split_join
 from airtime.workspace import materialize
 
 TILE_ITEMS = 256
+BUCKET_VIEWERS = 2_048
 
 
-def shared_viewers(members: DataFrame, tile_items: int = TILE_ITEMS) -> DataFrame:
-    """The number of viewers ``shared`` by every ``item_a`` < ``item_b`` that have any in common.
-
-    This is the sparse product of the viewer-by-item matrix with itself, so its work follows the
-    non-zero cells of the result. A viewer's items are cut into tiles of about ``tile_items``:
-    no list is longer, and the tiles of a viewer who watches everything are multiplied in many
-    tasks. Equal tiles are multiplied once, and cells are summed before they are shuffled.
-    """
+def item_tiles(members: DataFrame, tile_items: int = TILE_ITEMS) -> DataFrame:
+    """Each viewer's ``items`` in sorted lists of about ``tile_items``: ``tile`` of ``tiles``."""
     wide = materialize(
         members.groupBy("viewer")
         .agg(F.ceil(F.count("*") / tile_items).alias("tiles"))
         .where(F.col("tiles") > 1)
     )
-    tiles = (
+    return (
         lookup_join(members, wide, "viewer")
         .fillna(1, "tiles")
         .groupBy("viewer", "tiles", F.pmod(F.xxhash64("item"), "tiles").alias("tile"))
         .agg(F.sort_array(F.collect_list("item")).alias("items"))
     )
+
+
+def shared_viewers(members: DataFrame, tile_items: int = TILE_ITEMS) -> DataFrame:
+    """The number of viewers ``shared`` by every ``item_a`` < ``item_b`` that have any in common.
+
+    This is the sparse product of the viewer-by-item matrix with itself, so its work follows the
+    non-zero cells of the result. A viewer's items are cut into tiles of about ``tile_items``:
+    no list is longer, and the tiles of a viewer who watches everything are multiplied in many
+    tasks. Equal tiles are multiplied once, and cells are summed before they are shuffled.
+    """
+    tiles = item_tiles(members, tile_items)
     return (
         _cells_within_tiles(tiles)
         .unionByName(_cells_between_tiles(tiles.where(F.col("tiles") > 1)))
@@ -85,7 +91,11 @@ def jaccard(shared: Column) -> Column:
 
 
 def similar_items(
-    members: DataFrame, min_percent: int, min_shared: int = 1, min_viewers: int = 1
+    members: DataFrame,
+    min_percent: int,
+    min_shared: int = 1,
+    min_viewers: int = 1,
+    bucket_viewers: int = BUCKET_VIEWERS,
 ) -> DataFrame:
     """All pairs whose ``shared`` viewers are at least ``min_percent`` of their joint audience.
 
@@ -116,20 +126,35 @@ def similar_items(
         .withColumn("other", F.when(a_cuts_first, F.col("item_b")).otherwise(F.col("item_a")))
     )
     pair = ["item_a", "item_b", "viewers_a", "viewers_b"]
-    shared_in_tail = (
-        candidates.join(marked.where(F.col("width") > F.col("cut")), "item")
-        .join(marked.withColumnRenamed("item", "other"), ["other", "viewer"], "left_semi")
-        .select(*pair, F.lit(1).alias("shared"))
-    )
+    largest = tails.agg(F.max("viewers")).first()[0] or 0
+    shared_in_tail = _shared_in_tails(candidates, marked, largest // bucket_viewers + 1)
     return (
         candidates.select(*pair, "shared")
-        .unionByName(shared_in_tail)
+        .unionByName(shared_in_tail.select(*pair, "shared"))
         .groupBy(*pair)
         .agg(F.sum("shared").alias("shared"))
         .where(is_similar(F.col("shared")))
     )
 
 
+def _shared_in_tails(candidates: DataFrame, marked: DataFrame, buckets: int) -> DataFrame:
+    """Per candidate and bucket of viewers: how many in the tail of ``item`` watch ``other`` too.
+
+    A large audience is thereby intersected in many tasks, a short list at a time.
+    """
+
+    def lists(members: DataFrame, name: str) -> DataFrame:
+        bucket = F.pmod(F.xxhash64("viewer"), F.lit(buckets)).alias("bucket")
+        viewers = F.collect_list("viewer").alias(name)
+        return materialize(members.groupBy("item", bucket).agg(viewers))
+
+    tail_lists = lists(marked.where(F.col("width") > F.col("cut")), "in_tail")
+    audiences = lists(marked, "in_other").withColumnRenamed("item", "other")
+    shared = F.size(F.array_intersect("in_other", "in_tail"))
+    with_tails = split_join(candidates, tail_lists, "item")
+    return with_tails.join(audiences, ["other", "bucket"]).withColumn("shared", shared)
+
+
 def _tails(members: DataFrame, min_percent: int, min_shared: int, min_viewers: int) -> DataFrame:
     """Per item: its ``viewers``, and the ``tail`` of them whose width is above ``cut``."""
     item = Window.partitionBy("item")

@@ -1,6 +1,8 @@
 """Audience research: drawing a panel of users, and weighting one to stand for everybody."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtime.entities.profiles import user_profiles
@@ -8,12 +10,13 @@ from airtime.entities.views import having
 from airtime.operators.ordered import with_running_totals
 from airtime.operators.skew import lookup_join
 from airtime.sources.dataset import raw_table, view_log
-from airtime.workspace import materialize
+from airtime.workspace import Scratch, materialize
 
 RAKED_TRAITS = ("gender", "age_group", "region")
 
 _SLICE_BITS = 12
-_CELLS_FOR_ONE_TASK = 100_000
+# Once a pass moves no weight by more than this share, further passes only shuffle rounding errors.
+_SETTLED = 1e-13
 
 
 def sample_viewer_panel(demographics: DataFrame, one_in: int = 10, seed: int = 0) -> DataFrame:
@@ -56,22 +59,21 @@ def rake_audience_weights(
         .groupBy(*RAKED_TRAITS)
         .agg(F.count("*").alias("users"), F.count("device").alias("viewers"))
     )
-    if cells.count() <= _CELLS_FOR_ONE_TASK:
-        # The same plan then runs without a shuffle before every adjustment.
-        cells = cells.coalesce(1)
-    margins = {trait: Window.partitionBy(trait) for trait in RAKED_TRAITS}
-    targets = {f"{trait}_target": F.sum("users").over(margin) for trait, margin in margins.items()}
-    adjustments = [
-        F.col("mass") * F.col(f"{trait}_target") / F.sum("mass").over(margin)
-        for trait, margin in margins.items()
-    ]
-    raked = cells.withColumns({**targets, "mass": F.col("viewers").cast("double")})
-    raked = raked.where(F.col("viewers") > 0)
-    for adjusted in adjustments * passes:
-        raked = raked.withColumn("mass", adjusted)
-    return raked.select(
-        *RAKED_TRAITS, "viewers", (F.col("mass") / F.col("viewers")).alias("weight")
-    )
+    raked = cells.withColumn("weight", F.when(F.col("viewers") > 0, 1.0))
+    with Scratch(views.sparkSession, "raking") as scratch:
+        for _ in range(passes):
+            raked = raked.withColumn("before", F.col("weight"))
+            raked = scratch.store(reduce(_match_margin, RAKED_TRAITS, raked))
+            if raked.where(F.abs(F.col("weight") / F.col("before") - 1) > _SETTLED).isEmpty():
+                break
+        return materialize(having(raked, "weight").select(*RAKED_TRAITS, "viewers", "weight"))
+
+
+def _match_margin(cells: DataFrame, trait: str) -> DataFrame:
+    """Scale the weights so that each value of ``trait`` weighs as much as it has users."""
+    factor = F.sum("users") / F.sum(F.col("viewers") * F.col("weight"))
+    scaled = cells.join(cells.groupBy(trait).agg(factor.alias("factor")), trait)
+    return scaled.withColumn("weight", F.col("weight") * F.col("factor")).drop("factor")
 
 
 def run_sample_viewer_panel(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,8 +7,14 @@ from pyspark.sql import functions as F
 
 from airtime.entities.views import having
 from airtime.operators.graph import connected_components
-from airtime.operators.overlap import jaccard, shared_viewers, similar_items, with_both_items
-from airtime.operators.skew import lookup_join
+from airtime.operators.overlap import (
+    item_tiles,
+    jaccard,
+    shared_viewers,
+    similar_items,
+    with_both_items,
+)
+from airtime.operators.skew import lookup_join, shuffle_tasks, split_join
 from airtime.sources.dataset import view_log
 from airtime.workspace import materialize
 
@@ -115,24 +121,31 @@ def _rules(shows: DataFrame, pairs: DataFrame, triples: DataFrame, users: int) -
 
 
 def _triples(members: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The viewers of shows ``a`` < ``b`` < ``c``, where each two of them are a frequent pair."""
-    partners = pairs.groupBy("a").agg(F.collect_list("b").alias("partners"))
-    baskets = (
-        members.groupBy("viewer")
-        .agg(F.sort_array(F.collect_list("item")).alias("items"))
-        .where(F.size("items") >= 3)
-        .groupBy("items")
-        .count()
+    """The viewers of shows ``a`` < ``b`` < ``c``, where each two of them are a frequent pair.
+
+    The unit of work is one show of one viewer, with those of its partners that the viewer watches.
+    So no row holds a whole basket, and a viewer of everything is spread over all tasks.
+    """
+    partners = materialize(pairs.groupBy("a").agg(F.collect_list("b").alias("partners")))
+
+    def among_partners(rows: DataFrame, lead: str) -> DataFrame:
+        narrowed = F.array_intersect("partners", "items")
+        joined = rows.join(partners.withColumnRenamed("a", lead), lead)
+        return joined.withColumn("items", narrowed).drop("partners")
+
+    tiles = item_tiles(members).where((F.col("tiles") > 1) | (F.size("items") >= 3))
+    leads = split_join(members.withColumnRenamed("item", "a"), tiles, "viewer")
+    onward = (
+        among_partners(leads, "a")
+        # A fixed number of tasks: the rows are small here, but each can be a lot of work.
+        .repartition(shuffle_tasks(members), "viewer", "a")
+        .groupBy("viewer", "a")
+        .agg(F.flatten(F.collect_list("items")).alias("items"))
+        .where(F.size("items") >= 2)
+        .select("a", "items", F.explode("items").alias("b"))
     )
-    for lead in ("a", "b"):
-        baskets = (
-            baskets.withColumn(lead, F.explode("items"))
-            .join(partners.withColumnRenamed("a", lead), lead)
-            .withColumn("items", F.array_intersect("partners", "items"))
-            .drop("partners")
-        )
-    found = baskets.withColumn("c", F.explode("items"))
-    return found.groupBy("a", "b", "c").agg(F.sum("count").alias("viewers"))
+    found = among_partners(onward, "b").withColumn("c", F.explode("items"))
+    return found.groupBy("a", "b", "c").agg(F.count("*").alias("viewers"))
 
 
 def run_channel_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
