@@ -26,16 +26,23 @@ VOCABULARIES = {
 
 
 def clean_views(views: DataFrame) -> DataFrame:
-    """The distinct views, with categories in their standard spelling and invalid values null."""
+    """The views without resent rows, with known categories respelled and invalid numbers null.
+
+    Only rows that are equal as they were logged count as resent. An unknown category is kept.
+    """
     spellings = {name: _standard(name, values) for name, values in VOCABULARIES.items()}
     measures = {name: F.when(in_range(name), F.col(name)) for name in VALID_RANGES}
-    return views.select(*VIEW.names).withColumns(spellings | measures).distinct()
+    return views.select(*VIEW.names).distinct().withColumns(spellings | measures)
 
 
 def _standard(column: str, values: Sequence[str]) -> Column:
-    """The one of ``values`` that the text equals apart from case and outer spaces, or null."""
+    """The one of ``values`` that the text equals apart from case and outer spaces.
+
+    Any other text only loses those spaces, and is null if nothing else remains.
+    """
     by_folded = F.map_from_arrays(F.lit([value.lower() for value in values]), F.lit(list(values)))
-    return F.try_element_at(by_folded, F.lower(F.trim(column)))
+    text = F.nullif(F.trim(column), F.lit(""))
+    return F.coalesce(F.try_element_at(by_folded, F.lower(text)), text)
 
 
 def clean_viewership_logs(views: DataFrame, target: str) -> VersionedTable:
