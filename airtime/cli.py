@@ -8,10 +8,20 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airtime.plans import archive, crawl, lake_load, revenue_merge, revenue_workflow, uploads
+from airtime.operators.changes import read_table
+from airtime.plans import (
+    archive,
+    crawl,
+    lake_load,
+    replay,
+    revenue_merge,
+    revenue_workflow,
+    uploads,
+)
 from airtime.queries import Query, all_queries
 from airtime.schemas import MESSAGE, RAW_TABLES, VIEW
 from airtime.session import get_session
+from airtime.sources import filesystem
 from airtime.sources.catalog import query_views
 from airtime.sources.dataset import raw_table
 from airtime.sources.deliveries import DeliveryFolder
@@ -33,6 +43,10 @@ def _endpoint(text: str) -> Endpoint:
     return Endpoint.parquet(text, recursiveFileLookup="true")
 
 
+def _optional_endpoint(text: str) -> Endpoint | None:
+    return None if text == "none" else _endpoint(text)
+
+
 def _named_query(name: str) -> Query:
     if name not in all_queries():
         raise ArgumentTypeError(f"there is no query {name}; try the list command")
@@ -56,9 +70,10 @@ def _query(spark: SparkSession, options: Namespace) -> None:
 
 
 def _sql(spark: SparkSession, options: Namespace) -> None:
-    """Answer SQL on the raw tables of a data folder, each written as {name}."""
+    """Answer SQL on the raw tables of a data folder and on stored ones, each written as {name}."""
     used = [name for name in RAW_TABLES if f"{{{name}}}" in options.sql]
     tables = {name: raw_table(spark, options.data_dir, name) for name in used}
+    tables |= {name: read_table(spark, path) for name, path in options.stored}
     _deliver(query_views(spark, options.sql, **tables), options)
 
 
@@ -87,13 +102,16 @@ def _merge_revenue(spark: SparkSession, options: Namespace) -> None:
         revenue_merge.store_rejects(source.read(spark), options.rejects)
         revenue_merge.merge_into_catalog_table(source.read(spark), options.target, options.using)
     else:
-        revenue_merge.merge_daily_revenue(spark, source, options.target, options.rejects)
+        revenue_merge.merge_daily_revenue(
+            spark, source, options.target, options.rejects, options.table
+        )
 
 
 def _watch_revenue(spark: SparkSession, options: Namespace) -> None:
     """Merge each revenue file into the revenue table when it lands."""
+    source = DeliveryFolder(options.source)
     revenue.start_revenue_merge(
-        spark, DeliveryFolder(options.source), options.target, options.rejects, _settings(options)
+        spark, source, options.target, options.rejects, _settings(options), options.table
     ).awaitTermination()
 
 
@@ -116,7 +134,9 @@ def _publish(spark: SparkSession, options: Namespace) -> None:
     uploads.publish_viewership_records(lines, options.stream, options.rejects)
 
 
-def _warehouse_sink(spark: SparkSession, options: Namespace) -> Sink:
+def _warehouse_sink(spark: SparkSession, options: Namespace) -> Sink | None:
+    if options.warehouse is None:
+        return None
     if not options.warehouse.is_files:
         return DatabaseSink(options.warehouse, "sequence_number")
     location = options.warehouse.options["path"]
@@ -136,6 +156,7 @@ def _ingest(spark: SparkSession, options: Namespace) -> None:
         options.quarantine,
         _settings(options),
         options.start,
+        options.optional,
     ).awaitTermination()
 
 
@@ -158,15 +179,18 @@ def _compare(spark: SparkSession, options: Namespace) -> None:
 
 
 def _repair(spark: SparkSession, options: Namespace) -> None:
-    """Restore from the archive a warehouse kept with ingest --by-date. Stop the stream first."""
-    archived = FolderSink.csv(options.archive).read(spark, VIEW)
-    _deliver(archive.repair_warehouse(VersionedTable(spark, options.target), archived), options)
+    """Restore a Parquet warehouse from the archive. Stop the stream first."""
+    if filesystem.exists(spark, f"{options.target}/versions"):
+        archived = FolderSink.csv(options.archive).read(spark, VIEW)
+        _deliver(archive.repair_warehouse(VersionedTable(spark, options.target), archived), options)
+    else:
+        _deliver(archive.repair_batches(spark, options.target, options.archive), options)
 
 
-def _unused_folders(spark: SparkSession, options: Namespace) -> None:
-    """List a table's folders that only its older versions need. Nothing is removed."""
-    for folder in VersionedTable(spark, options.table).unused_folders(options.keep_versions):
-        print(folder)
+def _replay(spark: SparkSession, options: Namespace) -> None:
+    """Mend quarantined records and send those not yet in the ledger to the record stream."""
+    unsound = FolderSink(options.quarantine).read(spark, ingest.QUARANTINE)
+    replay.replay_quarantine(unsound, options.stream, options.ledger)
 
 
 def _alerts(spark: SparkSession, options: Namespace) -> None:
@@ -204,7 +228,10 @@ def _parser() -> ArgumentParser:
         command.set_defaults(job=job)
         command.add_argument("--job-name", default=f"airtime {name}", help="name in Spark and logs")
         for argument in arguments.split():
-            if argument in ("stream", "warehouse", "messages", "stores"):
+            if argument == "[warehouse]":
+                meaning = f"{_ENDPOINT_HELP}, or none"
+                command.add_argument("warehouse", type=_optional_endpoint, help=meaning)
+            elif argument in ("stream", "warehouse", "messages", "stores"):
                 command.add_argument(argument, type=_endpoint, help=_ENDPOINT_HELP)
             else:
                 command.add_argument(argument)
@@ -213,19 +240,24 @@ def _parser() -> ArgumentParser:
     shows, streams = _result_options(), _stream_options()
     option = add("query", _query, "data_dir", shows)
     option("query", type=_named_query, help="see the list command")
-    add("sql", _sql, "data_dir sql", shows)
+    option = add("sql", _sql, "data_dir sql", shows)
+    option("--stored", nargs=2, action="append", default=[], metavar=("NAME", "PATH"))
     add("crawl", _crawl, "uploads database location", shows)
     option = add("load-lake", _load_lake, "raw_database location")
     option("--database", default=lake_load.DEFAULT_DATABASE)
     option("--using", default="parquet", help="table format")
     option = add("merge-revenue", _merge_revenue, "source target rejects")
     option("--using", help="a format with MERGE INTO; the target is then a table name")
-    add("watch-revenue", _watch_revenue, "source target rejects", streams)
+    option("--table", help="catalog name for the merged table")
+    option = add("watch-revenue", _watch_revenue, "source target rejects", streams)
+    option("--table", help="catalog name for the merged table")
     option = add("workflow", _workflow, "data_dir folder")
     option("run_number", type=int, help="higher for each new run, such as 20250417")
     add("backfill", _backfill, "uploads target quarantine")
     add("publish", _publish, "uploads stream rejects")
-    option = add("ingest", _ingest, "stream warehouse archive quarantine", streams)
+    option = add("ingest", _ingest, "stream [warehouse] archive quarantine", streams)
+    sinks = ("warehouse", "archive", "quarantine")
+    option("--optional", nargs="+", choices=sinks, default=(), help="sinks that may miss a batch")
     option("--start", choices=STARTING_POSITIONS, default="earliest")
     option("--table", default="streamed_views", help="catalog name of a Parquet warehouse")
     option("--by-date", action="store_true", help="keep a Parquet warehouse versioned, by date")
@@ -235,8 +267,7 @@ def _parser() -> ArgumentParser:
     option("--rows-per-file", type=int, default=archive.ROWS_PER_FILE)
     add("compare", _compare, "archive warehouse", shows)
     add("repair", _repair, "archive target", shows)
-    option = add("unused-folders", _unused_folders, "table")
-    option("--keep-versions", type=int, default=100)
+    add("replay", _replay, "quarantine stream ledger")
     add("alerts", _alerts, "messages stores folder", streams)
     return parser
 

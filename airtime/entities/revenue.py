@@ -13,6 +13,12 @@ DELIVERY_DATE_FORMATS = ("dd-MM-yyyy", "yyyy-MM-dd")
 DELIVERY_ORDER = ("landed_at", "delivery_id", "line_no")
 
 
+def line_order(lines: DataFrame) -> list[str]:
+    """The columns that order these lines. Files that land together go by path, if it is known."""
+    landed, *within = DELIVERY_ORDER
+    return [landed, "file_path", *within] if "file_path" in lines.columns else [landed, *within]
+
+
 def booked_revenue(daily_revenue: DataFrame) -> DataFrame:
     """The export's distinct rows that have a readable date: one for each channel and day."""
     dated = daily_revenue.withColumn("date", cast_date(F.col("date").cast("string")))
@@ -53,4 +59,4 @@ def unusable_lines(deliveries: DataFrame) -> DataFrame:
 
 def latest_lines(deliveries: DataFrame) -> DataFrame:
     """The last usable line of each channel and day."""
-    return last_per_key(usable_lines(deliveries), CHANNEL_DAY, DELIVERY_ORDER)
+    return last_per_key(usable_lines(deliveries), CHANNEL_DAY, line_order(deliveries))

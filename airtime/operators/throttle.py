@@ -2,72 +2,53 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airtime.functions.clock import MINUTE, floor_to
-from airtime.operators.ordered import with_running_totals
-from airtime.workspace import materialize
+from airtime.operators.ordered import time_slices, with_running_totals
+from airtime.workspace import Scratch
 
-LIST_INSTANTS = 100_000
 
-
-def throttle(
-    instants: DataFrame, keys: Sequence[str], gap: int, list_instants: int = LIST_INSTANTS
-) -> DataFrame:
+def throttle(instants: DataFrame, keys: Sequence[str], gap: int, scratch: Scratch) -> DataFrame:
     """Keep each key's first instant, then always the first at least ``gap`` after the last kept.
 
     ``instants`` holds distinct rows of the (non-null) keys and ``at``, in microseconds. Each choice
-    depends on the one before, which no window function expresses. Keys with up to
-    ``list_instants`` rows are walked as a list; larger keys give the same result through joins.
+    depends on the one before, which no window function expresses. An instant that follows a silence
+    of ``gap`` is kept for certain. From those, the hops to each instant's successor are followed,
+    doubling their reach in every pass, so no key is ever gathered. The result lives in ``scratch``.
     """
-    keys = list(keys)
-    large = instants.groupBy(*keys).count().where(F.col("count") > list_instants)
-    if large.isEmpty():
-        return _walk_lists(instants, keys, gap)
-    walked = _walk_lists(instants.join(large, keys, "left_anti"), keys, gap)
-    return walked.unionByName(_double_hops(instants.join(large, keys, "left_semi"), keys, gap))
-
-
-def _walk_lists(instants: DataFrame, keys: list[str], gap: int) -> DataFrame:
-    def keep_if_due(kept: Column, at: Column) -> Column:
-        too_soon = at < F.try_element_at(kept, F.lit(-1)) + gap
-        return F.when(too_soon, kept).otherwise(F.array_append(kept, at))
-
-    nothing = F.array().cast("array<bigint>")
-    kept = F.aggregate(F.sort_array(F.collect_list("at")), nothing, keep_if_due)
-    return (
-        instants.groupBy(*keys).agg(kept.alias("kept")).select(*keys, F.explode("kept").alias("at"))
-    )
-
-
-def _double_hops(instants: DataFrame, keys: list[str], gap: int) -> DataFrame:
-    """Follow the hops from each instant to its successor, doubling their reach in every pass."""
-    marks = F.stack(F.lit(2), F.col("at"), F.lit(1), F.col("at") + gap - 1, F.lit(0))
-    counted = with_running_totals(
-        instants.select(*keys, "at", marks.alias("mark", "is_instant")),
-        keys,
-        ["mark"],
-        floor_to(F.col("mark"), MINUTE),
-        seen=F.col("is_instant"),
-    )
-    numbered = materialize(
-        counted.groupBy(*keys, "at").agg(
-            F.min("seen").alias("index"), (F.max("seen") + 1).alias("successor")
-        )
-    )
     place = [*keys, "index"]
 
     def targets(hops: DataFrame) -> DataFrame:
-        return hops.select(*keys, F.col("successor").alias("index"))
+        return hops.select(*keys, F.col("successor").alias("index"), F.lit(True).alias("reached"))
 
+    numbered = scratch.store(_numbered(instants, list(keys), gap))
     # Most instants of a burst are nobody's successor; leaving them out thins the joins below.
-    kept = numbered.where(F.col("index") == 1).select(*place)
-    reachable = kept.unionByName(targets(numbered)).distinct()
-    hops = materialize(numbered.join(reachable, place, "left_semi").drop("at"))
-    while not hops.isEmpty():
-        kept = materialize(kept.unionByName(targets(kept.join(hops, place))))
-        first_leg = hops.withColumnRenamed("successor", "via")
-        second_leg = hops.withColumnRenamed("index", "via")
-        hops = materialize(first_leg.join(second_leg, [*keys, "via"]).drop("via"))
-    return numbered.join(kept, place, "left_semi").select(*keys, "at")
+    hops = numbered.join(targets(numbered).distinct(), place, "left").where("kept or reached")
+    hops, kept_before = scratch.store(hops.drop("reached")), 0
+    while (kept := hops.where("kept").count()) > kept_before:
+        onward = hops.select(*keys, F.col("index").alias("via"), "successor")
+        doubled = (
+            hops.join(targets(hops.where("kept")), place, "left")
+            .withColumnRenamed("successor", "via")
+            .join(onward, [*keys, "via"], "left")
+            .withColumn("kept", F.col("kept") | F.isnotnull("reached"))
+        )
+        hops, kept_before = scratch.store(doubled.select(*hops.columns)), kept
+    return hops.where("kept").select(*keys, "at")
+
+
+def _numbered(instants: DataFrame, keys: list[str], gap: int) -> DataFrame:
+    """Each instant's ``index``, that of its ``successor``, and whether it is surely ``kept``."""
+    at, mark = F.col("at"), F.col("mark")
+    marks = F.stack(F.lit(3), at - gap, F.lit(0), at, F.lit(1), at + gap - 1, F.lit(0))
+    marked = instants.select(*keys, at, marks.alias("mark", "is_instant"))
+    marked = marked.withColumn("key", F.struct(*keys))
+    slice_of = time_slices(marked, "key", "mark")
+    counted = with_running_totals(marked, keys, [mark], slice_of, seen=F.col("is_instant"))
+    index = F.max(F.when(mark == at, F.col("seen")))
+    return counted.groupBy(*keys, "at").agg(
+        index.alias("index"),
+        (F.max("seen") + 1).alias("successor"),
+        (F.min("seen") + 1 == index).alias("kept"),
+    )

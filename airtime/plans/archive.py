@@ -2,15 +2,17 @@
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from airtime.entities.views import parse_viewership, sums, view_count, watch_minutes
 from airtime.functions.clock import MINUTE, floor_to, from_micros, to_micros
+from airtime.operators.changes import gather
 from airtime.operators.skew import lookup_join
 from airtime.schemas import VIEW
-from airtime.sources.catalog import scratch_database
+from airtime.sources import filesystem
+from airtime.sources.catalog import no_rows, scratch_database
 from airtime.sources.csv_files import register_raw_table
 from airtime.sources.dataset import raw_table
 from airtime.sources.sinks import FolderSink, Sink
@@ -71,7 +73,7 @@ def dated_views_sink(table: VersionedTable) -> Sink:
 
     def append(views: DataFrame, step: Step) -> None:
         table.append(with_view_date(views), step)
-        table.compact()
+        gather(table)
 
     return append
 
@@ -116,6 +118,23 @@ def describe_dates(table: VersionedTable) -> DataFrame:
     )
 
 
+def _both_sides(archive: DataFrame, warehouse: DataFrame, unit: Column) -> DataFrame:
+    signed = (
+        rows.select(*VIEW.names, unit, F.lit(side).alias("side"))
+        for rows, side in ((archive, 1), (warehouse, -1))
+    )
+    return DataFrame.union(*signed)
+
+
+def _tally() -> tuple[Column, Column]:
+    """Aggregates over ``_both_sides``: the archive's rows, and whether count or checksum differ."""
+    side = F.col("side")
+    # The hash passes over nulls, so their places are hashed too.
+    digest = F.xxhash64(*VIEW.names, *map(F.isnull, VIEW.names)).cast("decimal(20,0)")
+    differs = (F.sum(side) != 0) | (F.sum(side * digest) != 0)
+    return F.count_if(side == 1).alias("archive_rows"), differs.alias("differs")
+
+
 def compare_sinks(archive: DataFrame, warehouse: DataFrame) -> DataFrame:
     """Per date: the archive's rows, and how many copies the warehouse lacks or has in excess.
 
@@ -124,23 +143,9 @@ def compare_sinks(archive: DataFrame, warehouse: DataFrame) -> DataFrame:
     those differ are shuffled and matched.
     """
     side = F.col("side")
-    both = (
-        archive.select(*VIEW.names, F.lit(1).alias("side"))
-        .unionByName(warehouse.select(*VIEW.names, F.lit(-1).alias("side")))
-        .withColumn(
-            "minute", F.coalesce(floor_to(to_micros("timestamp"), MINUTE), F.lit(_NO_MINUTE))
-        )
-    )
-    # The hash passes over nulls, so their places are hashed too.
-    digest = F.xxhash64(*VIEW.names, *map(F.isnull, VIEW.names)).cast("decimal(20,0)")
-    minutes = materialize(
-        with_view_date(both)
-        .groupBy("view_date", "minute")
-        .agg(
-            F.count_if(side == 1).alias("archive_rows"),
-            ((F.sum(side) != 0) | (F.sum(side * digest) != 0)).alias("differs"),
-        )
-    )
+    minute = F.coalesce(floor_to(to_micros("timestamp"), MINUTE), F.lit(_NO_MINUTE))
+    both = _both_sides(archive, warehouse, minute.alias("minute"))
+    minutes = materialize(with_view_date(both).groupBy("view_date", "minute").agg(*_tally()))
     shortfalls = (
         lookup_join(both, minutes.where("differs").select("minute"), "minute", "left_semi")
         .groupBy(*VIEW.names)
@@ -172,6 +177,24 @@ def repair_warehouse(warehouse: VersionedTable, archive: DataFrame) -> DataFrame
     return both.groupBy("view_date").agg(*sums(*both.columns[1:])).fillna(0)
 
 
+def repair_batches(spark: SparkSession, warehouse: str, archive: str) -> DataFrame:
+    """Restore each batch that differs in a warehouse of batch folders, and list those batches.
+
+    The archive has no sequence numbers and no ``is_sound``, so restored rows read null there. The
+    files that they replace are kept under a hidden name.
+    """
+    stored = FolderSink(warehouse)
+    batch = F.element_at(F.split("_metadata.file_path", "/"), -2).alias("batch")
+    both = _both_sides(FolderSink.csv(archive).read(spark, VIEW), stored.read(spark, VIEW), batch)
+    rows_before = F.count_if(F.col("side") == -1).alias("rows_before")
+    damaged = materialize(both.groupBy("batch").agg(*_tally(), rows_before).where("differs"))
+    for (name,) in damaged.select("batch").toLocalIterator():
+        source = FolderSink.csv(f"{archive}/{name}")
+        is_archived = filesystem.exists(spark, source.path)
+        stored.put(source.read(spark, VIEW) if is_archived else no_rows(spark, VIEW), name)
+    return damaged.drop("differs")
+
+
 def run_query_stream_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Views per region, counted with SQL on the archive of all records."""
     folder = scratch_folder(spark, "archive")

@@ -1,79 +1,151 @@
-"""Working out the columns and types of the raw CSV folders, and making them queryable by name."""
+"""Working out the columns and types of the raw CSV folders, and making them queryable by name.
+
+Spark's CSV source matches columns by position, so it cannot read a folder whose headers differ.
+Each file is therefore parsed once and stored as Parquet with a column per name, along with its own
+statistics. Values are stored as text, because a later file may widen a column's type; a folder's
+table is a view that types them.
+"""
 
 from collections import defaultdict
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from airtime.functions.csv_text import field_at
+from airtime.functions.csv_text import field_at, field_named
 from airtime.functions.typed import read_as
+from airtime.operators.skew import lookup_join
 from airtime.sources import catalog, filesystem
 from airtime.sources.uploads import data_lines, is_regular, landed_lines
-from airtime.workspace import materialize, scratch_folder, unique_name
+from airtime.sources.versioned import VersionedTable
+from airtime.workspace import cached, materialize, scratch_folder, unique_name
 
 # The types a column may have, in the order they are tried.
 CANDIDATE_TYPES = ("bigint", "double", "boolean", "date", "timestamp")
 
-_NO_LINES = "(SELECT CAST(NULL AS map<string, string>) AS line WHERE false)"
-
+_VERSION, _CRAWL = "_file_version", "crawl_id"
 
-def infer_columns(lines: DataFrame) -> DataFrame:
-    """Per folder and column name: the first type that fits every value, and how much it is used.
 
-    Every regular line of every file counts, matched to names by its own file's header.
-    """
+def _file_statistics(lines: DataFrame) -> DataFrame:
+    """Per file and name in its header: its filled values, and which types fit all of them."""
     value = F.col("value")
-    cells = (
-        lines.where(is_regular())
-        .select(
-            "folder", "is_header", "fields", F.posexplode("header").alias("index", "column_name")
-        )
-        .withColumn("value", F.when(~F.col("is_header"), field_at(F.col("fields"), F.col("index"))))
+    cells = lines.select("*", F.posexplode("header").alias("index", "column_name")).withColumn(
+        "value", F.when(~F.col("is_header"), field_at(F.col("fields"), F.col("index")))
     )
-    fitting = [
-        F.when(F.bool_and(F.when(value.isNotNull(), read_as(value, kind).isNotNull())), kind)
-        for kind in CANDIDATE_TYPES
-    ]
-    return cells.groupBy("folder", "column_name").agg(
-        F.coalesce(*fitting, F.lit("string")).alias("inferred_type"),
-        F.count_if("is_header").alias("files"),
-        F.count(value).alias("filled_values"),
+
+    def fits(kind: str) -> Column:
+        # Only booleans begin with a letter, which spares most values most of the patterns.
+        may_fit = value >= "A" if kind == "boolean" else value < "A"
+        return F.bool_and(F.when(value.isNotNull(), may_fit & read_as(value, kind).isNotNull()))
+
+    return cells.groupBy("folder", _VERSION, "column_name").agg(
+        F.count(value).alias("filled_values"), *(fits(kind).alias(kind) for kind in CANDIDATE_TYPES)
     )
 
 
+def _inferred_type() -> Column:
+    fitting = (F.when(F.bool_and(kind), kind) for kind in CANDIDATE_TYPES)
+    return F.coalesce(*fitting, F.lit("string")).alias("inferred_type")
+
+
+def _stored_name(column_name: str) -> str:
+    return catalog.catalog_name(column_name, reserved=(_VERSION, _CRAWL, "part"))
+
+
 def crawl_raw_catalog(lines: DataFrame, database: str, location: str) -> DataFrame:
     """Register one raw table per folder in ``database``, and return the columns found.
 
-    Spark's CSV source matches columns by position, so it cannot read a folder whose headers differ.
-    The lines are therefore stored under ``location`` as names and values, and each table is a typed
-    view of its folder's part. A later crawl stores a new copy and switches the views over to it.
+    A column's type is the first that fits every value of every regular line. Files are known by a
+    checksum of their lines: a later crawl stores only new and changed ones, and hides the rows of
+    those that were changed or removed.
     """
     spark = lines.sparkSession
-    columns = materialize(infer_columns(lines))
-    stored = f"{filesystem.absolute(spark, location)}/{unique_name('crawl')}"
-    # A folder's name may hold any character; its digest is safe in a path.
-    part = F.md5("folder").alias("part")
-    line = F.map_from_arrays("header", "fields").alias("line")
-    regular = data_lines(lines).where(is_regular())
-    regular.select(part, line).write.parquet(stored, partitionBy="part")
-
+    root = f"{filesystem.absolute(spark, location)}/crawled"
+    checksum = F.sum(F.xxhash64("is_header", "line").cast("decimal(20,0)"))
+    files = materialize(
+        lines.where("has_good_header")
+        .groupBy("folder", "file_id")
+        .agg(F.xxhash64("folder", "file_id", checksum).alias(_VERSION))
+        .drop("folder")
+    )
+    schema = _file_statistics(lines.join(files, "file_id")).withColumn(_CRAWL, F.lit("")).schema
+    statistics = VersionedTable.create(spark, f"{root}/statistics", schema)
+    new_files = files.join(statistics.read(), _VERSION, "left_anti")
+    gone = statistics.read().select(_VERSION).join(files, _VERSION, "left_anti").distinct()
+    if not new_files.isEmpty():
+        _store(lookup_join(lines, new_files, "file_id", "inner"), statistics, root)
+
+    visible = "true"
+    if not gone.isEmpty():
+        hidden = f"{root}/{unique_name('hidden')}"
+        gone.write.parquet(hidden)
+        visible = f"{_VERSION} NOT IN (SELECT {_VERSION} FROM parquet.{catalog.quoted(hidden)})"
+    columns = materialize(
+        statistics.read()
+        .join(files, _VERSION, "left_semi")
+        .groupBy("folder", "column_name")
+        .agg(
+            _inferred_type(),
+            F.count("*").alias("files"),
+            F.sum("filled_values").alias("filled_values"),
+            F.collect_set(_CRAWL).alias("crawls"),
+        )
+    )
+    by_folder = defaultdict(list)
+    for column in sorted(columns.withColumn("part", F.md5("folder")).collect()):
+        by_folder[column.folder].append(column)
     catalog.create_database(spark, database, location)
-    readings = defaultdict(list)
-    for column in sorted(columns.select("*", part).collect()):
-        reading = _reading(column.column_name, column.inferred_type)
-        readings[column.folder, column.part].append(reading)
-    for (folder, digest), selected in readings.items():
-        path = f"{stored}/part={digest}"
-        source = f"parquet.{catalog.quoted(path)}" if filesystem.exists(spark, path) else _NO_LINES
-        name = f"{database}.{catalog.quoted(catalog.catalog_name(folder))}"
-        spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {', '.join(selected)} FROM {source}")
-    return columns
-
-
-def _reading(column_name: str, kind: str) -> str:
-    spark_type = "timestamp_ntz" if kind == "timestamp" else kind
-    name = catalog.quoted(catalog.catalog_name(column_name))
-    return f"CAST(nullif(line[{catalog.sql_string(column_name)}], '') AS {spark_type}) AS {name}"
+    for found in by_folder.values():
+        _register(spark, database, root, found, visible)
+    return columns.drop("crawls")
+
+
+def _store(lines: DataFrame, statistics: VersionedTable, root: str) -> None:
+    """Store rows and statistics. Rows are read only once the statistics that name them exist."""
+    crawl = unique_name("crawl")
+
+    def store_rows(written: DataFrame) -> None:
+        names = [row[0] for row in written.select("column_name").distinct().collect()]
+        fields, header = F.col("fields"), F.col("header")
+        values = (field_named(fields, header, name).alias(_stored_name(name)) for name in names)
+        # A folder's name may hold any character; its digest is safe in a path.
+        rows = data_lines(regular).select(F.md5("folder").alias("part"), _VERSION, *values)
+        rows.write.parquet(f"{root}/rows/{crawl}", partitionBy="part")
+
+    needed = ("folder", _VERSION, "is_header", "header", "fields")
+    with cached(lines.where(is_regular()).select(*needed)) as regular:
+        found = _file_statistics(regular).withColumn(_CRAWL, F.lit(crawl))
+        statistics.append(found, before_commit=store_rows)
+
+
+def _register(
+    spark: SparkSession, database: str, root: str, columns: list[Row], visible: str
+) -> None:
+    """Name the stored text of one folder's ``columns``, and a typed view of its visible rows."""
+    folder, part = columns[0].folder, columns[0].part
+    view, text_table = (
+        f"{database}.{catalog.quoted(catalog.catalog_name(name))}"
+        for name in (folder, f"{folder} text")
+    )
+    schema = StructType([StructField(_stored_name(c.column_name), StringType()) for c in columns])
+    schema = schema.add(_VERSION, "long").add(_CRAWL, "string")
+    if spark.catalog.tableExists(text_table):
+        catalog.evolve_schema(spark, text_table, schema)
+    else:
+        catalog.create_table(spark, text_table, schema, f"{root}/tables/{part}", _CRAWL)
+    crawls = {crawl for column in columns for crawl in column.crawls}
+    stored = {f"{_CRAWL}={crawl}": f"{root}/rows/{crawl}/part={part}" for crawl in crawls}
+    catalog.point_partitions(spark, text_table, stored, unmoved=stored)
+
+    def typed(column: Row) -> str:
+        stored_name = catalog.quoted(_stored_name(column.column_name))
+        kind = "timestamp_ntz" if column.inferred_type == "timestamp" else column.inferred_type
+        return f"TRY_CAST({stored_name} AS {kind}) AS {stored_name}"
+
+    spark.sql(
+        f"CREATE OR REPLACE VIEW {view} AS "
+        f"SELECT {', '.join(map(typed, columns))} FROM {text_table} WHERE {visible}"
+    )
 
 
 def run_crawl_raw_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

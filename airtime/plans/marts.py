@@ -2,15 +2,16 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtime.entities.profiles import user_profiles
 from airtime.entities.revenue import CHANNEL_DAY
-from airtime.entities.views import having, sound_views, sums, view_count
+from airtime.entities.views import having, sound_views, sums
+from airtime.operators.changes import LiveTable, gather, with_keys_of
 from airtime.operators.skew import lookup_join
-from airtime.operators.upsert import accumulate
 from airtime.sources.catalog import scratch_database
 from airtime.sources.dataset import raw_table, view_log
 from airtime.sources.versioned import Step, VersionedTable
@@ -58,12 +59,12 @@ def build_enriched_views(
 class AudienceMart:
     """Views, exact unique viewers and sums per group, kept current as views are folded in.
 
-    Unique viewers cannot be added up, so the sums are also kept per user. New views are added to
-    those, and only the dates they fall on are totalled again; no earlier view is read twice.
+    Unique viewers cannot be added up, so each group's viewers are listed too. New views append the
+    viewers that are new to their group, and change the totals of their own groups only.
     """
 
-    per_user: VersionedTable
-    totals: VersionedTable
+    viewers: VersionedTable
+    totals: LiveTable
     groups: Sequence[str]
 
     @classmethod
@@ -73,34 +74,39 @@ class AudienceMart:
         ``views`` shows the columns to expect: ``groups``, one of which is ``date``, then
         ``user_id``, and the measures to sum.
         """
-        spark = views.sparkSession
-        per_user = _per_user(views, groups)
-        totals = _totals(per_user, groups)
+        spark, viewers = views.sparkSession, views.select(*groups, "user_id")
+        totals = _totals(views, viewers, groups)
         return cls(
-            VersionedTable.create(spark, f"{folder}/per_user", per_user.schema, "date"),
-            VersionedTable.create(spark, f"{folder}/totals", totals.schema, "date"),
+            VersionedTable.create(spark, f"{folder}/viewers", viewers.schema, "date"),
+            LiveTable.create(spark, f"{folder}/totals", totals.schema, "date"),
             groups,
         )
 
     def fold_in(self, views: DataFrame, step: Step) -> None:
         """Add views, once per ``step``: repeating it only completes what a failure left undone."""
-        amounts = views.withColumn("views", F.lit(1))
-        dates = accumulate(self.per_user, amounts, [*self.groups, "user_id"], step)
-        self.totals.replace(_totals(self.per_user.read(dates), self.groups), dates, step)
+        dates = self.viewers.dates_of(views) if self.viewers.version else []
+        present = having(views, "user_id").select(*self.groups, "user_id")
 
+        # Viewers are listed last, so a replayed batch finds the same ones new as the first attempt.
+        def add_to_totals(newcomers: DataFrame) -> None:
+            old = self.totals.read(dates, views.select(*self.groups))
+            self.totals.exchange(old, _totals(views, newcomers, self.groups, old), step)
 
-def _per_user(views: DataFrame, groups: Sequence[str]) -> DataFrame:
-    measures = views.drop(*groups, "user_id").columns
-    return views.groupBy(*groups, "user_id").agg(view_count(), *sums(*measures))
+        known = with_keys_of(self.viewers.read(dates), present)
+        self.viewers.append(present.subtract(known), step, add_to_totals)
+        gather(self.viewers)
 
 
-def _totals(per_user: DataFrame, groups: Sequence[str]) -> DataFrame:
-    measures = per_user.drop(*groups, "user_id", "views").columns
-    viewers = F.count("user_id").alias("unique_viewers")
-    return per_user.groupBy(*groups).agg(*sums("views"), viewers, *sums(*measures))
+def _totals(
+    views: DataFrame, viewers: DataFrame, groups: Sequence[str], *earlier: DataFrame
+) -> DataFrame:
+    parts = [views.withColumn("views", F.lit(1)), viewers.withColumn("unique_viewers", F.lit(1))]
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), [*parts, *earlier])
+    totals = sums("views", "unique_viewers", *views.drop(*groups, "user_id").columns)
+    return stacked.groupBy(*groups).agg(*totals).fillna(0, "unique_viewers")
 
 
-def refresh_channel_day_mart(views: DataFrame, folder: str, step: Step) -> VersionedTable:
+def refresh_channel_day_mart(views: DataFrame, folder: str, step: Step) -> LiveTable:
     """Fold views into the channel-by-day table in ``folder``; a late one changes its own date."""
     rows = having(views, "channel_id", "timestamp").select(
         "channel_id",

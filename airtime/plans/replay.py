@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from airtime.entities.views import parse_viewership
 from airtime.functions.csv_text import csv_fields, decode_utf8, encode_csv, encode_utf8
+from airtime.operators.upsert import not_yet_in
 from airtime.schemas import VIEW
 from airtime.sources.dataset import raw_table
 from airtime.sources.endpoints import Endpoint
 from airtime.sources.records import publish_records
-from airtime.workspace import materialize, scratch_folder
+from airtime.sources.versioned import VersionedTable
+from airtime.workspace import scratch_folder
 
 # Spellings that some apps use for a column, each as a pattern and its wire form.
 RESPELLINGS = {
@@ -17,13 +19,15 @@ RESPELLINGS = {
     "duration_minutes": [(r"\A(\d+)m\z", "$1")],
     "ad_revenue": [(r"\A₹", ""), (r"\A(\d{1,3}),(\d{3}\.\d+)\z", "$1$2")],
 }
+# Newer apps append their format's version as a nineteenth field.
+TRAILER = r"\Av\d+\z"
 
 
 def mend_records(unsound: DataFrame) -> DataFrame:
     """The records that become sound when known spellings are rewritten, with their new ``data``.
 
-    Fields after the eighteenth, which newer apps append, are cut off. Nothing is guessed: a record
-    that is still unsound afterwards is not returned.
+    A version at the end of the line moves to ``trailer``. Nothing is guessed or cut off: a record
+    with any other extra field, or that is still unsound afterwards, is not returned.
     """
 
     def respelled(position: int, column: str) -> Column:
@@ -33,25 +37,34 @@ def mend_records(unsound: DataFrame) -> DataFrame:
         return text
 
     fields = F.array(*(respelled(position, column) for position, column in enumerate(VIEW.names)))
+    data = encode_utf8(encode_csv(fields)).alias("data")
+    extra, trailer = F.size("fields") - len(VIEW), F.get("fields", len(VIEW))
     rewritten = (
         unsound.withColumn("fields", csv_fields(decode_utf8(F.col("data"))))
-        .where(F.size("fields") >= len(VIEW))
-        .select("sequence_number", "partition_key", encode_utf8(encode_csv(fields)).alias("data"))
+        .where((extra == 0) | ((extra == 1) & trailer.rlike(TRAILER)))
+        .select("sequence_number", "partition_key", data, trailer.alias("trailer"))
     )
     return parse_viewership(rewritten).where("is_sound").select(*rewritten.columns)
 
 
-def replay_quarantine(unsound: DataFrame, stream: Endpoint) -> DataFrame:
-    """Publish the records that can be mended, and return them under their original numbers."""
-    mended = materialize(mend_records(unsound))
-    publish_records(mended, stream)
-    return mended
+def replay_quarantine(unsound: DataFrame, stream: Endpoint, ledger: str) -> DataFrame:
+    """Publish the mendable records that the table at ``ledger`` does not list yet, and list them.
+
+    Returns that table: all replayed records, under their original numbers. Only a run that dies
+    between publishing and listing makes the next one send its records again.
+    """
+    mended = mend_records(unsound)
+    replayed = VersionedTable.create(unsound.sparkSession, ledger, mended.schema)
+    due = not_yet_in(replayed.read(), mended, "sequence_number")
+    replayed.append(due, before_commit=lambda written: publish_records(written, stream))
+    return replayed.read()
 
 
 def run_replay_quarantined_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unsound records that were mended and published again, with their new payloads."""
-    unsound = (
-        parse_viewership(raw_table(spark, data_dir, "viewership_records")).where("not is_sound")
-    )
-    mended = replay_quarantine(unsound, Endpoint.parquet(scratch_folder(spark, "replay")))
-    return mended.select("sequence_number", F.col("data").cast("string").alias("payload"))
+    records = parse_viewership(raw_table(spark, data_dir, "viewership_records"))
+    folder = scratch_folder(spark, "replay")
+    stream = Endpoint.parquet(f"{folder}/records")
+    mended = replay_quarantine(records.where("not is_sound"), stream, f"{folder}/replayed")
+    payload = F.col("data").cast("string").alias("payload")
+    return mended.select("sequence_number", payload, "trailer")

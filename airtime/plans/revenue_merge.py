@@ -2,13 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from airtime.entities.revenue import (
     CHANNEL_DAY,
     DELIVERY_ORDER,
     booked_revenue,
     latest_lines,
+    line_order,
     unusable_lines,
     usable_lines,
 )
@@ -22,7 +23,9 @@ from airtime.sources.versioned import Step, VersionedTable
 from airtime.workspace import cached, scratch_folder
 
 # Each figure is stored with the line that set it. The export's have none, so any line beats them.
-REVENUE_TABLE = StructType([*REVENUE, *(DELIVERY[name] for name in DELIVERY_ORDER)])
+REVENUE_TABLE = StructType(
+    [*REVENUE, *(DELIVERY[name] for name in DELIVERY_ORDER), StructField("file_path", StringType())]
+)
 
 
 def revenue_table(spark: SparkSession, path: str) -> VersionedTable:
@@ -32,14 +35,14 @@ def revenue_table(spark: SparkSession, path: str) -> VersionedTable:
 
 def load_export(table: VersionedTable, daily_revenue: DataFrame, step: Step | None = None) -> None:
     """Put the export's figures into the table, except where a delivery has already set one."""
-    upsert(table, booked_revenue(daily_revenue), CHANNEL_DAY, DELIVERY_ORDER, step)
+    upsert(table, booked_revenue(daily_revenue), CHANNEL_DAY, line_order(table.read([])), step)
 
 
 def merge_deliveries(
     table: VersionedTable, deliveries: DataFrame, step: Step | None = None
 ) -> None:
     """Let each channel-day's last usable line replace its name and amount, or insert it."""
-    upsert(table, usable_lines(deliveries), CHANNEL_DAY, DELIVERY_ORDER, step)
+    upsert(table, usable_lines(deliveries), CHANNEL_DAY, line_order(table.read([])), step)
 
 
 def store_rejects(deliveries: DataFrame, path: str) -> None:
@@ -48,16 +51,20 @@ def store_rejects(deliveries: DataFrame, path: str) -> None:
 
 
 def merge_daily_revenue(
-    spark: SparkSession, source: DeliverySource, target: str, rejects: str
+    spark: SparkSession, source: DeliverySource, target: str, rejects: str, name: str | None = None
 ) -> None:
     """Merge all revenue files of ``source`` into the table at ``target``.
 
     Lines without a channel or readable date go to the table at ``rejects``. Dates without updates
-    are not rewritten, and running the job again, after a failure or not, changes no row.
+    are not rewritten, and running the job again, after a failure or not, changes no row. With a
+    ``name``, the merged table can then be queried under it in the catalog.
     """
+    table = revenue_table(spark, target)
     with cached(source.read(spark)) as deliveries:
         store_rejects(deliveries, rejects)
-        merge_deliveries(revenue_table(spark, target), deliveries)
+        merge_deliveries(table, deliveries)
+    if name:
+        table.register(name)
 
 
 def merge_into_catalog_table(deliveries: DataFrame, name: str, using: str) -> None:
@@ -105,6 +112,19 @@ def run_merge_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read().select(*REVENUE.names)
 
 
+def run_query_merged_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Booked revenue per day and channel language, asked of the merged table by name in SQL."""
+    folder = scratch_folder(spark, "revenue")
+    name = f"{catalog.scratch_database(spark, folder)}.ad_revenue"
+    table = revenue_table(spark, f"{folder}/revenue")
+    load_export(table, raw_table(spark, data_dir, "daily_revenue"))
+    merge_deliveries(table, raw_table(spark, data_dir, "revenue_deliveries"))
+    table.register(name)
+    sql = f"""SELECT date, language, count(*) AS channels, sum(ad_revenue) AS booked_revenue
+              FROM {name} LEFT JOIN {{channels}} USING (channel_id) GROUP BY date, language"""
+    return catalog.query_views(spark, sql, channels=raw_table(spark, data_dir, "channel_metadata"))
+
+
 def run_revenue_as_of(
     spark: SparkSession, data_dir: str, as_of: str = "2025-04-12 00:00:00"
 ) -> DataFrame:

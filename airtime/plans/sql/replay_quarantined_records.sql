@@ -4,12 +4,14 @@ WITH respelled AS (
                WHEN 8 THEN regexp_replace(v, '^(\d+)m$', '\1')
                WHEN 15 THEN regexp_replace(
                    regexp_replace(v, '^₹', ''), '^(\d{1,3}),(\d{3}\.\d+)$', '\1\2')
-               ELSE v END) AS f
+               ELSE v END) AS f, fields[19] AS trailer
     FROM typed_lines
-    WHERE sequence_number IS NOT NULL AND flaw IS NOT NULL AND len(fields) >= 18)
+    WHERE sequence_number IS NOT NULL AND flaw IS NOT NULL
+      AND (len(fields) = 18 OR len(fields) = 19 AND regexp_full_match(fields[19], 'v\d+')))
 SELECT sequence_number,
        array_to_string(list_transform(f, lambda v: coalesce(
-           if(regexp_matches(v, '[,"]'), '"' || replace(v, '"', '""') || '"', v), '')), ',') AS payload
+           if(regexp_matches(v, '[,"]'), '"' || replace(v, '"', '""') || '"', v), '')), ',') AS payload,
+       trailer
 FROM respelled
 WHERE list_bool_and(list_transform(f, lambda v, i: CASE
     WHEN v IS NULL THEN true

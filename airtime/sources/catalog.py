@@ -1,8 +1,10 @@
 """Databases, tables and views in Spark's catalog."""
 
 import hashlib
+import json
 import re
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,8 +82,26 @@ def create_table(
     spark.sql(" ".join(clauses))
 
 
-def point_partitions(spark: SparkSession, name: str, locations: Mapping[str, str]) -> None:
-    """Give an external table exactly these partitions (``column=value``), at these folders."""
+def describe(spark: SparkSession, name: str) -> dict:
+    """What the catalog knows of a table: its ``type``, ``provider``, ``location`` and more."""
+    return json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").first()[0])
+
+
+def is_located_at(spark: SparkSession, name: str, location: str) -> bool:
+    """Whether the table ``name`` reads the folder ``location``."""
+    stated = describe(spark, name).get("location")
+    spellings = (stated, unquote(stated)) if stated else ()
+    wanted = filesystem.absolute(spark, location)
+    return any(filesystem.absolute(spark, spelling) == wanted for spelling in spellings)
+
+
+def point_partitions(
+    spark: SparkSession, name: str, locations: Mapping[str, str], unmoved: Collection[str] = ()
+) -> None:
+    """Give an external table exactly these partitions (``column=value``), at these folders.
+
+    Those in ``unmoved`` are known to be at the right folder already, if the table has them.
+    """
     if spark.catalog.getTable(name).tableType != "EXTERNAL":
         raise ValueError(f"{name} is not external; dropping a partition would delete its files.")
 
@@ -97,7 +117,7 @@ def point_partitions(spark: SparkSession, name: str, locations: Mapping[str, str
     ]
     if added:
         spark.sql(f"ALTER TABLE {name} ADD {' '.join(added)}")
-    for moved in present & locations.keys():
+    for moved in (present & locations.keys()).difference(unmoved):
         spark.sql(f"ALTER TABLE {name} {spec(moved)} SET {_location(spark, locations[moved])}")
     for gone in present - locations.keys():
         spark.sql(f"ALTER TABLE {name} DROP {spec(gone)}")

@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 
 from airtime.sources import catalog, filesystem
 from airtime.sources.endpoints import Endpoint
+from airtime.workspace import unique_name
 
 # Doubled quotes, no trimming and plain timestamps, so that text survives a write and a read.
 CSV_DIALECT = {
@@ -34,7 +35,7 @@ def csv_endpoint(path: str, **options: str) -> Endpoint:
         "enforceSchema": "false",
         "recursiveFileLookup": "true",
         # Spark reads any field equal to this marker as null; its default would include "".
-        "nullValue": "\uffff",
+        "nullValue": unique_name("null"),
     }
     return Endpoint("csv", {"path": path, **_WITH_HEADER, **reading, **options})
 
@@ -55,12 +56,20 @@ def write_csv(
 def register_raw_table(
     spark: SparkSession, name: str, path: str, schema: StructType | None = None, header: bool = True
 ) -> None:
-    """Make a folder of CSV files, subfolders included, queryable by name without copying it."""
+    """Make a folder of CSV files, subfolders included, queryable by name without copying it.
+
+    A name that stands for other CSV files is pointed at these; any other table's name is refused.
+    """
     if schema is None and not header:
         raise ValueError("Files without a header need a schema.")
     if not filesystem.exists(spark, path):
         raise FileNotFoundError(f"There is no folder {path}.")
     options = {**(_WITH_HEADER if header else CSV_DIALECT), "recursiveFileLookup": "true"}
     schema = schema or read_csv(spark, path).schema
+    if spark.catalog.tableExists(name):
+        known = catalog.describe(spark, name)
+        if (known.get("type"), known.get("provider", "").lower()) != ("EXTERNAL", "csv"):
+            raise ValueError(f"{name} is taken by something other than a folder of CSV files.")
+        spark.sql(f"DROP TABLE {name}")  # An external table's files stay where they are.
     catalog.create_table(spark, name, schema, path, using="csv", options=options)
     spark.catalog.refreshTable(name)

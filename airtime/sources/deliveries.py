@@ -25,8 +25,8 @@ from airtime.sources.uploads import (
 class DeliveryFolder:
     """CSV files whose header names channel_id, channel_name, date and ad_revenue, among others.
 
-    Files are ordered by the time they were written. A line that does not fit its header has no
-    values, and so is rejected with its raw ``line``.
+    Subfolders are read too. Files are ordered by the time they were written, then by path. A line
+    that does not fit its header has no values, and so is rejected with its raw ``line``.
     """
 
     path: str
@@ -51,6 +51,7 @@ def _by_header(lines: DataFrame) -> DataFrame:
         F.xxhash64("file_id", "landed_at").alias("delivery_id"),
         F.col("position").alias("line_no"),
         "landed_at",
+        "file_path",
         *(field_named(fields, F.col("header"), name).alias(name) for name in REVENUE.names),
         "line",
     )

@@ -1,7 +1,7 @@
 """The few file operations that jobs need beyond DataFrame reads and writes.
 
 They go through Hadoop's file system API, so any path that Spark can write to works. Nothing here
-deletes or overwrites. Like Structured Streaming's checkpoints, they rely on an atomic rename.
+deletes or overwrites. A single file must appear whole when it is renamed; a folder need not.
 """
 
 import uuid
@@ -65,15 +65,20 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def create_file(spark: SparkSession, path: str, content: bytes) -> None:
-    """Create a small file that readers see either whole or not at all."""
-    draft = f"{path.rpartition('/')[0]}/_draft_{uuid.uuid4().hex}"
-    system, location = resolve(spark, draft)
+def write_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file in a place where nobody is looking yet."""
+    system, location = resolve(spark, path)
     stream = system.create(location, False)
     try:
         stream.write(content)
     finally:
         stream.close()
+
+
+def create_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file that readers see either whole or not at all."""
+    draft = f"{path.rpartition('/')[0]}/_draft_{uuid.uuid4().hex}"
+    write_file(spark, draft, content)
     publish(spark, draft, path)
 
 

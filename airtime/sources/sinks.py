@@ -18,10 +18,16 @@ log = logging.getLogger(__name__)
 
 Sink = Callable[[DataFrame, Step], None]
 
+_FILE_LIST = "_FILES"
+
 
 @dataclass(frozen=True)
 class FolderSink:
-    """One subfolder per batch, which appears only once it is complete."""
+    """One subfolder per batch, written under a hidden name and then renamed.
+
+    An object store renames file by file, so each batch carries a list of its files. A replay that
+    finds some of them missing hides the remains and writes the batch again.
+    """
 
     path: str
     format: str = "parquet"
@@ -42,14 +48,28 @@ class FolderSink:
         return self
 
     def __call__(self, rows: DataFrame, step: Step) -> None:
-        spark = rows.sparkSession
-        folder = f"{self.path}/{step.writer}-{step.number:010d}"
-        if filesystem.exists(spark, folder):
-            return
+        batch = f"{step.writer}-{step.number:010d}"
+        if not self._is_complete(rows.sparkSession, f"{self.path}/{batch}"):
+            self.put(rows, batch)
+
+    def put(self, rows: DataFrame, batch: str) -> None:
+        """Store ``rows`` as the subfolder ``batch``. What it held is kept under a hidden name."""
+        spark, folder = rows.sparkSession, f"{self.path}/{batch}"
         draft = f"{self.path}/{unique_name('_draft')}"
         rows.write.options(**self.options).save(draft, self.format)
+        files = "\n".join(filesystem.list_names(spark, draft))
+        filesystem.write_file(spark, f"{draft}/{_FILE_LIST}", files.encode())
+        if filesystem.exists(spark, folder):
+            filesystem.publish(spark, folder, f"{self.path}/{unique_name(f'_replaced_{batch}')}")
         filesystem.publish(spark, draft, folder)
 
+    @staticmethod
+    def _is_complete(spark: SparkSession, folder: str) -> bool:
+        if not filesystem.exists(spark, f"{folder}/{_FILE_LIST}"):
+            return False
+        listed = filesystem.read_text(spark, f"{folder}/{_FILE_LIST}").splitlines()
+        return listed == filesystem.list_names(spark, folder)
+
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
         """The rows of all complete batches."""
         return spark.read.load(
@@ -69,8 +89,21 @@ class TableSink:
     def create(
         cls, spark: SparkSession, name: str, schema: StructType, location: str
     ) -> "TableSink":
-        """Open the table, creating it if absent."""
+        """Open the table, creating it if absent. One that would not show the batches is refused."""
         catalog.create_table(spark, name, schema, location, options={"recursiveFileLookup": "true"})
+        known = catalog.describe(spark, name)
+        options = {key.lower(): value for key, value in known.get("storage_properties", {}).items()}
+        shows_batches = (
+            known.get("provider", "").lower() == "parquet"
+            and options.get("recursivefilelookup", "").lower() == "true"
+            and catalog.is_located_at(spark, name, location)
+            and not catalog.added_columns(spark.table(name).schema, schema)
+        )
+        if not shows_batches:
+            raise ValueError(
+                f"{name} exists, but is not a Parquet table of these columns that reads the "
+                f"subfolders of {location}."
+            )
         return cls(spark, name, location)
 
     def __call__(self, rows: DataFrame, step: Step) -> None:

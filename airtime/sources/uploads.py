@@ -5,6 +5,8 @@ The readers return one row per non-empty line: ``file_id``, ``folder``, ``landed
 own ``fields`` (each null if broken), and ``has_good_header``.
 """
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -13,6 +15,7 @@ from airtime.functions.clock import from_micros
 from airtime.functions.csv_text import csv_fields, decode_utf8, is_good_header
 from airtime.operators.rows import evaluate_once
 from airtime.operators.skew import lookup_join
+from airtime.sources import filesystem
 from airtime.sources.dataset import raw_table
 from airtime.sources.endpoints import Endpoint
 from airtime.workspace import materialize
@@ -40,18 +43,26 @@ def landed_lines(spark: SparkSession, data_dir: str, folder: str | None = None)
 
 
 def read_upload_lines(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
-    """The lines of the files in ``<root>/<folder>/``. A large file is split over many tasks."""
-    return read_lines(spark, f"{root}/{folder or '*'}")
+    """The lines of all files under ``root``, or under one of its folders, at any depth.
+
+    A file's ``folder`` is the first one on its way down from ``root``, or else ``root`` itself. A
+    large file is split over many tasks.
+    """
+    depth = len(re.split("/+", filesystem.absolute(spark, root).rstrip("/")))
+    parts = F.split("file_path", "/+")
+    encoded = parts[F.least(F.lit(depth), F.size(parts) - 2)]
+    name = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+    return read_lines(spark, f"{root}/{folder}" if folder else root).withColumn("folder", name)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of the files at ``path``, stored once: another scan might number them otherwise."""
+    """The lines under ``path`` with their ``file_path``, stored so that they keep their numbers."""
     return as_lines(materialize(numbered(with_origin(text_files(path).read(spark, TEXT)))))
 
 
 def text_files(path: str) -> Endpoint:
     """Files as rows of text. Only a line feed ends a line; a lone carriage return spoils it."""
-    return Endpoint("text", {"path": path, "lineSep": "\n"})
+    return Endpoint("text", {"path": path, "lineSep": "\n", "recursiveFileLookup": "true"})
 
 
 def with_origin(text: DataFrame) -> DataFrame:
@@ -61,7 +72,7 @@ def with_origin(text: DataFrame) -> DataFrame:
     line = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
     return text.select(
         F.xxhash64(path).alias("file_id"),
-        F.element_at(F.split(path, "/"), -2).alias("folder"),
+        path.alias("file_path"),
         from_micros(F.unix_micros(written)).alias("landed_at"),
         F.col("_metadata.file_block_start").alias("block_start"),
         line.alias("line"),

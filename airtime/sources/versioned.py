@@ -96,10 +96,16 @@ class VersionedTable:
 
     def dates(self) -> Dates:
         """The dates that a partitioned table has rows for, found without reading any."""
-        values = (name.partition("=")[2] for name in self._load().commits)
-        return [
-            None if day == catalog.NULL_PARTITION else date.fromisoformat(day) for day in values
-        ]
+        return list(self.appends())
+
+    def appends(self) -> dict[date | None, int]:
+        """How many folders hold each date. An unpartitioned table has the one date None."""
+
+        def day(partition: str) -> date | None:
+            value = partition.partition("=")[2]
+            return None if value in ("", catalog.NULL_PARTITION) else date.fromisoformat(value)
+
+        return {day(partition): len(ids) for partition, ids in self._load().commits.items()}
 
     def dates_of(self, rows: DataFrame) -> Dates | None:
         """The partitions that ``rows`` fall in, or None if the table has no partitions."""
@@ -138,39 +144,25 @@ class VersionedTable:
         steps = state.last_steps | ({step.writer: step.number} if step else {})
         self._publish(replace(state, number=state.number + 1, commits=commits, last_steps=steps))
 
-    def compact(self, max_folders: int = 64) -> None:
-        """Gather into one folder each date that appends have spread beyond ``max_folders``."""
-        state = self._load()
-        scattered = {name: ids for name, ids in state.commits.items() if len(ids) > max_folders}
-        if scattered:
-            rows = self._scan(state, scattered)
-            self.replace(rows, self.dates_of(rows))
-
-    def unused_folders(self, keep_versions: int = 1) -> list[str]:
-        """The folders that only versions older than the last ``keep_versions`` read.
+    def register(self, name: str, registered: int = 0) -> None:
+        """Make the current version of a partitioned table queryable under a catalog name.
 
-        They can be removed, also while a job is writing, once nobody needs those versions.
+        If the name is known to show the version ``registered``, only later changes are passed on.
         """
-        current = self.version
-        first_kept = current + 1 - max(keep_versions, 1)
-        unused: set[str] = set()
-        for number in range(current + 1):
-            folders = set(self._folders(self._load(number).commits))
-            unused = unused | folders if number < first_kept else unused - folders
-        return sorted(unused)
-
-    def register(self, name: str) -> None:
-        """Make the current version of a partitioned table queryable under a catalog name."""
         state = self._load()
         if not state.partition_by or any(len(ids) > 1 for ids in state.commits.values()):
             raise ValueError("Only a partitioned table with one folder per date can be registered.")
         schema, column = StructType.fromJson(state.schema), state.partition_by
         catalog.create_table(self.spark, name, schema, f"{self.path}/catalog", column)
+        if not catalog.is_located_at(self.spark, name, f"{self.path}/catalog"):
+            raise ValueError(f"{name} already names another table.")
         locations = {
             partition: self._folder(commit, partition)
             for partition, (commit,) in state.commits.items()
         }
-        catalog.point_partitions(self.spark, name, locations)
+        shown = self._load(registered).commits
+        unmoved = [part for part, ids in state.commits.items() if shown.get(part) == ids]
+        catalog.point_partitions(self.spark, name, locations, unmoved)
 
     def _write(self, state: _Version, rows: DataFrame) -> dict[str, list[str]]:
         commit = unique_name("c")

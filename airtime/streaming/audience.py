@@ -1,7 +1,7 @@
 """Live audience figures.
 
 Views count in their own hour however late they come, so no job here has a watermark. Each batch
-rewrites only the dates that it touches.
+writes only the figures that it changes.
 """
 
 from datetime import timedelta
@@ -12,12 +12,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from airtime.entities.views import having, sound_views, sums, view_count
 from airtime.functions.clock import HOUR, MINUTE, period_start
+from airtime.operators.changes import LiveTable, added_rows, read_table
 from airtime.operators.keyed import top_per_key
-from airtime.operators.upsert import accumulate, upsert
+from airtime.operators.upsert import upsert
 from airtime.plans.marts import AudienceMart
 from airtime.sources.dataset import raw_stream
 from airtime.sources.versioned import Step, VersionedTable
 from airtime.streaming.runner import StreamSettings, run_to_end, start_batches
+from airtime.workspace import cached
+
+_WINDOW_COUNTS = "window_start timestamp_ntz, channel_id string, views bigint, date date"
+_LEADERBOARD = (
+    "window_start timestamp_ntz, position int, channel_id string, views bigint, date date"
+)
 
 
 def start_region_windows(
@@ -40,40 +47,38 @@ def start_trending_channels(
 ) -> StreamingQuery:
     """Keep in ``<output>/leaderboard`` the most started channels of each sliding hour.
 
-    Views are counted per quarter hour in a table, so the executors hold no state that grows with
-    time. The windows that overlap a batch's dates are then ranked again from those counts.
+    Views are counted per window and channel in a table, so the executors hold no state that grows
+    with time. Counts only rise, so a window's new leaders are among its old ones and the batch's.
     """
-    spark = views.sparkSession
-    starts = having(views, "channel_id", "timestamp").select(
-        F.to_date("timestamp").alias("date"),
-        period_start("timestamp", 15 * MINUTE).alias("quarter"),
-        "channel_id",
-        F.lit(1).cast("bigint").alias("views"),
-    )
-    quarters = VersionedTable.create(spark, f"{output}/quarters", starts.schema, "date")
-    schema = _leaders(quarters.read([]), count).schema
-    board = VersionedTable.create(spark, f"{output}/leaderboard", schema, "date")
+    spark, keys = views.sparkSession, ["date", "window_start", "channel_id"]
+    counts = LiveTable.create(spark, f"{output}/counts", _WINDOW_COUNTS, "date")
+    board = LiveTable.create(spark, f"{output}/leaderboard", _LEADERBOARD, "date")
 
     def update(batch: DataFrame, step: Step) -> None:
-        touched = accumulate(quarters, batch, ["date", "quarter", "channel_id"], step)
-        if touched is None:
-            board.replace(_leaders(quarters.read(), count), step=step)
-            return
-        # A window may begin on the day before a view's, and reach into the day after its own.
-        dates = {day - timedelta(days) for day in touched for days in (0, 1)}
-        counts = quarters.read({day + timedelta(days) for day in dates for days in (0, 1)})
-        board.replace(_leaders(counts, count).where(F.col("date").isin(dates)), dates, step)
-
+        # The counts change last, so a replayed batch finds the same input as the first attempt.
+        def rank(changes: DataFrame) -> None:
+            risen = added_rows(changes)
+            leaders = board.matching(risen.select("date", "window_start"))
+            contenders = leaders.drop("position").unionByName(risen).groupBy(*keys)
+            best = contenders.agg(F.max("views").alias("views"))
+            ranked = top_per_key(best, ["window_start"], [F.desc("views"), "channel_id"], count)
+            board.exchange(leaders, ranked, step)
+
+        with cached(_window_counts(batch)) as added:
+            old = counts.matching(added.select(*keys))
+            new = old.unionByName(added).groupBy(*keys).agg(*sums("views"))
+            counts.exchange(old, new, step, before_commit=rank)
+
+    starts = having(views, "channel_id", "timestamp").select("channel_id", "timestamp")
     return start_batches(starts, update, settings)
 
 
-def _leaders(quarters: DataFrame, count: int) -> DataFrame:
+def _window_counts(starts: DataFrame) -> DataFrame:
+    quarter = period_start("timestamp", 15 * MINUTE).alias("quarter")
     window_start = F.window("quarter", "60 minutes", "15 minutes")["start"].alias("window_start")
+    quarters = starts.groupBy(quarter, "channel_id").agg(view_count())
     windows = quarters.groupBy(window_start, "channel_id").agg(*sums("views"))
-    ranked = top_per_key(windows, ["window_start"], [F.desc("views"), "channel_id"], count)
-    return ranked.select(
-        "window_start", "position", "channel_id", "views", F.to_date("window_start").alias("date")
-    )
+    return windows.withColumn("date", F.to_date("window_start"))
 
 
 def start_buffering_alerts(
@@ -104,7 +109,7 @@ def run_stream_region_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     output = run_to_end(
         spark, start_region_windows, raw_stream(spark, data_dir, "viewership_records")
     )
-    return VersionedTable(spark, f"{output}/totals").read().drop("date")
+    return read_table(spark, f"{output}/totals").drop("date")
 
 
 def run_stream_trending_channels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,7 +117,7 @@ def run_stream_trending_channels(spark: SparkSession, data_dir: str) -> DataFram
     output = run_to_end(
         spark, start_trending_channels, raw_stream(spark, data_dir, "viewership_logs")
     )
-    return VersionedTable(spark, f"{output}/leaderboard").read().drop("date")
+    return read_table(spark, f"{output}/leaderboard").drop("date")
 
 
 def run_stream_buffering_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,4 +125,4 @@ def run_stream_buffering_alerts(spark: SparkSession, data_dir: str) -> DataFrame
     output = run_to_end(
         spark, start_buffering_alerts, raw_stream(spark, data_dir, "viewership_logs")
     )
-    return VersionedTable(spark, f"{output}/alerts").read().drop("date")
+    return read_table(spark, f"{output}/alerts").drop("date")

@@ -29,7 +29,7 @@ QUARANTINE = StructType(
 def start_ingest(
     spark: SparkSession,
     source: Endpoint,
-    warehouse: Sink,
+    warehouse: Sink | None,
     archive: str,
     quarantine: str,
     settings: StreamSettings,
@@ -41,14 +41,16 @@ def start_ingest(
     Every record gives a row in both, with nulls for what cannot be read; the raw bytes of unsound
     records also go to the quarantine folder. All three are tried even if one fails. The stream
     then stops, unless that sink is named in ``optional``, and a restart completes the batch.
+    Without a ``warehouse``, records are only archived.
     """
     to_archive = FolderSink.csv(archive).create(spark)
     to_quarantine = FolderSink(quarantine).create(spark)
     sinks: dict[str, Sink] = {
-        "warehouse": lambda batch, step: warehouse(batch.select(*WAREHOUSE.names), step),
         "archive": lambda batch, step: to_archive(batch.select(*VIEW.names), step),
         "quarantine": lambda batch, step: to_quarantine(_unsound(batch), step),
     }
+    if warehouse:
+        sinks["warehouse"] = lambda batch, step: warehouse(batch.select(*WAREHOUSE.names), step)
     records = read_record_stream(spark, source, settings.checkpoint, starting_position)
     to_all_sinks = partial(fan_out, sinks=sinks, optional=optional)
     return start_batches(parse_viewership(records), to_all_sinks, settings)

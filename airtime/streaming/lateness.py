@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from airtime.entities.views import having, sound_views
 from airtime.functions.clock import HOUR, SECOND, period_start, to_micros
+from airtime.operators.changes import gather
 from airtime.operators.skew import lookup_join
 from airtime.sources.dataset import raw_stream
 from airtime.sources.versioned import Step, VersionedTable
@@ -60,8 +61,8 @@ def start_late_records(
         advanced = _advance(progress.read(), batch).where(F.col("date") >= since)
         open_dates = [day for day in progress.dates() if day >= since]
         progress.replace(advanced, open_dates, step, before_commit=route)
-        late.compact()
-        on_time.compact()
+        gather(late)
+        gather(on_time)
 
     return start_batches(views, handle, settings)
 

@@ -26,18 +26,28 @@ _SEGMENT_REVENUE = (
 
 
 def start_revenue_merge(
-    spark: SparkSession, source: DeliverySource, target: str, rejects: str, settings: StreamSettings
+    spark: SparkSession,
+    source: DeliverySource,
+    target: str,
+    rejects: str,
+    settings: StreamSettings,
+    name: str | None = None,
 ) -> StreamingQuery:
     """Merge each revenue file into the table at ``target`` when it lands.
 
-    The table remembers which line set each figure, so files may be read in any order.
+    The table remembers which line set each figure, so files may be read in any order. A catalog
+    ``name`` follows the table from batch to batch.
     """
     table = revenue_table(spark, target)
+    if name:
+        table.register(name)
 
     def merge(batch: DataFrame, step: Step) -> None:
-        lines = source.lines(batch)
+        lines, before = source.lines(batch), table.version
         FolderSink(rejects)(unusable_lines(lines), step)
         merge_deliveries(table, lines, step)
+        if name:
+            table.register(name, registered=before)
 
     return start_batches(source.read_stream(spark), merge, settings)
 

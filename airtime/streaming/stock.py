@@ -1,10 +1,10 @@
 """Stock levels and throttled alerts: the jobs that count each queued message only once.
 
 Both store the messages they have seen, by the date they were sent on. A redelivery keeps its time,
-so a batch is checked against its own dates only.
+so a batch is checked against its own dates only. Only its own products are worked out and written.
 """
 
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,14 +12,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from airtime.entities.inventory import complete_messages, store_contacts
 from airtime.functions.clock import floor_to, to_micros
+from airtime.operators.changes import LiveTable, gather, read_table, with_keys_of
 from airtime.operators.skew import lookup_join
 from airtime.operators.throttle import throttle
-from airtime.operators.upsert import merge
 from airtime.sources.dataset import raw_endpoint, raw_stream
 from airtime.sources.endpoints import Endpoint
 from airtime.sources.versioned import Hook, Step, VersionedTable
 from airtime.streaming.runner import StreamSettings, run_to_end, start_batches
-from airtime.workspace import cached
+from airtime.workspace import Scratch
 
 _PRODUCT = ["store_id", "sku_id"]
 _LEVELS = (
@@ -38,9 +38,9 @@ def _dated(messages: DataFrame) -> DataFrame:
 
 def _remember(seen: VersionedTable, batch: DataFrame, step: Step, on_new: Hook = None) -> None:
     """Store the messages not seen before, after giving them to ``on_new``."""
-    stored = seen.read(seen.dates_of(batch)).select("message_id")
+    stored = with_keys_of(seen.read(seen.dates_of(batch)), batch.select("message_id"))
     seen.append(batch.distinct().join(stored, "message_id", "left_anti"), step, on_new)
-    seen.compact()
+    gather(seen)
 
 
 def start_stock_levels(
@@ -49,11 +49,15 @@ def start_stock_levels(
     """Keep the latest and lowest reported quantity of every product in ``<output>/levels``."""
     spark, dated = messages.sparkSession, _dated(messages)
     seen = VersionedTable.create(spark, f"{output}/messages", dated.schema, "date")
-    levels = VersionedTable.create(spark, f"{output}/levels", _LEVELS)
+    levels = LiveTable.create(spark, f"{output}/levels", _LEVELS)
 
     def record(batch: DataFrame, step: Step) -> None:
         # Messages count as seen only once the levels have them, so a replay finds them new again.
-        _remember(seen, batch, step, lambda new: merge(levels, _as_levels(new), _combine, step))
+        def update_levels(new: DataFrame) -> None:
+            old = levels.matching(new.select(*_PRODUCT))
+            levels.exchange(old, _combine(old, _as_levels(new).select(*old.columns)), step)
+
+        _remember(seen, batch, step, update_levels)
 
     return start_batches(dated, record, settings)
 
@@ -91,12 +95,12 @@ def start_throttled_alerts(
 ) -> StreamingQuery:
     """Keep in ``<output>/alerts`` at most one alert per product and ``wait``, counting the rest.
 
-    A late message can shift every later alert of its product. So each batch works the alerts out
-    again from the first date it can affect, honouring the waits that run into that date.
+    A late message can shift every later alert of its product. So each batch works its products'
+    alerts out again from the first date it can affect, honouring the waits that run into that date.
     """
     spark, dated = messages.sparkSession, _dated(messages).drop("sku_name")
     seen = VersionedTable.create(spark, f"{output}/messages", dated.schema, "date")
-    alerts = VersionedTable.create(spark, f"{output}/alerts", _ALERTS, "date")
+    alerts = LiveTable.create(spark, f"{output}/alerts", _ALERTS, "date")
 
     def rework(batch: DataFrame, step: Step) -> None:
         known_stores = store_contacts(stores.read(spark)).select("store_id")
@@ -104,9 +108,14 @@ def start_throttled_alerts(
 
         since = (batch.agg(F.min("sent_at")).first()[0] - wait).date()
         open_dates = [day for day in seen.dates() if day >= since]
-        with cached(_instants(seen.read(open_dates))) as instants:
-            due = _past_running_waits(instants, alerts, since, wait)
-            alerts.replace(_alerts(due, wait // timedelta(microseconds=1)), open_dates, step)
+        products = batch.select(*_PRODUCT)
+        instants = _instants(with_keys_of(seen.read(open_dates), products))
+        days_before = [since - timedelta(1 + days) for days in range(wait.days + 1)]
+        recent = alerts.read(days_before, products)
+        with Scratch(spark, "throttle") as scratch:
+            due = scratch.store(_past_running_waits(instants, recent, wait))
+            new = _alerts(due, wait // timedelta(microseconds=1), scratch)
+            alerts.exchange(alerts.read(open_dates, products), new, step)
 
     return start_batches(dated, rework, settings)
 
@@ -118,22 +127,19 @@ def _instants(messages: DataFrame) -> DataFrame:
     return per_instant.agg(first, F.count("*").alias("messages"))
 
 
-def _past_running_waits(
-    instants: DataFrame, alerts: VersionedTable, since: date, wait: timedelta
-) -> DataFrame:
-    """Leave out what an alert before ``since`` holds back; that alert has counted it already."""
-    recent = alerts.read([since - timedelta(days + 1) for days in range(wait.days + 1)])
+def _past_running_waits(instants: DataFrame, recent: DataFrame, wait: timedelta) -> DataFrame:
+    """Leave out what one of the ``recent`` alerts holds back; it has counted that already."""
     waits = recent.groupBy(*_PRODUCT).agg((F.max("sent_at") + wait).alias("wait_ends"))
     is_free = F.isnull("wait_ends") | (F.col("first.sent_at") >= F.col("wait_ends"))
     return lookup_join(instants, waits, _PRODUCT).where(is_free)
 
 
-def _alerts(instants: DataFrame, wait: int) -> DataFrame:
+def _alerts(instants: DataFrame, wait: int, scratch: Scratch) -> DataFrame:
     """The messages that alert, ``wait`` microseconds apart, with the number each ``held_back``."""
     # A message is held back by an alert in its own period of one wait, or in the period before.
     period = floor_to(F.col("at"), wait)
     waits = (
-        throttle(instants.select(*_PRODUCT, "at"), _PRODUCT, wait)
+        throttle(instants.select(*_PRODUCT, "at"), _PRODUCT, wait, scratch)
         .withColumn("period", F.explode(F.array(period, period + wait)))
         .withColumnRenamed("at", "alert_at")
     )
@@ -151,7 +157,7 @@ def run_stream_stock_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stock levels after working off the queue."""
     messages = raw_stream(spark, data_dir, "inventory_messages")
     output = run_to_end(spark, start_stock_levels, messages)
-    return VersionedTable(spark, f"{output}/levels").read().drop("last_message_id")
+    return read_table(spark, f"{output}/levels").drop("last_message_id")
 
 
 def run_stream_throttle_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,4 +165,4 @@ def run_stream_throttle_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     messages = raw_stream(spark, data_dir, "inventory_messages")
     stores = raw_endpoint(data_dir, "store_manager")
     output = run_to_end(spark, start_throttled_alerts, messages, stores)
-    return VersionedTable(spark, f"{output}/alerts").read().drop("date")
+    return read_table(spark, f"{output}/alerts").drop("date")

@@ -2,7 +2,7 @@
 
 Spark's ``session_window`` needs a watermark, which would drop late views, and sorts a user's views
 in one task. Here the visits are kept in tables by the date they end on, and a batch restitches only
-the dates that hold a visit within its reach.
+the visits of its own users that lie within its reach.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,10 +11,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from airtime.entities.views import having, playing_spans, sums
 from airtime.functions.clock import MINUTE, from_micros
+from airtime.operators.changes import LiveTable, read_table
 from airtime.operators.intervals import stitch
 from airtime.sources.dataset import raw_stream
-from airtime.sources.versioned import Dates, Step, VersionedTable
+from airtime.sources.versioned import Step
 from airtime.streaming.runner import StreamSettings, run_to_end, start_batches
+from airtime.workspace import cached
 
 # One row per visit and channel watched in it, so that merged visits count their channels exactly.
 _PARTS = (
@@ -28,10 +30,8 @@ def start_viewer_visits(
 ) -> StreamingQuery:
     """Keep each user's visits in ``<output>/visits``. A pause of ``gap_minutes`` ends a visit."""
     spark, gap = views.sparkSession, gap_minutes * MINUTE
-    parts = VersionedTable.create(spark, f"{output}/parts", _PARTS, "date")
-    visits = VersionedTable.create(
-        spark, f"{output}/visits", _visits(parts.read([])).schema, "date"
-    )
+    parts = LiveTable.create(spark, f"{output}/parts", _PARTS, "date")
+    visits = LiveTable.create(spark, f"{output}/visits", _visits(parts.read([])).schema, "date")
     spans = playing_spans(having(views, "user_id")).select(
         "user_id",
         "channel_id",
@@ -42,27 +42,25 @@ def start_viewer_visits(
     )
 
     def restitch(batch: DataFrame, step: Step) -> None:
-        dates = _dates_in_reach(parts, batch, gap) if parts.version else []
-        pieces = parts.read(dates).drop("date").unionByName(batch)
-        merged = stitch(pieces, "user_id", gap, measures=["views", "watch_minutes"])
-
-        # The parts change last, so a replayed batch finds the same input as the first attempt.
-        def update_visits(written: DataFrame) -> None:
-            visits.replace(_visits(written), dates, step)
-
-        dated = merged.withColumn("date", _date_of("end"))
-        parts.replace(dated, dates, step, before_commit=update_visits)
+        with cached(_in_reach(parts, batch, gap)) as old:
+            pieces = old.drop("date").unionByName(batch)
+            merged = stitch(pieces, "user_id", gap, measures=["views", "watch_minutes"])
+            with cached(merged.withColumn("date", _date_of("end"))) as new:
+                # The parts change last, so a replayed batch finds the same input as before.
+                visits.exchange(_visits(old), _visits(new), step)
+                parts.exchange(old, new, step)
 
     return start_batches(spans, restitch, settings)
 
 
-def _dates_in_reach(parts: VersionedTable, spans: DataFrame, gap: int) -> Dates:
-    """The end dates of the stored visits that run on a day which a new view touches."""
-    reach = F.sequence(_date_of(F.col("start") - gap), _date_of(F.col("end") + gap))
-    days = parts.dates_of(spans.select(F.explode(reach).alias("date")))
-    ending_later = parts.read([day for day in parts.dates() if day >= min(days)])
-    is_touched = F.exists(F.lit(days), lambda day: day.between(_date_of("start"), F.col("date")))
-    return parts.dates_of(ending_later.where(is_touched))
+def _in_reach(parts: LiveTable, spans: DataFrame, gap: int) -> DataFrame:
+    """The stored visits that lie between, or within ``gap`` of, new views of their user."""
+    since = spans.agg(_date_of(F.min("start") - gap)).first()[0]
+    reach = spans.groupBy("user_id").agg(F.min("start").alias("first"), F.max("end").alias("last"))
+    dates = [day for day in parts.changes.dates() if day >= since]
+    near = (F.col("end") + gap > F.col("first")) & (F.col("start") - gap < F.col("last"))
+    stored = parts.read(dates, spans.select("user_id"))
+    return stored.join(reach, "user_id").where(near).select(*stored.columns)
 
 
 def _date_of(micros: Column | str) -> Column:
@@ -81,4 +79,4 @@ def _visits(parts: DataFrame) -> DataFrame:
 def run_stream_viewer_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """All visits after streaming the viewing log."""
     output = run_to_end(spark, start_viewer_visits, raw_stream(spark, data_dir, "viewership_logs"))
-    return VersionedTable(spark, f"{output}/visits").read().drop("date")
+    return read_table(spark, f"{output}/visits").drop("date")

@@ -1,11 +1,14 @@
 """The command line, from uploaded files to an answer. The file contents are made up."""
 
 import json
+from collections import Counter
 
 import pytest
 
 from airtime.cli import main
+from airtime.sources.sinks import FolderSink
 from airtime.sources.versioned import VersionedTable
+from airtime.streaming.ingest import WAREHOUSE
 from airtime.workspace import unique_name
 from tests.tables import GOOD_LINE, VIEW_HEADER, line
 
@@ -40,7 +43,7 @@ def test_logs_are_published_ingested_and_queried(spark, run, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/differences").first()[1:] == (3, 0, 0)
 
 
-def test_a_warehouse_by_date_is_repaired_from_the_archive(spark, run, tmp_path, capsys):
+def test_a_warehouse_by_date_is_repaired_from_the_archive(spark, run, tmp_path):
     upload(tmp_path, "viewership_logs", VIEW_HEADER, GOOD_LINE)
     run("publish @uploads @stream @rejects")
     run(f"ingest @stream @warehouse @archive @quarantine {ONCE} --by-date")
@@ -48,8 +51,20 @@ def test_a_warehouse_by_date_is_repaired_from_the_archive(spark, run, tmp_path,
     warehouse.append(warehouse.read())
     run("repair @archive @warehouse --output @report")
     assert warehouse.read().count() == 1
-    run("unused-folders @warehouse --keep-versions 1")
-    assert len(capsys.readouterr().out.splitlines()) == 2
+
+
+def test_records_are_only_archived_and_the_warehouse_is_filled_later(spark, run, tmp_path):
+    upload(tmp_path, "viewership_logs/2025-04", VIEW_HEADER, GOOD_LINE, line(duration_minutes="7m"))
+    run("publish @uploads @stream @rejects")
+    for _ in range(2):
+        run(f"ingest @stream none @archive @quarantine {ONCE}")
+        run("replay @quarantine @stream @replayed")
+    spark.sql("SELECT 99 AS duration_minutes").write.parquet(f"{tmp_path}/warehouse/stray")
+    for report, damaged_batches in (("first", 3), ("second", 0)):
+        run(f"repair @archive @warehouse --output @{report}")
+        assert spark.read.parquet(f"{tmp_path}/{report}").count() == damaged_batches
+    restored = FolderSink(f"{tmp_path}/warehouse").read(spark, WAREHOUSE).collect()
+    assert Counter(row.duration_minutes for row in restored) == Counter([42, None, 7])
 
 
 def test_raw_files_are_crawled_loaded_and_merged(spark, run, tmp_path):
@@ -68,10 +83,10 @@ def test_raw_files_are_crawled_loaded_and_merged(spark, run, tmp_path):
     assert spark.table(f"{lake}.demographics").first().user_id == "17"
 
     run("merge-revenue @uploads/ad_revenue @revenue @rejects")
-    run(f"watch-revenue @uploads/ad_revenue @revenue @stream_rejects {ONCE}")
-    assert [
-        row.ad_revenue for row in VersionedTable(spark, f"{tmp_path}/revenue").read().collect()
-    ] == [5]
+    run(f"watch-revenue @uploads/ad_revenue @revenue @stream_rejects {ONCE} --table {lake}.merged")
+    run("sql @ --stored merged @revenue --output @answer", "SELECT ad_revenue FROM {merged}")
+    assert spark.read.parquet(f"{tmp_path}/answer").collect() == [(5,)]
+    assert spark.sql(f"SELECT ad_revenue FROM {lake}.merged").collect() == [(5,)]
 
 
 def test_a_lookup_source_can_be_given_as_a_settings_file(run, small_dir, tmp_path):

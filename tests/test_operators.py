@@ -16,6 +16,7 @@ from airtime.operators.overlap import shared_viewers, similar_items
 from airtime.operators.regression import least_squares
 from airtime.operators.throttle import throttle
 from airtime.session import session_settings
+from airtime.workspace import Scratch
 from tests import brute_force
 from tests.comparison import assert_same_rows
 from tests.tables import frame
@@ -117,9 +118,9 @@ def test_a_long_span_holds_a_run_together_and_an_exact_gap_ends_it(spark, copies
     assert sorted(runs.collect()) == [("k", 0, 110, 4 * copies), ("k", 120, 121, copies)]
 
 
-@pytest.mark.parametrize("list_instants", [50, 1_000])
-def test_throttle_follows_the_chain_of_kept_instants(spark, draw, list_instants):
+def test_throttle_follows_the_chain_of_kept_instants(spark, draw):
     times = {
+        "endless": list(accumulate(draw.choice([1, 7, 20]) * MINUTE for _ in range(400))),
         "busy": list(accumulate(draw.choice([1, 5, 10, 30, 60, 200]) * MINUTE for _ in range(90))),
         "quiet": [0, 60 * MINUTE - 1, 60 * MINUTE],
     }
@@ -129,7 +130,8 @@ def test_throttle_follows_the_chain_of_kept_instants(spark, draw, list_instants)
             if at == instants[0] or at >= expected[-1][1] + 60 * MINUTE:
                 expected.append((key, at))
     table = frame(spark, [(key, at) for key in times for at in times[key]], "k string, at long")
-    assert sorted(throttle(table, ["k"], 60 * MINUTE, list_instants).collect()) == expected
+    with Scratch(spark, "test") as scratch:
+        assert sorted(throttle(table, ["k"], 60 * MINUTE, scratch).collect()) == sorted(expected)
 
 
 @pytest.fixture
@@ -146,16 +148,21 @@ def test_shared_viewers_are_exact_whatever_the_tile_size(spark, members, tile_it
     assert sorted(found.collect()) == [(a, b, n) for a, b, _, _, n in brute_force.overlaps(members)]
 
 
-@pytest.mark.parametrize("percent, shared, viewers", [(15, 3, 1), (30, 1, 5), (60, 1, 1)])
-def test_similar_items_misses_no_pair(spark, members, percent, shared, viewers):
+@pytest.mark.parametrize(
+    "percent, shared, viewers, bucket", [(15, 3, 1, 4), (30, 1, 5, 1_000), (60, 1, 1, 20)]
+)
+def test_similar_items_misses_no_pair(spark, members, percent, shared, viewers, bucket):
+    watched_by_all = [(item, viewer) for item in (98, 99) for viewer in range(-2, 85)]
+    members = [*members, *watched_by_all]
     expected = [
         (a, b, size_a, size_b, n)
         for a, b, size_a, size_b, n in brute_force.overlaps(members)
-        if n >= shared and min(size_a, size_b) >= viewers and 100
-        * n >= percent
-        * (size_a + size_b - n)
+        if n >= shared
+        and min(size_a, size_b) >= viewers
+        and 100 * n >= percent * (size_a + size_b - n)
     ]
-    found = similar_items(frame(spark, members, "item int, viewer int"), percent, shared, viewers)
+    table = frame(spark, members, "item int, viewer int")
+    found = similar_items(table, percent, shared, viewers, bucket)
     assert expected and sorted(found.collect()) == expected
 
 

@@ -4,6 +4,7 @@ import logging
 import os
 from collections import Counter
 from datetime import date, datetime
+from itertools import product
 
 import pytest
 from pyspark.errors import AnalysisException, PySparkException
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from airtime.entities.views import sound_views
 from airtime.plans import (
     archive,
+    cleaning,
     crawl,
     dimensions,
     lake_load,
@@ -87,6 +89,19 @@ def test_plain_revenue_files_merge_by_time_and_line_and_can_be_merged_again(spar
         assert reasons == ["bad_date", "missing_channel"]
 
 
+def test_revenue_files_of_one_moment_go_by_path_and_the_name_stays_current(spark, tmp_path):
+    name = f"{catalog.scratch_database(spark, str(tmp_path))}.revenue"
+    (tmp_path / "in" / "2025-04").mkdir(parents=True)
+    for versions, winner in (([2, 3], 3.0), ([1], 3.0), ([4], 4.0)):
+        for channel, version in product(range(12), versions):
+            file = tmp_path / "in" / "2025-04" / f"{channel}_v{version}.csv"
+            file.write_text(f"channel_id,date,ad_revenue\n{channel},2025-03-01,{version}")
+            os.utime(file, (10**9, 10**9))
+        source, target = DeliveryFolder(str(tmp_path / "in")), str(tmp_path / "t")
+        revenue_merge.merge_daily_revenue(spark, source, target, str(tmp_path / "r"), name)
+        assert spark.sql(f"SELECT ad_revenue FROM {name}").collect() == [(winner,)] * 12
+
+
 def test_a_catalog_merge_needs_a_format_with_row_level_changes(spark, small_dir, tmp_path):
     name = f"{catalog.scratch_database(spark, str(tmp_path))}.revenue"
     deliveries = raw_table(spark, small_dir, "revenue_deliveries")
@@ -122,6 +137,28 @@ def test_crawled_tables_are_typed_matched_by_name_and_replaced_by_the_next_crawl
         assert rows == [(1, date(2025, 3, 1), None), (2, None, True)]
 
 
+def test_a_crawl_stores_only_new_files_and_a_column_is_read_alone(spark, tmp_path, capsys):
+    database, contents = unique_name("raw"), ["id,note\n1,a\n", "id\nx7\n"]
+    files = []
+    for landed in (contents[:1], contents[:1], contents):
+        crawl.crawl_raw_catalog(lines_of(spark, *landed), database, str(tmp_path))
+        files.append(set(tmp_path.rglob("*.parquet")))
+    assert files[0] == files[1] < files[2]
+    assert spark.read.parquet(f"{tmp_path}/crawled/rows/*/*").count() == 2
+    ids = spark.table(f"{database}.uploads").select("id")
+    assert sorted(ids.collect()) == [("1",), ("x7",)]
+    ids.explain("formatted")
+    assert "ReadSchema: struct<id:string>" in capsys.readouterr().out
+
+
+def test_cleaning_removes_only_resent_rows_and_keeps_unknown_categories(spark):
+    genres = ["Documentary", "Drama ", "Drama ", " news", "News", ""]
+    cleaned = cleaning.clean_views(frame(spark, [view(genre=genre) for genre in genres], VIEW))
+    assert Counter(row.genre for row in cleaned.collect()) == Counter(
+        ["Documentary", "Drama", "News", "News", None]
+    )
+
+
 def test_a_backfill_accounts_for_every_line_and_skips_loaded_files(spark, tmp_path):
     first = "\n".join([VIEW_HEADER, GOOD_LINE, GOOD_LINE, line(is_live="maybe")])
     for contents in ([first], [first, f"{VIEW_HEADER}\n{GOOD_LINE}"]):
@@ -148,10 +185,13 @@ def test_only_records_whose_meaning_is_clear_are_replayed(spark, tmp_path):
         line(timestamp="14/04/2025 20:15", duration_minutes="42m", ad_revenue="₹150.5") + ",v2"
     )
     texts = [mendable, line(duration_minutes="abc"), VIEW_HEADER, "too,few"]
+    texts += [line(completion_percentage="85,5"), f"{GOOD_LINE},{GOOD_LINE}"]
     records = [(number, None, "SID1", text.encode()) for number, text in enumerate(texts)]
     stream = Endpoint.parquet(str(tmp_path / "records"))
-    replay.replay_quarantine(frame(spark, records, RECORD), stream)
-    assert [row.data for row in stream.read(spark).collect()] == [GOOD_LINE.encode()]
+    for _ in range(2):
+        ledger = replay.replay_quarantine(frame(spark, records, RECORD), stream, f"{tmp_path}/done")
+        assert ledger.select("sequence_number", "trailer").collect() == [(0, "v2")]
+        assert [row.data for row in stream.read(spark).collect()] == [GOOD_LINE.encode()]
 
 
 def test_widening_keeps_the_stored_files(spark, tmp_path):

@@ -10,7 +10,7 @@ from airtime.entities.inventory import complete_messages
 from airtime.entities.views import having, sound_views
 from airtime.functions.clock import MINUTE
 from airtime.operators.ordered import time_slices, with_previous, with_running_totals
-from airtime.operators.skew import lookup_join
+from airtime.operators.skew import lookup_join, split_join
 from airtime.reports import viewing
 from airtime.session import session_settings
 from airtime.sources.dataset import raw_table
@@ -68,10 +68,21 @@ def test_only_a_small_lookup_is_broadcast_and_a_large_one_spreads_hot_keys(spark
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
         assert "BroadcastHashJoin" in plan_of(lookup_join(skewed, lookup, "key"))
     salted = lookup_join(skewed, lookup, "key")
-    assert "Broadcast" not in plan_of(salted)
+    plan = plan_of(salted)
+    broadcasts = re.findall(r"\) BroadcastExchange\nInput \[\d+\]: \[(\w+)", plan)
+    assert "SortMergeJoin" in plan and set(broadcasts) == {"_digest"}
     assert largest_share(salted) < 0.12 < 0.33 < largest_share(skewed.join(lookup, "key", "left"))
 
 
+def test_each_heavy_key_is_cut_by_its_own_size(spark, skewed):
+    key = F.when(F.col("id") < 15_000, -1).when(F.col("id") < 16_400, -2).otherwise(F.col("id"))
+    rows = spark.range(30_000).withColumn("key", key)
+    joined = split_join(rows, rows.groupBy("key").count(), "key")
+    tasks = joined.withColumn("task", F.spark_partition_id()).collect()
+    used = Counter(key for key, _ in {(row.key, row.task) for row in tasks})
+    assert len(tasks) == 30_000 and used[-1] > 12 and 2 <= used[-2] <= 3
+
+
 def test_a_hot_key_is_ordered_in_many_tasks(skewed):
     rows = having(skewed, "key")
     slice_of = time_slices(rows, "key", "at")

@@ -12,16 +12,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from airtime import workspace
+from airtime.operators.changes import LiveTable, gather
 from airtime.operators.upsert import upsert
 from airtime.reports.stores import lookup_store_contacts
 from airtime.schemas import RAW_TABLES, RECORD
 from airtime.session import session_settings
-from airtime.sources import catalog
+from airtime.sources import catalog, filesystem
 from airtime.sources.csv_files import read_csv, register_raw_table, write_csv
 from airtime.sources.deliveries import DeliveryFolder
 from airtime.sources.endpoints import Endpoint
 from airtime.sources.records import as_records, publish_records
-from airtime.sources.sinks import DatabaseSink, FolderSink, SinkFailure, fan_out
+from airtime.sources.sinks import DatabaseSink, FolderSink, SinkFailure, TableSink, fan_out
 from airtime.sources.uploads import read_upload_lines, upload_lines
 from airtime.sources.versioned import Step, VersionedTable
 from tests.tables import BOM, frame
@@ -111,17 +112,20 @@ def test_each_step_is_applied_once(table):
 def test_compaction_gathers_only_scattered_dates(table):
     monday_files = table.read([MONDAY]).inputFiles()
     table.append(table.read([TUESDAY]))
-    table.compact(max_folders=1)
+    gather(table, most_appends=1)
     assert table.read().count() == 4 and len(table.read([TUESDAY]).inputFiles()) == 1
     assert table.read([MONDAY]).inputFiles() == monday_files
 
 
-def test_only_replaced_folders_are_listed_as_unused(table):
-    (monday_file,) = table.read([MONDAY]).inputFiles()
-    table.replace(table.read([MONDAY]), [MONDAY])
-    assert table.unused_folders(keep_versions=2) == []
-    (folder,) = table.unused_folders(keep_versions=1)
-    assert folder.removeprefix("file:") in monday_file
+def test_a_live_table_writes_only_the_rows_that_change(spark, tmp_path):
+    live = LiveTable.create(spark, str(tmp_path), FIGURES, "day")
+    first = [("a", MONDAY, 1.0), (None, MONDAY, 2.0), ("c", MONDAY, 3.0)]
+    live.exchange(live.read(), frame(spark, first, FIGURES), Step("s", 0))
+    old = live.matching(frame(spark, [("a", MONDAY), (None, MONDAY)], "id string, day date"))
+    for _ in range(2):
+        live.exchange(old, frame(spark, [first[0], (None, MONDAY, 5.0)], FIGURES), Step("s", 1))
+    assert Counter(live.read().collect()) == Counter([first[0], first[2], (None, MONDAY, 5.0)])
+    assert live.changes.read().count() == 3 + 2
 
 
 def test_a_registered_name_follows_the_table(spark, table, tmp_path):
@@ -157,6 +161,7 @@ def test_sql_can_name_dataframes(spark):
 
 def test_csv_types_are_inferred_and_the_folder_can_be_registered(spark, tmp_path):
     rows, path = [(' say "a,b" \\', MONDAY, 1.5), ("", TUESDAY, None)], str(tmp_path / "csv")
+    rows.append(("\uffff", TUESDAY, 2.0))
     write_csv(frame(spark, rows, FIGURES).coalesce(1), path, header=True)
     assert read_csv(spark, path).collect() == rows
     name = f"{catalog.scratch_database(spark, str(tmp_path))}.raw"
@@ -164,6 +169,41 @@ def test_csv_types_are_inferred_and_the_folder_can_be_registered(spark, tmp_path
     assert spark.table(name).first() == rows[0]
 
 
+def test_a_raw_name_moves_to_new_files_but_never_takes_another_tables_place(spark, tmp_path):
+    database = catalog.scratch_database(spark, str(tmp_path))
+    for count in (2, 5, 2):
+        path = tmp_path / f"{count} rows"
+        if not path.exists():
+            write_csv(spark.range(count), str(path), header=True)
+        register_raw_table(spark, f"{database}.raw", str(path))
+        assert spark.table(f"{database}.raw").count() == count
+    spark.range(1).write.saveAsTable(f"{database}.managed")
+    with pytest.raises(ValueError, match="taken"):
+        register_raw_table(spark, f"{database}.managed", str(path))
+
+
+def test_a_table_sink_refuses_a_table_that_would_not_show_its_batches(spark, tmp_path):
+    database, rows = catalog.scratch_database(spark, str(tmp_path)), spark.range(5)
+    flat, own = str(tmp_path / "flat"), str(tmp_path / "its own")
+    for number in range(2):
+        TableSink.create(spark, f"{database}.own", rows.schema, own)(rows, Step("s", number))
+    assert spark.table(f"{database}.own").count() == 10
+    catalog.create_table(spark, f"{database}.flat", rows.schema, flat)
+    for name in ("flat", "own"):
+        with pytest.raises(ValueError, match="exists"):
+            TableSink.create(spark, f"{database}.{name}", rows.schema, flat)
+
+
+def test_uploads_are_read_at_any_depth_under_their_top_folder(spark, tmp_path):
+    for path in ("logs/a.csv", "logs/2025-04/day=1/b.csv", "a +/deep/c.csv", "loose.csv"):
+        (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / path).write_text(path[-5:])
+    lines = read_upload_lines(spark, str(tmp_path)).select("line", "folder")
+    folders = {"a.csv": "logs", "b.csv": "logs", "c.csv": "a +", "e.csv": tmp_path.name}
+    assert dict(lines.collect()) == folders
+    assert read_upload_lines(spark, str(tmp_path), "logs").where("folder = 'logs'").count() == 2
+
+
 def test_plain_delivery_files_are_numbered_in_order_even_when_split(spark, tmp_path):
     lines = "".join(f"CH001,One,01-03-2025,{amount}\n" for amount in range(500))
     (tmp_path / "a.csv").write_text("channel_id,channel_name,date,ad_revenue\n" + lines)
@@ -214,6 +254,17 @@ def test_a_folder_shows_whole_batches_once(spark, tmp_path):
     assert sink.read(spark, rows.schema).count() == 10
 
 
+@pytest.mark.parametrize("lost", ["part-00001*", "_FILES"])
+def test_a_replay_completes_a_half_renamed_batch_exactly_once(spark, tmp_path, lost):
+    sink, rows = FolderSink(str(tmp_path)), spark.range(10, numPartitions=3)
+    sink(rows, Step("s"))
+    next(tmp_path.glob(f"s-*/{lost}")).unlink()
+    for _ in range(2):
+        sink(rows, Step("s"))
+    assert sorted(sink.read(spark, rows.schema).collect()) == rows.collect()
+    assert len(list(tmp_path.glob("_replaced*"))) == 1
+
+
 def test_a_database_gets_the_rest_of_a_half_stored_batch(spark, database):
     DatabaseSink(database, "id")(spark.range(3), Step("s", 0))
     restarted = DatabaseSink(database, "id")
@@ -251,6 +302,13 @@ def test_scratch_tables_go_to_the_folder_that_the_session_names(spark):
     assert spark.conf.get("spark.checkpoint.dir") in file
 
 
+def test_a_jobs_scratch_tables_go_when_it_ends_and_its_result_stays(spark):
+    with workspace.Scratch(spark, "test") as scratch:
+        step = scratch.store(spark.range(3, numPartitions=1))
+        result = workspace.materialize(step)
+    assert not filesystem.exists(spark, *step.inputFiles()) and result.count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = Mock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None

@@ -12,12 +12,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from airtime.operators.changes import read_table
+from airtime.plans.revenue_merge import revenue_table
 from airtime.schemas import ALERT, RAW_TABLES, RECORD, VIEW
-from airtime.sources import filesystem
+from airtime.sources import catalog, filesystem
 from airtime.sources.dataset import raw_endpoint, raw_stream, raw_table
-from airtime.sources.deliveries import ResentDeliveries
+from airtime.sources.deliveries import DeliveryFolder, ResentDeliveries
 from airtime.sources.sinks import FolderSink
-from airtime.sources.versioned import Step, VersionedTable
+from airtime.sources.versioned import Step
 from airtime.sql_definitions import sql_definitions
 from airtime.streaming import audience, ingest, lateness, restock, retries, revenue, stock, visits
 from airtime.streaming.runner import StreamSettings, skip_empty_batch
@@ -44,7 +46,10 @@ class Feed:
         start(*inputs, self.output, self.settings).awaitTermination()
 
     def table(self, name):
-        return VersionedTable(self.spark, f"{self.output}/{name}").read()
+        return read_table(self.spark, f"{self.output}/{name}")
+
+    def rows_written(self):
+        return sum(pq.read_metadata(file).num_rows for file in Path(self.output).rglob("*.parquet"))
 
 
 @pytest.fixture
@@ -148,6 +153,28 @@ def test_input_in_time_order_leaves_settled_dates_alone(feed, odd_dir, name, clo
     assert_matches_sql(feed.table(result).select(*connect(odd_dir).sql(sql).columns), sql, odd_dir)
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "stream_region_windows",
+        "stream_trending_channels",
+        "stream_viewer_visits",
+        "stream_stock_levels",
+        "stream_throttle_alerts",
+    ],
+)
+def test_a_small_batch_writes_little_however_long_the_history(feed, medium_dir, name):
+    start, (streamed,), looked_up, _ = JOBS[name]
+    rows, written = read_rows(medium_dir, streamed), []
+    random.Random(3).shuffle(rows)
+    for part in (rows[5:], rows[:5]):
+        feed.land(streamed, part)
+        lookups = [raw_endpoint(medium_dir, table) for table in looked_up]
+        feed.run(start, feed.stream(streamed), *lookups)
+        written.append(feed.rows_written())
+    assert written[0] > 2_000 and 0 < written[1] - written[0] <= 100
+
+
 def test_a_view_moves_to_the_side_output_when_an_earlier_arrival_turns_up(feed):
     old_view = line(timestamp="2025-04-14 16:14:59").encode()
     outputs = []
@@ -281,3 +308,21 @@ def test_revenue_files_may_land_in_any_order(spark, feed, monkeypatch, odd_dir):
     run_with_a_crash_after_every_commit(monkeypatch, run)
     merged = feed.table("revenue").drop("landed_at", "line_no")
     assert_matches_sql(merged, sql_definitions()["merge_revenue_on_arrival"], odd_dir)
+
+
+def test_plain_revenue_files_merge_despite_crashes_and_keep_their_name(spark, feed, monkeypatch):
+    landing = feed.folder / "landing"
+    name = f"{catalog.scratch_database(spark, str(feed.folder))}.revenue"
+    folders = (revenue_table(spark, f"{feed.output}/revenue").path, f"{feed.output}/rejects")
+
+    def run():
+        source = DeliveryFolder(str(landing))
+        revenue.start_revenue_merge(spark, source, *folders, feed.settings, name).awaitTermination()
+
+    for month, lines in enumerate(["A,2025-03-01,1\nA,2025-03-02,2\n,,", "A,01-03-2025,3"]):
+        (landing / str(month)).mkdir(parents=True)
+        (landing / str(month) / "file.csv").write_text(f"channel_id,date,ad_revenue\n{lines}")
+        run_with_a_crash_after_every_commit(monkeypatch, run)
+    (landing / "last.csv").write_text("channel_id,date,ad_revenue\nA,2025-03-02,4")
+    run()
+    assert spark.sql(f"SELECT ad_revenue FROM {name} ORDER BY date").collect() == [(3,), (4,)]
