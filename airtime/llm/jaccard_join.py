@@ -22,10 +22,12 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airtime.llm.bloom import probably_among
 from airtime.llm.corpus import corpus_table, row_key, spare_name, whole_text
 from airtime.llm.tasks import Texts, chunks, map_batches, map_texts
 from airtime.llm.words import Words, ngram_hashes
 from airtime.operators.graph import connected_components
+from airtime.operators.rows import evaluate_once
 from airtime.operators.skew import split_join
 from airtime.workspace import Scratch, materialize
 
@@ -34,6 +36,9 @@ _CELLS_PER_BLOCK = 1 << 16
 _MOST_CELLS = 1 << 24
 _LEVEL_BITS = 12
 _LEVELS_PER_DOUBLING = 64
+_SIGNATURES = (
+    "doc_id long, row_key binary, size long, prefix array<long>, set_key binary, group_key binary"
+)
 
 
 @dataclass(frozen=True)
@@ -136,10 +141,7 @@ def _signatures(docs: DataFrame, similarity: Similarity) -> DataFrame:
             found.append((size, prefix, set_key, group_key))
         return [rows["doc_id"], rows["row_key"], *map(list, zip(*found))]
 
-    schema = (
-        "doc_id long, row_key binary, size long, prefix array<long>, set_key binary, group_key binary"
-    )
-    signatures = map_texts(docs, ["doc_id", row_key()], signed, schema)
+    signatures = map_texts(docs, ["doc_id", row_key()], signed, _SIGNATURES)
     return signatures.withColumn("row", F.monotonically_increasing_id())
 
 
@@ -160,13 +162,13 @@ class _GroupedJoin:
         signatures = self._store(_signatures(docs, similarity))
         worded = signatures.where("size > 0")
         sets = worded.groupBy("group_key", "set_key").agg(F.min("row").alias("member"))
-        groups = worded.groupBy("group_key").agg(F.min("row").alias("group"))
+        traits = (F.first(name).alias(name) for name in ("size", "prefix"))
+        groups = self._store(worded.groupBy("group_key").agg(F.min("row").alias("group"), *traits))
+        members = split_join(sets, groups.select("group_key", "group"), "group_key")
         self.rows = signatures.select("row", "doc_id", "row_key", "size", "set_key")
-        self.members = self._store(split_join(sets, groups, "group_key").drop("group_key"))
-        self._prefixes = signatures.select(F.col("row").alias("group"), "size", "prefix")
-        postings = self._prefixes.join(self.members.where("member = group"), "group", "semi").select(
-            "group", "size", F.posexplode("prefix").alias("position", "token")
-        )
+        self.members = self._store(members.drop("group_key"))
+        self._prefixes = groups.drop("group_key")
+        postings = groups.select("group", "size", F.posexplode("prefix").alias("position", "token"))
         shared = postings.groupBy("token").count().where("count > 1")
         self._postings = self._store(split_join(postings, shared, "token", "semi"))
 
@@ -176,7 +178,7 @@ class _GroupedJoin:
         return self._similarity.reachable(left, F.col("size"), F.col("other_size"))
 
     def _prefixes_allow(self, pairs: DataFrame) -> DataFrame:
-        """Keep the distinct pairs of groups whose prefixes do not show too many unshared shingles."""
+        """The distinct pairs of groups whose prefixes do not show too many unshared shingles."""
         # Up to where the earlier prefix ends, both sets are known in full.
         horizon = F.least(F.element_at("prefix", -1), F.element_at("other_prefix", -1))
 
@@ -184,8 +186,10 @@ class _GroupedJoin:
             known = F.filter(f"{side}prefix", lambda token: token <= horizon)
             return F.col(f"{side}size") - F.size(known)
 
-        with_own = pairs.distinct().join(self._prefixes, "group")
-        compared = with_own.join(_other(self._prefixes), "other_group")
+        pairs = self._store(pairs.distinct())
+        paired = pairs.select(F.explode(F.array("group", "other_group")).alias("group"))
+        prefixes = probably_among(self._prefixes, paired, "group")
+        compared = pairs.join(prefixes, "group").join(_other(prefixes), "other_group")
         common = F.size(F.array_intersect("prefix", "other_prefix"))
         overlap = common + F.least(beyond_horizon(""), beyond_horizon("other_"))
         allowed = self._similarity.reachable(overlap, F.col("size"), F.col("other_size"))
@@ -212,7 +216,8 @@ class _GroupedJoin:
         a shingle in different parts, one lies outside the part that has most of them. Only such
         strays are joined to the rest, so the largest part is never paired with itself.
         """
-        postings = self._store(self._postings.join(parts.select("group", "part").distinct(), "group"))
+        parts_of_groups = parts.select("group", "part").distinct()
+        postings = self._store(self._postings.join(parts_of_groups, "group"))
         sizes = postings.groupBy("token", "part").count()
         largest = sizes.groupBy("token").agg(F.max(F.struct("count", "part"))["part"].alias("part"))
         strays = postings.join(self._store(largest), ["token", "part"], "anti")
@@ -239,19 +244,14 @@ class _GroupedJoin:
                 common, both = np.array(counts).T
                 yield [batch["low"], batch["high"], common, both - common]
 
-        ends = F.least(*candidates.columns).alias("low"), F.greatest(*candidates.columns).alias("high")
-        sides = self._store(
-            candidates.select(*ends).distinct().withColumn("row", F.explode(F.array("low", "high")))
-        )
-        needed = self._store(self.rows.join(sides.select("row").distinct(), "row"))
-        texts = (
-            self._docs.select(row_key(), whole_text().cast("binary").alias("text"))
-            .join(needed.select("row_key", "row"), "row_key")
-            .groupBy("row")
-            .agg(F.first("text").alias("text"))
-        )
+        low, high = F.least(*candidates.columns), F.greatest(*candidates.columns)
+        ends = candidates.select(low.alias("low"), high.alias("high")).distinct()
+        ends = ends.withColumn("row", F.explode(F.array("low", "high")))
+        sides = self._store(ends.join(self.rows.select("row", "row_key"), "row"))
+        keyed = self._docs.select(row_key(), whole_text().cast("binary").alias("text"))
+        texts = probably_among(evaluate_once(keyed), sides, "row_key").dropDuplicates(["row_key"])
         pairs = (
-            split_join(sides, texts, "row")
+            split_join(sides, texts, "row_key")
             .groupBy("low", "high")
             .agg(F.min("text").alias("text"), F.max("text").alias("other_text"))
         )
@@ -320,7 +320,7 @@ def similar_pairs(
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Keep one row of each component: the smallest doc_id, null last, ties broken by the text's hash.
+    """Keep one row of each component: the smallest doc_id, null last; a hash breaks ties.
 
     Texts without words all stay, but rows that repeat both id and text always become one.
     """
@@ -329,7 +329,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
         rows = _GroupedJoin(docs, similarity, scratch).components()
         copies = rows.where(F.col("row_key") != F.col("first.row_key"))
         dropped = materialize(copies.select(F.col("row_key").alias(key)).distinct())
-    return docs.withColumn(key, row_key()).dropDuplicates([key]).join(dropped, key, "anti").drop(key)
+    distinct = docs.withColumn(key, row_key()).dropDuplicates([key])
+    return distinct.join(dropped, key, "anti").drop(key)
 
 
 def run_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
