@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from collections.abc import Iterable
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -47,6 +48,20 @@ def documents(spark: SparkSession, rows: Iterable[Document]) -> DataFrame:
     return spark.createDataFrame(table).repartition(3).withColumns(extras)
 
 
+def write_corpus(
+    spark: SparkSession, folder: Path, rows: Iterable[Document], labels: list, items: list
+) -> DataFrame:
+    """Store the three tables of a data folder, and return its documents."""
+    tables = {
+        "documents": documents(spark, rows).withColumn("n_chars", F.length("text").cast("long")),
+        "labels": spark.createDataFrame(labels, "doc_id long, toxic int"),
+        "benchmark": spark.createDataFrame(items, "item_id long, text string"),
+    }
+    for name, table in tables.items():
+        table.write.parquet(f"{folder}/{name}.parquet")
+    return spark.read.parquet(f"{folder}/documents.parquet")
+
+
 def stored_rows(data_dir: str, table: str = "documents") -> list[tuple]:
     """The first two columns of a stored table."""
     columns = pq.read_table(f"{data_dir}/{table}.parquet").columns

@@ -1,25 +1,12 @@
 """Every stage of the corpus pipeline takes effect. The abusive texts are made up for the test."""
 
-from pyspark.sql import functions as F
-
 import corpus_pipeline
 from airtime.workspace import materialize
-from tests.llm.corpora import documents, prose
+from tests.llm.corpora import prose, write_corpus
 
 FOOTER = "All rights reserved by the makers of this invented page."
 
 
-def write_corpus(spark, folder, rows, labels, items):
-    tables = {
-        "documents": documents(spark, rows).withColumn("n_chars", F.length("text").cast("long")),
-        "labels": spark.createDataFrame(labels, "doc_id long, toxic int"),
-        "benchmark": spark.createDataFrame(items, "item_id long, text string"),
-    }
-    for name, table in tables.items():
-        table.write.parquet(f"{folder}/{name}.parquet")
-    return spark.read.parquet(f"{folder}/documents.parquet")
-
-
 def test_each_stage_removes_its_own_kind_of_document(spark, tmp_path):
     item, footers = prose(500, 30), "\n".join([FOOTER] * 3)
     texts = {i: prose(i, 80) for i in range(60)}
