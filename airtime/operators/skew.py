@@ -30,6 +30,17 @@ def _broadcast_limit(rows: DataFrame) -> int:
     return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
 
 
+def _row_bytes(rows: DataFrame) -> Column:
+    """About what a row takes in memory: a word per field, and the content of the variable ones."""
+    size = F.lit(8 + 8 * len(rows.columns)).cast("long")
+    for name, kind in rows.dtypes:
+        if kind in ("string", "binary"):
+            size += F.zeroifnull(F.octet_length(name))
+        elif kind.startswith(("array", "map", "struct")):
+            size += F.zeroifnull(F.octet_length(F.to_json(name)))
+    return size
+
+
 def _heavy_keys(rows: DataFrame, digest: Column) -> dict[int, int]:
     """The hash of every heavy key, with the number of pieces that its own row count calls for."""
     counts = rows.groupBy(digest.alias("digest")).count()
@@ -69,7 +80,8 @@ def split_join(
     pieces = F.coalesce("_pieces", F.lit(1))
     # Unlike a random salt, this is the same when a lost task runs again. The task's number spreads
     # rows that are exact copies.
-    scatter = F.xxhash64(F.spark_partition_id(), *rows.columns)
+    hashable = (name for name, kind in rows.dtypes if "map<" not in kind)
+    scatter = F.xxhash64(F.spark_partition_id(), *hashable)
     spread = salted(rows, F.pmod(scatter, pieces).cast("int"))
     copies = salted(other, F.explode(F.sequence(F.lit(0), pieces - 1)))
     return spread.join(copies, [*keys, "_salt"], how).drop("_salt")
@@ -84,7 +96,7 @@ def lookup_join(
     and ``rows`` are not shuffled. Otherwise this is a ``split_join``.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    size = lookup.agg(F.sum(_row_bytes(lookup))).first()[0] or 0
     if size <= _broadcast_limit(rows):
         return rows.join(F.broadcast(lookup), keys, how)
     return split_join(rows, lookup, keys, how)
