@@ -57,19 +57,24 @@ def is_crowded(rows: DataFrame, key: str) -> Column:
 
 
 def split_join(
-    rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    other: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    one_per_key: bool = False,
 ) -> DataFrame:
     """An inner or left join that cuts each heavy key of ``rows``, null included, into pieces.
 
     Only the rows of ``other`` that have such a key are copied, once for each piece. ``rows`` are
-    read twice, so store them first if they are costly to compute.
+    read twice, so store them first if they are costly to compute. With ``one_per_key``, any one
+    row of ``other`` stands for its key, which takes no shuffle beyond the join's own.
     """
     keys = [on] if isinstance(on, str) else list(on)
     # Both sides are hashed in the types of ``rows``, or equal keys might hash differently.
     digest = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
     heavy = [{"_digest": key, "_pieces": n} for key, n in _heavy_keys(rows, digest).items()]
     if not heavy:
-        return rows.join(other, keys, how)
+        return rows.join(other.dropDuplicates(keys) if one_per_key else other, keys, how)
     listed = F.from_json(F.lit(json.dumps(heavy)), "array<struct<_digest: bigint, _pieces: int>>")
     heavy_table = F.broadcast(rows.sparkSession.range(1, numPartitions=1).select(F.inline(listed)))
 
@@ -84,6 +89,8 @@ def split_join(
     scatter = F.xxhash64(F.spark_partition_id(), *hashable)
     spread = salted(rows, F.pmod(scatter, pieces).cast("int"))
     copies = salted(other, F.explode(F.sequence(F.lit(0), pieces - 1)))
+    if one_per_key:
+        copies = copies.dropDuplicates([*keys, "_salt"])
     return spread.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 

@@ -83,6 +83,13 @@ def test_each_heavy_key_is_cut_by_its_own_size(spark, skewed):
     assert len(tasks) == 30_000 and used[-1] > 12 and 2 <= used[-2] <= 3
 
 
+def test_repeats_in_a_lookup_are_dropped_within_the_joins_own_shuffle(spark, skewed, plan_of):
+    repeats = spark.range(3_000).select((F.col("id") % 1_000).alias("key"), F.col("id"))
+    joined = split_join(skewed, repeats, "key", "left", one_per_key=True)
+    assert joined.count() == skewed.count()
+    assert len(re.findall(r"\(\d+\) Exchange", plan_of(joined))) == 2
+
+
 def test_a_hot_key_is_ordered_in_many_tasks(skewed):
     rows = having(skewed, "key")
     slice_of = time_slices(rows, "key", "at")
