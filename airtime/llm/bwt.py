@@ -1,9 +1,9 @@
 """The suffix order of a collection of strings, built column by column.
 
 This is the construction of Bauer, Cox and Rosone (2013) with their extension to longest common
-prefixes. The strings are aligned at their ends. Each step takes one more symbol from every string,
-and merges the new suffixes into the collection's Burrows-Wheeler transform and prefix lengths in
-one sequential pass. Suffixes are never compared, so repetitive text costs no more than any other.
+prefixes. The strings are read from the last column to the first. Each step takes one symbol from
+every string, and merges the new suffixes into the collection's Burrows-Wheeler transform and prefix
+lengths in one sequential pass. Suffixes are never compared, so repetitive text costs no extra.
 """
 
 from dataclasses import dataclass
@@ -48,33 +48,41 @@ class CollectionIndex:
     def build(cls, strings: Texts) -> Self:
         """Index pieces of UTF-8. The work is their total length times the longest one's."""
         count, lengths = len(strings), np.diff(strings.offsets)
-        symbols = np.insert(strings.data, strings.offsets[:-1], _START)
-        # Per growing string, in rank order: the rank of its longest suffix and its next symbol.
-        ranks, cursors = np.arange(count), strings.offsets[1:] + np.arange(count)
-        bwt = symbols[cursors]
-        lcp = np.zeros(count + 1, np.min_scalar_type(lengths.max(initial=0)))
-        for _ in range(lengths.max(initial=0)):
-            growing = bwt[ranks] != _START
-            ranks, cursors = ranks[growing], cursors[growing]
-            # The k-th smallest symbol of the transform begins the suffix of rank count + k.
-            by_symbol = np.argsort(bwt, kind="stable")
-            is_longest = np.zeros(len(bwt), bool)
-            is_longest[ranks] = True
-            places = np.flatnonzero(is_longest.take(by_symbol))
-            cursors = cursors[np.argsort(bwt[ranks], kind="stable")] - 1
-            ranks = count + places
+        columns, size = int(lengths.max(initial=0)), count + len(strings.data)
+        bwt = np.full(count, _START, np.uint8)
+        lcp = np.zeros(count + 1, np.min_scalar_type(columns))
+        # An entry of the transform is its symbol and its rank, packed into one number.
+        all_ranks = np.arange(size, dtype=np.uint32 if size < 1 << 24 else np.uint64)
+        stride = all_ranks.dtype.type(size)
+        # Per string that has begun: the rank of its longest suffix, and where the string starts.
+        ranks = origins = np.zeros(0, np.int64)
+        for column in reversed(range(columns)):
+            beginning = np.flatnonzero(lengths == column + 1)
+            ranks = np.concatenate((beginning, ranks))
+            origins = np.concatenate((strings.offsets[beginning], origins))
+            bwt[ranks] = inserted = strings.data[origins + column]
+
+            # The k-th smallest entry of the transform begins the suffix of rank count + k.
+            entries, order = bwt * stride, np.argsort(inserted, kind="stable")
+            entries += all_ranks[: len(bwt)]
+            newest = entries[ranks[order]]
+            entries.sort()
+            places = np.searchsorted(entries, newest)
+            ranks, origins = count + places, origins[order]
 
             # Neighbours that begin alike share one byte more than all suffixes between their rests.
             changed = np.concatenate((places, places + 1))
-            changed = changed[(changed > 0) & (changed < len(bwt))]
-            above, own = by_symbol[changed - 1], by_symbol[changed]
-            alike = (bwt[above] == bwt[own]) & (bwt[own] != _START)
+            changed = changed[(changed > 0) & (changed < len(entries))]
+            (symbol_above, above), (symbol, own) = (
+                np.divmod(entries[at].astype(np.int64), size) for at in (changed - 1, changed)
+            )
+            alike = (symbol_above == symbol) & (symbol != _START)
             shared = _range_minima(lcp, above[alike] + 1, own[alike] + 1) + 1
 
             is_old = np.ones(len(lcp) + len(ranks), bool)
             is_old[ranks] = False
             bwt, lcp = _merged(bwt, is_old[:-1]), _merged(lcp, is_old)
-            bwt[ranks] = symbols[cursors]
+            bwt[ranks] = _START
             lcp[count + changed[alike]] = shared
         return cls(strings, bwt, lcp)
 

@@ -34,7 +34,7 @@ from airtime.workspace import Scratch, materialize
 
 # Both kinds of work sweep their arrays many times, so they are sized to stay in the CPU's cache.
 _ANCHOR_CHUNK_BYTES = 1 << 15
-_COLLECTION_BYTES = 1 << 17
+_COLLECTION_BYTES = 1 << 18
 _STRINGS = "anchor long, bytes binary, copies long, row long, start int"
 
 
