@@ -306,7 +306,7 @@ def test_revenue_files_may_land_in_any_order(spark, feed, monkeypatch, odd_dir):
     run()
     ResentDeliveries.write(deliveries.where("landed_at <= '2025-04-13'"), landing)
     run_with_a_crash_after_every_commit(monkeypatch, run)
-    merged = feed.table("revenue").drop("landed_at", "line_no")
+    merged = feed.table("revenue").drop("landed_at", "line_no", "file_path")
     assert_matches_sql(merged, sql_definitions()["merge_revenue_on_arrival"], odd_dir)
 
 
