@@ -79,7 +79,7 @@ def _sql(spark: SparkSession, options: Namespace) -> None:
 
 def _crawl(spark: SparkSession, options: Namespace) -> None:
     """Register a raw table for each folder of uploaded CSV files."""
-    lines = read_upload_lines(spark, options.uploads)
+    lines = read_upload_lines(spark, options.uploads, parsed=False)
     _deliver(crawl.crawl_raw_catalog(lines, options.database, options.location), options)
 
 

@@ -12,11 +12,10 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from airtime.functions.csv_text import field_at, field_named
 from airtime.functions.typed import read_as
 from airtime.operators.skew import lookup_join
 from airtime.sources import catalog, filesystem
-from airtime.sources.uploads import data_lines, is_regular, landed_lines
+from airtime.sources.uploads import data_lines, is_regular, landed_lines, with_fields
 from airtime.sources.versioned import VersionedTable
 from airtime.workspace import cached, materialize, scratch_folder, unique_name
 
@@ -24,13 +23,17 @@ from airtime.workspace import cached, materialize, scratch_folder, unique_name
 CANDIDATE_TYPES = ("bigint", "double", "boolean", "date", "timestamp")
 
 _VERSION, _CRAWL = "_file_version", "crawl_id"
+_STATISTICS = (
+    f"folder string, {_VERSION} bigint, {_CRAWL} string, column_name string, filled_values bigint, "
+    + ", ".join(f"`{kind}` boolean" for kind in CANDIDATE_TYPES)
+)
 
 
 def _file_statistics(lines: DataFrame) -> DataFrame:
     """Per file and name in its header: its filled values, and which types fit all of them."""
     value = F.col("value")
     cells = lines.select("*", F.posexplode("header").alias("index", "column_name")).withColumn(
-        "value", F.when(~F.col("is_header"), field_at(F.col("fields"), F.col("index")))
+        "value", F.when(~F.col("is_header"), F.get("fields", "index"))
     )
 
     def fits(kind: str) -> Column:
@@ -64,26 +67,23 @@ def crawl_raw_catalog(lines: DataFrame, database: str, location: str) -> DataFra
     checksum = F.sum(F.xxhash64("is_header", "line").cast("decimal(20,0)"))
     files = materialize(
         lines.where("has_good_header")
-        .groupBy("folder", "file_id")
+        .groupBy("folder", "file_id", "header")
         .agg(F.xxhash64("folder", "file_id", checksum).alias(_VERSION))
         .drop("folder")
     )
-    schema = _file_statistics(lines.join(files, "file_id")).withColumn(_CRAWL, F.lit("")).schema
-    statistics = VersionedTable.create(spark, f"{root}/statistics", schema)
-    new_files = files.join(statistics.read(), _VERSION, "left_anti")
-    gone = statistics.read().select(_VERSION).join(files, _VERSION, "left_anti").distinct()
-    if not new_files.isEmpty():
-        _store(lookup_join(lines, new_files, "file_id", "inner"), statistics, root)
-
-    visible = "true"
+    statistics = VersionedTable.create(spark, f"{root}/statistics", _STATISTICS)
+    known = statistics.read().select(_VERSION)
+    _store(lines, files.join(known, _VERSION, "left_anti"), statistics, root)
+
+    visible, gone = "true", known.join(files, _VERSION, "left_anti").distinct()
     if not gone.isEmpty():
         hidden = f"{root}/{unique_name('hidden')}"
         gone.write.parquet(hidden)
         visible = f"{_VERSION} NOT IN (SELECT {_VERSION} FROM parquet.{catalog.quoted(hidden)})"
-    columns = materialize(
+    columns = (
         statistics.read()
-        .join(files, _VERSION, "left_semi")
-        .groupBy("folder", "column_name")
+        .join(gone, _VERSION, "left_anti")
+        .groupBy("folder", "column_name", F.md5("folder").alias("part"))
         .agg(
             _inferred_type(),
             F.count("*").alias("files"),
@@ -92,30 +92,35 @@ def crawl_raw_catalog(lines: DataFrame, database: str, location: str) -> DataFra
         )
     )
     by_folder = defaultdict(list)
-    for column in sorted(columns.withColumn("part", F.md5("folder")).collect()):
+    for column in sorted(columns.collect()):
         by_folder[column.folder].append(column)
     catalog.create_database(spark, database, location)
     for found in by_folder.values():
         _register(spark, database, root, found, visible)
-    return columns.drop("crawls")
+    return columns.drop("part", "crawls")
 
 
-def _store(lines: DataFrame, statistics: VersionedTable, root: str) -> None:
+def _store(lines: DataFrame, new_files: DataFrame, statistics: VersionedTable, root: str) -> None:
     """Store rows and statistics. Rows are read only once the statistics that name them exist."""
+    names = [row[0] for row in new_files.select(F.explode("header")).distinct().collect()]
+    if not names:
+        return
+    # Where each name stands in a file's header is worked out once for the file, not for each line.
+    places = F.transform(F.lit(names), lambda name: F.array_position("header", name) - 1)
+    placed = new_files.select("file_id", _VERSION, places.cast("array<int>").alias("places"))
+    fields = F.transform("fields", lambda field: F.when(field != "", field)).alias("fields")
+    regular = (
+        with_fields(lookup_join(lines, placed, "file_id", "inner"))
+        .where(is_regular())
+        .select("folder", _VERSION, "is_header", "header", "places", fields)
+    )
     crawl = unique_name("crawl")
-
-    def store_rows(written: DataFrame) -> None:
-        names = [row[0] for row in written.select("column_name").distinct().collect()]
-        fields, header = F.col("fields"), F.col("header")
-        values = (field_named(fields, header, name).alias(_stored_name(name)) for name in names)
+    values = (f"get(fields, places[{i}]) AS `{_stored_name(name)}`" for i, name in enumerate(names))
+    with cached(regular):
         # A folder's name may hold any character; its digest is safe in a path.
-        rows = data_lines(regular).select(F.md5("folder").alias("part"), _VERSION, *values)
+        rows = data_lines(regular).selectExpr("md5(folder) AS part", _VERSION, *values)
         rows.write.parquet(f"{root}/rows/{crawl}", partitionBy="part")
-
-    needed = ("folder", _VERSION, "is_header", "header", "fields")
-    with cached(lines.where(is_regular()).select(*needed)) as regular:
-        found = _file_statistics(regular).withColumn(_CRAWL, F.lit(crawl))
-        statistics.append(found, before_commit=store_rows)
+        statistics.append(_file_statistics(regular).withColumn(_CRAWL, F.lit(crawl)))
 
 
 def _register(
@@ -150,5 +155,5 @@ def _register(
 
 def run_crawl_raw_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns and types of every folder of uploads."""
-    lines = landed_lines(spark, data_dir)
+    lines = landed_lines(spark, data_dir, parsed=False)
     return crawl_raw_catalog(lines, unique_name("raw"), scratch_folder(spark, "raw"))

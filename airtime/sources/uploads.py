@@ -2,7 +2,8 @@
 
 The readers return one row per non-empty line: ``file_id``, ``folder``, ``landed_at``,
 ``position`` (rising within a file), ``line``, ``is_header``, the file's ``header`` and the line's
-own ``fields`` (each null if broken), and ``has_good_header``.
+own ``fields`` (each null if broken), and ``has_good_header``. With ``parsed=False`` they leave out
+``fields``, for a job that first chooses its files and then calls ``with_fields``.
 """
 
 import re
@@ -26,7 +27,7 @@ _FILE = ("file_id", "folder", "landed_at")
 _IDS_PER_TASK = 2**33
 
 
-def upload_lines(files: DataFrame, folder: str | None = None) -> DataFrame:
+def upload_lines(files: DataFrame, folder: str | None = None, parsed: bool = True) -> DataFrame:
     """The lines of small files that are held one per row in ``content``."""
     if folder is not None:
         files = files.where(F.col("folder") == folder)
@@ -34,15 +35,20 @@ def upload_lines(files: DataFrame, folder: str | None = None) -> DataFrame:
     split = files.select(*_FILE, F.array_remove(F.split(text, r"\r?\n"), "").alias("lines"))
     headed = _with_header(evaluate_once(split), F.get("lines", 0))
     lines = headed.select("*", F.posexplode("lines").alias("position", "line")).drop("lines")
-    return _with_fields(lines.withColumn("is_header", F.col("position") == 0))
+    lines = lines.withColumn("is_header", F.col("position") == 0)
+    return with_fields(lines) if parsed else lines
 
 
-def landed_lines(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def landed_lines(
+    spark: SparkSession, data_dir: str, folder: str | None = None, parsed: bool = True
+) -> DataFrame:
     """The lines of a data folder's ``landing_files``."""
-    return upload_lines(raw_table(spark, data_dir, "landing_files"), folder)
+    return upload_lines(raw_table(spark, data_dir, "landing_files"), folder, parsed)
 
 
-def read_upload_lines(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+def read_upload_lines(
+    spark: SparkSession, root: str, folder: str | None = None, parsed: bool = True
+) -> DataFrame:
     """The lines of all files under ``root``, or under one of its folders, at any depth.
 
     A file's ``folder`` is the first one on its way down from ``root``, or else ``root`` itself. A
@@ -52,12 +58,13 @@ def read_upload_lines(spark: SparkSession, root: str, folder: str | None = None)
     parts = F.split("file_path", "/+")
     encoded = parts[F.least(F.lit(depth), F.size(parts) - 2)]
     name = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    return read_lines(spark, f"{root}/{folder}" if folder else root).withColumn("folder", name)
+    lines = read_lines(spark, f"{root}/{folder}" if folder else root, parsed)
+    return lines.withColumn("folder", name)
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, parsed: bool = True) -> DataFrame:
     """The lines under ``path`` with their ``file_path``, stored so that they keep their numbers."""
-    return as_lines(materialize(numbered(with_origin(text_files(path).read(spark, TEXT)))))
+    return as_lines(materialize(numbered(with_origin(text_files(path).read(spark, TEXT)))), parsed)
 
 
 def text_files(path: str) -> Endpoint:
@@ -86,7 +93,7 @@ def numbered(text: DataFrame) -> DataFrame:
     return text.withColumn("position", position).drop("block_start")
 
 
-def as_lines(lines: DataFrame) -> DataFrame:
+def as_lines(lines: DataFrame, parsed: bool = True) -> DataFrame:
     """Attach to the ``numbered`` lines of whole files their headers and fields."""
     firsts = lines.groupBy("file_id").agg(
         F.min("position").alias("first_position"), F.min_by("line", "position").alias("first_line")
@@ -95,7 +102,8 @@ def as_lines(lines: DataFrame) -> DataFrame:
     marked = lookup_join(lines, headers, "file_id").withColumn(
         "is_header", F.col("position") == F.col("first_position")
     )
-    return _with_fields(marked.drop("first_position"))
+    marked = marked.drop("first_position")
+    return with_fields(marked) if parsed else marked
 
 
 def _with_header(files: DataFrame, first_line: Column) -> DataFrame:
@@ -104,7 +112,8 @@ def _with_header(files: DataFrame, first_line: Column) -> DataFrame:
     )
 
 
-def _with_fields(lines: DataFrame) -> DataFrame:
+def with_fields(lines: DataFrame) -> DataFrame:
+    """Parse each line into its ``fields``."""
     return evaluate_once(lines.withColumn("fields", csv_fields(decode_utf8(F.col("line")))))
 
 

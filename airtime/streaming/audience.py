@@ -4,8 +4,6 @@ Views count in their own hour however late they come, so no job here has a water
 writes only the figures that it changes.
 """
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
