@@ -65,7 +65,7 @@ def find_all(text: Column, pattern: str, clue: str = "") -> Column:
 
 
 def redacted(text: Column, spans: Column) -> Column:
-    """``text`` with ``<kind>`` in place of each of one or more spans, which are ordered by start."""
+    """``text`` with ``<kind>`` in place of each of one or more spans, ordered by start."""
 
     def joined(bound: Column) -> Column:
         characters, reached = bound["characters"], bound["reached"]

@@ -21,8 +21,8 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.fs
 import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -98,11 +98,11 @@ def _encoder(definition: str) -> _Encoder:
     return _Encoder(definition)
 
 
-def _locate(uri: str) -> tuple[pa.fs.FileSystem, str]:
+def _locate(uri: str) -> tuple[fs.FileSystem, str]:
     """Arrow's file system and path for a local path or a URI as Hadoop writes it."""
     if uri.startswith(("file:", "/")):
-        return pa.fs.LocalFileSystem(), "/" + uri.removeprefix("file:").lstrip("/")
-    return pa.fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+        return fs.LocalFileSystem(), "/" + uri.removeprefix("file:").lstrip("/")
+    return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
 
 
 def _write_shard(uri: str, parts: Iterator[_Encoded], shard_tokens: int) -> tuple[pa.Array, int]:

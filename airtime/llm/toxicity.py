@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airtime.llm.corpus import corpus_table, row_key, whole_text
+from airtime.llm.corpus import corpus_table, row_key
 from airtime.llm.label_model import LabelModel, logistic
 from airtime.llm.tasks import Texts, as_lists, map_texts, with_text_columns
 from airtime.llm.words import BLANK, Words, fold
