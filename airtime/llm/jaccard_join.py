@@ -162,14 +162,23 @@ class _GroupedJoin:
         signatures = self._store(_signatures(docs, similarity))
         worded = signatures.where("size > 0")
         sets = worded.groupBy("group_key", "set_key").agg(F.min("row").alias("member"))
-        traits = (F.first(name).alias(name) for name in ("size", "prefix"))
-        groups = self._store(worded.groupBy("group_key").agg(F.min("row").alias("group"), *traits))
+        groups = self._store(
+            worded.groupBy("group_key").agg(
+                F.min("row").alias("group"),
+                F.first("size").alias("size"),
+                F.first("prefix").alias("prefix"),
+                (F.min("set_key") != F.max("set_key")).alias("has_several"),
+            )
+        )
         members = split_join(sets, groups.select("group_key", "group"), "group_key")
         self.rows = signatures.select("row", "doc_id", "row_key", "size", "set_key")
         self.members = self._store(members.drop("group_key"))
-        self._prefixes = groups.drop("group_key")
-        postings = groups.select("group", "size", F.posexplode("prefix").alias("position", "token"))
-        shared = postings.groupBy("token").count().where("count > 1")
+        self._prefixes = groups.select("group", "size", "prefix")
+        postings = groups.select("*", F.posexplode("prefix").alias("position", "token"))
+        # A group of several members shares its first shingle with itself, which pairs them up.
+        holders = F.sum(F.when(F.col("has_several") & (F.col("position") == 0), 2).otherwise(1))
+        shared = postings.groupBy("token").agg(holders.alias("holders")).where("holders > 1")
+        postings = postings.select("token", "group", "size", "position")
         self._postings = self._store(split_join(postings, shared, "token", "semi"))
 
     def _position_allows(self) -> Column:

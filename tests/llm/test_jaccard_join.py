@@ -55,6 +55,14 @@ def families():
             texts.append(" ".join(words))
             base = " ".join(words).split() if family % 2 else base
     texts += [" ".join(f"w{n}" for n in range(size)) for size in (11, 12, 20, 22, 25, 38, 43, 47)]
+    # The same rare opening before different common endings gives equal prefixes and sizes.
+    endings = [" ".join(f"end{n}-{word}" for word in range(30)) for n in range(6)]
+    endings.append(f"{endings[0]}x")
+    for n, ending in enumerate(endings):
+        texts += [f"{prose(100 + opening, 30)} {ending}" for opening in range(3)]
+        for copy in range(9):
+            openings = (" ".join(prose(100 + opening, 30).split()[-2:]) for opening in range(3))
+            texts.append(f" {ending} ".join([prose(200 + 10 * n + copy, 40), *openings, ""]))
     texts += ["Two Words", "two\t\twords\n", "two", "É a b", "é a b", "a a a", "a a a a a a a"]
     draw.shuffle(texts)
     return list(enumerate(texts))
