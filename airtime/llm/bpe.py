@@ -56,7 +56,7 @@ class BacktrackingEncoder:
             self._shorter[rank] = next((ranks[p] for p in prefixes if p in ranks), self._empty)
         self._automaton.make_automaton()
         self._lengths = [len(token) for token in self._tokens]
-        self._verdicts: dict[int, bool] = {}
+        self._known_pairs: dict[int, bool] = {}
 
     def encode(self, text: str) -> list[int]:
         """The ranks that merging the lowest-ranked neighbours again and again would leave."""
@@ -83,12 +83,12 @@ class BacktrackingEncoder:
 
     def _compatible(self, left: int, right: int) -> bool:
         pair = left * self._empty + right
-        verdict = self._verdicts.get(pair)
-        if verdict is None:
-            if len(self._verdicts) >= _REMEMBERED_PAIRS:
-                self._verdicts.clear()
-            verdict = self._verdicts[pair] = self._survive(self._tokens[left], self._tokens[right])
-        return verdict
+        fits = self._known_pairs.get(pair)
+        if fits is None:
+            if len(self._known_pairs) >= _REMEMBERED_PAIRS:
+                self._known_pairs.clear()
+            fits = self._known_pairs[pair] = self._survive(self._tokens[left], self._tokens[right])
+        return fits
 
     def _survive(self, left: str, right: str) -> bool:
         """Whether merging the bytes of two tokens ends in those two tokens."""

@@ -153,7 +153,7 @@ def find_contamination(
         matches = split_join(suspects, items, ["is_template", "width", "hash"])
         leaks = materialize(_leaks(matches, evidence))
 
-    def verdict(leak: Column) -> dict[str, Column]:
+    def findings(leak: Column) -> dict[str, Column]:
         return {
             "contaminated": leak.isNotNull(),
             "n_items": F.zeroifnull(leak["n_items"]),
@@ -162,7 +162,7 @@ def find_contamination(
             "reparameterised": leak["is_template"].eqNullSafe(True),
         }
 
-    return attach(docs, leaks, verdict)
+    return attach(docs, leaks, findings)
 
 
 def run_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -180,7 +180,7 @@ def _mined_voters(
 
 
 def _fit_label_model(labelled_docs: DataFrame, voters: Sequence[Voter]) -> LabelModel:
-    """The driver gets one count per vote pattern and label, whatever the number of documents."""
+    """Only one count per vote pattern and label is collected, however large the corpus is."""
     bits = 1 << np.arange(len(voters))
 
     def patterns(texts: Texts, rows: pa.RecordBatch) -> list:

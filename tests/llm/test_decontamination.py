@@ -44,7 +44,7 @@ def test_copies_and_consistent_variants_are_found(spark):
     docs = documents(spark, [*rows, *odd, (None, ITEM), (None, ITEM)])
 
     found = find_contamination(docs, benchmark(spark, items))
-    expected = [(i, *verdict) for i, verdict in enumerate(cases.values())]
+    expected = [(i, *findings) for i, findings in enumerate(cases.values())]
     expected += [(i, *clean) for i, _ in odd] + [(None, *cases[ITEM])] * 2
     columns = ("doc_id", "contaminated", "n_items", "item_id", "reparameterised")
     assert bag(found, *columns) == Counter(expected)
