@@ -96,14 +96,16 @@ def _frequency_levels(docs: DataFrame, similarity: Similarity) -> np.ndarray:
     cells, schema = min(max(wanted, _CELLS_PER_BLOCK), _MOST_CELLS), "block int, counts binary"
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        counts = np.zeros(cells, np.float32)
+        counts = np.zeros(cells, np.uint32)
         for batch in batches:
             for _, texts in chunks(batch["text"]):
                 hashes = np.concatenate(list(similarity.hashed_sets(texts)))
-                np.add.at(counts, hashes.view(np.int64) & cells - 1, np.float32(1))
+                np.add.at(counts, hashes.view(np.int64) & cells - 1, np.uint32(1))
         for number, block in enumerate(counts.reshape(-1, _CELLS_PER_BLOCK)):
             if block.any():
-                yield [[number], [zstandard.compress(block.tobytes(), 1)]]
+                # Laid out byte by byte, the counts' upper bytes are long runs of zeros.
+                planes = block.view(np.uint8).reshape(_CELLS_PER_BLOCK, -1).T
+                yield [[number], [zstandard.compress(planes.tobytes(), 1)]]
 
     def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         totals: dict[int, np.ndarray] = {}
@@ -111,7 +113,8 @@ def _frequency_levels(docs: DataFrame, similarity: Similarity) -> np.ndarray:
             for number, packed in zip(batch["block"].to_pylist(), batch["counts"]):
                 if number not in totals:
                     totals[number] = np.zeros(_CELLS_PER_BLOCK)
-                totals[number] += np.frombuffer(zstandard.decompress(packed.as_py()), np.float32)
+                planes = np.frombuffer(zstandard.decompress(packed.as_py()), np.uint8)
+                totals[number] += planes.reshape(-1, _CELLS_PER_BLOCK).T.ravel().view(np.uint32)
         for number, total in totals.items():
             levels = np.log2(1 + total - total.min()) * _LEVELS_PER_DOUBLING
             yield [[number], [levels.astype(np.uint16).tobytes()]]
@@ -258,9 +261,9 @@ class _GroupedJoin:
         ends = ends.withColumn("row", F.explode(F.array("low", "high")))
         sides = self._store(ends.join(self.rows.select("row", "row_key"), "row"))
         keyed = self._docs.select(row_key(), whole_text().cast("binary").alias("text"))
-        texts = probably_among(evaluate_once(keyed), sides, "row_key").dropDuplicates(["row_key"])
+        texts = probably_among(evaluate_once(keyed), sides, "row_key")
         pairs = (
-            split_join(sides, texts, "row_key")
+            split_join(sides, texts, "row_key", one_per_key=True)
             .groupBy("low", "high")
             .agg(F.min("text").alias("text"), F.max("text").alias("other_text"))
         )
