@@ -27,6 +27,17 @@ REVENUE_TABLE = StructType(
     [*REVENUE, *(DELIVERY[name] for name in DELIVERY_ORDER), StructField("file_path", StringType())]
 )
 
+# Channels are joined after aggregating, when each has only one row per month.
+_MONTHLY_STATEMENTS = """
+    WITH months AS (
+        SELECT channel_id, trunc(date, 'month') AS month_start,
+               max_by(channel_name, date) AS channel_name, count(*) AS days,
+               sum(TRY_CAST(ad_revenue AS DECIMAL(18, 2))::DECIMAL(38, 2)) AS booked_revenue
+        FROM {revenue}
+        GROUP BY ALL)
+    SELECT channel_id, month_start, months.channel_name, language, days, booked_revenue
+    FROM months LEFT JOIN {{channels}} USING (channel_id)"""
+
 
 def revenue_table(spark: SparkSession, path: str) -> VersionedTable:
     """Open the revenue table, creating it partitioned by date if absent."""
@@ -45,6 +56,40 @@ def merge_deliveries(
     upsert(table, usable_lines(deliveries), CHANNEL_DAY, line_order(table.read([])), step)
 
 
+class NamedRevenue:
+    """The revenue table at ``path`` under a catalog ``name`` that follows every load and merge.
+
+    A name that belongs to another table is refused before any row is written.
+    """
+
+    def __init__(self, spark: SparkSession, name: str, path: str) -> None:
+        self.name, self._table = name, revenue_table(spark, path)
+        self._shown_version = 0
+        self._show_current_rows()
+
+    def load(self, daily_revenue: DataFrame) -> None:
+        """Add the figures of an export, as ``load_export`` does."""
+        load_export(self._table, daily_revenue)
+        self._show_current_rows()
+
+    def merge(self, deliveries: DataFrame) -> None:
+        """Merge raw delivery lines, as ``merge_deliveries`` does."""
+        merge_deliveries(self._table, deliveries)
+        self._show_current_rows()
+
+    def query(self, sql: str, **frames: DataFrame) -> DataFrame:
+        """Answer SQL on the table's name, and on ``frames``, each written as ``{its name}``."""
+        return catalog.query_views(self._table.spark, sql, **frames)
+
+    def monthly_statements(self, channels: DataFrame) -> DataFrame:
+        """Per channel and month: its latest name, language, days, and revenue to the cent."""
+        return self.query(_MONTHLY_STATEMENTS.format(revenue=self.name), channels=channels)
+
+    def _show_current_rows(self) -> None:
+        self._table.register(self.name, self._shown_version)
+        self._shown_version = self._table.version
+
+
 def store_rejects(deliveries: DataFrame, path: str) -> None:
     """Append the unusable lines of the files that the table at ``path`` does not list yet."""
     append_new(path, unusable_lines(deliveries), "delivery_id")
@@ -113,16 +158,13 @@ def run_merge_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_query_merged_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Booked revenue per day and channel language, asked of the merged table by name in SQL."""
+    """Each channel's monthly statement, asked of the merged revenue table by name in SQL."""
     folder = scratch_folder(spark, "revenue")
     name = f"{catalog.scratch_database(spark, folder)}.ad_revenue"
-    table = revenue_table(spark, f"{folder}/revenue")
-    load_export(table, raw_table(spark, data_dir, "daily_revenue"))
-    merge_deliveries(table, raw_table(spark, data_dir, "revenue_deliveries"))
-    table.register(name)
-    sql = f"""SELECT date, language, count(*) AS channels, sum(ad_revenue) AS booked_revenue
-              FROM {name} LEFT JOIN {{channels}} USING (channel_id) GROUP BY date, language"""
-    return catalog.query_views(spark, sql, channels=raw_table(spark, data_dir, "channel_metadata"))
+    revenue = NamedRevenue(spark, name, f"{folder}/revenue")
+    revenue.load(raw_table(spark, data_dir, "daily_revenue"))
+    revenue.merge(raw_table(spark, data_dir, "revenue_deliveries"))
+    return revenue.monthly_statements(raw_table(spark, data_dir, "channel_metadata"))
 
 
 def run_revenue_as_of(
