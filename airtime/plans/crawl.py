@@ -8,47 +8,27 @@ table is a view that types them.
 
 from collections import defaultdict
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from airtime.functions.typed import read_as
+from airtime.functions.inference import EVIDENCE, inferred_type, type_evidence
 from airtime.operators.skew import lookup_join
 from airtime.sources import catalog, filesystem
 from airtime.sources.uploads import data_lines, is_regular, landed_lines, with_fields
 from airtime.sources.versioned import VersionedTable
 from airtime.workspace import cached, materialize, scratch_folder, unique_name
 
-# The types a column may have, in the order they are tried.
-CANDIDATE_TYPES = ("bigint", "double", "boolean", "date", "timestamp")
-
 _VERSION, _CRAWL = "_file_version", "crawl_id"
-_STATISTICS = (
-    f"folder string, {_VERSION} bigint, {_CRAWL} string, column_name string, filled_values bigint, "
-    + ", ".join(f"`{kind}` boolean" for kind in CANDIDATE_TYPES)
-)
+_STATISTICS = f"folder string, {_VERSION} bigint, {_CRAWL} string, column_name string, {EVIDENCE}"
 
 
 def _file_statistics(lines: DataFrame) -> DataFrame:
     """Per file and name in its header: its filled values, and which types fit all of them."""
-    value = F.col("value")
     cells = lines.select("*", F.posexplode("header").alias("index", "column_name")).withColumn(
         "value", F.when(~F.col("is_header"), F.get("fields", "index"))
     )
-
-    def fits(kind: str) -> Column:
-        # Only booleans begin with a letter, which spares most values most of the patterns.
-        may_fit = value >= "A" if kind == "boolean" else value < "A"
-        return F.bool_and(F.when(value.isNotNull(), may_fit & read_as(value, kind).isNotNull()))
-
-    return cells.groupBy("folder", _VERSION, "column_name").agg(
-        F.count(value).alias("filled_values"), *(fits(kind).alias(kind) for kind in CANDIDATE_TYPES)
-    )
-
-
-def _inferred_type() -> Column:
-    fitting = (F.when(F.bool_and(kind), kind) for kind in CANDIDATE_TYPES)
-    return F.coalesce(*fitting, F.lit("string")).alias("inferred_type")
+    return cells.groupBy("folder", _VERSION, "column_name").agg(*type_evidence(F.col("value")))
 
 
 def _stored_name(column_name: str) -> str:
@@ -85,7 +65,7 @@ def crawl_raw_catalog(lines: DataFrame, database: str, location: str) -> DataFra
         .join(gone, _VERSION, "left_anti")
         .groupBy("folder", "column_name", F.md5("folder").alias("part"))
         .agg(
-            _inferred_type(),
+            inferred_type(),
             F.count("*").alias("files"),
             F.sum("filled_values").alias("filled_values"),
             F.collect_set(_CRAWL).alias("crawls"),

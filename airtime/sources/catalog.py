@@ -3,7 +3,7 @@
 import hashlib
 import json
 import re
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -64,7 +64,7 @@ def create_table(
     name: str,
     schema: StructType,
     location: str | None = None,
-    partition_by: str | None = None,
+    partition_by: str | Sequence[str] | None = None,
     using: str = "parquet",
     options: Mapping[str, str] | None = None,
 ) -> None:
@@ -74,7 +74,8 @@ def create_table(
         pairs = ", ".join(f"{key} {sql_string(value)}" for key, value in options.items())
         clauses.append(f"OPTIONS ({pairs})")
     if partition_by:
-        clauses.append(f"PARTITIONED BY ({quoted(partition_by)})")
+        levels = [partition_by] if isinstance(partition_by, str) else partition_by
+        clauses.append(f"PARTITIONED BY ({', '.join(map(quoted, levels))})")
     if location:
         if not filesystem.exists(spark, location):
             filesystem.make_folder(spark, location)
@@ -98,29 +99,30 @@ def is_located_at(spark: SparkSession, name: str, location: str) -> bool:
 def point_partitions(
     spark: SparkSession, name: str, locations: Mapping[str, str], unmoved: Collection[str] = ()
 ) -> None:
-    """Give an external table exactly these partitions (``column=value``), at these folders.
+    """Give an external table exactly these partitions, at these folders.
 
-    Those in ``unmoved`` are known to be at the right folder already, if the table has them.
+    A partition is written ``a=1/b=2``, with URL-encoded values. Those in ``unmoved`` are known to
+    be at the right folder already, if the table has them.
     """
     if spark.catalog.getTable(name).tableType != "EXTERNAL":
         raise ValueError(f"{name} is not external; dropping a partition would delete its files.")
-
-    def spec(partition: str) -> str:
-        column, _, value = partition.partition("=")
-        return f"PARTITION ({quoted(column)} = {sql_string(value)})".replace(
-            sql_string(NULL_PARTITION), "NULL"
-        )
-
-    present = {row[0] for row in spark.sql(f"SHOW PARTITIONS {name}").collect()}
-    added = [
-        f"{spec(new)} {_location(spark, locations[new])}" for new in locations.keys() - present
-    ]
+    wanted = {_partition_clause(partition): folder for partition, folder in locations.items()}
+    present = {_partition_clause(row[0]) for row in spark.sql(f"SHOW PARTITIONS {name}").collect()}
+    added = [f"{new} {_location(spark, wanted[new])}" for new in wanted.keys() - present]
     if added:
         spark.sql(f"ALTER TABLE {name} ADD {' '.join(added)}")
-    for moved in (present & locations.keys()).difference(unmoved):
-        spark.sql(f"ALTER TABLE {name} {spec(moved)} SET {_location(spark, locations[moved])}")
-    for gone in present - locations.keys():
-        spark.sql(f"ALTER TABLE {name} DROP {spec(gone)}")
+    for moved in (present & wanted.keys()).difference(map(_partition_clause, unmoved)):
+        spark.sql(f"ALTER TABLE {name} {moved} SET {_location(spark, wanted[moved])}")
+    for gone in present - wanted.keys():
+        spark.sql(f"ALTER TABLE {name} DROP {gone}")
+
+
+def _partition_clause(partition: str) -> str:
+    def condition(level: str) -> str:
+        column, _, value = map(unquote, level.partition("="))
+        return f"{quoted(column)} = {'NULL' if value == NULL_PARTITION else sql_string(value)}"
+
+    return f"PARTITION ({', '.join(map(condition, partition.split('/')))})"
 
 
 def append_table(rows: DataFrame, name: str) -> None:

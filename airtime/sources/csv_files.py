@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 
 from airtime.sources import catalog, filesystem
 from airtime.sources.endpoints import Endpoint
+from airtime.sources.folder_tree import FolderTree
 from airtime.workspace import unique_name
 
 # Doubled quotes, no trimming and plain timestamps, so that text survives a write and a read.
@@ -66,10 +67,39 @@ def register_raw_table(
         raise FileNotFoundError(f"There is no folder {path}.")
     options = {**(_WITH_HEADER if header else CSV_DIALECT), "recursiveFileLookup": "true"}
     schema = schema or read_csv(spark, path).schema
-    if spark.catalog.tableExists(name):
-        known = catalog.describe(spark, name)
-        if (known.get("type"), known.get("provider", "").lower()) != ("EXTERNAL", "csv"):
-            raise ValueError(f"{name} is taken by something other than a folder of CSV files.")
-        spark.sql(f"DROP TABLE {name}")  # An external table's files stay where they are.
+    release_csv_name(spark, name)
     catalog.create_table(spark, name, schema, path, using="csv", options=options)
     spark.catalog.refreshTable(name)
+
+
+def register_csv_tree(spark: SparkSession, name: str, tree: FolderTree, fields: StructType) -> None:
+    """Like ``register_raw_table``, for headerless files whose folders are the table's partitions.
+
+    While root and columns stay the same, only the partitions that came or went are changed.
+    """
+    schema = StructType([*fields, *tree.levels])
+    is_current = (
+        spark.catalog.tableExists(name)
+        and _names_csv_files(spark, name)
+        and catalog.is_located_at(spark, name, tree.root)
+        and spark.table(name).schema == schema
+    )
+    if not is_current:
+        release_csv_name(spark, name)
+        catalog.create_table(spark, name, schema, tree.root, tree.levels.names, "csv", CSV_DIALECT)
+    if tree.partitions:
+        catalog.point_partitions(spark, name, tree.partitions, unmoved=tree.partitions)
+    spark.catalog.refreshTable(name)
+
+
+def release_csv_name(spark: SparkSession, name: str) -> None:
+    """Free a name that stands for CSV files, which stay where they are. Refuse any other."""
+    if spark.catalog.tableExists(name):
+        if not _names_csv_files(spark, name):
+            raise ValueError(f"{name} is taken by something other than a folder of CSV files.")
+        spark.sql(f"DROP TABLE {name}")
+
+
+def _names_csv_files(spark: SparkSession, name: str) -> bool:
+    known = catalog.describe(spark, name)
+    return (known.get("type"), known.get("provider", "").lower()) == ("EXTERNAL", "csv")

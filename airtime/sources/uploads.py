@@ -72,17 +72,20 @@ def text_files(path: str) -> Endpoint:
     return Endpoint("text", {"path": path, "lineSep": "\n", "recursiveFileLookup": "true"})
 
 
+def without_line_end(value: Column) -> Column:
+    """A row of ``text_files`` without the carriage return that may end it."""
+    return F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
+
+
 def with_origin(text: DataFrame) -> DataFrame:
     """The non-empty lines of a scan of ``text_files``, batch or stream, with where they lie."""
     path, written = F.col("_metadata.file_path"), F.col("_metadata.file_modification_time")
-    value = F.col("value")
-    line = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
     return text.select(
         F.xxhash64(path).alias("file_id"),
         path.alias("file_path"),
         from_micros(F.unix_micros(written)).alias("landed_at"),
         F.col("_metadata.file_block_start").alias("block_start"),
-        line.alias("line"),
+        without_line_end(F.col("value")).alias("line"),
     ).where(F.col("line") != "")
 
 
