@@ -11,12 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from airtime.operators.changes import read_table
 from airtime.plans import (
     archive,
+    archive_crawl,
     crawl,
     lake_load,
     replay,
     revenue_merge,
     revenue_workflow,
     uploads,
+    viewership_workflow,
 )
 from airtime.queries import Query, all_queries
 from airtime.schemas import MESSAGE, RAW_TABLES, VIEW
@@ -160,6 +162,23 @@ def _ingest(spark: SparkSession, options: Namespace) -> None:
     ).awaitTermination()
 
 
+def _viewership_workflow(spark: SparkSession, options: Namespace) -> None:
+    """Publish, archive and report on a folder of viewing logs, resuming a run that failed."""
+    warehouse = _warehouse_sink(spark, options)
+    report = viewership_workflow.viewership_workflow(
+        spark, options.logs, options.folder, options.name, warehouse, options.optional_warehouse
+    )
+    _deliver(report.read(), options)
+
+
+def _crawl_archive(spark: SparkSession, options: Namespace) -> None:
+    """Register a tree of headerless CSV files as one partitioned table, and profile it."""
+    profile = archive_crawl.crawl_stream_archive(
+        spark, options.archive, options.table, options.statistics
+    )
+    _deliver(profile, options)
+
+
 def _query_archive(spark: SparkSession, options: Namespace) -> None:
     """Answer SQL on the CSV archive, registered under --table."""
     _deliver(
@@ -216,6 +235,14 @@ def _stream_options() -> ArgumentParser:
     return options
 
 
+def _warehouse_options() -> ArgumentParser:
+    options = ArgumentParser(add_help=False)
+    option = options.add_argument
+    option("--table", default="streamed_views", help="catalog name of a Parquet warehouse")
+    option("--by-date", action="store_true", help="keep a Parquet warehouse versioned, by date")
+    return options
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="airtime", description="Viewership and ad revenue jobs.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
@@ -237,7 +264,7 @@ def _parser() -> ArgumentParser:
                 command.add_argument(argument)
         return command.add_argument
 
-    shows, streams = _result_options(), _stream_options()
+    shows, streams, stores = _result_options(), _stream_options(), _warehouse_options()
     option = add("query", _query, "data_dir", shows)
     option("query", type=_named_query, help="see the list command")
     option = add("sql", _sql, "data_dir sql", shows)
@@ -255,12 +282,16 @@ def _parser() -> ArgumentParser:
     option("run_number", type=int, help="higher for each new run, such as 20250417")
     add("backfill", _backfill, "uploads target quarantine")
     add("publish", _publish, "uploads stream rejects")
-    option = add("ingest", _ingest, "stream [warehouse] archive quarantine", streams)
+    option = add("ingest", _ingest, "stream [warehouse] archive quarantine", streams, stores)
     sinks = ("warehouse", "archive", "quarantine")
     option("--optional", nargs="+", choices=sinks, default=(), help="sinks that may miss a batch")
     option("--start", choices=STARTING_POSITIONS, default="earliest")
-    option("--table", default="streamed_views", help="catalog name of a Parquet warehouse")
-    option("--by-date", action="store_true", help="keep a Parquet warehouse versioned, by date")
+    option = add("viewership-workflow", _viewership_workflow, "logs folder", shows, stores)
+    option("--name", default="archived_views", help="catalog name of the archive")
+    option("--warehouse", type=_endpoint, help=_ENDPOINT_HELP)
+    option("--optional-warehouse", action="store_true", help="go on if the warehouse fails")
+    option = add("crawl-archive", _crawl_archive, "archive statistics", shows)
+    option("--table", default="archived_lines")
     option = add("query-archive", _query_archive, "archive sql", shows)
     option("--table", default="archived_views")
     option = add("compact", _compact, "archive target")

@@ -1,25 +1,16 @@
 """Load, merge and the weekly revenue report as one job that can be run again after a failure."""
 
-import logging
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtime.entities.views import sums
 from airtime.functions.clock import week_start
 from airtime.plans.revenue_merge import load_export, merge_deliveries, revenue_table
+from airtime.plans.stages import stage
 from airtime.sources.dataset import raw_table
 from airtime.sources.versioned import Step, VersionedTable
 from airtime.workspace import scratch_folder
 
-log = logging.getLogger(__name__)
-
-
-class StageFailure(RuntimeError):
-    """A stage of the workflow failed, and the stages after it did not run."""
-
 
 def weekly_revenue(revenue: DataFrame, channels: DataFrame) -> DataFrame:
     """Booked revenue per week and channel genre, with the channels and channel-days behind it."""
@@ -44,31 +35,21 @@ def revenue_workflow(
     Each table records the run that last changed it. Calling again with the same ``run_number``
     resumes after the stages that were stored; a new run needs a higher number.
     """
-    spark = daily_revenue.sparkSession
-    with _stage("load", run_number) as step:
+    spark, workflow = daily_revenue.sparkSession, f"Revenue workflow {run_number}"
+    with stage(workflow, "load"):
         channel_table = VersionedTable.create(spark, f"{folder}/channels", channels.schema)
-        channel_table.replace(channels, step=step)
+        channel_table.replace(channels, step=Step("load", run_number))
         revenue = revenue_table(spark, f"{folder}/revenue")
-        load_export(revenue, daily_revenue, step)
-    with _stage("merge", run_number) as step:
-        merge_deliveries(revenue, deliveries, step)
-    with _stage("report", run_number) as step:
+        load_export(revenue, daily_revenue, Step("load", run_number))
+    with stage(workflow, "merge"):
+        merge_deliveries(revenue, deliveries, Step("merge", run_number))
+    with stage(workflow, "report"):
         report = weekly_revenue(revenue.read(), channel_table.read())
         report_table = VersionedTable.create(spark, f"{folder}/weekly_report", report.schema)
-        report_table.replace(report, step=step)
+        report_table.replace(report, step=Step("report", run_number))
     return report_table
 
 
-@contextmanager
-def _stage(name: str, run_number: int) -> Iterator[Step]:
-    log.info("Revenue workflow %d: %s", run_number, name)
-    try:
-        yield Step(name, run_number)
-    except Exception as error:
-        log.exception("Revenue workflow %d: %s failed", run_number, name)
-        raise StageFailure(f"The {name} stage failed.") from error
-
-
 def run_revenue_workflow(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly revenue report that a full run of the workflow stores."""
     return revenue_workflow(

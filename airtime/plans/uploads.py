@@ -38,17 +38,27 @@ def load_viewership_files(lines: DataFrame, target: str, quarantine: str) -> Non
 
 
 def publish_viewership_records(lines: DataFrame, destination: Endpoint, rejects: str) -> None:
-    """Send each data line as one record, keyed by its session; broken lines go to ``rejects``.
+    """Send each data line as one record, keyed by its session; broken lines go to ``rejects``."""
+    store_broken_lines(lines, rejects)
+    publish_records(record_payloads(lines), destination)
+
+
+def store_broken_lines(lines: DataFrame, rejects: str) -> None:
+    """Append the broken data lines of the files that the table at ``rejects`` does not list yet."""
+    append_new(rejects, data_lines(lines).where(F.isnull("fields")).select(*_ORIGIN), "file_id")
+
+
+def record_payloads(lines: DataFrame) -> DataFrame:
+    """The ``file_id``, ``partition_key`` and ``data`` of each data line that is not broken.
 
     Values are not checked. The payload is the line with needless quotes and outer blanks removed.
     """
-    data, fields = data_lines(lines), F.col("fields")
-    append_new(rejects, data.where(fields.isNull()).select(*_ORIGIN), "file_id")
-    payloads = having(data, "fields").select(
+    fields = F.col("fields")
+    return having(data_lines(lines), "fields").select(
+        "file_id",
         partition_key(F.get(fields, 0)).alias("partition_key"),
         encode_utf8(F.btrim(encode_csv(fields), F.lit(" \t"))).alias("data"),
     )
-    publish_records(payloads, destination)
 
 
 def evolve_revenue_schema(lines: DataFrame, table: str, location: str, quarantine: str) -> None:

@@ -61,14 +61,15 @@ def _first_start_millis(spark: SparkSession, checkpoint: str) -> int:
 
 def publish_records(payloads: DataFrame, destination: Endpoint) -> None:
     """Send rows of ``partition_key`` and ``data`` to where ``read_record_stream`` finds them."""
+    payloads = payloads.select("partition_key", "data")
     if destination.is_files:
-        destination.append(_numbered(payloads, destination))
+        destination.append(stamp_records(payloads, destination))
     else:
         names = _RECORD_COLUMNS.get(destination.format, {})
-        destination.append(payloads.select("partition_key", "data").withColumnsRenamed(names))
+        destination.append(payloads.withColumnsRenamed(names))
 
 
-def _numbered(payloads: DataFrame, folder: Endpoint) -> DataFrame:
+def stamp_records(payloads: DataFrame, folder: Endpoint) -> DataFrame:
     """Stamp records as a broker would, with numbers above all that the folder already holds."""
     spark = payloads.sparkSession
     highest = None
@@ -77,6 +78,5 @@ def _numbered(payloads: DataFrame, folder: Endpoint) -> DataFrame:
     return payloads.select(
         (F.monotonically_increasing_id() + (highest or 0) + 1).alias("sequence_number"),
         F.localtimestamp().alias("arrived_at"),
-        "partition_key",
-        "data",
+        "*",
     )

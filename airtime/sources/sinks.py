@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Callable, Collection, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +21,10 @@ Sink = Callable[[DataFrame, Step], None]
 _FILE_LIST = "_FILES"
 
 
+def _batch_name(step: Step) -> str:
+    return f"{step.writer}-{step.number:010d}"
+
+
 @dataclass(frozen=True)
 class FolderSink:
     """One subfolder per batch, written under a hidden name and then renamed.
@@ -48,9 +52,12 @@ class FolderSink:
         return self
 
     def __call__(self, rows: DataFrame, step: Step) -> None:
-        batch = f"{step.writer}-{step.number:010d}"
-        if not self._is_complete(rows.sparkSession, f"{self.path}/{batch}"):
-            self.put(rows, batch)
+        if not self.batch(step).is_complete(rows.sparkSession):
+            self.put(rows, _batch_name(step))
+
+    def batch(self, step: Step) -> "FolderSink":
+        """The subfolder that holds, or will hold, one batch."""
+        return replace(self, path=f"{self.path}/{_batch_name(step)}")
 
     def put(self, rows: DataFrame, batch: str) -> None:
         """Store ``rows`` as the subfolder ``batch``. What it held is kept under a hidden name."""
@@ -63,12 +70,12 @@ class FolderSink:
             filesystem.publish(spark, folder, f"{self.path}/{unique_name(f'_replaced_{batch}')}")
         filesystem.publish(spark, draft, folder)
 
-    @staticmethod
-    def _is_complete(spark: SparkSession, folder: str) -> bool:
-        if not filesystem.exists(spark, f"{folder}/{_FILE_LIST}"):
+    def is_complete(self, spark: SparkSession) -> bool:
+        """Whether this is the folder of a batch with all its files."""
+        if not filesystem.exists(spark, f"{self.path}/{_FILE_LIST}"):
             return False
-        listed = filesystem.read_text(spark, f"{folder}/{_FILE_LIST}").splitlines()
-        return listed == filesystem.list_names(spark, folder)
+        listed = filesystem.read_text(spark, f"{self.path}/{_FILE_LIST}").splitlines()
+        return listed == filesystem.list_names(spark, self.path)
 
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
         """The rows of all complete batches."""

@@ -23,6 +23,7 @@ from airtime.plans import (
     revenue_workflow,
     uploads,
 )
+from airtime.plans.stages import StageFailure
 from airtime.schemas import PROFILE, RAW_TABLES, RECORD, VIEW
 from airtime.sources import catalog
 from airtime.sources.dataset import raw_path, raw_table
@@ -115,7 +116,7 @@ def test_the_workflow_stops_at_a_failed_stage_and_resumes_there(spark, small_dir
         for name in ("daily_revenue", "revenue_deliveries", "channel_metadata")
     )
     unreadable = F.raise_error("unreadable").cast("string")
-    with pytest.raises(revenue_workflow.StageFailure, match="merge"):
+    with pytest.raises(StageFailure, match="merge"):
         revenue_workflow.revenue_workflow(
             export, deliveries.withColumn("date", unreadable), channels, str(tmp_path)
         )
