@@ -1,104 +1,190 @@
-"""The suffix order of a collection of strings, built column by column.
+"""The suffix order of a collection of strings, built column by column in sequential files.
 
 This is the construction of Bauer, Cox and Rosone (2013) with their extension to longest common
 prefixes. The strings are read from the last column to the first. Each step takes one symbol from
-every string, and merges the new suffixes into the collection's Burrows-Wheeler transform and prefix
-lengths in one sequential pass. Suffixes are never compared, so repetitive text costs no extra.
+every string and makes one pass: it reads the sorted suffixes so far from one ``Tape``, merges in
+the new ones, and writes the result to the next. On the way it learns where the suffixes of the next
+column belong. Suffixes are never compared, so repetitive text costs no extra, and a pass holds one
+block of them and a few numbers per string.
 """
 
-from dataclasses import dataclass
-from typing import Self
+from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 
-from airtime.llm.tasks import Texts
+from airtime.llm.tape import Tape
+from airtime.llm.tasks import Texts, offsets_of
 
-# Precedes a whole string in the transform. UTF-8 never uses this byte, and it sorts last.
+BLOCK_SUFFIXES = 1 << 19
+
+# Precedes a whole string in the transform. UTF-8 never uses this byte.
 _START = 0xFF
+_SYMBOLS = np.arange(256, dtype=np.uint8)
+_UNBOUNDED = np.iinfo(np.int32).max
+
+
+class Suffixes(NamedTuple):
+    """A block of consecutive suffixes in sorted order.
+
+    Each has the byte before it (the Burrows-Wheeler transform), the length of the prefix that it
+    shares with the suffix before it, and the place in the strings' data where it starts.
+    """
+
+    bwt: np.ndarray
+    lcp: np.ndarray
+    starts: np.ndarray
+
+
+class _Newcomers(NamedTuple):
+    """One column's suffixes by rising rank, with the prefixes they share with their neighbours."""
+
+    strings: np.ndarray
+    ranks: np.ndarray
+    above: np.ndarray
+    below: np.ndarray
 
 
 def _range_minima(values: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
     # reduceat also reduces from each stop to the next start, which is free if the starts fall.
     falling = np.argsort(starts)[::-1]
-    bounds = np.column_stack((starts[falling], stops[falling])).ravel()
-    minima = np.empty(len(starts), values.dtype)
-    minima[falling] = np.minimum.reduceat(values, bounds)[::2]
+    lasts = stops[falling] - 1
+    bounds = np.column_stack((starts[falling], lasts)).ravel()
+    minima = np.empty(len(starts), np.int64)
+    minima[falling] = np.minimum(np.minimum.reduceat(values, bounds)[::2], values[lasts])
     return minima
 
 
-def _merged(old: np.ndarray, is_old: np.ndarray) -> np.ndarray:
-    grown = np.zeros(len(is_old), old.dtype)
-    grown[is_old] = old
-    return grown
-
-
-@dataclass(frozen=True)
-class CollectionIndex:
-    """The sorted suffixes of ``strings``; the empty ones come first, in the order of the strings.
+class _Extender:
+    """Watches the blocks of a pass, to place each newcomer once it is longer by its symbol.
 
-    ``bwt[r]`` is the byte before the suffix of rank ``r``. ``lcp[r]`` is the length of the prefix
-    it has in common with the suffix before it; a zero follows the last.
+    Suffixes that begin with one symbol are ordered as that symbol's occurrences in the transform
+    are. Two neighbours among them share one byte more than all suffixes between those occurrences.
     """
 
-    strings: Texts
-    bwt: np.ndarray
-    lcp: np.ndarray
-
-    @classmethod
-    def build(cls, strings: Texts) -> Self:
-        """Index pieces of UTF-8. The work is their total length times the longest one's."""
-        count, lengths = len(strings), np.diff(strings.offsets)
-        columns, size = int(lengths.max(initial=0)), count + len(strings.data)
-        bwt = np.full(count, _START, np.uint8)
-        lcp = np.zeros(count + 1, np.min_scalar_type(columns))
-        # An entry of the transform is its symbol and its rank, packed into one number.
-        all_ranks = np.arange(size, dtype=np.uint32 if size < 1 << 24 else np.uint64)
-        stride = all_ranks.dtype.type(size)
-        # Per string that has begun: the rank of its longest suffix, and where the string starts.
-        ranks = origins = np.zeros(0, np.int64)
-        for column in reversed(range(columns)):
-            beginning = np.flatnonzero(lengths == column + 1)
-            ranks = np.concatenate((beginning, ranks))
-            origins = np.concatenate((strings.offsets[beginning], origins))
-            bwt[ranks] = inserted = strings.data[origins + column]
-
-            # The k-th smallest entry of the transform begins the suffix of rank count + k.
-            entries, order = bwt * stride, np.argsort(inserted, kind="stable")
-            entries += all_ranks[: len(bwt)]
-            newest = entries[ranks[order]]
-            entries.sort()
-            places = np.searchsorted(entries, newest)
-            ranks, origins = count + places, origins[order]
-
-            # Neighbours that begin alike share one byte more than all suffixes between their rests.
-            changed = np.concatenate((places, places + 1))
-            changed = changed[(changed > 0) & (changed < len(entries))]
-            (symbol_above, above), (symbol, own) = (
-                np.divmod(entries[at].astype(np.int64), size) for at in (changed - 1, changed)
-            )
-            alike = (symbol_above == symbol) & (symbol != _START)
-            shared = _range_minima(lcp, above[alike] + 1, own[alike] + 1) + 1
-
-            is_old = np.ones(len(lcp) + len(ranks), bool)
-            is_old[ranks] = False
-            bwt, lcp = _merged(bwt, is_old[:-1]), _merged(lcp, is_old)
-            bwt[ranks] = _START
-            lcp[count + changed[alike]] = shared
-        return cls(strings, bwt, lcp)
-
-    def suffix_ranks(self) -> np.ndarray:
-        """The inverse suffix array: the rank of the suffix at each byte of the strings."""
-        count, offsets = len(self.strings), self.strings.offsets
-        one_longer = np.empty(len(self.bwt), np.int64)
-        one_longer[np.argsort(self.bwt, kind="stable")] = np.arange(count, count + len(self.bwt))
-        found = np.empty(offsets[-1], np.int64)
-        ranks, at = np.arange(count), offsets[1:]
-        while len(ranks):
-            growing = self.bwt[ranks] != _START
-            ranks, at = one_longer[ranks[growing]], at[growing] - 1
-            found[at] = ranks
-        return found
-
-    def longest_repeats(self) -> np.ndarray:
-        """For each byte, the length of the longest string that starts there and elsewhere too."""
-        return np.maximum(self.lcp[:-1], self.lcp[1:])[self.suffix_ranks()]
+    def __init__(self, symbols: np.ndarray) -> None:
+        self._symbols = symbols
+        self._earlier, self._above, self._below = np.zeros((3, len(symbols)), np.int64)
+        # Per symbol: its occurrences so far, the shortest common prefix since the last of them, and
+        # the newcomer which that one is. Both are -1 where there is none.
+        self._seen = np.zeros(len(_SYMBOLS), np.int64)
+        self._shortest, self._waiting = np.full((2, len(_SYMBOLS)), -1)
+
+    def watch(self, block: Suffixes, places: np.ndarray, numbers: np.ndarray) -> None:
+        """Take in the next block, which holds the newcomers of these ``numbers`` at ``places``."""
+        by_symbol = np.argsort(self._symbols[numbers], kind="stable")
+        places, numbers = places[by_symbol], numbers[by_symbol]
+        symbols, is_new = self._symbols[numbers], np.zeros(len(block.bwt), bool)
+        is_new[places] = True
+        # A stable sort of bytes is a counting sort, and lists each symbol's places in order.
+        occurrences = np.argsort(block.bwt, kind="stable")
+        at = np.flatnonzero(is_new.take(occurrences))
+        bounds = np.append(np.searchsorted(block.bwt, _SYMBOLS, sorter=occurrences), len(is_new))
+        present = np.flatnonzero(np.diff(bounds))
+        firsts, lasts = occurrences[bounds[present]], occurrences[bounds[present + 1] - 1]
+        across = self._bridge(block.lcp, present, firsts, lasts)
+
+        has_above, has_below = at > bounds[:-1][symbols], at + 1 < bounds[1:][symbols]
+        upper = np.concatenate((occurrences[at[has_above] - 1], places[has_below]))
+        lower = np.concatenate((places[has_above], occurrences[at[has_below] + 1]))
+        shared = _range_minima(block.lcp, upper + 1, lower + 1) + 1
+        self._above[numbers] = across[symbols]
+        self._above[numbers[has_above]], self._below[numbers[has_below]] = np.split(
+            shared, [np.count_nonzero(has_above)]
+        )
+        self._waiting[symbols[~has_below]] = numbers[~has_below]
+        self._earlier[numbers] = (self._seen - bounds[:-1])[symbols] + at
+        self._seen += np.diff(bounds)
+
+    def _bridge(
+        self, lcp: np.ndarray, present: np.ndarray, firsts: np.ndarray, lasts: np.ndarray
+    ) -> np.ndarray:
+        """Per symbol, the prefix shared between its first occurrence here and its last before."""
+        cuts = np.sort(np.concatenate(([0], firsts + 1, lasts + 1, [len(lcp)])))
+        cuts = cuts[np.append(True, cuts[1:] > cuts[:-1])]
+        between = np.append(np.minimum.reduceat(lcp, cuts[:-1]), _UNBOUNDED)
+        before = np.minimum.accumulate(between)[np.searchsorted(cuts, firsts + 1) - 1]
+        after = np.minimum.accumulate(between[::-1])[::-1]
+
+        across = np.zeros(len(_SYMBOLS), np.int64)
+        across[present] = np.minimum(self._shortest[present], before) + 1
+        awaited = present[self._waiting[present] >= 0]
+        self._below[self._waiting[awaited]] = across[awaited]
+        self._waiting[awaited] = -1
+        self._shortest = np.minimum(self._shortest, after[0])
+        self._shortest[present] = after[np.searchsorted(cuts, lasts + 1)]
+        return across
+
+    def extended(self, strings: np.ndarray, empty_suffixes: int) -> _Newcomers:
+        """After the last block: the longer suffixes, ranked behind that many empty ones."""
+        ranks = empty_suffixes + offsets_of(self._seen)[self._symbols] + self._earlier
+        order = np.argsort(self._symbols, kind="stable")
+        return _Newcomers(strings[order], ranks[order], self._above[order], self._below[order])
+
+
+def _merged(old: Suffixes, new: Suffixes, below: np.ndarray, places: np.ndarray) -> Suffixes:
+    is_old = np.ones(len(old.bwt) + len(places), bool)
+    is_old[places] = False
+    block = Suffixes(*(np.empty(len(is_old), values.dtype) for values in old))
+    for values, old_values, new_values in zip(block, old, new):
+        values[is_old], values[places] = old_values, new_values
+    block.lcp[places + 1] = below
+    return block
+
+
+def _insert(source: Tape, target: Tape, new: Suffixes, newcomers: _Newcomers) -> _Extender:
+    """Copy the suffixes from one tape to another, with the new ones at their ranks."""
+    extender, read = _Extender(new.bwt), 0
+    old_before = newcomers.ranks - np.arange(len(newcomers.ranks))
+    for old in map(Suffixes._make, source.drain()):
+        first, stop = np.searchsorted(old_before, [read, read + len(old.bwt)])
+        here = slice(first, stop)
+        places = newcomers.ranks[here] - read - first
+        block = _merged(old, Suffixes(*(v[here] for v in new)), newcomers.below[here], places)
+        extender.watch(block, places, np.arange(first, stop))
+        target.append(block)
+        read += len(old.bwt)
+    return extender
+
+
+def sorted_suffixes(
+    strings: Texts, folder: str, block_size: int = BLOCK_SUFFIXES
+) -> Iterator[Suffixes]:
+    """All suffixes of some pieces of UTF-8, in blocks; equal ones in the order of their strings.
+
+    The empty suffixes come first, and a closing entry with an ``lcp`` of zero comes last. These
+    start at the end of the data. The work is the strings' total length times the longest one's.
+    Files in ``folder`` hold what exceeds ``block_size`` suffixes, until it has been read.
+    """
+    lengths, nowhere = np.diff(strings.offsets), len(strings.data)
+    longest = int(lengths.max(initial=0))
+    data = np.append(strings.data, np.uint8(_START))
+    tape = Tape(folder, block_size)
+    lcp, starts = np.zeros(1, np.min_scalar_type(longest)), np.full(1, nowhere, np.uint32)
+    tape.append(Suffixes(data[nowhere:], lcp, starts))
+    active, extender = np.zeros(0, np.int64), _Extender(data[:0])
+    for column in range(longest, -1, -1):
+        # A string joins, with its empty suffix, at the column where it ends.
+        begun = np.flatnonzero(lengths >= column)
+        ranks = np.flatnonzero(lengths[begun] == column)
+        joining = _Newcomers(begun[ranks], ranks, np.zeros_like(ranks), np.zeros_like(ranks))
+        longer = extender.extended(active, len(begun))
+        newcomers = _Newcomers(*map(np.concatenate, zip(joining, longer)))
+
+        active = newcomers.strings
+        starts = strings.offsets[active] + column
+        symbols = data[starts - 1] if column else np.full(len(active), _START, np.uint8)
+        starts[: len(ranks)] = nowhere
+        source, tape = tape, Tape(folder, block_size)
+        extender = _insert(source, tape, Suffixes(symbols, newcomers.above, starts), newcomers)
+    return map(Suffixes._make, tape.drain())
+
+
+def longest_repeats(strings: Texts, folder: str, block_size: int = BLOCK_SUFFIXES) -> np.ndarray:
+    """For each byte, the length of the longest string that starts there and elsewhere too."""
+    longest, previous = np.zeros(len(strings.data) + 1, np.int32), -1
+    for _, lcp, starts in sorted_suffixes(strings, folder, block_size):
+        longest[previous] = max(longest[previous], lcp[0])
+        longest[starts] = np.maximum(lcp, np.append(lcp[1:], 0))
+        previous = starts[-1]
+    return longest[:-1]

@@ -9,7 +9,7 @@ into many collections of short strings, in a way that keeps equal passages toget
 2. A window whose anchor occurs once cannot repeat. The other fragments are cut out, and identical
    ones are collapsed into one string with a count of ``copies``.
 3. An anchor with too many strings for one task has them cut again by longer anchors.
-4. Spark sorts the strings by anchor. Tasks stream them into ``CollectionIndex``, whose common
+4. Spark sorts the strings by anchor. Tasks stream them into ``sorted_suffixes``, whose common
    prefix lengths tell which windows occur only once after all.
 
 Hashes only choose the collection. Every removed byte rests on a comparison of bytes.
@@ -25,11 +25,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from airtime.llm.bwt import CollectionIndex
+from airtime.llm.bwt import BLOCK_SUFFIXES, longest_repeats
 from airtime.llm.corpus import attach, corpus_table, row_key, whole_text
 from airtime.llm.tasks import Texts, chunks, map_batches, map_texts, with_computed_columns
 from airtime.llm.words import chain, lanes
 from airtime.operators.skew import split_join
+from airtime.sources import filesystem
 from airtime.workspace import Scratch, materialize
 
 # Both kinds of work sweep their arrays many times, so they are sized to stay in the CPU's cache.
@@ -180,14 +181,16 @@ def _collections(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from unfinished
 
 
-def _unique_windows(strings: DataFrame, length: int) -> DataFrame:
+def _unique_windows(strings: DataFrame, length: int, folder: str, block_size: int) -> DataFrame:
     """The runs of windows, from ``start`` up to ``stop`` in a ``row``, that occur only once."""
+    tapes = filesystem.absolute(strings.sparkSession, folder)
+    filesystem.make_folder(strings.sparkSession, tapes)
 
     def indexed(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for collection in _collections(batches):
             texts = Texts.from_arrow(collection["bytes"])
             single = np.repeat(collection["copies"].to_numpy() == 1, np.diff(texts.offsets))
-            unmatched = CollectionIndex.build(texts).longest_repeats() < length
+            unmatched = longest_repeats(texts, tapes, block_size) < length
             unique = single & unmatched & _has_window(texts, length)
             starts, stops = np.flatnonzero(np.diff(unique, prepend=False)).reshape(-1, 2).T
             owners = texts.owners(starts)
@@ -243,22 +246,28 @@ def _without_windows(docs: DataFrame, repeated: DataFrame, length: int) -> DataF
     return with_computed_columns(attach(docs, repeated, to_excise), F.col("kept"), excised, schema)
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = 200, capacity: int = 20_000) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, min_bytes: int = 200, capacity: int = 20_000, block_size: int = BLOCK_SUFFIXES
+) -> DataFrame:
     """Add the byte spans that are ``removed`` from each text, and the bytes that are ``kept``.
 
     A byte goes if it lies in a string of ``min_bytes`` that also starts anywhere else, in the same
     document or another, overlapping or not. No occurrence is spared, and repeated rows are copies
     like any others. A cut may fall inside a character. Shorter texts, null ones included, lose
-    nothing. ``capacity`` bounds the strings of a collection and does not change the result.
+    nothing. ``capacity`` bounds the strings of a collection, and ``block_size`` the sorted suffixes
+    that a task keeps in memory instead of a scratch file. Neither changes the result.
     """
     if min_bytes < 3:
         raise ValueError("A repeat must have at least 3 bytes.")
+    if block_size < 1:
+        raise ValueError("A block must hold at least one suffix.")
     anchor_length = min_bytes // 3
     with Scratch(docs.sparkSession, "substring_dedup") as scratch:
         suspects = _suspects(docs, min_bytes, anchor_length, scratch)
         strings = _strings(suspects, min_bytes)
         bounded = _uncrowded(strings, min_bytes, anchor_length, capacity, scratch)
-        repeated = materialize(_repeated_windows(suspects, _unique_windows(bounded, min_bytes)))
+        unique = _unique_windows(bounded, min_bytes, scratch.folder("tapes"), block_size)
+        repeated = materialize(_repeated_windows(suspects, unique))
     return _without_windows(docs, repeated, min_bytes)
 
 

@@ -22,7 +22,6 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +30,7 @@ from tokenizers import Tokenizer
 from airtime.llm.corpus import corpus_table, whole_text
 from airtime.llm.elias_fano import EliasFano
 from airtime.llm.pieces import ID_TYPE, PIECE_CHUNK_BYTES, PieceMemo, tokenizer_file
+from airtime.llm.tape import locate
 from airtime.llm.tasks import Texts, as_lists, chunks, map_batches, offsets_of
 from airtime.operators.ordered import with_running_totals
 from airtime.operators.skew import shuffle_tasks
@@ -98,16 +98,9 @@ def _encoder(definition: str) -> _Encoder:
     return _Encoder(definition)
 
 
-def _locate(uri: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system and path for a local path or a URI as Hadoop writes it."""
-    if uri.startswith(("file:", "/")):
-        return fs.LocalFileSystem(), "/" + uri.removeprefix("file:").lstrip("/")
-    return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-
-
 def _write_shard(uri: str, parts: Iterator[_Encoded], shard_tokens: int) -> tuple[pa.Array, int]:
     """Write ``parts`` until the shard is full or none is left. Return its doc_ids and its size."""
-    system, path = _locate(uri)
+    system, path = locate(uri)
     doc_ids, lengths, written = [], [], 0
     with system.open_output_stream(f"{path}.bin") as ids:
         for part in parts:
@@ -129,7 +122,7 @@ class Shard:
     """Random access to the documents of one shard, by their position in it."""
 
     def __init__(self, store: str, shard: str, id_bytes: int) -> None:
-        self._system, self._path = _locate(f"{store}/shards/{shard}")
+        self._system, self._path = locate(f"{store}/shards/{shard}")
         self._id_type = np.dtype(f"<u{id_bytes}")
         with self._system.open_input_file(f"{self._path}.idx") as index:
             self.boundaries = EliasFano.from_bytes(index.read())

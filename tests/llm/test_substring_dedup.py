@@ -5,27 +5,51 @@ from collections import Counter
 from itertools import compress, groupby, pairwise
 from os.path import commonprefix
 
+import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from airtime.llm.bwt import CollectionIndex
+from airtime.llm.bwt import longest_repeats, sorted_suffixes
 from airtime.llm.substring_dedup import remove_repeats, run_substring_dedup
 from airtime.llm.tasks import Texts
 from tests.llm.corpora import bag, documents, odd_documents, prose, stored_rows
 
 
+def collection(strings):
+    return Texts.from_arrow(pa.array(strings, pa.binary()))
+
+
+@pytest.fixture(scope="module")
+def tapes(tmp_path_factory):
+    return str(tmp_path_factory.mktemp("tapes"))
+
+
 @settings(deadline=None)
-@given(st.lists(st.text("ab\0é", max_size=12).map(str.encode), max_size=8))
-def test_the_index_is_that_of_the_sorted_suffixes(strings):
-    index = CollectionIndex.build(Texts.from_arrow(pa.array(strings, pa.binary())))
+@given(st.lists(st.text("ab\0é", max_size=12).map(str.encode), max_size=8), st.integers(1, 80))
+def test_the_index_is_that_of_the_sorted_suffixes_at_any_block_size(tapes, strings, block_size):
+    texts = collection(strings)
+    blocks = list(sorted_suffixes(texts, tapes, block_size))
+    assert max(len(block.bwt) for block in blocks) <= block_size
+    bwt, lcp, starts = (np.concatenate(values)[:-1].tolist() for values in zip(*blocks))
+
     suffixes = sorted((s[at:], n, at) for n, s in enumerate(strings) for at in range(len(s) + 1))
-    assert index.bwt.tolist() == [strings[n][at - 1] if at else 0xFF for _, n, at in suffixes]
-    shared = [len(commonprefix([one[0], other[0]])) for one, other in pairwise(suffixes)]
-    assert index.lcp[1:-1].tolist() == shared
-    places = [(n, at) for n, string in enumerate(strings) for at in range(len(string))]
-    assert [suffixes[rank][1:] for rank in index.suffix_ranks()] == places
+    assert bwt == [strings[n][at - 1] if at else 0xFF for _, n, at in suffixes]
+    assert lcp[1:] == [len(commonprefix([one[0], other[0]])) for one, other in pairwise(suffixes)]
+    assert starts[len(strings) :] == [texts.offsets[n] + at for rest, n, at in suffixes if rest]
+
+
+def test_blocks_wait_in_one_file_that_is_removed_after_reading(tmp_path):
+    folder = tmp_path / "odd name%20"
+    folder.mkdir()
+    texts, path = collection([b"banana", b"bandana"]), f"file:{folder}"
+    blocks = sorted_suffixes(texts, path, block_size=4)
+    assert len(list(folder.iterdir())) == 1
+    assert sum(len(block.bwt) for block in blocks) == 16
+    assert longest_repeats(texts, path, 2).tolist() == [3, 3, 2, 3, 2, 1, 3, 2, 1, 0, 3, 2, 1]
+    assert list(folder.iterdir()) == []
 
 
 def expected_remains(rows, length):
@@ -65,6 +89,12 @@ def test_crowded_anchors_are_cut_again_without_loss(spark):
     assert_remains(spark, rows, 12, capacity=5)
 
 
+def test_collections_of_many_blocks_give_the_same_remains(spark):
+    draw = random.Random(2)
+    rows = [(i, "".join(draw.choices("abé", k=draw.randrange(200)))) for i in range(100)]
+    assert_remains(spark, rows, 12, block_size=500)
+
+
 def test_stored_documents(spark, small_dir):
     rows = stored_rows(small_dir)
     sizes = {doc_id: len(text.encode()) for doc_id, text in rows}
