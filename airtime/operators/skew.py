@@ -41,6 +41,11 @@ def _row_bytes(rows: DataFrame) -> Column:
     return size
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the measured size of ``rows`` is within the session's broadcast threshold."""
+    return (rows.agg(F.sum(_row_bytes(rows))).first()[0] or 0) <= _broadcast_limit(rows)
+
+
 def _heavy_keys(rows: DataFrame, digest: Column) -> dict[int, int]:
     """The hash of every heavy key, with the number of pieces that its own row count calls for."""
     counts = rows.groupBy(digest.alias("digest")).count()
@@ -103,7 +108,6 @@ def lookup_join(
     and ``rows`` are not shuffled. Otherwise this is a ``split_join``.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    size = lookup.agg(F.sum(_row_bytes(lookup))).first()[0] or 0
-    if size <= _broadcast_limit(rows):
+    if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
     return split_join(rows, lookup, keys, how)

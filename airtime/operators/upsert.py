@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtime.operators.keyed import last_per_key
-from airtime.operators.skew import lookup_join
+from airtime.operators.skew import fits_broadcast, lookup_join
 from airtime.sources.catalog import conform
 from airtime.sources.versioned import Dates, Step, VersionedTable
 
@@ -47,7 +47,8 @@ def upsert(
 
     With ``order_by``, each key keeps its last row among stored rows and updates, so an old update
     never undoes a newer one. Without it, updates always win and must have unique, non-null keys.
-    Rows that fail ``keep`` after the merge are removed. The key must determine the partition.
+    Rows that fail ``keep`` after the merge are removed. The key must be unique among the stored
+    rows, and determine the partition.
     """
     if table.has_applied(step):
         return
@@ -55,15 +56,34 @@ def upsert(
         _require_unique_keys(updates, keys)
 
     def newest(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        both = stored.withColumn("_new", F.lit(False)).unionByName(
+        rivals, others = stored, stored.limit(0)
+        if table.version:
+            rivals, others = _by_match(stored, changes, keys)
+        both = rivals.withColumn("_new", F.lit(False)).unionByName(
             changes.withColumn("_new", F.lit(True))
         )
-        merged = last_per_key(both, keys, [*order_by, "_new"])
+        merged = last_per_key(both, keys, [*order_by, "_new"]).drop("_new").unionByName(others)
         return merged if keep is None else merged.where(keep)
 
     merge(table, updates, newest, step)
 
 
+def _by_match(
+    stored: DataFrame, changes: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The stored rows that a change may replace, and those that need not be compared.
+
+    They are told apart without a shuffle, by the hashes of the changed keys. If those are too many
+    to broadcast, every stored row is compared.
+    """
+    digest = F.xxhash64(*keys)
+    changed = changes.select(digest.alias("_changed"))
+    if not fits_broadcast(changed):
+        return stored, stored.limit(0)
+    matches = F.broadcast(changed), digest == F.col("_changed")
+    return stored.join(*matches, "left_semi"), stored.join(*matches, "left_anti")
+
+
 def _require_unique_keys(updates: DataFrame, keys: Sequence[str]) -> None:
     has_null = F.array_contains(F.array(*(F.isnull(key) for key in keys)), True)
     example = updates.groupBy(*keys).count().where((F.col("count") > 1) | has_null).first()

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from airtime import workspace
 from airtime.operators.changes import LiveTable, gather
+from airtime.operators.keyed import last_per_key
 from airtime.operators.upsert import upsert
 from airtime.reports.stores import lookup_store_contacts
 from airtime.schemas import RAW_TABLES, RECORD
@@ -59,6 +60,20 @@ def test_upsert_replaces_with_null_inserts_and_leaves_other_dates_alone(spark, t
     assert table.read(version=1).agg(F.sum("amount")).first()[0] == 6.0
 
 
+@pytest.mark.parametrize("broadcast_limit, compared_rows", [("10m", 2), ("-1", 3)])
+def test_upsert_compares_only_matched_rows_if_their_keys_fit_a_broadcast(
+    spark, table, monkeypatch, broadcast_limit, compared_rows
+):
+    def counting(rows, *order):
+        assert rows.count() == compared_rows
+        return last_per_key(rows, *order)
+
+    monkeypatch.setattr("airtime.operators.upsert.last_per_key", counting)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        upsert(table, frame(spark, [("a", MONDAY, 7.0)], FIGURES), ["id", "day"])
+    assert sorted(table.read([MONDAY]).collect()) == [("a", MONDAY, 7.0), ("b", MONDAY, 2.0)]
+
+
 @pytest.mark.parametrize("updates", [[("a", MONDAY, 1.0)] * 2, [(None, MONDAY, 1.0)]])
 def test_upsert_refuses_ambiguous_updates_before_writing(spark, table, updates):
     with pytest.raises(ValueError, match="unique"):
