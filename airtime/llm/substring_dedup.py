@@ -9,8 +9,8 @@ into many collections of short strings, in a way that keeps equal passages toget
 2. A window whose anchor occurs once cannot repeat. The other fragments are cut out, and identical
    ones are collapsed into one string with a count of ``copies``.
 3. An anchor with too many strings for one task has them cut again by longer anchors.
-4. Spark sorts the strings by anchor. Tasks stream them into ``sorted_suffixes``, whose common
-   prefix lengths tell which windows occur only once after all.
+4. Spark sorts the strings by anchor. Tasks stream those that share a window's hash into
+   ``sorted_suffixes``, whose common prefix lengths tell which windows occur only once after all.
 
 Hashes only choose the collection. Every removed byte rests on a comparison of bytes.
 """
@@ -35,7 +35,7 @@ from airtime.workspace import Scratch, materialize
 
 # Both kinds of work sweep their arrays many times, so they are sized to stay in the CPU's cache.
 _ANCHOR_CHUNK_BYTES = 1 << 15
-_COLLECTION_BYTES = 1 << 18
+_COLLECTION_BYTES = 3 << 17
 _STRINGS = "anchor long, bytes binary, copies long, row long, start int"
 
 
@@ -63,14 +63,19 @@ def _has_window(texts: Texts, length: int) -> np.ndarray:
     return np.repeat(np.tile([True, False], len(texts)), stretches)
 
 
+def _substring_hashes(texts: Texts, length: int) -> np.ndarray:
+    """The hash of the ``length`` bytes from each place of the data on."""
+    lane = min(length, 8)
+    seeds = chain(lanes(texts.data) << np.uint64(64 - 8 * lane), np.uint64(length))
+    return _widened(seeds, lane, length, chain)
+
+
 def _fragments(texts: Texts, length: int, anchor_length: int) -> _Fragments:
     """Cover every window with fragments of fewer than ``2 * length`` windows each.
 
     In periodic text an anchor recurs within its fragment; ``occurrences`` counts that.
     """
-    lane = min(anchor_length, 8)
-    seeds = chain(lanes(texts.data) << np.uint64(64 - 8 * lane), np.uint64(anchor_length))
-    hashes = _widened(seeds, lane, anchor_length, chain)
+    hashes = _substring_hashes(texts, anchor_length)
     # With the position in the low half, the minimum is the leftmost of the smallest hashes.
     ranked = hashes >> np.uint64(32) << np.uint64(32) | np.arange(len(hashes), dtype=np.uint64)
     windows = np.flatnonzero(_has_window(texts, length))
@@ -181,6 +186,17 @@ def _collections(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from unfinished
 
 
+def _may_repeat(texts: Texts, length: int) -> np.ndarray:
+    """Whether each text has a window whose hash occurs twice. The others match nothing."""
+    windows = np.flatnonzero(_has_window(texts, length))
+    hashes = _substring_hashes(texts, length)[windows]
+    order = np.argsort(hashes)
+    twins = np.flatnonzero(np.diff(hashes[order]) == 0)
+    found = np.zeros(len(texts), bool)
+    found[texts.owners(windows[order[np.concatenate((twins, twins + 1))]])] = True
+    return found
+
+
 def _unique_windows(strings: DataFrame, length: int, folder: str, block_size: int) -> DataFrame:
     """The runs of windows, from ``start`` up to ``stop`` in a ``row``, that occur only once."""
     tapes = filesystem.absolute(strings.sparkSession, folder)
@@ -190,8 +206,10 @@ def _unique_windows(strings: DataFrame, length: int, folder: str, block_size: in
         for collection in _collections(batches):
             texts = Texts.from_arrow(collection["bytes"])
             single = np.repeat(collection["copies"].to_numpy() == 1, np.diff(texts.offsets))
-            unmatched = longest_repeats(texts, tapes, block_size) < length
-            unique = single & unmatched & _has_window(texts, length)
+            doubtful, unique = _may_repeat(texts, length), single & _has_window(texts, length)
+            rivals = Texts.from_arrow(collection["bytes"].filter(doubtful))
+            unmatched = longest_repeats(rivals, tapes, block_size) < length
+            unique[np.repeat(doubtful, np.diff(texts.offsets))] &= unmatched
             starts, stops = np.flatnonzero(np.diff(unique, prepend=False)).reshape(-1, 2).T
             owners = texts.owners(starts)
             shift = collection["start"].to_numpy()[owners] - texts.offsets[owners]
