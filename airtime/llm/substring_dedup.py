@@ -9,7 +9,7 @@ into many collections of short strings, in a way that keeps equal passages toget
 2. A window whose anchor occurs once cannot repeat. The other fragments are cut out, and identical
    ones are collapsed into one string with a count of ``copies``.
 3. An anchor with too many strings for one task has them cut again by longer anchors.
-4. Spark sorts the strings by anchor. Tasks stream those that share a window's hash into
+4. Spark sorts the strings by anchor. Tasks stream the runs of windows whose hashes recur into
    ``sorted_suffixes``, whose common prefix lengths tell which windows occur only once after all.
 
 Hashes only choose the collection. Every removed byte rests on a comparison of bytes.
@@ -186,15 +186,34 @@ def _collections(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from unfinished
 
 
-def _may_repeat(texts: Texts, length: int) -> np.ndarray:
-    """Whether each text has a window whose hash occurs twice. The others match nothing."""
+def _runs(windows: np.ndarray) -> np.ndarray:
+    """The starts and the stops of the runs of marked windows."""
+    return np.flatnonzero(np.diff(windows, prepend=False)).reshape(-1, 2).T
+
+
+def _shares_hash(texts: Texts, length: int) -> np.ndarray:
+    """Marks the windows whose hash occurs twice. The others match nothing."""
     windows = np.flatnonzero(_has_window(texts, length))
     hashes = _substring_hashes(texts, length)[windows]
     order = np.argsort(hashes)
     twins = np.flatnonzero(np.diff(hashes[order]) == 0)
-    found = np.zeros(len(texts), bool)
-    found[texts.owners(windows[order[np.concatenate((twins, twins + 1))]])] = True
-    return found
+    marked = np.zeros(len(texts.data), bool)
+    marked[windows[order[np.concatenate((twins, twins + 1))]]] = True
+    return marked
+
+
+def _occurs_twice(texts: Texts, length: int, tapes: str, block_size: int) -> np.ndarray:
+    """Marks the windows that repeat. Each distinct run of doubtful windows is indexed once."""
+    marked = _shares_hash(texts, length)
+    windows, (starts, stops) = np.flatnonzero(marked), _runs(marked)
+    owners = texts.owners(starts)
+    pieces = _cut_out(texts, owners, starts - texts.offsets[owners], stops - starts + length - 1)
+    coded = pa.array(pieces, pa.binary()).dictionary_encode()
+    distinct, codes = Texts.from_arrow(coded.dictionary), coded.indices.to_numpy()
+    has_copy = np.repeat(np.bincount(codes) > 1, np.diff(distinct.offsets))
+    repeats = has_copy | (longest_repeats(distinct, tapes, block_size) >= length)
+    marked[windows] = repeats[windows + np.repeat(distinct.offsets[codes] - starts, stops - starts)]
+    return marked
 
 
 def _unique_windows(strings: DataFrame, length: int, folder: str, block_size: int) -> DataFrame:
@@ -206,11 +225,8 @@ def _unique_windows(strings: DataFrame, length: int, folder: str, block_size: in
         for collection in _collections(batches):
             texts = Texts.from_arrow(collection["bytes"])
             single = np.repeat(collection["copies"].to_numpy() == 1, np.diff(texts.offsets))
-            doubtful, unique = _may_repeat(texts, length), single & _has_window(texts, length)
-            rivals = Texts.from_arrow(collection["bytes"].filter(doubtful))
-            unmatched = longest_repeats(rivals, tapes, block_size) < length
-            unique[np.repeat(doubtful, np.diff(texts.offsets))] &= unmatched
-            starts, stops = np.flatnonzero(np.diff(unique, prepend=False)).reshape(-1, 2).T
+            unmatched = ~_occurs_twice(texts, length, tapes, block_size)
+            starts, stops = _runs(single & unmatched & _has_window(texts, length))
             owners = texts.owners(starts)
             shift = collection["start"].to_numpy()[owners] - texts.offsets[owners]
             yield [collection["row"].take(owners), starts + shift, stops + shift]
