@@ -6,6 +6,7 @@ of the pieces in a row. Most pieces of a corpus have been seen before.
 """
 
 import os
+import string
 from collections.abc import Callable
 from pathlib import Path
 
@@ -20,6 +21,10 @@ _GENERATION_BYTES = 48 << 20
 _ENTRY_OVERHEAD = 120
 # The last byte but one of every white space character outside ASCII.
 _BEFORE_END_OF_WIDE_SPACE = np.isin(np.arange(256), [0x80, 0x81, 0x9A, 0xC2])
+_VISIBLE_ASCII = (string.ascii_letters, string.digits, string.punctuation)
+_KIND_OF_BYTE = np.select(
+    [np.isin(np.arange(256), list(kind.encode())) for kind in _VISIBLE_ASCII], [1, 2, 3]
+).astype(np.uint8)
 
 
 def tokenizer_file(name: str) -> str:
@@ -29,15 +34,24 @@ def tokenizer_file(name: str) -> str:
     return str(Path(os.environ["TOKENIZER_DIR"], name))
 
 
-def _cut(texts: Texts) -> Texts:
-    """Cut at the ends of texts, and before each space or newline that surely follows no space."""
-    data = texts.data
+def space_cuts(data: np.ndarray) -> np.ndarray:
+    """Mark the offset of each space or newline that surely follows no space."""
     cuts = np.zeros(len(data) + 1, bool)
     cuts[1:-1] = ((data[1:] == ord(" ")) | (data[1:] == ord("\n"))) & (data[:-1] > ord(" "))
     after_wide = np.flatnonzero(cuts[1:] & (data >= 0x80)) + 1
     cuts[after_wide[_BEFORE_END_OF_WIDE_SPACE[data[after_wide - 2]]]] = False
-    cuts[texts.offsets] = True
-    return Texts(data, np.flatnonzero(cuts))
+    return cuts
+
+
+def word_cuts(data: np.ndarray) -> np.ndarray:
+    """``space_cuts``, and the offsets where ASCII letters, digits and punctuation meet.
+
+    No match runs from one of these kinds into another, except after the apostrophe of a suffix.
+    """
+    kinds, cuts = _KIND_OF_BYTE[data], space_cuts(data)
+    before, after = kinds[:-1], kinds[1:]
+    cuts[1:-1] |= (before != after) & (before > 0) & (after > 0) & (data[:-1] != ord("'"))
+    return cuts
 
 
 class PieceMemo:
@@ -47,15 +61,22 @@ class PieceMemo:
     generations: when the young one is full, the old one is forgotten.
     """
 
-    def __init__(self, encode_pieces: Callable[[list[bytes]], list[bytes]]) -> None:
+    def __init__(
+        self,
+        encode_pieces: Callable[[list[bytes]], list[bytes]],
+        find_cuts: Callable[[np.ndarray], np.ndarray] = space_cuts,
+    ) -> None:
         self._encode_pieces = encode_pieces
+        self._find_cuts = find_cuts
         self._young: dict[bytes, bytes] = {}
         self._old: dict[bytes, bytes] = {}
         self._young_bytes = 0
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The offset at which each text's ids start, plus the end; and all the ids in a row."""
-        pieces = _cut(texts)
+        cuts = self._find_cuts(texts.data)
+        cuts[texts.offsets] = True
+        pieces = Texts(texts.data, np.flatnonzero(cuts))
         coded = pieces.to_arrow().dictionary_encode()
         known = self._look_up(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
         packed = Texts.from_arrow(pa.array(known, pa.large_binary()).take(coded.indices))

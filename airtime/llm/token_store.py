@@ -26,10 +26,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
+from tokenizers.pre_tokenizers import ByteLevel
 
 from airtime.llm.corpus import corpus_table, whole_text
 from airtime.llm.elias_fano import EliasFano
-from airtime.llm.pieces import ID_TYPE, PIECE_CHUNK_BYTES, PieceMemo, tokenizer_file
+from airtime.llm.pieces import ID_TYPE, PIECE_CHUNK_BYTES, PieceMemo, tokenizer_file, word_cuts
 from airtime.llm.tape import locate
 from airtime.llm.tasks import Texts, as_lists, chunks, map_batches, offsets_of
 from airtime.operators.ordered import with_running_totals
@@ -59,8 +61,12 @@ class _Encoder:
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self.largest_id = max(self._tokenizer.get_vocab().values())
-        self._memo = PieceMemo(self._encode_pieces) if self._splits_at_white_space() else None
+        vocabulary = self._tokenizer.get_vocab()
+        self.largest_id = max(vocabulary.values())
+        self._token_bytes = np.zeros(self.largest_id + 1, np.int32)
+        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        is_exact = self._splits_at_white_space() and self._spells_every_byte()
+        self._memo = PieceMemo(self._encode_pieces, word_cuts) if is_exact else None
 
     def _splits_at_white_space(self) -> bool:
         tokenizer = self._tokenizer
@@ -73,14 +79,34 @@ class _Encoder:
             and all(token.special for token in tokenizer.get_added_tokens_decoder().values())
         )
 
+    def _spells_every_byte(self) -> bool:
+        """Whether the tokens of any text have one character for each of its bytes."""
+        model = self._tokenizer.model
+        return (
+            isinstance(model, BPE)
+            and not (model.continuing_subword_prefix or model.end_of_word_suffix)
+            and None not in map(model.token_to_id, ByteLevel.alphabet())
+        )
+
     def _encode_pieces(self, pieces: list[bytes]) -> list[bytes]:
+        """Each piece's packed ids, which are told apart by the lengths of their tokens.
+
+        Separate strings and offsets take much of the library's time. So it is asked for no
+        offsets, and pieces are joined wherever it will cut them apart again.
+        """
         packed = []
         for first in range(0, len(pieces), _PIECES_PER_CALL):
-            some = [piece.decode() for piece in pieces[first : first + _PIECES_PER_CALL]]
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoding.ids, ID_TYPE).tobytes()
-            bounds = np.searchsorted(encoding.word_ids, np.arange(len(some) + 1)) * ID_TYPE.itemsize
-            packed += [ids[start:end] for start, end in pairwise(bounds.tolist())]
+            some = pieces[first : first + _PIECES_PER_CALL]
+            joined, offsets = b"".join(some), offsets_of(list(map(len, some)))
+            breaks = offsets[~word_cuts(np.frombuffer(joined, np.uint8))[offsets]]
+            runs = [joined[start:end].decode() for start, end in pairwise(breaks.tolist())]
+            (encoding,) = self._tokenizer.encode_batch_fast(
+                [runs], is_pretokenized=True, add_special_tokens=False
+            )
+            ids = np.array(encoding.ids, ID_TYPE)
+            bounds = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets) * ID_TYPE.itemsize
+            id_bytes = ids.tobytes()
+            packed += [id_bytes[start:end] for start, end in pairwise(bounds.tolist())]
         return packed
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:

@@ -1,7 +1,9 @@
 """BPE and the token store against the tiktoken and tokenizers libraries."""
 
 import base64
+import json
 import random
+import string
 import sys
 import zlib
 from collections import Counter
@@ -16,7 +18,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from airtime.llm import bpe, pieces
+from airtime.llm import bpe, pieces, token_store
 from airtime.llm.elias_fano import EliasFano
 from airtime.llm.pieces import tokenizer_file
 from airtime.llm.tasks import Texts
@@ -134,6 +136,38 @@ def test_the_store_returns_documents_in_order(spark, tmp_path, name):
         write_tokens(documents(spark, rows), store, tokenizer_file(name), end_id=2)
 
 
+def store_ids(encoder, texts):
+    offsets, ids = encoder.encode(Texts.from_arrow(pa.array(texts, pa.string())))
+    return [part.tolist() for part in np.split(ids, offsets[1:-1])]
+
+
+def test_a_word_is_tokenized_once_whatever_punctuation_is_around_it(monkeypatch):
+    asked, encode_pieces = [], token_store._Encoder._encode_pieces
+
+    def recording(encoder, unseen):
+        asked.extend(unseen)
+        return encode_pieces(encoder, unseen)
+
+    monkeypatch.setattr(token_store._Encoder, "_encode_pieces", recording)
+    encoder = token_store._Encoder(Path(tokenizer_file("byte_bpe_50k.json")).read_text("utf-8"))
+    store_ids(encoder, [f"a word{mark}" for mark in string.punctuation + string.digits])
+    assert [piece for piece in asked if b"word" in piece] == [b" word"]
+
+
+@pytest.mark.parametrize("lacks_a_byte", [False, True])
+def test_cut_and_joined_pieces_have_the_ids_of_whole_texts(lacks_a_byte):
+    definition = json.loads(Path(tokenizer_file("byte_bpe_50k.json")).read_text("utf-8"))
+    if lacks_a_byte:
+        del definition["model"]["vocab"]["Ā"]
+    encoder = token_store._Encoder(json.dumps(definition))
+    whole = Tokenizer.from_str(json.dumps(definition))
+    # These jumbles of characters are made up for the test.
+    draw, parts = random.Random(5), [*map(chr, range(128)), *AWKWARD * 3, *"'' 1" * 5, "re", "ve"]
+    jumbles = ["".join(draw.choices(parts, k=draw.randrange(14))) for _ in range(20_000)]
+    for texts in batched(jumbles, 1_000):
+        assert store_ids(encoder, texts) == [whole.encode(text).ids for text in texts]
+
+
 def test_stored_documents_are_read_back_with_their_checksums(spark, small_dir):
     ids_of, start, expected = ended_ids("byte_bpe_50k.json"), 0, Counter()
     for doc_id, text in sorted(stored_rows(small_dir)):
