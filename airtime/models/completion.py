@@ -25,41 +25,43 @@ def predict_completion(views: DataFrame, cutoff: date) -> DataFrame:
     The features are the view's ads, stalls, device and length, and the mean completion that its
     show and its user had before the cutoff. A training view is left out of its own means.
     """
-    known = having(views, "timestamp", "completion_percentage").select(
-        *_REPORTED,
-        *_MEASURES,
-        "show_name",
-        "device",
-        "is_live",
-        "completion_percentage",
-        (F.col("completion_percentage") >= COMPLETED_PERCENTAGE).alias("completed"),
-    )
-    is_past = is_before(cutoff)
-    level = F.greatest(F.least("completion_percentage", F.lit(100.0)), F.lit(0.0))
-    overall = known.where(is_past).agg(F.avg(level)).first()[0] or 0.0
+    known = having(views, "timestamp", "completion_percentage")
+    level = F.greatest(F.least("completion_percentage", F.lit(100.0)), F.lit(0.0)).alias("level")
+    device = F.array_position(F.lit(list(DEVICES)), F.col("device")).alias("device_number")
+    facts = (level, device, "is_live", *_MEASURES)
+    # Filters and column choices do not pass through a join that spreads heavy keys.
+    past = known.where(is_before(cutoff)).select(*_TRACK_RECORDS, *facts)
+    later = known.where(~is_before(cutoff)).select("show_name", *_REPORTED, *facts)
+    overall = past.agg(F.avg("level")).first()[0] or 0.0
+    amounts = F.sum("level").alias("total"), F.count("*").alias("count")
+    records = {
+        key: materialize(having(past, key).groupBy(key).agg(*amounts)) for key in _TRACK_RECORDS
+    }
 
-    features = _view_features()
-    enriched = known
-    for key in _TRACK_RECORDS:
-        total, count = f"{key}_total", f"{key}_count"
-        record = having(known.where(is_past), key).groupBy(key).agg(F.sum(level), F.count("*"))
-        enriched = lookup_join(enriched, materialize(record.toDF(key, total, count)), key)
-        own_level, own_count = F.when(is_past, level).otherwise(0.0), is_past.cast("int")
-        others = shrunk_mean(
-            F.col(total) - own_level, F.col(count) - own_count, overall, _PRIOR_VIEWS
-        )
-        features.append(F.coalesce(others - overall, F.lit(0.0)))
+    def with_records(rows: DataFrame, own_level: Column, own_count: int) -> DataFrame:
+        enriched, leads = rows, {}
+        for key, record in records.items():
+            total, count = f"{key}_total", f"{key}_count"
+            enriched = lookup_join(enriched, record.toDF(key, total, count), key, keys_from=rows)
+            if key not in _REPORTED:
+                enriched = enriched.drop(key)
+            others = shrunk_mean(
+                F.col(total) - own_level, F.col(count) - own_count, overall, _PRIOR_VIEWS
+            )
+            leads[f"{key}_lead"] = F.coalesce(others - overall, F.lit(0.0))
+        return enriched.withColumns(leads)
 
-    probability = fit_probability(enriched.where(is_past), F.col("completed"), features)
-    return enriched.where(~is_past).select(
-        *_REPORTED, "completed", probability.alias("probability")
+    features = [*_view_features(), *(F.col(f"{key}_lead") for key in _TRACK_RECORDS)]
+    completed = F.col("level") >= COMPLETED_PERCENTAGE
+    probability = fit_probability(with_records(past, F.col("level"), 1), completed, features)
+    return with_records(later, F.lit(0.0), 0).select(
+        *_REPORTED, completed.alias("completed"), probability.alias("probability")
     )
 
 
 def _view_features() -> list[Column]:
-    features = [
-        F.col("is_live").eqNullSafe(True), *(F.col("device").eqNullSafe(kind) for kind in DEVICES)
-    ]
+    devices = (F.col("device_number").eqNullSafe(number + 1) for number in range(len(DEVICES)))
+    features = [F.col("is_live").eqNullSafe(True), *devices]
     for measure in _MEASURES:
         value = F.when(in_range(measure), F.col(measure))
         features += [F.coalesce(value, F.lit(0)), value.isNull()]

@@ -26,9 +26,11 @@ def fit_probability(examples: DataFrame, outcome: Column, features: Sequence[Col
     Scoring is then plain column arithmetic. Without examples of both outcomes there is nothing to
     fit, and every row gets the smoothed share of the outcome.
     """
-    training = materialize(
-        examples.select(outcome.cast("double").alias("label"), vector(features).alias("features"))
-    )
+    # As a column of its own, a feature with few values is stored in a few bits.
+    named = (feature.alias(f"feature_{number}") for number, feature in enumerate(features))
+    stored = materialize(examples.select(outcome.cast("double").alias("label"), *named))
+    columns = [F.col(name) for name in stored.drop("label").columns]
+    training = stored.select("label", vector(columns).alias("features"))
     count, hits = training.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if hits in (0, count):
         return F.lit((hits + 1) / (count + 2))

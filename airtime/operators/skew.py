@@ -67,17 +67,20 @@ def split_join(
     on: str | Sequence[str],
     how: str = "inner",
     one_per_key: bool = False,
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """An inner or left join that cuts each heavy key of ``rows``, null included, into pieces.
 
     Only the rows of ``other`` that have such a key are copied, once for each piece. ``rows`` are
-    read twice, so store them first if they are costly to compute. With ``one_per_key``, any one
-    row of ``other`` stands for its key, which takes no shuffle beyond the join's own.
+    read twice, so store them first if they are costly to compute, or give in ``keys_from`` cheaper
+    rows that have the same keys as often. With ``one_per_key``, any one row of ``other`` stands for
+    its key, which takes no shuffle beyond the join's own.
     """
     keys = [on] if isinstance(on, str) else list(on)
     # Both sides are hashed in the types of ``rows``, or equal keys might hash differently.
     digest = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
-    heavy = [{"_digest": key, "_pieces": n} for key, n in _heavy_keys(rows, digest).items()]
+    counted = rows if keys_from is None else keys_from
+    heavy = [{"_digest": key, "_pieces": n} for key, n in _heavy_keys(counted, digest).items()]
     if not heavy:
         return rows.join(other.dropDuplicates(keys) if one_per_key else other, keys, how)
     listed = F.from_json(F.lit(json.dumps(heavy)), "array<struct<_digest: bigint, _pieces: int>>")
@@ -100,7 +103,11 @@ def split_join(
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "left"
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: str | Sequence[str],
+    how: str = "left",
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Attach the columns of ``lookup``, which has one row per key, to rows of any skew.
 
@@ -110,4 +117,4 @@ def lookup_join(
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
-    return split_join(rows, lookup, keys, how)
+    return split_join(rows, lookup, keys, how, keys_from=keys_from)

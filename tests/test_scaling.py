@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,11 +10,14 @@ from pyspark.sql import functions as F
 from airtime.entities.inventory import complete_messages
 from airtime.entities.views import having, sound_views
 from airtime.functions.clock import MINUTE
+from airtime.models.completion import predict_completion
 from airtime.operators.ordered import time_slices, with_previous, with_running_totals
 from airtime.operators.skew import lookup_join, split_join
 from airtime.reports import viewing
+from airtime.schemas import VIEW
 from airtime.session import session_settings
 from airtime.sources.dataset import raw_table
+from tests.tables import frame, view
 
 
 @pytest.fixture
@@ -46,6 +50,17 @@ def largest_share(rows):
     return max(sizes.values()) / sizes.total()
 
 
+def shuffled_rows(rows):
+    """The number of ``rows``, and of those shuffled for them. Adaptive execution must be off."""
+    count, shuffled = len(rows.collect()), 0
+    steps = [rows._jdf.queryExecution().executedPlan()]
+    for step in steps:
+        steps.extend(step.children().apply(number) for number in range(step.children().size()))
+        if step.nodeName() == "Exchange":
+            shuffled += step.metrics().apply("shuffleRecordsWritten").value()
+    return count, shuffled
+
+
 def test_the_flagship_report_reads_one_column_and_shuffles_counts(spark, small_dir, plan_of):
     plan = plan_of(viewing.run_views_by_region(spark, small_dir))
     assert "ReadSchema: struct<region:string>" in plan and "partial_count" in plan
@@ -101,3 +116,10 @@ def test_without_a_hot_key_ordering_costs_one_shuffle(skewed, plan_of):
     rows = skewed.where("key > 0")
     plan = plan_of(with_previous(rows, ["key"], ["at"], time_slices(rows, "key", "at")))
     assert len(re.findall(r"\(\d+\) Exchange", plan)) == 1
+
+
+def test_scoring_completion_shuffles_no_training_views(spark, skewed):
+    past, later = (view(timestamp=datetime(2025, month, 10)) for month in (3, 4))
+    views = frame(spark, [past] * 2_000 + [later] * 10, VIEW)
+    scored, shuffled = shuffled_rows(predict_completion(views, date(2025, 4, 7)))
+    assert scored == 10 and 0 < shuffled < 100
