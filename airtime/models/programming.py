@@ -8,7 +8,7 @@ hour's most watched show, under the same rules. The estimates come from observed
 experiments; ``captured_minutes`` tries a schedule on weeks that it was not made from.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtime.entities.profiles import views_with_segment
@@ -27,7 +27,7 @@ _RHYTHM_MINUTES = 20_000
 _OTHER_DAYPARTS = 0.05
 
 _DAYPART = ["channel_id", "daypart"]
-_BLOCK = [*_DAYPART, "weekday"]
+_SLOT = [*_DAYPART, "slot"]
 
 
 def optimize_programming(
@@ -43,41 +43,46 @@ def optimize_programming(
         .where(in_range("duration_minutes"))
         .select("user_id", "channel_id", "show_name", "timestamp", "duration_minutes")
     )
-    slot = (24 * F.weekday("timestamp") + F.hour("timestamp")).alias("slot")
+    slotted = plays.withColumn("slot", 24 * F.weekday("timestamp") + F.hour("timestamp"))
+    # With a channel's cells side by side, each later sum is nearly complete before its shuffle.
     cells = materialize(
-        views_with_segment(plays, demographics, ["age_group"])
-        .groupBy("channel_id", "show_name", slot, "age_group")
+        views_with_segment(slotted.drop("timestamp"), demographics, ["age_group"])
+        .groupBy("channel_id", "show_name", "slot", "age_group")
         .agg(F.sum("duration_minutes").alias("minutes"))
+        .hint("rebalance", "channel_id")
+        .sortWithinPartitions("channel_id", "show_name", "slot")
     )
     appeal = materialize(_appeal(cells))
-    busiest_first = Window.partitionBy(*_BLOCK).orderBy(F.desc("audience_minutes"), "slot")
-    slots = materialize(
-        _audience(cells, _weeks_covered(plays))
-        .withColumns({"daypart": _daypart(), "weekday": (F.col("slot") / 24 + 1).cast("int")})
-        .withColumn("turn", F.row_number().over(busiest_first) - 1)
-    )
-    chosen = F.get("lineup", (F.col("turn") / _airings()).cast("int"))
-    planned = (
-        slots.join(_best_shows(appeal, _DAYPART, "appeal", "lineup"), _DAYPART)
-        .withColumn("show_name", chosen)
-        .join(_most_watched(cells, slots), [*_BLOCK, "turn"])
+    watched = (
+        cells.withColumn("daypart", _daypart())
+        .join(appeal.drop("minutes"), [*_DAYPART, "show_name"])
+        .groupBy(*_SLOT, "show_name", "appeal")
+        .agg(*sums("minutes"))
     )
-    usual = appeal.withColumnsRenamed({"show_name": "baseline_show", "appeal": "baseline_appeal"})
-    return (
-        planned.join(appeal, [*_DAYPART, "show_name"])
-        .join(usual, [*_DAYPART, "baseline_show"])
+    # A channel is one row of bounded size in all joins, and is spread over the week only after.
+    dayparts = (
+        _viewing(cells)
+        .join(_best_shows(appeal, _DAYPART, "appeal", "lineup"), "channel_id")
+        .join(_best_shows(appeal, _DAYPART, "minutes", "staples"), "channel_id")
+        .join(_best_shows(watched, _SLOT, "minutes", "favourites"), "channel_id")
         .join(channels.select("channel_id", "channel_name"), "channel_id", "left")
-        .select(
-            "channel_id",
-            "channel_name",
-            "weekday",
-            (F.col("slot") % 24).alias("hour_of_day"),
-            "show_name",
-            "baseline_show",
-            "audience_minutes",
-            (F.col("audience_minutes") * F.col("baseline_appeal")).alias("baseline_minutes"),
-            (F.col("audience_minutes") * F.col("appeal")).alias("expected_minutes"),
-        )
+        .withColumn("hours", F.explode(_audience(cells, _weeks_covered(plays))))
+        .withColumn("slot", F.col("hours")[0]["slot"])
+        .withColumns({name: F.col(name)[_daypart()] for name in ("lineup", "staples")})
+    )
+    slots = dayparts.select("*", F.posexplode(_most_watched()).alias("turn", "usual"))
+    hour, usual = F.col("hours")[F.col("turn")], F.col("usual")
+    chosen = F.get("lineup", (F.col("turn") / _airings()).cast("int"))
+    return slots.select(
+        "channel_id",
+        "channel_name",
+        (hour["slot"] / 24 + 1).cast("int").alias("weekday"),
+        (hour["slot"] % 24).alias("hour_of_day"),
+        chosen["show_name"].alias("show_name"),
+        usual["show_name"].alias("baseline_show"),
+        hour["minutes"].alias("audience_minutes"),
+        (hour["minutes"] * usual["appeal"]).alias("baseline_minutes"),
+        (hour["minutes"] * chosen["appeal"]).alias("expected_minutes"),
     )
 
 
@@ -107,32 +112,33 @@ def _airings() -> Column:
 
 
 def _best_shows(rows: DataFrame, keys: list[str], measure: str, name: str) -> DataFrame:
-    """Per key, enough shows to fill a daypart, in falling order of their summed ``measure``."""
-    totals = rows.groupBy(*keys, "show_name").agg(*sums(measure))
-    best = top_per_key(totals, keys, [F.desc(measure), "show_name"], _DAYPART_HOURS)
-    ordered = F.sort_array(F.collect_list(F.struct("position", "show_name")))
-    return best.groupBy(*keys).agg(ordered["show_name"].alias(name))
+    """Per channel, a map from the last key to enough shows to fill a daypart, with their appeal.
+
+    ``rows`` hold a show once per key. The shows come in falling order of ``measure``.
+    """
+    best = top_per_key(rows, keys, [F.desc(measure), "show_name"], _DAYPART_HOURS)
+    show = F.struct("show_name", "appeal").alias("show")
+    ordered = F.sort_array(F.collect_list(F.struct("position", show)))
+    lists = best.groupBy(*keys).agg(ordered["show"].alias(name))
+    return lists.groupBy("channel_id").agg(_map_of(keys[-1], name).alias(name))
 
 
-def _most_watched(cells: DataFrame, slots: DataFrame) -> DataFrame:
+def _map_of(key: str, value: str) -> Column:
+    return F.map_from_entries(F.collect_list(F.struct(key, value)))
+
+
+def _most_watched() -> Column:
     """The baseline: from the busiest hour down, the most watched show that may still air."""
 
     def choose(aired: Column, hour: Column) -> Column:
         def may_air(show: Column) -> Column:
             return F.size(aired) - F.size(F.array_remove(aired, show)) < _airings()
 
-        return F.array_append(aired, F.filter(hour["wishes"], may_air)[0])
+        wishes = F.concat(F.coalesce(F.col("favourites")[hour["slot"]], F.array()), "staples")
+        return F.array_append(aired, F.filter(wishes, may_air)[0])
 
-    wishes = F.concat(F.coalesce("favourites", F.array()), "staples").alias("wishes")
-    hours = F.sort_array(F.collect_list(F.struct("turn", wishes)))
-    of_slot = ["channel_id", "slot"]
-    return (
-        slots.join(_best_shows(cells, of_slot, "minutes", "favourites"), of_slot, "left")
-        .join(_best_shows(cells, ["channel_id"], "minutes", "staples"), "channel_id")
-        .groupBy(*_BLOCK, "shows")
-        .agg(F.aggregate(hours, F.array().cast("array<string>"), choose).alias("aired"))
-        .select(*_BLOCK, F.posexplode("aired").alias("turn", "baseline_show"))
-    )
+    none = F.array().cast("array<struct<show_name: string, appeal: double>>")
+    return F.aggregate("hours", none, choose)
 
 
 def _daypart() -> Column:
@@ -147,11 +153,10 @@ def _weeks_covered(plays: DataFrame) -> float:
 
 
 def _appeal(cells: DataFrame) -> DataFrame:
-    """Per daypart, the share of a channel's minutes that its age mix would give each show."""
-
-    def minutes_by(*columns: str) -> DataFrame:
-        return cells.groupBy("channel_id", *columns).agg(*sums("minutes"))
+    """Per daypart, the share of a channel's minutes that its age mix would give each show.
 
+    ``minutes`` are those of the show in all dayparts.
+    """
     dayparts = F.explode(F.lit(list(range(24 // _DAYPART_HOURS))))
     weight = F.when(F.col("daypart") == _daypart(), 1.0).otherwise(_OTHER_DAYPARTS)
     presence = (
@@ -159,39 +164,63 @@ def _appeal(cells: DataFrame) -> DataFrame:
         .groupBy(*_DAYPART, "age_group")
         .agg(F.sum(weight * F.col("minutes")).alias("presence"), F.sum("minutes").alias("of_age"))
     )
-    overall = (
-        with_share(minutes_by("show_name"), ["channel_id"], "minutes", "overall").drop("minutes")
+    mixes = (
+        with_share(presence, _DAYPART, "presence", "mix")
+        .groupBy(*_DAYPART)
+        .agg(F.sort_array(F.collect_list(F.struct("age_group", "mix", "of_age"))).alias("ages"))
+    )
+    shows = (
+        cells.groupBy("channel_id", "show_name", "age_group")
+        .agg(*sums("minutes"))
+        .groupBy("channel_id", "show_name")
+        .agg(*sums("minutes"), _map_of("age_group", "minutes").alias("by_age"))
     )
-    taste = shrunk_mean(F.col("minutes"), F.col("of_age"), F.col("overall"), _TASTE_MINUTES)
+
+    def add_taste(appeal: Column, age: Column) -> Column:
+        minutes = F.coalesce(F.col("by_age")[age["age_group"]], F.lit(0))
+        taste = shrunk_mean(minutes, age["of_age"], F.col("overall"), _TASTE_MINUTES)
+        return appeal + age["mix"] * taste
+
     return (
-        overall.join(minutes_by("age_group").drop("minutes"), "channel_id")
-        .join(
-            minutes_by("show_name", "age_group"), ["channel_id", "show_name", "age_group"], "left"
-        )
-        .fillna(0, "minutes")
-        .join(with_share(presence, _DAYPART, "presence", "mix"), ["channel_id", "age_group"])
-        .groupBy(*_DAYPART, "show_name")
-        .agg(F.sum(F.col("mix") * taste).alias("appeal"))
+        with_share(shows, ["channel_id"], "minutes", "overall")
+        .join(mixes, "channel_id")
+        .withColumn("appeal", F.aggregate("ages", F.lit(0.0), add_taste))
+        .select(*_DAYPART, "show_name", "minutes", "appeal")
     )
 
 
-def _audience(cells: DataFrame, weeks: float) -> DataFrame:
-    """Each channel's weekly minutes in every slot; a small channel follows the service's rhythm."""
-    by_slot = dict(cells.groupBy("slot").agg(F.sum("minutes")).collect())
-    rhythm = [by_slot.get(slot, 0) / max(sum(by_slot.values()), 1) for slot in range(_WEEK_HOURS)]
-    usual_share = F.lit(rhythm)[F.col("slot")]
-    share = shrunk_mean(F.col("minutes"), F.col("total"), usual_share, _RHYTHM_MINUTES)
-    watched = cells.groupBy("channel_id", "slot").agg(*sums("minutes"))
+def _viewing(cells: DataFrame) -> DataFrame:
+    """Per channel: its number of ``shows``, its ``total`` minutes and those ``watched`` by slot."""
+    shows = cells.groupBy("channel_id").agg(F.count_distinct("show_name").alias("shows"))
     return (
-        cells.groupBy("channel_id")
-        .agg(F.sum("minutes").alias("total"), F.count_distinct("show_name").alias("shows"))
-        .withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(_WEEK_HOURS - 1))))
-        .join(watched, ["channel_id", "slot"], "left")
-        .fillna(0, "minutes")
-        .withColumn("audience_minutes", F.col("total") * share / weeks)
+        cells.groupBy("channel_id", "slot")
+        .agg(*sums("minutes"))
+        .groupBy("channel_id")
+        .agg(F.sum("minutes").alias("total"), _map_of("slot", "minutes").alias("watched"))
+        .join(shows, "channel_id")
     )
 
 
+def _audience(cells: DataFrame, weeks: float) -> Column:
+    """A channel's weekly minutes in every slot; a small channel follows the service's rhythm.
+
+    The result lists the dayparts of all days, and each of those its hours, the busiest first.
+    """
+    by_slot = dict(cells.groupBy("slot").agg(F.sum("minutes")).collect())
+    rhythm = [by_slot.get(slot, 0) / max(sum(by_slot.values()), 1) for slot in range(_WEEK_HOURS)]
+
+    def hour(slot: Column) -> Column:
+        seen = F.coalesce(F.col("watched")[slot], F.lit(0))
+        share = shrunk_mean(seen, F.col("total"), F.lit(rhythm)[slot], _RHYTHM_MINUTES)
+        minutes = F.col("total") * share / weeks
+        return F.struct((-minutes).alias("order"), slot.alias("slot"), minutes.alias("minutes"))
+
+    def hours_from(first: Column) -> Column:
+        return F.sort_array(F.transform(F.sequence(first, first + _DAYPART_HOURS - 1), hour))
+
+    return F.transform(F.lit(list(range(0, _WEEK_HOURS, _DAYPART_HOURS))), hours_from)
+
+
 def run_optimize_programming(spark: SparkSession, data_dir: str) -> DataFrame:
     """A proposed weekly schedule for every channel."""
     return optimize_programming(

@@ -11,10 +11,11 @@ from airtime.entities.inventory import complete_messages
 from airtime.entities.views import having, sound_views
 from airtime.functions.clock import MINUTE
 from airtime.models.completion import predict_completion
+from airtime.models.programming import optimize_programming
 from airtime.operators.ordered import time_slices, with_previous, with_running_totals
 from airtime.operators.skew import lookup_join, split_join
 from airtime.reports import viewing
-from airtime.schemas import VIEW
+from airtime.schemas import RAW_TABLES, VIEW
 from airtime.session import session_settings
 from airtime.sources.dataset import raw_table
 from tests.tables import frame, view
@@ -123,3 +124,10 @@ def test_scoring_completion_shuffles_no_training_views(spark, skewed):
     views = frame(spark, [past] * 2_000 + [later] * 10, VIEW)
     scored, shuffled = shuffled_rows(predict_completion(views, date(2025, 4, 7)))
     assert scored == 10 and 0 < shuffled < 100
+
+
+def test_the_hours_of_a_schedule_are_never_shuffled(spark, skewed):
+    views = [view(channel_id=f"C{number}", show_name=show) for number in range(9) for show in "AB"]
+    lookups = (frame(spark, [], RAW_TABLES[name]) for name in ("channel_metadata", "demographics"))
+    hours, shuffled = shuffled_rows(optimize_programming(frame(spark, views, VIEW), *lookups))
+    assert hours == 9 * 168 and 0 < shuffled < hours / 2
