@@ -5,7 +5,7 @@ current rows, and now and then that sum is stored in place of the changes.
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from operator import and_
 from typing import Self
@@ -51,7 +51,11 @@ def added_rows(changes: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class LiveTable:
-    """Distinct rows, kept as a table of ``changes``."""
+    """Distinct rows, kept as a table of ``changes``.
+
+    Rows are matched and exchanged in the session of the rows given, so that the work is cut into
+    as many tasks as the stream has chosen for their batch.
+    """
 
     changes: VersionedTable
 
@@ -70,8 +74,9 @@ class LiveTable:
 
     def read(self, dates: Dates | None = None, keys: DataFrame | None = None) -> DataFrame:
         """The current rows: all, or those on ``dates`` that have one of the ``keys``."""
-        changes = self.changes.read(dates)
-        return added_rows(_netted(changes if keys is None else with_keys_of(changes, keys)))
+        if keys is None:
+            return added_rows(_netted(self.changes.read(dates)))
+        return added_rows(_netted(with_keys_of(self._beside(keys).read(dates), keys)))
 
     def matching(self, keys: DataFrame) -> DataFrame:
         """The current rows with one of the ``keys``, which include any partition column."""
@@ -89,8 +94,12 @@ class LiveTable:
             conform(rows.withColumn(_WEIGHT, F.lit(weight)), schema)
             for rows, weight in ((old, -1), (new, 1))
         )
-        self.changes.append(_netted(taken.union(given)), step, before_commit)
-        gather(self.changes, _netted)
+        changes = self._beside(old)
+        changes.append(_netted(taken.union(given)), step, before_commit)
+        gather(changes, _netted)
+
+    def _beside(self, rows: DataFrame) -> VersionedTable:
+        return replace(self.changes, spark=rows.sparkSession)
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:

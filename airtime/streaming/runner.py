@@ -1,6 +1,7 @@
 """Starting a checkpointed stream whose batches go to a handler."""
 
 import logging
+import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -8,6 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from airtime.operators.skew import shuffle_tasks
+from airtime.session import session_settings
 from airtime.sources.sinks import Sink
 from airtime.sources.versioned import Step
 from airtime.workspace import cached, scratch_folder
@@ -16,6 +19,7 @@ log = logging.getLogger(__name__)
 
 DEFAULT_INTERVAL = "10 seconds"
 
+_RECORDS_PER_TASK = 250_000
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _STATE_ON_DISK = {
     _STATE_PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
@@ -35,18 +39,39 @@ class StreamSettings:
 
 
 def skip_empty_batch(handle: Sink) -> Sink:
-    """Compute each batch once, log its record count, and hand it on only if it has rows."""
+    """Compute each batch once, log its record count, and hand it on only if it has rows.
+
+    While a large batch is handled, its session scans and shuffles in tasks of a fixed size.
+    """
 
     def counted(batch: DataFrame, step: Step) -> None:
         with cached(batch):
             record_count = batch.count()
             log.info("Batch %d: %d records", step.number, record_count)
             if record_count:
-                handle(batch, step)
+                with session_settings(batch.sparkSession, _task_settings(batch, record_count)):
+                    handle(batch, step)
 
     return counted
 
 
+def _task_settings(batch: DataFrame, record_count: int) -> dict[str, str]:
+    """Give a backlog more tasks instead of larger ones.
+
+    Adaptive execution alone never adds tasks to an aggregate, and it merges them by compressed
+    bytes, which are a small part of what their rows take in hash tables.
+    """
+    if record_count <= _RECORDS_PER_TASK:
+        return {}
+    tasks = math.ceil(record_count / _RECORDS_PER_TASK)
+    fewest = str(max(tasks, batch.sparkSession.sparkContext.defaultParallelism))
+    return {
+        "spark.sql.shuffle.partitions": str(max(tasks, shuffle_tasks(batch))),
+        "spark.sql.adaptive.coalescePartitions.minPartitionNum": fewest,
+        "spark.sql.files.minPartitionNum": fewest,
+    }
+
+
 def start_batches(
     stream: DataFrame, handle: Sink, settings: StreamSettings, output_mode: str = "append"
 ) -> StreamingQuery:

@@ -11,15 +11,17 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from airtime.operators.changes import read_table
+from airtime.operators.skew import shuffle_tasks
 from airtime.plans.revenue_merge import revenue_table
 from airtime.schemas import ALERT, RAW_TABLES, RECORD, VIEW
 from airtime.sources import catalog, filesystem
 from airtime.sources.dataset import raw_endpoint, raw_stream, raw_table
 from airtime.sources.deliveries import DeliveryFolder, ResentDeliveries
 from airtime.sources.sinks import FolderSink
-from airtime.sources.versioned import Step
+from airtime.sources.versioned import Step, VersionedTable
 from airtime.sql_definitions import sql_definitions
 from airtime.streaming import audience, ingest, lateness, restock, retries, revenue, stock, visits
 from airtime.streaming.runner import StreamSettings, skip_empty_batch
@@ -272,6 +274,35 @@ def test_an_empty_batch_is_logged_and_not_written(spark, caplog):
     assert "Batch 4: 0 records" in caplog.text
 
 
+def test_a_large_batch_is_grouped_in_tasks_of_bounded_size(spark):
+    sizes = []
+
+    def group(batch, step):
+        tasks = batch.distinct().select(F.spark_partition_id().alias("task"))
+        sizes.extend(size for _, size in tasks.groupBy("task").count().collect())
+
+    skip_empty_batch(group)(spark.range(3_000_000).select(F.xxhash64("id")), Step("s"))
+    assert sum(sizes) == 3_000_000 and max(sizes) < 300_000
+    assert shuffle_tasks(spark.range(0)) == 4
+
+
+def test_a_backlog_reaches_the_leaderboard_in_more_tasks(spark, feed, monkeypatch):
+    tasks, append = {}, VersionedTable.append
+
+    def recording(table, rows, *others):
+        tasks[Path(table.path).name] = shuffle_tasks(rows)
+        append(table, rows, *others)
+
+    monkeypatch.setattr(VersionedTable, "append", recording)
+    spark.range(1_500_000).selectExpr(
+        "string(id % 5) AS channel_id", "TIMESTAMP_NTZ '2025-04-14 12:00:00' AS timestamp"
+    ).write.parquet(f"{feed.folder}/{LOG}.parquet")
+    feed.run(audience.start_trending_channels, feed.stream(LOG))
+    assert tasks == {"counts": 6, "leaderboard": 6}
+    leaders = feed.table("leaderboard").select("position", "channel_id", "views").collect()
+    assert Counter(leaders) == {(number + 1, str(number), 300_000): 4 for number in range(3)}
+
+
 def test_a_buffering_alert_is_withdrawn_by_late_views(feed):
     standing = []
     for stalls in (3, 0):
