@@ -12,6 +12,7 @@ Encoding and decoding are projections. The vocabulary, whose size is fixed, is b
 import base64
 import struct
 import sys
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import accumulate, pairwise
@@ -35,6 +36,9 @@ DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
 # How the published byte-level vocabularies split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _REMEMBERED_PAIRS = 1 << 19
+# Near the golden section of the slots, which keeps the pairs of neighbouring ranks far apart.
+_SLOT_STRIDE = 324_027
+_CHARACTERS_PER_PROBE = 1 << 12
 
 
 class BacktrackingEncoder:
@@ -56,7 +60,8 @@ class BacktrackingEncoder:
             self._shorter[rank] = next((ranks[p] for p in prefixes if p in ranks), self._empty)
         self._automaton.make_automaton()
         self._lengths = [len(token) for token in self._tokens]
-        self._known_pairs: dict[int, bool] = {}
+        # A slot holds twice the number of the last pair that fell on it, plus 1 if that pair fits.
+        self._known_pairs = array("q", [-1]) * _REMEMBERED_PAIRS
 
     def encode(self, text: str) -> list[int]:
         """The ranks that merging the lowest-ranked neighbours again and again would leave."""
@@ -83,11 +88,12 @@ class BacktrackingEncoder:
 
     def _compatible(self, left: int, right: int) -> bool:
         pair = left * self._empty + right
-        fits = self._known_pairs.get(pair)
-        if fits is None:
-            if len(self._known_pairs) >= _REMEMBERED_PAIRS:
-                self._known_pairs.clear()
-            fits = self._known_pairs[pair] = self._survive(self._tokens[left], self._tokens[right])
+        slot = (left * _SLOT_STRIDE + right) % _REMEMBERED_PAIRS
+        known = self._known_pairs[slot]
+        if known >> 1 == pair:
+            return known & 1 == 1
+        fits = self._survive(self._tokens[left], self._tokens[right])
+        self._known_pairs[slot] = 2 * pair + fits
         return fits
 
     def _survive(self, left: str, right: str) -> bool:
@@ -108,10 +114,13 @@ class BacktrackingEncoder:
 def _too_new_characters() -> frozenset[str]:
     """The letters and numbers of ``regex`` that tiktoken's older Unicode tables do not have yet."""
     pattern, single_bytes = r"[\p{L}\p{N}]", {bytes([byte]): byte for byte in range(256)}
-    everything = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "ignore")
-    own = "".join(regex.findall(f"{pattern}+", everything))
     probe = tiktoken.Encoding("", pat_str=pattern, mergeable_ranks=single_bytes, special_tokens={})
-    return frozenset(own).difference(bytes(probe.encode_ordinary(own)).decode())
+    too_new: set[str] = set()
+    for first in range(0, sys.maxunicode, _CHARACTERS_PER_PROBE):
+        points = np.arange(first, first + _CHARACTERS_PER_PROBE, dtype="<u4")
+        own = "".join(regex.findall(f"{pattern}+", points.tobytes().decode("utf-32-le", "ignore")))
+        too_new |= set(own).difference(bytes(probe.encode_ordinary(own)).decode())
+    return frozenset(too_new)
 
 
 class Codec:

@@ -12,13 +12,15 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from airtime.llm.tasks import Texts
 
 PIECE_CHUNK_BYTES = 2 << 20
 ID_TYPE = np.dtype("<i4")
-_GENERATION_BYTES = 48 << 20
-_ENTRY_OVERHEAD = 120
+_GENERATION_BYTES = 14 << 20
+_ENTRY = pa.schema({"piece": pa.large_binary(), "ids": pa.large_binary()})
+_NO_ENTRIES = pa.record_batch([[], []], schema=_ENTRY)
 # The last byte but one of every white space character outside ASCII.
 _BEFORE_END_OF_WIDE_SPACE = np.isin(np.arange(256), [0x80, 0x81, 0x9A, 0xC2])
 _VISIBLE_ASCII = (string.ascii_letters, string.digits, string.punctuation)
@@ -54,11 +56,18 @@ def word_cuts(data: np.ndarray) -> np.ndarray:
     return cuts
 
 
+def _recall(entries: pa.RecordBatch, pieces: pa.Array) -> tuple[pa.RecordBatch, pa.Array]:
+    """The entries of these pieces, and the pieces that have none."""
+    found = entries.filter(pc.is_in(entries["piece"], pieces))
+    return found, pieces.filter(pc.invert(pc.is_in(pieces, found["piece"])))
+
+
 class PieceMemo:
     """Encodes texts, asking ``encode_pieces`` only about pieces that it has not met lately.
 
     That function returns each piece's ids packed as ``ID_TYPE``. Memory is bounded by keeping two
-    generations: when the young one is full, the old one is forgotten.
+    generations: when the young one is full, the old one is forgotten. They are Arrow arrays, since
+    a Python object for each piece would take several times the room of its few bytes.
     """
 
     def __init__(
@@ -68,9 +77,7 @@ class PieceMemo:
     ) -> None:
         self._encode_pieces = encode_pieces
         self._find_cuts = find_cuts
-        self._young: dict[bytes, bytes] = {}
-        self._old: dict[bytes, bytes] = {}
-        self._young_bytes = 0
+        self._young = self._old = _NO_ENTRIES
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The offset at which each text's ids start, plus the end; and all the ids in a row."""
@@ -78,19 +85,17 @@ class PieceMemo:
         cuts[texts.offsets] = True
         pieces = Texts(texts.data, np.flatnonzero(cuts))
         coded = pieces.to_arrow().dictionary_encode()
-        known = self._look_up(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
-        packed = Texts.from_arrow(pa.array(known, pa.large_binary()).take(coded.indices))
+        packed = Texts.from_arrow(self._look_up(coded.dictionary).take(coded.indices))
         first_pieces = np.searchsorted(pieces.offsets, texts.offsets)
         return packed.offsets[first_pieces] // ID_TYPE.itemsize, packed.data.view(ID_TYPE)
 
-    def _look_up(self, pieces: list[bytes]) -> list[bytes]:
-        if self._young_bytes > _GENERATION_BYTES:
-            self._young, self._old, self._young_bytes = {}, self._young, 0
-        young, old = self._young, self._old
-        added = {piece: old.pop(piece, None) for piece in pieces if piece not in young}
-        unseen = [piece for piece, ids in added.items() if ids is None]
-        added.update(zip(unseen, self._encode_pieces(unseen), strict=True))
-        young.update(added)
-        contents = sum(map(len, added)) + sum(map(len, added.values()))
-        self._young_bytes += contents + _ENTRY_OVERHEAD * len(added)
-        return list(map(young.__getitem__, pieces))
+    def _look_up(self, pieces: pa.Array) -> pa.Array:
+        if self._young.nbytes > _GENERATION_BYTES:
+            self._young, self._old = _NO_ENTRIES, self._young
+        recent, missing = _recall(self._young, pieces)
+        earlier, unseen = _recall(self._old, missing)
+        ids = self._encode_pieces(unseen.to_numpy(zero_copy_only=False).tolist())
+        fresh = pa.record_batch([unseen, ids], schema=_ENTRY)
+        self._young = pa.concat_batches([self._young, earlier, fresh])
+        known = pa.concat_batches([recent, earlier, fresh])
+        return known["ids"].take(pc.index_in(pieces, known["piece"]))

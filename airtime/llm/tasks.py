@@ -85,6 +85,17 @@ def _ship_library(context: SparkContext) -> None:
     context.addPyFile(filesystem.absolute(spark, path))
 
 
+def _then_release(results: Iterator) -> Iterator:
+    """``results``, after which the memory that making them took goes back to the system.
+
+    A Python worker outlives its task, and its allocators would keep that memory through all later
+    jobs. Arrow has its own; numpy and Python take their large buffers from the system's.
+    """
+    yield from results
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def map_batches(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[Sequence]], schema: str
 ) -> DataFrame:
@@ -93,7 +104,8 @@ def map_batches(
     types = to_arrow_schema(StructType.fromDDL(schema))
 
     def typed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (pa.record_batch(list(columns), schema=types) for columns in work(batches))
+        parts = _then_release(work(batches))
+        return (pa.record_batch(list(columns), schema=types) for columns in parts)
 
     return rows.mapInArrow(typed, schema)
 
@@ -139,9 +151,8 @@ def with_computed_columns(
 
     @F.arrow_udf(struct)
     def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            for columns in work(batch):
-                yield pa.record_batch(list(columns), schema=types).to_struct_array()
+        for columns in _then_release(part for batch in batches for part in work(batch)):
+            yield pa.record_batch(list(columns), schema=types).to_struct_array()
 
     result = spare_name(rows, "result")
     fields = {name: F.col(result)[name] for name in struct.names}
