@@ -135,17 +135,29 @@ def _tally() -> tuple[Column, Column]:
     return F.count_if(side == 1).alias("archive_rows"), differs.alias("differs")
 
 
-def compare_sinks(archive: DataFrame, warehouse: DataFrame) -> DataFrame:
+def _minute() -> Column:
+    return F.coalesce(floor_to(to_micros("timestamp"), MINUTE), F.lit(_NO_MINUTE)).alias("minute")
+
+
+def tally_minutes(archive: DataFrame, warehouse: DataFrame) -> DataFrame:
+    """Store for each minute the archive's rows, and whether the sinks' count or checksum differ."""
+    both = with_view_date(_both_sides(archive, warehouse, _minute()))
+    return materialize(both.groupBy("view_date", "minute").agg(*_tally()))
+
+
+def compare_sinks(
+    archive: DataFrame, warehouse: DataFrame, minutes: DataFrame | None = None
+) -> DataFrame:
     """Per date: the archive's rows, and how many copies the warehouse lacks or has in excess.
 
     Views are compared as multisets, so a view that really came twice is no error. Each sink is
     first reduced to a count and a checksum per minute, and only the rows of the minutes in which
-    those differ are shuffled and matched.
+    those differ are shuffled and matched. Given the ``minutes`` that ``tally_minutes`` found in the
+    whole sinks, it needs of each sink only the dates on which a minute differs.
     """
     side = F.col("side")
-    minute = F.coalesce(floor_to(to_micros("timestamp"), MINUTE), F.lit(_NO_MINUTE))
-    both = _both_sides(archive, warehouse, minute.alias("minute"))
-    minutes = materialize(with_view_date(both).groupBy("view_date", "minute").agg(*_tally()))
+    both = _both_sides(archive, warehouse, _minute())
+    minutes = tally_minutes(archive, warehouse) if minutes is None else minutes
     shortfalls = (
         lookup_join(both, minutes.where("differs").select("minute"), "minute", "left_semi")
         .groupBy(*VIEW.names)
@@ -163,18 +175,25 @@ def compare_sinks(archive: DataFrame, warehouse: DataFrame) -> DataFrame:
 
 
 def repair_warehouse(warehouse: VersionedTable, archive: DataFrame) -> DataFrame:
-    """Restore from the archive every date on which the warehouse differs, and report per date."""
-    found = materialize(compare_sinks(archive, warehouse.read()))
-    damaged = warehouse.dates_of(found.where(F.col("missing_rows") + F.col("surplus_rows") > 0))
+    """Restore from the archive every date on which the warehouse differs, and report per date.
+
+    The archive cannot be read by date, so the rows of the damaged dates are matched against their
+    restored copy. The warehouse's other dates are read only once, for their checksums.
+    """
+    minutes = tally_minutes(archive, warehouse.read())
+    damaged = warehouse.dates_of(minutes.where("differs"))
+    before = warehouse.read(damaged)
     if damaged:
         on_damaged_date = F.col("view_date").isin([day for day in damaged if day])
         restored = with_view_date(archive).where(
             on_damaged_date | (F.isnull("view_date") & F.lit(None in damaged))
         )
         warehouse.replace(restored, damaged)
-    after = warehouse.read().groupBy("view_date").agg(F.count("*").alias("rows_after"))
-    both = found.unionByName(after, allowMissingColumns=True)
-    return both.groupBy("view_date").agg(*sums(*both.columns[1:])).fillna(0)
+    found = compare_sinks(warehouse.read(damaged), before, minutes)
+    with warehouse.row_counts() as counts:
+        after = counts.withColumnRenamed("count", "rows_after")
+        both = found.unionByName(after, allowMissingColumns=True)
+        return materialize(both.groupBy("view_date").agg(*sums(*both.columns[1:])).fillna(0))
 
 
 def repair_batches(spark: SparkSession, warehouse: str, archive: str) -> DataFrame:

@@ -12,7 +12,8 @@ Earlier versions stay readable, and nothing is ever deleted. A table has one wri
 
 import json
 from bisect import bisect_left
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterator
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
 from datetime import date
 from typing import NamedTuple
@@ -20,12 +21,19 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from airtime.session import session_settings
 from airtime.sources import catalog, filesystem
 from airtime.workspace import unique_name
 
 Dates = Collection[date | None]
 Hook = Callable[[DataFrame], None] | None
 
+# Only Spark's newer Parquet reader counts from footers, and only if grouped by every folder level.
+_COUNT_FROM_FOOTERS = {
+    "spark.sql.sources.useV1SourceList": "",
+    "spark.sql.parquet.aggregatePushdown": "true",
+}
+
 
 class Step(NamedTuple):
     """Identifies a change, so that making it again is recognised: who made it, and which one."""
@@ -112,6 +120,20 @@ class VersionedTable:
         column = self.partition_by
         return [row[0] for row in rows.select(column).distinct().collect()] if column else None
 
+    @contextmanager
+    def row_counts(self) -> Iterator[DataFrame]:
+        """The date and the ``count`` of rows of each folder of a partitioned table.
+
+        A query that runs inside the block takes them from the files' footers and reads no row.
+        """
+        state = self._load()
+        schema, folders = StructType.fromJson(state.schema), self._folders(state.commits)
+        schema.add("commit", "string")
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
+        with session_settings(self.spark, _COUNT_FROM_FOOTERS):
+            rows = reader.parquet(*folders) if folders else catalog.no_rows(self.spark, schema)
+            yield rows.groupBy("commit", state.partition_by).count().drop("commit")
+
     def has_applied(self, step: Step | None) -> bool:
         """Whether this step, or a later one of the same writer, is already in the table."""
         return step is not None and self._load().last_steps.get(step.writer, -1) >= step.number

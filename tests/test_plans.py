@@ -306,3 +306,41 @@ def test_repair_restores_multiplicities_and_then_finds_nothing(spark, tmp_path):
     assert warehouse.read([date(2025, 4, 1)]).inputFiles() == sound_files
     again = archive.repair_warehouse(warehouse, archived)
     assert again.where("missing_rows + surplus_rows > 0").isEmpty() and warehouse.version == 2
+
+
+def test_repair_reads_the_archive_twice_and_matches_no_sound_date(spark, tmp_path, monkeypatch):
+    sound = view(timestamp=datetime(2025, 4, 1))
+    warehouse = archive.dated_views_table(spark, str(tmp_path))
+    warehouse.append(archive.with_view_date(frame(spark, [view(), sound], VIEW)))
+    rows_read, matched_files, join = spark.sparkContext.accumulator(0), [], archive.lookup_join
+
+    def counted(row):
+        rows_read.add(1)
+        return row
+
+    def noting_files(rows, *arguments):
+        matched_files.extend(rows.inputFiles())
+        return join(rows, *arguments)
+
+    monkeypatch.setattr(archive, "lookup_join", noting_files)
+    archived = frame(spark, [view(), view(), sound], VIEW).rdd.map(counted).toDF(VIEW)
+    assert sorted(archive.repair_warehouse(warehouse, archived).collect()) == [
+        (date(2025, 4, 1), 1, 0, 0, 1),
+        (date(2025, 4, 14), 2, 1, 0, 2),
+    ]
+    assert rows_read.value == 2 * 3
+    assert {file.split("/")[-2] for file in matched_files} == {"view_date=2025-04-14"}
+
+
+def test_repair_and_comparison_agree_on_odd_rows(spark, tmp_path):
+    blank, not_a_number = dict.fromkeys(VIEW.names), view(ad_revenue=float("nan"))
+    kept = [blank, blank, not_a_number, view(ad_revenue=0.0), view(genre="")]
+    stored = [blank, blank, blank, not_a_number, view(ad_revenue=-0.0), view(genre=None)]
+    archived = frame(spark, kept, VIEW)
+    warehouse = archive.dated_views_table(spark, str(tmp_path))
+    warehouse.append(archive.with_view_date(frame(spark, stored, VIEW)))
+
+    found = {(None, 2, 0, 1), (date(2025, 4, 14), 3, 1, 1)}
+    assert set(archive.compare_sinks(archived, warehouse.read()).collect()) == found
+    report = archive.repair_warehouse(warehouse, archived).collect()
+    assert set(report) == {(*row, row[1]) for row in found}

@@ -132,6 +132,19 @@ def test_compaction_gathers_only_scattered_dates(table):
     assert table.read([MONDAY]).inputFiles() == monday_files
 
 
+def test_rows_are_counted_from_the_footers_of_the_current_files(spark, tmp_path, capsys):
+    table = VersionedTable.create(spark, str(tmp_path), FIGURES, "day")
+    with table.row_counts() as counts:
+        assert counts.collect() == []
+    table.append(frame(spark, [("a", day, 1.0) for day in (MONDAY, TUESDAY, None, None)], FIGURES))
+    table.append(frame(spark, [(None, MONDAY, None)] * 2, FIGURES))
+    table.replace(frame(spark, [("b", TUESDAY, 2.0)] * 3, FIGURES), [TUESDAY])
+    with table.row_counts() as counts:
+        assert set(counts.collect()) == {(MONDAY, 1), (MONDAY, 2), (TUESDAY, 3), (None, 2)}
+        counts.explain("formatted")
+    assert "PushedAggregation: [COUNT(*)]" in capsys.readouterr().out
+
+
 def test_a_live_table_writes_only_the_rows_that_change(spark, tmp_path):
     live = LiveTable.create(spark, str(tmp_path), FIGURES, "day")
     first = [("a", MONDAY, 1.0), (None, MONDAY, 2.0), ("c", MONDAY, 3.0)]
