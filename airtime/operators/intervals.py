@@ -64,10 +64,10 @@ def stitch(spans: DataFrame, key: str, gap: int, measures: Sequence[str]) -> Dat
     period = floor_to(F.col("start"), gap).alias("period")
 
     crowded = is_crowded(spans, key)
-    pieces = spans.where(crowded).groupBy(*kinds, period).agg(*extent, *totals)
-    period_runs = _runs(pieces.groupBy(key, "period").agg(*extent), key, gap)
+    pieces = spans.where(crowded).groupBy(*kinds, period).agg(*totals)
+    period_runs = _runs(spans.where(crowded).groupBy(key, period).agg(*extent), key, gap)
     widened = (
-        pieces.drop("start", "end").join(period_runs, [key, "period"]),
+        pieces.join(period_runs, [key, "period"]),
         _runs(spans.where(~crowded), key, gap),
     )
     of_crowded, of_others = (rows.groupBy(*kinds, "start", "end").agg(*totals) for rows in widened)

@@ -5,6 +5,8 @@ in one task. Here the visits are kept in tables by the date they end on, and a b
 the visits of its own users that lie within its reach.
 """
 
+from contextlib import nullcontext
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -42,7 +44,9 @@ def start_viewer_visits(
     )
 
     def restitch(batch: DataFrame, step: Step) -> None:
-        with cached(_in_reach(parts, batch, gap)) as old:
+        # While nothing is stored, Spark drops the lookup from every plan unless it is cached.
+        keep = cached if parts.changes.dates() else nullcontext
+        with keep(_reach(batch)) as reach, keep(_in_reach(parts, reach, gap)) as old:
             pieces = old.drop("date").unionByName(batch)
             merged = stitch(pieces, "user_id", gap, measures=["views", "watch_minutes"])
             with cached(merged.withColumn("date", _date_of("end"))) as new:
@@ -53,13 +57,18 @@ def start_viewer_visits(
     return start_batches(spans, restitch, settings)
 
 
-def _in_reach(parts: LiveTable, spans: DataFrame, gap: int) -> DataFrame:
+def _reach(spans: DataFrame) -> DataFrame:
+    return spans.groupBy("user_id").agg(F.min("start").alias("first"), F.max("end").alias("last"))
+
+
+def _in_reach(parts: LiveTable, reach: DataFrame, gap: int) -> DataFrame:
     """The stored visits that lie between, or within ``gap`` of, new views of their user."""
-    since = spans.agg(_date_of(F.min("start") - gap)).first()[0]
-    reach = spans.groupBy("user_id").agg(F.min("start").alias("first"), F.max("end").alias("last"))
-    dates = [day for day in parts.changes.dates() if day >= since]
+    dates = parts.changes.dates()
+    if dates:
+        since = reach.agg(_date_of(F.min("first") - gap)).first()[0]
+        dates = [day for day in dates if day >= since]
     near = (F.col("end") + gap > F.col("first")) & (F.col("start") - gap < F.col("last"))
-    stored = parts.read(dates, spans.select("user_id"))
+    stored = parts.read(dates, reach.select("user_id"))
     return stored.join(reach, "user_id").where(near).select(*stored.columns)
 
 

@@ -12,6 +12,7 @@ from airtime.entities.views import having, sound_views
 from airtime.functions.clock import MINUTE
 from airtime.models.completion import predict_completion
 from airtime.models.programming import optimize_programming
+from airtime.operators.intervals import stitch
 from airtime.operators.ordered import time_slices, with_previous, with_running_totals
 from airtime.operators.skew import lookup_join, split_join
 from airtime.reports import viewing
@@ -119,6 +120,13 @@ def test_without_a_hot_key_ordering_costs_one_shuffle(skewed, plan_of):
     assert len(re.findall(r"\(\d+\) Exchange", plan)) == 1
 
 
+def test_the_pieces_of_a_hot_key_are_summed_once(skewed, plan_of):
+    columns = {"start": F.col("at"), "end": F.col("at") + MINUTE, "kind": F.col("at") % 7}
+    spans = having(skewed, "key").withColumns(columns)
+    plan = plan_of(stitch(spans, "key", 30 * MINUTE, measures=["at"]))
+    assert len(re.findall(r"hashpartitioning\(key#\w+, kind#\w+, \w+#\w+, 30\)", plan)) == 1
+
+
 def test_scoring_completion_shuffles_no_training_views(spark, skewed):
     past, later = (view(timestamp=datetime(2025, month, 10)) for month in (3, 4))
     views = frame(spark, [past] * 2_000 + [later] * 10, VIEW)

@@ -26,7 +26,7 @@ from airtime.sql_definitions import sql_definitions
 from airtime.streaming import audience, ingest, lateness, restock, retries, revenue, stock, visits
 from airtime.streaming.runner import StreamSettings, skip_empty_batch
 from tests.comparison import assert_matches_sql, connect
-from tests.tables import GOOD_LINE, arrow_table, line, read_rows, view
+from tests.tables import GOOD_LINE, arrow_table, frame, line, read_rows, view
 
 
 class Feed:
@@ -322,6 +322,42 @@ def test_a_late_view_joins_two_visits_across_midnight(feed):
     assert counts == [[1, 1], [3]]
 
 
+def test_finding_stored_visits_takes_at_most_one_pass_over_a_batch(spark, feed, monkeypatch):
+    rows_read, passes, stitch = spark.sparkContext.accumulator(0), [], visits.stitch
+
+    def counted(row):
+        rows_read.add(1)
+        return row
+
+    def as_one_batch(spans, handle, settings):
+        rows_read.value = 0
+        handle(spans.rdd.map(counted).toDF(spans.schema), Step("s", len(passes)))
+
+    def stitch_in_one_pass(pieces, *arguments, **options):
+        copy = frame(spark, pieces.collect(), pieces.schema)
+        passes.append(rows_read.value - 1)
+        return stitch(copy, *arguments, **options)
+
+    monkeypatch.setattr(visits, "start_batches", as_one_batch)
+    monkeypatch.setattr(visits, "stitch", stitch_in_one_pass)
+    for _ in range(2):
+        visits.start_viewer_visits(frame(spark, [view()], VIEW), feed.output, feed.settings)
+    assert passes == [0, 1]
+    assert [visit.views for visit in feed.table("visits").collect()] == [2]
+
+
+def test_visits_count_repeats_and_pass_over_unusable_views(feed):
+    unusable = [view(user_id=None), view(timestamp=None), view(duration_minutes=0)]
+    for rows in (unusable, [view(), view(), view(channel_id=None)], [view(), view(user_id="")]):
+        feed.land(LOG, rows)
+        feed.run(visits.start_viewer_visits, feed.stream(LOG))
+    span = datetime(2025, 4, 14, 20, 15), datetime(2025, 4, 14, 20, 57)
+    assert sorted(feed.table("visits").drop("date").collect()) == [
+        ("", *span, 1, 42, 1),
+        ("U1", *span, 4, 168, 1),
+    ]
+
+
 def test_revenue_files_may_land_in_any_order(spark, feed, monkeypatch, odd_dir):
     landing, target = str(feed.folder / "landing"), f"{feed.output}/revenue"
 
