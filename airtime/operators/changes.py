@@ -83,11 +83,17 @@ class LiveTable:
         return self.read(self.changes.dates_of(keys), keys)
 
     def exchange(
-        self, old: DataFrame, new: DataFrame, step: Step, before_commit: Hook = None
+        self,
+        old: DataFrame,
+        new: DataFrame,
+        step: Step,
+        before_commit: Hook = None,
+        is_distinct: bool = False,
     ) -> None:
         """Put ``new`` in place of the current rows ``old``, once per ``step``.
 
-        Rows that are in both are not written. ``before_commit`` gets the changes that are.
+        Rows that are in both are not written. ``before_commit`` gets the changes that are. If
+        ``new`` is known to hold no row twice, ``is_distinct`` lets an empty table take it as it is.
         """
         schema = self.changes.read([]).schema
         taken, given = (
@@ -95,7 +101,8 @@ class LiveTable:
             for rows, weight in ((old, -1), (new, 1))
         )
         changes = self._beside(old)
-        changes.append(_netted(taken.union(given)), step, before_commit)
+        is_netted = is_distinct and not changes.dates()
+        changes.append(given if is_netted else _netted(taken.union(given)), step, before_commit)
         gather(changes, _netted)
 
     def _beside(self, rows: DataFrame) -> VersionedTable:
@@ -104,5 +111,14 @@ class LiveTable:
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """The current rows of any table that a job keeps at ``path``, live or not."""
-    rows = VersionedTable(spark, path).read()
-    return added_rows(_netted(rows)) if _WEIGHT in rows.columns else rows
+    table = VersionedTable(spark, path)
+    if _WEIGHT not in table.read([]).columns:
+        return table.read()
+    if not table.partition_by:
+        return added_rows(_netted(table.read()))
+    # Every write is netted in itself, so a date that lies in one folder has nothing to sum.
+    version = table.version
+    appends = table.appends(version)
+    changed = {day for day, count in appends.items() if count > 1}
+    rows = table.read(appends.keys() - changed, version)
+    return added_rows(rows.union(_netted(table.read(changed, version))) if changed else rows)

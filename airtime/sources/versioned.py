@@ -106,14 +106,14 @@ class VersionedTable:
         """The dates that a partitioned table has rows for, found without reading any."""
         return list(self.appends())
 
-    def appends(self) -> dict[date | None, int]:
+    def appends(self, version: int | None = None) -> dict[date | None, int]:
         """How many folders hold each date. An unpartitioned table has the one date None."""
 
         def day(partition: str) -> date | None:
             value = partition.partition("=")[2]
             return None if value in ("", catalog.NULL_PARTITION) else date.fromisoformat(value)
 
-        return {day(partition): len(ids) for partition, ids in self._load().commits.items()}
+        return {day(partition): len(ids) for partition, ids in self._load(version).commits.items()}
 
     def dates_of(self, rows: DataFrame) -> Dates | None:
         """The partitions that ``rows`` fall in, or None if the table has no partitions."""

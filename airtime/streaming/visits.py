@@ -51,8 +51,8 @@ def start_viewer_visits(
             merged = stitch(pieces, "user_id", gap, measures=["views", "watch_minutes"])
             with cached(merged.withColumn("date", _date_of("end"))) as new:
                 # The parts change last, so a replayed batch finds the same input as before.
-                visits.exchange(_visits(old), _visits(new), step)
-                parts.exchange(old, new, step)
+                visits.exchange(_visits(old), _visits(new), step, is_distinct=True)
+                parts.exchange(old, new, step, is_distinct=True)
 
     return start_batches(spans, restitch, settings)
 

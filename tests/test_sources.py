@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from airtime import workspace
-from airtime.operators.changes import LiveTable, gather
+from airtime.operators.changes import LiveTable, gather, read_table
 from airtime.operators.keyed import last_per_key
 from airtime.operators.upsert import upsert
 from airtime.reports.stores import lookup_store_contacts
@@ -156,6 +156,35 @@ def test_a_live_table_writes_only_the_rows_that_change(spark, tmp_path):
     assert live.changes.read().count() == 3 + 2
 
 
+def test_distinct_rows_enter_an_empty_live_table_unsummed(spark, tmp_path, monkeypatch, capsys):
+    summed, append = [], VersionedTable.append
+
+    def explained(table, rows, *arguments):
+        rows.explain()
+        summed.append("Aggregate" in capsys.readouterr().out)
+        append(table, rows, *arguments)
+
+    monkeypatch.setattr(VersionedTable, "append", explained)
+    live = LiveTable.create(spark, str(tmp_path), FIGURES, "day")
+    for number in range(2):
+        rows = [(None, None, None), ("a", MONDAY, float(number))]
+        live.exchange(live.read(), frame(spark, rows, FIGURES), Step("s", number), is_distinct=True)
+        assert Counter(read_table(spark, str(tmp_path)).collect()) == Counter(rows)
+    assert summed == [False, True]
+
+
+def test_reading_a_live_table_sums_only_dates_that_were_written_twice(spark, tmp_path, capsys):
+    live = LiveTable.create(spark, str(tmp_path), FIGURES, "day")
+    settled = [("a", MONDAY, 1.0), ("a", MONDAY, 1.0), (None, None, None)]
+    before, after = ("b", TUESDAY, 2.0), ("b", TUESDAY, 3.0)
+    live.exchange(live.read(), frame(spark, [*settled, before], FIGURES), Step("s", 0))
+    read_table(spark, str(tmp_path)).explain()
+    first_plan = capsys.readouterr().out
+    live.exchange(live.read([TUESDAY]), frame(spark, [after], FIGURES), Step("s", 1))
+    assert Counter(read_table(spark, str(tmp_path)).collect()) == Counter({*settled, after})
+    assert "Exchange" not in first_plan
+
+
 def test_a_registered_name_follows_the_table(spark, table, tmp_path):
     name = f"{catalog.scratch_database(spark, str(tmp_path))}.figures"
     for rows in ([("x", None, 1.0), ("y", MONDAY, 2.0)], [("z", None, 3.0)], [("w", TUESDAY, 4.0)]):
