audit_session_ids: shuffle digests, not whole views

Symptom: The audit shuffled about six times the size of the viewing log.
Evidence: On 2.02 million views it wrote and read 316 MB of shuffle, 255 MB of it to group the views by all 18 columns.
Fix: Views are grouped by session id, user id and the SHA-256 of all their columns, which still tells apart nulls, single bytes and microseconds. There is still one scan and no broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 344 -> 317 s, shuffle 3.13 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 570 -> 436 MB; at 6 GB of input CPU 1788 -> 1400 s, shuffle 18.91 -> 9.98 GB, spill 12.85 -> 0.00 GB, read 3.30 -> 3.30 GB, longest task 38 -> 24 s, peak JVM execution memory of a task 1007 -> 772 MB; with hot keys, at 1 GB of input CPU 389 -> 357 s, shuffle 3.14 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 570 -> 436 MB.

@@ -62,8 +62,27 @@ def viewership_quality_report(
     )
 
 
+def _view_digest() -> Column:
+    """The SHA-256 of all columns of a view, written as JSON that loses nothing."""
+
+    def written(name: str, kind: str) -> Column:
+        if kind == "string":
+            # As text, all bytes that are not UTF-8 would become the same character.
+            return F.col(name).cast("binary")
+        # Adding zero turns -0.0 into 0.0, which it equals.
+        return F.col(name) + 0.0 if kind == "double" else F.col(name)
+
+    view = F.struct(*(written(field.name, field.dataType.simpleString()) for field in VIEW))
+    micros = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+    text = F.to_json(view, {"timestampNTZFormat": micros, "timestampFormat": f"{micros}XXX"})
+    return F.unhex(F.sha2(text, 256))
+
+
 def audit_session_ids(views: DataFrame) -> DataFrame:
-    """Label each session id on several rows as a resend, a collision of views, or both."""
+    """Label each session id on several rows as a resend, a collision of views, or both.
+
+    Views are told apart by their SHA-256 digests, so only ids and digests are shuffled.
+    """
     kind = (
         F.when(F.col("distinct_views") == 1, "resend")
         .when(F.col("distinct_views") == F.col("views"), "collision")
@@ -71,7 +90,7 @@ def audit_session_ids(views: DataFrame) -> DataFrame:
     )
     return (
         views.where(F.col("session_id") != "")
-        .groupBy(*VIEW.names)
+        .groupBy("session_id", "user_id", _view_digest().alias("digest"))
         .agg(view_count())
         .groupBy("session_id")
         .agg(

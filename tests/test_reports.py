@@ -2,12 +2,13 @@
 
 import math
 from collections import Counter, defaultdict
+from datetime import datetime
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from airtime.reports import advertising, engagement, estimates, panels, switching
+from airtime.reports import advertising, engagement, estimates, panels, quality, switching
 from airtime.schemas import VIEW
 from airtime.sources.dataset import raw_table, view_log
 from airtime.sql_definitions import sql_definitions
@@ -161,3 +162,37 @@ def test_heavy_shows_are_found_among_more_shows_than_the_sketch_holds(spark):
     assert {row.total_views for row in found} == {200_000}
     counts = {row.show_name: row.approx_views for row in found}
     assert counts == pytest.approx({'a "hit"': 66_667, "": 667}, abs=100)
+
+
+def test_the_session_audit_sees_every_difference_between_views(spark):
+    blank = dict.fromkeys(VIEW.names[1:])
+    resends = [
+        ({}, {}),
+        (blank, blank),
+        ({"ad_revenue": 0.0}, {"ad_revenue": -0.0}),
+        ({"ad_revenue": math.nan}, {"ad_revenue": -math.nan}),
+    ]
+    collisions = [
+        *(({}, {name: None}) for name in blank),
+        *(({}, {"genre": genre}) for genre in ("news", "News ")),
+        ({}, {"timestamp": datetime(2025, 4, 14, 20, 15, 0, 1)}),
+        ({}, {"ad_revenue": math.nextafter(150.5, 151)}),
+        ({"genre": ""}, {"genre": None}),
+        ({"ad_revenue": math.nan}, {"ad_revenue": None}),
+        ({"device": "a", "platform": None}, {"device": None, "platform": "a"}),
+        ({"device": "a,b", "platform": "c"}, {"device": "a", "platform": "b,c"}),
+    ]
+    pairs = enumerate(resends + collisions)
+    views = [view(session_id=f"S{number:02}", **side) for number, pair in pairs for side in pair]
+    found = sorted(quality.audit_session_ids(frame(spark, views, VIEW)).collect())
+    assert [row.kind for row in found] == ["resend"] * len(resends) + ["collision"] * len(collisions)
+
+
+def test_the_session_audit_counts_odd_rows_and_skips_missing_ids(spark):
+    # The show names are made up for the test: as bytes, they are not UTF-8.
+    shows = [("U1", "FE"), ("U1", "FE"), ("U1", "FF"), ("U2", "FF"), (None, "FF")]
+    rows = [view(user_id=user, show_name=show) for user, show in shows]
+    rows += [view(session_id=session) for session in (None, None, "", "", "alone")]
+    views = frame(spark, rows, VIEW).withColumn("show_name", F.unhex("show_name").cast("string"))
+    assert quality.audit_session_ids(views).collect() == [("SID1", 5, 4, 2, "both")]
+    assert quality.audit_session_ids(frame(spark, [], VIEW)).collect() == []

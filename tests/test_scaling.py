@@ -15,7 +15,7 @@ from airtime.models.programming import optimize_programming
 from airtime.operators.intervals import stitch
 from airtime.operators.ordered import time_slices, with_previous, with_running_totals
 from airtime.operators.skew import lookup_join, split_join
-from airtime.reports import viewing
+from airtime.reports import quality, viewing
 from airtime.schemas import RAW_TABLES, VIEW
 from airtime.session import session_settings
 from airtime.sources.dataset import raw_table
@@ -73,6 +73,13 @@ def test_top_shows_are_limited_before_their_shuffle(spark, small_dir, plan_of):
     assert "row_number(), 3, Partial" in plan and "IsNotNull(show_name)" in plan
 
 
+def test_the_session_audit_shuffles_only_ids_and_digests(spark, small_dir, plan_of):
+    plan = plan_of(quality.run_audit_session_ids(spark, small_dir))
+    shuffled = " ".join(re.findall(r"\) Exchange\nInput .*", plan))
+    assert set(re.findall(r"(\w+)#", shuffled)) & set(VIEW.names) == {"session_id", "user_id"}
+    assert plan.count("ReadSchema") == 1 and "Broadcast" not in plan
+
+
 def test_filters_do_not_multiply_parsing(spark, small_dir, plan_of):
     views = having(sound_views(raw_table(spark, small_dir, "viewership_records")), "timestamp")
     assert plan_of(views).count("regexp_replace") == 1
