@@ -185,7 +185,8 @@ def test_the_session_audit_sees_every_difference_between_views(spark):
     pairs = enumerate(resends + collisions)
     views = [view(session_id=f"S{number:02}", **side) for number, pair in pairs for side in pair]
     found = sorted(quality.audit_session_ids(frame(spark, views, VIEW)).collect())
-    assert [row.kind for row in found] == ["resend"] * len(resends) + ["collision"] * len(collisions)
+    kinds = [row.kind for row in found]
+    assert kinds == ["resend"] * len(resends) + ["collision"] * len(collisions)
 
 
 def test_the_session_audit_counts_odd_rows_and_skips_missing_ids(spark):
